@@ -1,0 +1,98 @@
+"""Fitting offered rows to a declared schema: by name, and never at the cost of a value."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
+
+from tarnhouse.errors import SchemaMismatch
+from tarnhouse.functions.names import named
+
+Schema = T.StructType | str
+
+# Each type holds every value of the types before it in its row.
+_WIDENINGS = (
+    (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()),
+    (T.ByteType(), T.ShortType(), T.IntegerType(), T.DoubleType()),
+    (T.FloatType(), T.DoubleType()),
+)
+
+
+def as_struct(schema: Schema) -> T.StructType:
+    """A schema given as a StructType or as DDL text, with every column nullable."""
+    struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return struct.toNullable()
+
+
+def fits(offered: T.DataType, declared: T.DataType) -> bool:
+    """Whether every value of the offered type keeps its meaning in the declared one.
+
+    This is stricter than Spark's INSERT, which stores a number as text and cuts off fractions.
+    """
+    if offered == declared or isinstance(offered, T.NullType):
+        return True
+    match offered, declared:
+        case T.ArrayType(), T.ArrayType():
+            return fits(offered.elementType, declared.elementType)
+        case T.MapType(), T.MapType():
+            keys_fit = fits(offered.keyType, declared.keyType)
+            return keys_fit and fits(offered.valueType, declared.valueType)
+        case T.StructType(), T.StructType():
+            return offered.names == declared.names and all(
+                fits(field.dataType, declared[field.name].dataType) for field in offered
+            )
+        case T.DecimalType(), T.DecimalType():
+            extra_scale = declared.scale - offered.scale
+            return 0 <= extra_scale <= declared.precision - offered.precision
+    return any(offered in row and declared in row[row.index(offered) :] for row in _WIDENINGS)
+
+
+def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """`rows` with the columns, order and types of `schema`. Omitted columns become null.
+
+    Raises SchemaMismatch for a repeated or undeclared column, or one whose type doesn't fit.
+    """
+    offered = {field.name.lower(): field for field in rows.schema}
+    if len(offered) < len(rows.columns):
+        raise SchemaMismatch(f"offered columns repeat a name: {rows.columns}")
+    undeclared = sorted(offered.keys() - {name.lower() for name in schema.names})
+    if undeclared:
+        raise SchemaMismatch(f"columns {undeclared} are not among the declared {schema.names}")
+    return rows.select(*[_bound(offered.get(field.name.lower()), field) for field in schema])
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
+    """A DataFrame of Python values, given by position in the order of `schema`.
+
+    Raises SchemaMismatch for a row of the wrong length or a value of the wrong type.
+    """
+    struct, rows = as_struct(schema), list(rows)
+    for row in rows:
+        if isinstance(row, str | dict) or len(row) != len(struct):
+            raise SchemaMismatch(f"expected one value for each of {struct.names}, actual {row!r}")
+    columns = [_typed([row[i] for row in rows], field) for i, field in enumerate(struct)]
+    return spark.createDataFrame(pa.table(columns, names=struct.names), struct)
+
+
+def _bound(offered: T.StructField | None, declared: T.StructField) -> Column:
+    if offered is not None and not fits(offered.dataType, declared.dataType):
+        raise SchemaMismatch(
+            f"column {declared.name}: expected {declared.dataType.simpleString()}, "
+            f"actual {offered.dataType.simpleString()}"
+        )
+    value = F.lit(None) if offered is None else named(offered.name)
+    return value.cast(declared.dataType).alias(declared.name)
+
+
+def _typed(values: list, field: T.StructField) -> pa.Array:
+    problem = f"column {field.name}: expected {field.dataType.simpleString()}"
+    # Arrow would cut off the fraction.
+    if isinstance(field.dataType, T.IntegralType) and any(isinstance(v, float) for v in values):
+        raise SchemaMismatch(f"{problem}, actual float")
+    try:
+        return pa.array(values, to_arrow_type(field.dataType))
+    except (pa.ArrowException, OverflowError) as error:
+        raise SchemaMismatch(f"{problem}: {error}") from error
