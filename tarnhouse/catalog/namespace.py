@@ -57,9 +57,10 @@ class Namespace:
         return Table(self.spark, self.name, self.location, catalog_name(name), self.provider)
 
     def tables(self) -> list[Table]:
-        """The tables that the catalog lists in the namespace."""
+        """The tables that the catalog lists in the namespace, by name."""
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
-        return [self.table(row.tableName) for row in listed if not row.isTemporary]
+        names = sorted(row.tableName for row in listed if not row.isTemporary)
+        return [Table(self.spark, self.name, self.location, name, self.provider) for name in names]
 
     def reader(self) -> Self:
         """The namespace as seen by a new session, which shares only catalog and storage."""

@@ -23,6 +23,7 @@ from tarnhouse.catalog.schemas import Schema, conform
 from tarnhouse.catalog.table import PENDING_CHANGE, RETIRED, Table
 from tarnhouse.errors import UnsafeWrite
 from tarnhouse.plans.bags import missing_copies
+from tarnhouse.session import temporary_settings
 
 # Raises if the rows that it is given must not be published.
 Check = Callable[[DataFrame], object]
@@ -32,6 +33,12 @@ FILE_NO = "_file_no"
 
 _STAGED = "_staged_"
 
+# Makes a scan neither split nor combine files, so that a copy has the same files as its original.
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "64g",
+    "spark.sql.files.openCostInBytes": "64g",
+}
+
 
 def stage(
     table: Table, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None
@@ -157,7 +164,8 @@ def _copy_into(staged: Table, table: Table, location: str) -> None:
     """A table at an explicit location stays there, so its new rows are copied and not moved."""
     rows, partition_by = staged.read(), staged.describe().partition_by
     writer = rows.write.format(table.provider).option("partitionOverwriteMode", "static")
-    writer.save(location, mode="overwrite", partitionBy=list(partition_by) or None)
+    with temporary_settings(table.spark, _ONE_TASK_PER_FILE):
+        writer.save(location, mode="overwrite", partitionBy=list(partition_by) or None)
     table.recover(rows.schema, partition_by, location)
 
 

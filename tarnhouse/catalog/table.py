@@ -18,8 +18,9 @@ from tarnhouse.catalog.partitions import (
     parse_partition,
 )
 from tarnhouse.catalog.schemas import Schema, as_struct, conform, literal_rows
-from tarnhouse.errors import SchemaMismatch, UnsafeWrite
+from tarnhouse.errors import SchemaMismatch, TarnhouseError, UnsafeWrite
 from tarnhouse.functions.names import catalog_name, named, quoted
+from tarnhouse.session import temporary_settings
 
 # Spark moves partition columns to the end of a table, so the declared order is kept beside it.
 COLUMN_ORDER = "tarnhouse.column_order"
@@ -30,6 +31,9 @@ READ_ONLY = "tarnhouse.read_only"
 PENDING_CHANGE = "tarnhouse.pending_change"
 RETIRED = "_retired_"
 
+# Spark would give a small load to a single task, which then opens one file after another.
+_WRITE_PARTITIONS_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 @dataclass(frozen=True)
 class TableInfo:
@@ -113,14 +117,19 @@ class Table:
         if location and storage.is_occupied(self.spark, location):
             raise UnsafeWrite(f"{location} is not empty; use recover() to keep what it holds")
         self._define(as_struct(schema), partition_by, location)
+        if location:
+            storage.make_folder(self.spark, location)
         return self
 
     def recover(
         self, schema: Schema, partition_by: Sequence[str] = (), location: str | None = None
     ) -> Self:
         """Register the table again over its existing files and partitions, rewriting nothing."""
+        location = location or self.folder
         if not self.exists():
-            self._define(as_struct(schema), partition_by, location or self.folder)
+            if not storage.exists(self.spark, location):
+                raise TarnhouseError(f"there is nothing to recover at {location}")
+            self._define(as_struct(schema), partition_by, location)
         self.sync_partitions()
         return self
 
@@ -194,16 +203,16 @@ class Table:
         if not partitions:
             return
         info = self.describe_for_write()
-        clauses, values = _partition_clauses(info.partition_by, partitions)
         if not info.managed:
             # At an explicit location a dropped partition keeps its files, and their rows would
             # return with the next append to it.
-            data = ", ".join(quoted(c) for c in info.columns if c not in info.partition_by)
-            no_rows = f"BY NAME SELECT {data} FROM {{rows}} WHERE false"
-            rows = literal_rows(self.spark, [], self.read().schema)
-            for clause in clauses:
-                self.spark.sql(f"{self._insert('static')} {clause} {no_rows}", values, rows=rows)
-        self.spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {', '.join(clauses)}", values)
+            no_rows = literal_rows(self.spark, [], self.read().drop(*info.partition_by).schema)
+            for partition in partitions:
+                clause, values = _partition_clauses(info.partition_by, [partition])
+                empty = f"{self._insert('static')} {clause} BY NAME SELECT * FROM {{rows}}"
+                self.spark.sql(empty, values, rows=no_rows)
+        clauses, values = _partition_clauses(info.partition_by, partitions)
+        self.spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {clauses}", values)
 
     # Reads
 
@@ -260,7 +269,10 @@ class Table:
         struct = as_struct(schema or rows.schema)
         rows = conform(rows, struct)
         _require_partition_columns(struct, partition_by)
-        if self.exists() and _reads_from(rows, self.describe().location):
+        doomed = [storage.qualified_uri(self.spark, self.folder)]
+        if self.exists():
+            doomed.append(replace(self, publishing=True).describe_for_write().location)
+        if _reads_from(rows, [uri for uri in doomed if storage.is_occupied(self.spark, uri)]):
             raise UnsafeWrite(f"{self} can't be rebuilt from itself; use staging.replace_table()")
         self.drop()
         self._define(struct, partition_by, self.folder)
@@ -301,7 +313,8 @@ class Table:
         if partition_by and rebalance:
             # Gathers a small partition into one file and splits a hot one over many tasks.
             rows = rows.hint("rebalance", *map(named, partition_by))
-        spark.sql(f"{insert} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        with temporary_settings(spark, _WRITE_PARTITIONS_IN_PARALLEL if partition_by else {}):
+            spark.sql(f"{insert} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
 
 def _interrupted(table: Table) -> UnsafeWrite:
@@ -315,7 +328,7 @@ def _require_partition_columns(schema: T.StructType, partition_by: Sequence[str]
 
 def _partition_clauses(
     columns: Sequence[str], partitions: Collection[Partition]
-) -> tuple[list[str], dict[str, str | None]]:
+) -> tuple[str, dict[str, str | None]]:
     """One PARTITION clause per partition, and the values for their parameter markers."""
     clauses, values = [], {}
     for partition in partitions:
@@ -325,13 +338,13 @@ def _partition_clauses(
             values[marker] = value
             terms.append(f"{quoted(column)} = :{marker}")
         clauses.append(f"PARTITION ({', '.join(terms)})")
-    return clauses, values
+    return ", ".join(clauses), values
 
 
-def _reads_from(rows: DataFrame, location: str) -> bool:
+def _reads_from(rows: DataFrame, folders: Sequence[str]) -> bool:
     def place(uri: str) -> str:
         parts = urlsplit(uri)
         return parts.netloc + unquote(parts.path)
 
-    folder = place(location).rstrip("/") + "/"
-    return any(place(file).startswith(folder) for file in rows.inputFiles())
+    prefixes = tuple(place(folder).rstrip("/") + "/" for folder in folders)
+    return bool(prefixes) and any(place(file).startswith(prefixes) for file in rows.inputFiles())

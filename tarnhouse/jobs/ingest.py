@@ -1,5 +1,6 @@
 """Loading the landing zone into warehouse tables."""
 
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -12,10 +13,11 @@ from tarnhouse.catalog.exactly_once import LOAD_NO, append_once, with_load_no
 from tarnhouse.catalog.schemas import Schema, as_struct
 from tarnhouse.errors import SchemaMismatch
 from tarnhouse.functions import json_lines
-from tarnhouse.functions.names import quoted
-from tarnhouse.operators.checks import check_row_count, require
-from tarnhouse.plans.joins import without_keys
+from tarnhouse.functions.names import named, quoted
+from tarnhouse.operators.checks import expect_rows
+from tarnhouse.plans.joins import with_keys, without_keys
 from tarnhouse.plans.scratch import Scratch
+from tarnhouse.session import temporary_settings
 from tarnhouse.sources import landing, records
 from tarnhouse.sources.datasets import DATED_RECORD, LANDED_RECORD, read_files
 from tarnhouse.streaming.runner import start_stream
@@ -26,6 +28,8 @@ _ORIGIN = "file_path STRING, line_no BIGINT"
 _REJECTED = f"{_ORIGIN}, line_text STRING, reject_reason STRING"
 _FILES = "file_path STRING, loaded_lines BIGINT, rejected_lines BIGINT"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Keys that may become columns. The catalog ignores case, so only lower-case ones qualify.
 _COLUMN_NAME = r"\A[a-z][a-z0-9_]*\z"
 
@@ -48,11 +52,7 @@ def ingest_files(
         for origin, path in paths.items()
     ]
     rows = reduce(DataFrame.unionByName, sources)
-    expected = rows.count()
-
-    def check(loaded: DataFrame) -> None:
-        require(check_row_count(loaded, expected), f"the row count of {table}")
-
+    check = expect_rows(rows.count(), f"the row count of {table}")
     # A wrongly typed file shows only when it is read, so the last good table must outlive that.
     staging.replace_table(staging.prepare(table, rows.schema), rows, check=check)
     return table
@@ -62,9 +62,9 @@ def ingest_files(
 class Ingestion:
     """Loads each landed CSV or JSON-lines file exactly once, and quarantines its bad lines.
 
-    Records go to `table` with the file and line they came from. Beside it, `<table>_quarantine`
-    keeps the rejected lines, `<table>_files` lists the files seen, and `<table>_loads` the loads
-    that ended well. A stopped load is repeated under the same number, and so doubles nothing.
+    Records go to `table` with the file and line they came from. A file is listed in `<table>_begun`
+    before its lines are written and in `<table>_files` afterwards. One that was begun but not
+    finished is loaded again, less the lines that are already stored.
     """
 
     table: Table
@@ -78,7 +78,7 @@ class Ingestion:
 
     @property
     def files(self) -> Table:
-        """The files seen so far, with their numbers of loaded and rejected lines."""
+        """The finished files, with their numbers of loaded and rejected lines."""
         return self.table.sibling("files")
 
     def load_folder(self, folder: str) -> None:
@@ -86,44 +86,58 @@ class Ingestion:
 
         def load_portion(portion: DataFrame, _: int) -> None:
             with Scratch(self.table.spark) as scratch:
-                self.load_lines(landing.number_lines(portion, scratch))
+                self._load(landing.number_lines(portion, scratch), scratch)
 
         self._prepare()
-        lines = landing.watch_lines(self.table.spark, folder, f".{self.file_format}")
-        start_stream(lines, self.table.sibling(self.file_format), load_portion).awaitTermination()
+        spark = self.table.spark
+        lines = landing.watch_lines(spark, folder, f".{self.file_format}")
+        source = f"{self.file_format}-{zlib.crc32(folder.rstrip('/').encode()):08x}"
+        # By default Spark starts a task for every single new file, just to look up its size.
+        with temporary_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            start_stream(lines, self.table, load_portion, source=source).awaitTermination()
 
     def load_lines(self, lines: DataFrame) -> None:
         """Load whole files that are given as rows (file_path, line_no, line_text)."""
-        loads = self._prepare()
-        load_no = (loads.read().agg(F.max(LOAD_NO)).first()[0] or 0) + 1
-        seen = self.files.read().where(F.col(LOAD_NO) < load_no).select("file_path")
-        is_good = F.col("reject_reason").isNull()
+        self._prepare()
         with Scratch(self.table.spark) as scratch:
-            parsed = scratch.keep(PARSERS[self.file_format](without_keys(lines, seen), self.schema))
-            if parsed.isEmpty():
-                return
-            good = parsed.where(is_good).drop("reject_reason", "line_text")
-            rejected = parsed.where(~is_good).select(*as_struct(_REJECTED).names)
-            per_file = parsed.groupBy("file_path").agg(
-                F.count_if(is_good).alias("loaded_lines"),
-                F.count_if(~is_good).alias("rejected_lines"),
-            )
-            append_once(self.table, good, load_no)
-            append_once(self.quarantine, rejected, load_no)
-            append_once(self.files, per_file, load_no)
-        loads.insert_values([(load_no,)])
+            self._load(lines, scratch)
 
     def outcome(self) -> DataFrame:
         """Every line loaded or rejected so far, with its values or its `reject_reason`."""
         rejected = self.quarantine.read().drop("line_text")
-        return self.table.read().unionByName(rejected, allowMissingColumns=True).drop(LOAD_NO)
-
-    def _prepare(self) -> Table:
-        """Create whichever of the four tables is missing, and return the list of loads."""
-        staging.prepare(self.table, with_load_no(f"{_ORIGIN}, {as_struct(self.schema).toDDL()}"))
-        staging.prepare(self.quarantine, with_load_no(_REJECTED))
-        staging.prepare(self.files, with_load_no(_FILES))
-        return staging.prepare(self.table.sibling("loads"), f"{LOAD_NO} BIGINT")
+        return self.table.read().unionByName(rejected, allowMissingColumns=True)
+
+    @property
+    def _begun(self) -> Table:
+        return self.table.sibling("begun")
+
+    def _prepare(self) -> None:
+        staging.prepare(self.table, f"{_ORIGIN}, {as_struct(self.schema).toDDL()}")
+        staging.prepare(self.quarantine, _REJECTED)
+        staging.prepare(self.files, _FILES)
+        staging.prepare(self._begun, "file_path STRING")
+
+    def _load(self, lines: DataFrame, scratch: Scratch) -> None:
+        unfinished = without_keys(lines, self.files.read().select("file_path"))
+        parsed = scratch.keep(PARSERS[self.file_format](unfinished, self.schema))
+        if parsed.isEmpty():
+            return
+        is_good = F.col("reject_reason").isNull()
+        files = parsed.groupBy("file_path").agg(
+            F.count_if(is_good).alias("loaded_lines"), F.count_if(~is_good).alias("rejected_lines")
+        )
+        retried = with_keys(self._begun.read(), files.select("file_path"))
+        is_retry = not retried.isEmpty()
+
+        self._begun.append(files.select("file_path"))
+        for target, belongs in ((self.table, is_good), (self.quarantine, ~is_good)):
+            rows = parsed.where(belongs).select(*map(named, target.describe().columns))
+            if is_retry:
+                target.sync_partitions()
+                stored = with_keys(target.read(), retried)
+                rows = without_keys(rows, stored.select("file_path", "line_no"))
+            target.append(rows)
+        self.files.append(files)
 
 
 def ingest_evolving_json(

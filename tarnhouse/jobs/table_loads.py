@@ -108,11 +108,7 @@ def load_and_verify(
 
 def append_expecting(table: Table, rows: DataFrame, expected_total: int) -> None:
     """Append `rows` only if the table then has `expected_total` rows; else leave it as it was."""
-
-    def check(whole_table: DataFrame) -> None:
-        report = checks.check_row_count(whole_table, expected_total)
-        checks.require(report, f"the row count of {table}")
-
+    check = checks.expect_rows(expected_total, f"the row count of {table}")
     staging.append_checked(table, rows, check)
 
 

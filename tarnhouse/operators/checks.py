@@ -4,7 +4,7 @@ A check returns a report, a DataFrame with the boolean column `passed`, which ca
 inspected at any size. `require` turns a report into a job failure.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,11 @@ def check_row_count(rows: DataFrame, expected: int) -> DataFrame:
     )
 
 
+def expect_rows(expected: int, subject: str) -> Callable[[DataFrame], None]:
+    """A function that raises CheckFailed unless it is given exactly `expected` rows."""
+    return lambda rows: require(check_row_count(rows, expected), subject)
+
+
 def check_group_counts(rows: DataFrame, by: Sequence[str], expected: DataFrame) -> DataFrame:
     """Compare the row count of each group, such as a partition, with the expected one.
 

@@ -20,8 +20,10 @@ _WEEKDAYS = range(7)
 # A day whose total is off its weekday's median by more than this factor is an outage or a spike.
 _ORDINARY_FACTOR = 1.5
 
-# Chance alone gives a label's weekday counts a chi-square above this once in a thousand labels.
-_CHANCE_CHI_SQUARE = 22.5
+# The chi-square that chance alone gives a label's weekday counts: on average, and for one label in
+# a thousand.
+_MEAN_CHI_SQUARE = len(_WEEKDAYS) - 1
+_RARE_CHI_SQUARE = 22.5
 
 
 def days_between(first: date, last: date) -> list[date]:
@@ -121,7 +123,7 @@ def _by_weekday(values: Mapping[date, int]) -> dict[int, list[int]]:
 def _shares(history: DataFrame, ordinary: Mapping[date, int]) -> DataFrame:
     """(label, weekday, share): the part of that weekday's rows that the label can expect.
 
-    A label's own weekly pattern counts only as far as it exceeds what chance would give.
+    A label's own weekly pattern counts only if chance can't explain it, and less the noise in it.
     """
     by_weekday = _by_weekday(ordinary)
     weekdays = [
@@ -142,6 +144,6 @@ def _shares(history: DataFrame, ordinary: Mapping[date, int]) -> DataFrame:
     if_even = overall * F.col("all")
     surprise = F.try_divide((F.col("own") - if_even) ** 2, if_even)
     chi_square = F.sum(surprise).over(Window.partitionBy("label"))
-    trust = F.greatest(F.lit(0.0), 1 - F.try_divide(F.lit(_CHANCE_CHI_SQUARE), chi_square))
+    trust = F.when(chi_square > _RARE_CHI_SQUARE, 1 - _MEAN_CHI_SQUARE / chi_square).otherwise(0.0)
     own_pattern = F.coalesce(F.try_divide("own", "all") - overall, F.lit(0.0))
     return counts.select("label", "weekday", (overall + trust * own_pattern).alias("share"))

@@ -88,7 +88,8 @@ def frequent_values(rows: DataFrame, column: str, share: float, tolerance: float
             F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Merging fails without any sketch. With a constant key, no input gives no group to merge.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )

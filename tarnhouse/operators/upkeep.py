@@ -1,7 +1,10 @@
 """Table upkeep: merging small files, dropping old days and changing the layout."""
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +15,20 @@ from tarnhouse.catalog.partitions import Partition, partitions_of
 from tarnhouse.catalog.schemas import literal_rows
 from tarnhouse.functions.days import parse_day
 from tarnhouse.functions.names import named
-from tarnhouse.operators.checks import check_row_count, require
+from tarnhouse.operators.checks import expect_rows
 from tarnhouse.plans.joins import lookup_join
 
 DEFAULT_FILE_BYTES = 128 * 2**20
 
 
+class _Compaction(NamedTuple):
+    """A partition worth compacting, the number of files that it needs, and its rows."""
+
+    partition: Partition
+    files: int
+    rows: int
+
+
 def data_files(table: Table) -> DataFrame:
     """One row per file that holds rows: its partition, `file_path`, `bytes` and `rows`."""
     partition = map(named, table.describe().partition_by)
@@ -32,23 +43,23 @@ def compact(table: Table, target_bytes: int = DEFAULT_FILE_BYTES) -> set[Partiti
     fewer files. Its old files go only after the staged rows have been counted.
     """
     staging.resume(table)
-    rewritten: set[Partition] = set()
-    # Merged rows can compress so much better that even fewer files will do. Going on until no
-    # partition qualifies leaves nothing for the next run; each pass lowers the number of files.
-    while crowded := _crowded_partitions(table, target_bytes):
-        files = {partition: wanted for partition, (wanted, _) in crowded.items()}
-        row_count = sum(rows for _, rows in crowded.values())
-        staging.replace_partitions(
-            table,
-            files.keys(),
-            _dealt_into_files(table, files),
-            check=_row_count_check(row_count, f"the compacted rows of {table}"),
-            file_count=sum(files.values()),
-        )
-        rewritten |= files.keys()
-        if max(files.values()) == 1:
+    written: dict[Partition, int] = {}
+    # Merged rows can compress so much better that even fewer files will do. Going on while that is
+    # so leaves nothing for the next run.
+    while not written or max(written.values()) > 1:
+        plan = [
+            entry
+            for entry in _crowded_partitions(table, target_bytes)
+            if entry.files < written.get(entry.partition, math.inf)
+        ]
+        if not plan:
             break
-    return rewritten
+        files = {entry.partition: entry.files for entry in plan}
+        check = expect_rows(sum(entry.rows for entry in plan), f"the compacted rows of {table}")
+        rows = _dealt_into_files(table, files)
+        staging.replace_partitions(table, files.keys(), rows, check, sum(files.values()))
+        written |= files
+    return set(written)
 
 
 def expire_days(table: Table, today: date, keep_days: int, column: str = "dt") -> set[Partition]:
@@ -61,7 +72,8 @@ def expire_days(table: Table, today: date, keep_days: int, column: str = "dt") -
         raise ValueError(f"keep_days must not be negative, but is {keep_days}")
     staging.resume(table)
     columns = table.describe().partition_by
-    listed = literal_rows(table.spark, table.partitions(), _text_columns(columns))
+    as_text = StructType([StructField(name, StringType()) for name in columns])
+    listed = literal_rows(table.spark, table.partitions(), as_text)
     is_old = parse_day(named(column)) < F.lit(today - timedelta(days=keep_days))
     expired = partitions_of(listed.where(is_old), columns)
     table.drop_partitions(expired)
@@ -79,22 +91,16 @@ def migrate(table: Table, columns: Mapping[str, Column], partition_by: Sequence[
     if (info.columns, info.partition_by) == (tuple(columns), tuple(partition_by)):
         return False
     old = table.read()
-    check = _row_count_check(old.count(), f"the migrated rows of {table}")
+    check = expect_rows(old.count(), f"the migrated rows of {table}")
     new = old.select(*[value.alias(name) for name, value in columns.items()])
     staging.replace_table(table, new, partition_by, check)
     return True
 
 
-def _row_count_check(expected: int, subject: str) -> staging.Check:
-    return lambda rows: require(check_row_count(rows, expected), subject)
-
-
-def _crowded_partitions(table: Table, target_bytes: int) -> dict[Partition, tuple[int, int]]:
-    """The partitions worth compacting, each with the number of files it needs and of its rows."""
-    partition = F.array(*[named(name).cast("string") for name in table.describe().partition_by])
+def _crowded_partitions(table: Table, target_bytes: int) -> list[_Compaction]:
     sizes = (
         data_files(table)
-        .groupBy(partition.alias("partition"))
+        .groupBy(_partition_of_row(table).alias("partition"))
         .agg(
             F.count("*").alias("files"),
             F.count_if(F.col("bytes") * 2 < target_bytes).alias("small_files"),
@@ -104,27 +110,26 @@ def _crowded_partitions(table: Table, target_bytes: int) -> dict[Partition, tupl
     )
     crowded = sizes.where((F.col("small_files") > 1) & (F.col("files") > F.col("wanted")))
     # At most one row per partition in the catalog.
-    return {tuple(row.partition): (row.wanted, row.rows) for row in crowded.collect()}
+    return [_Compaction(tuple(row.partition), row.wanted, row.rows) for row in crowded.collect()]
 
 
-def _dealt_into_files(table: Table, files: dict[Partition, int]) -> DataFrame:
+def _dealt_into_files(table: Table, files: Mapping[Partition, int]) -> DataFrame:
     """The rows of the given partitions, each with the number of the file that it will go to."""
-    columns = table.describe().partition_by
-    ranges, first = [], 0
-    for partition, count in files.items():
-        ranges.append((*partition, first, count))
-        first += count
-    keys = [f"_partition_{position}" for position in range(len(columns))]
-    schema = _text_columns(keys).add("_first_file", "integer").add("_files", "integer")
-
+    ranges = literal_rows(
+        table.spark,
+        zip(files, files.values(), accumulate(files.values(), initial=0)),
+        "_partition ARRAY<STRING>, _files INT, _first_file INT",
+    )
     # A row's place in its old file spreads even equal rows evenly, and alike on every retry.
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    texts = {key: named(name).cast("string") for key, name in zip(keys, columns)}
-    rows = table.read_partitions(files).withColumns({"_place": place, **texts})
-    rows = lookup_join(rows, literal_rows(table.spark, ranges, schema), keys, null_matches=True)
+    rows = table.read_partitions(files).withColumns(
+        {"_place": place, "_partition": _partition_of_row(table)}
+    )
     file_no = F.col("_first_file") + F.pmod("_place", "_files").cast("int")
-    return rows.withColumn(staging.FILE_NO, file_no).drop("_place", *schema.names)
+    dealt = lookup_join(rows, ranges, ["_partition"]).withColumn(staging.FILE_NO, file_no)
+    return dealt.drop("_place", *ranges.columns)
 
 
-def _text_columns(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+def _partition_of_row(table: Table) -> Column:
+    texts = [named(name).cast("string") for name in table.describe().partition_by]
+    return F.array(*texts).cast("array<string>")

@@ -17,22 +17,17 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns(tables)
 
 
-COLUMN_PROFILE_SQL = """
-WITH cells(table_name, column_name, number, text) AS (
-    SELECT 'dated_rows', 'id', id, NULL FROM dated_rows
-    UNION ALL SELECT 'dated_rows', 'dt', NULL, dt FROM dated_rows
-    UNION ALL SELECT 'dated_rows', 'label', NULL, label FROM dated_rows
-    UNION ALL SELECT 'noted_rows', 'id', id, NULL FROM noted_rows
-    UNION ALL SELECT 'noted_rows', 'label', NULL, label FROM noted_rows
-    UNION ALL SELECT 'noted_rows', 'note', NULL, note FROM noted_rows
+COLUMN_PROFILE_SQL = "UNION ALL".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+           count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
+           min({column})::VARCHAR AS min_value, max({column})::VARCHAR AS max_value,
+           max(length({column}::VARCHAR)) FILTER ('{column}' <> 'id') AS max_length
+    FROM {table}
+    """
+    for table, columns in (("dated_rows", "id dt label"), ("noted_rows", "id label note"))
+    for column in columns.split()
 )
-SELECT table_name, column_name, count(*) AS row_count,
-       count(*) - count(number) - count(text) AS null_count,
-       count(DISTINCT number) + count(DISTINCT text) AS distinct_count,
-       coalesce(min(number)::VARCHAR, min(text)) AS min_value,
-       coalesce(max(number)::VARCHAR, max(text)) AS max_value, max(length(text)) AS max_length
-FROM cells GROUP BY table_name, column_name
-"""
 
 
 def partition_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

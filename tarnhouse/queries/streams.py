@@ -53,9 +53,9 @@ SELECT id, dt, label, change_id FROM {DECIDING_CHANGES} WHERE op <> 'delete'
 
 def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the number of changes per hour and operation current as changes stream in."""
-    table = new_namespace(spark).table("hourly_changes")
+    table, cores = new_namespace(spark).table("hourly"), spark.sparkContext.defaultParallelism
     for changes in _arrivals(spark, data_dir, "row_changes", "changed_at", newest_first=True):
-        monitors.start_hourly_changes(changes, table).awaitTermination()
+        monitors.start_hourly_changes(changes, table, state_partitions=cores).awaitTermination()
     return table.read().select("hour_start", "op", "change_count")
 
 
@@ -67,11 +67,12 @@ FROM row_changes GROUP BY hour_start, op
 
 def stream_batch_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each batch's status current from rows and manifests, whichever arrives first."""
-    table = new_namespace(spark).table("batch_status")
+    table, cores = new_namespace(spark).table("batches"), spark.sparkContext.defaultParallelism
     feeds = _arrivals(spark, data_dir, "dated_rows", "landed_at")
     claims = _arrivals(spark, data_dir, "deliveries", "sent_at", newest_first=True)
     for feed, manifests in zip(feeds, claims, strict=True):
-        monitors.start_batch_completion(feed, manifests, table).awaitTermination()
+        query = monitors.start_batch_completion(feed, manifests, table, state_partitions=cores)
+        query.awaitTermination()
     return table.read().select(
         "batch_id", "declared_rows", "landed_rows", "last_landed_at", "status"
     )

@@ -23,6 +23,8 @@ _OPTIONS = {
     "csv": {
         "header": True,
         "escape": '"',
+        # By default this is the NUL character, which then vanishes from values with a quote.
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
@@ -39,7 +41,7 @@ def write_export(rows: DataFrame, folder: str, file_format: str) -> None:
     A folder that holds anything but earlier exports is refused.
     """
     spark, marker = rows.sparkSession, storage.child_uri(folder, _MARKER)
-    if storage.is_occupied(spark, folder) and not storage.is_occupied(spark, marker):
+    if storage.is_occupied(spark, folder) and not storage.exists(spark, marker):
         raise UnsafeWrite(f"{folder} holds files that are not an earlier export")
     storage.make_marker(spark, marker)
     target = storage.child_uri(folder, file_format)

@@ -34,11 +34,13 @@ def _scan(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, suffix: str
 ) -> DataFrame:
     text = reader.text(folder, lineSep="\n", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-    modified = F.col("_metadata.file_modification_time")
+    line, modified = F.col("value"), F.col("_metadata.file_modification_time")
+    # Cut as bytes, so that a line that isn't valid UTF-8 reaches the parser as it landed.
+    without_last = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
     return text.select(
         _relative_path(storage.qualified_uri(spark, folder)).alias("file_path"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        F.when(line.endswith("\r"), without_last).otherwise(line).alias("line_text"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
     )
 

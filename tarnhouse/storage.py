@@ -21,6 +21,12 @@ def qualified_uri(spark: SparkSession, uri: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether there is a file or folder at `uri`."""
+    filesystem, path = open_filesystem(spark, uri)
+    return filesystem.exists(path)
+
+
 def is_occupied(spark: SparkSession, uri: str) -> bool:
     """Whether `uri` is a file, or a folder with anything in it."""
     filesystem, path = open_filesystem(spark, uri)

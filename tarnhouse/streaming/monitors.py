@@ -1,7 +1,9 @@
 """Streams that keep a small report table current.
 
 Spark's state store holds the running totals, and each portion upserts the rows that changed. Both
-functions return the started query; see `start_stream` for `every`.
+functions return the started query; see `start_stream` for `every`. The state is spread over
+`state_partitions`, by default the session's shuffle partitions. That number is fixed at the first
+start, and each partition costs some time in every portion.
 """
 
 from collections.abc import Sequence
@@ -14,8 +16,17 @@ from tarnhouse.catalog import Table, staging
 from tarnhouse.functions.days import hour_start
 from tarnhouse.operators.updates import upsert
 from tarnhouse.plans.scratch import Scratch
+from tarnhouse.session import shuffle_partitions, temporary_settings
 from tarnhouse.streaming.runner import start_stream
 
+# State that never expires belongs on disk and not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Batch ids rise with time, so a portion touches few blocks of neighbouring ids. The blocks wrap
 # around, which bounds the number of partitions for any ids.
 _BLOCK_BITS = 17
@@ -23,7 +34,7 @@ _BLOCKS = 256
 
 
 def start_hourly_changes(
-    changes: DataFrame, table: Table, every: str | None = None
+    changes: DataFrame, table: Table, every: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Count distinct changes per `hour_start` of source time and `op`, correcting past hours."""
     counts = (
@@ -33,11 +44,15 @@ def start_hourly_changes(
         .agg(F.count("*").alias("change_count"))
         .withColumn("year", F.year("hour_start"))
     )
-    return _keep_current(counts, table, ["hour_start", "op"], "year", every)
+    return _keep_current(counts, table, ["hour_start", "op"], "year", every, state_partitions)
 
 
 def start_batch_completion(
-    feed: DataFrame, manifests: DataFrame, table: Table, every: str | None = None
+    feed: DataFrame,
+    manifests: DataFrame,
+    table: Table,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each batch's `status`: 'undeclared', 'short', 'complete' or 'over'.
 
@@ -65,11 +80,16 @@ def start_batch_completion(
         )
         .withColumns({"status": status, "batch_block": block})
     )
-    return _keep_current(batches, table, ["batch_id"], "batch_block", every)
+    return _keep_current(batches, table, ["batch_id"], "batch_block", every, state_partitions)
 
 
 def _keep_current(
-    totals: DataFrame, table: Table, key: Sequence[str], partition: str, every: str | None
+    totals: DataFrame,
+    table: Table,
+    key: Sequence[str],
+    partition: str,
+    every: str | None,
+    state_partitions: int | None,
 ) -> StreamingQuery:
     staging.prepare(table, totals.schema, [partition])
 
@@ -78,4 +98,8 @@ def _keep_current(
         with Scratch(table.spark) as scratch:
             upsert(table, scratch.keep(changed), key)
 
-    return start_stream(totals, table, write_portion, every, output_mode="update")
+    partitions = str(state_partitions or shuffle_partitions(totals.sparkSession))
+    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}
+    # A query copies the session's settings when it starts.
+    with temporary_settings(totals.sparkSession, settings):
+        return start_stream(totals, table, write_portion, every, output_mode="update")

@@ -7,23 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse import storage
 from tarnhouse.catalog import Table
-from tarnhouse.session import temporary_settings
-
-# State that never expires belongs on disk and not on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# By default Spark starts a task for every single new file, just to look up its size.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-def progress_folder(table: Table) -> str:
-    """Where the stream that feeds `table` keeps its progress: in the warehouse, as durable as it."""
-    return storage.child_uri(table.namespace_location, "_streams", table.name)
 
 
 def start_stream(
@@ -32,17 +15,15 @@ def start_stream(
     write_portion: Callable[[DataFrame, int], None],
     every: str | None = None,
     output_mode: str = "append",
+    source: str = "main",
 ) -> StreamingQuery:
     """Pass each portion of `stream`, with its number, to `write_portion`.
 
     With `every`, such as "1 minute", the query runs until it is stopped; without, it ends when it
-    has caught up. It continues where the last query for `table` left off, which may repeat one
-    portion under the same number, so `write_portion` must be safe to repeat.
+    has caught up. Progress is kept in the warehouse, per `table` and `source`. A restart may repeat
+    the last portion under the same number, so `write_portion` must be safe to repeat.
     """
-    spark = stream.sparkSession
+    progress = storage.child_uri(table.namespace_location, "_streams", table.name, source)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_portion).trigger(**trigger)
-    settings = {**_STATE_ON_DISK, _LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-    # A query copies the session's settings when it starts.
-    with temporary_settings(spark, settings):
-        return writer.start(outputMode=output_mode, checkpointLocation=progress_folder(table))
+    return writer.start(outputMode=output_mode, checkpointLocation=progress)
