@@ -50,7 +50,11 @@ def append_once(table: Table, rows: DataFrame, load_no: int, column: str = LOAD_
     rows = rows.withColumn(column, F.lit(load_no))
     if begin_load(table, load_no):
         stored = table.read().where(named(column) == load_no)
-        rows = missing_copies(conform(rows, stored.schema), stored)
+        stored_rows = stored.count()
+        if stored_rows == rows.count():
+            return
+        if stored_rows:
+            rows = missing_copies(conform(rows, stored.schema), stored)
     table.append(rows)
 
 

@@ -20,6 +20,7 @@ from tarnhouse.catalog.partitions import (
 from tarnhouse.catalog.schemas import Schema, as_struct, conform, literal_rows
 from tarnhouse.errors import SchemaMismatch, TarnhouseError, UnsafeWrite
 from tarnhouse.functions.names import catalog_name, named, quoted
+from tarnhouse.plans.writing import gather_partitions, partitioned_write_settings
 from tarnhouse.session import temporary_settings
 
 # Spark moves partition columns to the end of a table, so the declared order is kept beside it.
@@ -31,9 +32,6 @@ READ_ONLY = "tarnhouse.read_only"
 PENDING_CHANGE = "tarnhouse.pending_change"
 RETIRED = "_retired_"
 
-# Spark would give a small load to a single task, which then opens one file after another.
-_WRITE_PARTITIONS_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 
 @dataclass(frozen=True)
 class TableInfo:
@@ -311,9 +309,8 @@ class Table:
         rows = conform(rows, spark.table(self.sql_name).schema)
         rows = guard_partition_values(rows, partition_by)
         if partition_by and rebalance:
-            # Gathers a small partition into one file and splits a hot one over many tasks.
-            rows = rows.hint("rebalance", *map(named, partition_by))
-        with temporary_settings(spark, _WRITE_PARTITIONS_IN_PARALLEL if partition_by else {}):
+            rows = gather_partitions(rows, partition_by)
+        with temporary_settings(spark, partitioned_write_settings(rows) if partition_by else {}):
             spark.sql(f"{insert} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
 

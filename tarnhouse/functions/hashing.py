@@ -25,8 +25,14 @@ def digest_word(hex_digest: Column, position: int = 0) -> Column:
 
 
 def hash_sum(hashes: Column) -> Column:
-    """The sum of BIGINT hashes, in a type wide enough for 10^19 rows."""
-    return F.sum(hashes.cast("decimal(38, 0)"))
+    """The exact sum of up to 2^47 BIGINT hashes, as a decimal.
+
+    Summing each quarter of the bits on its own keeps slow decimal arithmetic out of the rows.
+    """
+    total = F.sum(F.shiftright(hashes, 48)).cast("decimal(32, 0)")
+    for shift in (32, 16, 0):
+        total = total * 2**16 + F.sum(F.shiftright(hashes, shift).bitwiseAND(0xFFFF))
+    return total
 
 
 def _hashable(field: StructField) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tarnhouse.errors import CheckFailed
 from tarnhouse.functions.hashing import hash_sum, row_hash
 from tarnhouse.functions.names import named
-from tarnhouse.operators.reads import count_rows
+from tarnhouse.operators.reads import count_rows, counts_side_by_side
 from tarnhouse.plans.joins import lookup_join, without_keys
 
 _QUOTED_FAILURES = 5
@@ -129,16 +129,15 @@ def check_values(rows: DataFrame, key: str, column: str, expectations: DataFrame
     Null equals null. Rows are counted per key and value before they meet the expectations, so a
     key with many rows and many expectations never pairs them all up.
     """
-    pair = [named(key), named(column).alias("expected")]
-    per_value = rows.groupBy(*pair).agg(F.count("*").alias("_equal"))
+    pairs = counts_side_by_side([key, column], _equal=rows, _expectations=expectations)
+    wanted = pairs.where(named(key).isNotNull() & (F.col("_expectations") > 0))
     # In a struct, null takes part in the ordering and isn't skipped.
-    found = F.struct(F.col("expected").alias("value"))
-    per_key = per_value.groupBy(named(key)).agg(
-        F.sum("_equal").alias("matched"), F.min(found).alias("_low"), F.max(found).alias("_high")
+    found = F.struct(named(column).alias("value"))
+    per_key = rows.groupBy(named(key)).agg(
+        F.count("*").alias("matched"), F.min(found).alias("_low"), F.max(found).alias("_high")
     )
-    wanted = expectations.select(*pair).where(named(key).isNotNull()).distinct()
-    report = lookup_join(wanted, per_value, [key, "expected"], null_matches=True)
-    report = lookup_join(report, per_key, [key]).fillna({"matched": 0, "_equal": 0})
+    report = lookup_join(wanted.withColumnRenamed(column, "expected"), per_key, [key])
+    report = report.fillna({"matched": 0})
     high, low = F.col("_high.value"), F.col("_low.value")
     return _judge_values(
         report.select(

@@ -1,13 +1,13 @@
-"""Describing what a load brought: column profiles, checksums, daily volume and samples."""
+"""Describing what a load brought: column profiles, checksums and daily volume."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from tarnhouse.functions.hashing import WORD_BITS, digest_word, hash_sum, row_hash
+from tarnhouse.functions.hashing import WORD_BITS, digest_word, hash_sum
 from tarnhouse.functions.names import named
 
 _BASELINE_DAYS = 7
@@ -35,10 +35,10 @@ def fingerprints(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
     each text's SHA-256, modulo 2^60. So row order doesn't matter, and fingerprints of loads add up.
     """
     text = F.concat_ws("|", *[_as_text(rows.schema[name]) for name in columns])
-    total = hash_sum(digest_word(F.sha2(text, 256)))
-    return rows.groupBy(*map(named, by)).agg(
+    hashed = rows.withColumn("_word", digest_word(F.sha2(text, 256)))
+    return hashed.groupBy(*map(named, by)).agg(
         F.count("*").alias("row_count"),
-        F.pmod(total, F.lit(2**WORD_BITS)).cast("bigint").alias("fingerprint"),
+        F.pmod(hash_sum(F.col("_word")), F.lit(2**WORD_BITS)).cast("bigint").alias("fingerprint"),
     )
 
 
@@ -82,32 +82,6 @@ def check_daily_volume(feed: DataFrame, factor: float = 2) -> DataFrame:
     return weeks.withColumn("status", status).withColumn("passed", F.col("status") == "ok")
 
 
-def sample_groups(rows: DataFrame, by: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Draw `size` rows of each group without replacement, or all of a smaller group.
-
-    Every row is equally likely, and the draw depends on the seed and the rows alone, not on their
-    order or files. Each row waits an exponentially distributed time, and the first `size` are
-    drawn. Copies of a row can't be told apart by a hash, so their times are generated together:
-    among n waiting copies the next one is due n times as fast.
-    """
-    distinct = rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
-    copies, identity = F.col("_copies"), F.col("_identity")
-
-    def add_wait(time: Column, copy: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(identity, F.lit(seed), copy), 11)
-        return time - F.log((bits + 1) / 2**53) / (copies - copy + 1)
-
-    candidates = (
-        distinct.withColumn("_identity", row_hash(rows.schema.fields))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
-        .withColumn("_time", F.aggregate(F.sequence(F.lit(1), "_copy"), F.lit(0.0), add_wait))
-    )
-    # Spark applies the limit inside every task before the shuffle, so a hot group stays spread.
-    place = F.row_number().over(Window.partitionBy(*map(named, by)).orderBy("_time", "_identity"))
-    drawn = candidates.withColumn("_place", place).where(F.col("_place") <= size)
-    return drawn.select(*map(named, rows.columns))
-
-
 def _profile(rows: DataFrame, table_name: str, field: StructField) -> DataFrame:
     value, count = F.col("value"), F.col("count")
     length = F.length(value) if isinstance(field.dataType, StringType) else F.lit(None)

@@ -1,6 +1,7 @@
 """Everyday questions to a table. Each answer is a DataFrame; the caller picks the action."""
 
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +34,9 @@ def partition_counts(table: Table, name: str = "row_count") -> DataFrame:
 
 def counts_side_by_side(by: Sequence[str], **sides: DataFrame) -> DataFrame:
     """For each value of `by`, null included, one column per side with its row count, or 0."""
-    first, *others = (
+    marked = [
         rows.select(*map(named, by), F.lit(position).alias("_side"))
         for position, rows in enumerate(sides.values())
-    )
-    for other in others:
-        first = first.unionByName(other)
+    ]
     counts = [F.count_if(F.col("_side") == i).alias(name) for i, name in enumerate(sides)]
-    return first.groupBy(*map(named, by)).agg(*counts)
+    return reduce(DataFrame.unionByName, marked).groupBy(*map(named, by)).agg(*counts)

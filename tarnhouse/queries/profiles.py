@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse.operators import anomalies, forecasting, manifests, profiling, sketches
+from tarnhouse.operators import anomalies, forecasting, manifests, profiling, sampling, sketches
 from tarnhouse.queries.workspace import VALID_DAY, new_namespace
 from tarnhouse.sources.datasets import read_dataset
 
@@ -71,7 +71,7 @@ def sample_partitions(
     spark: SparkSession, data_dir: str, size: int = 20, seed: int = 42
 ) -> DataFrame:
     """A repeatable random sample of every day of the feed, for spot checks."""
-    return profiling.sample_groups(read_dataset(spark, data_dir, "dated_rows"), ["dt"], size, seed)
+    return sampling.sample_groups(read_dataset(spark, data_dir, "dated_rows"), ["dt"], size, seed)
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:

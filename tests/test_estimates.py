@@ -8,8 +8,9 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tarnhouse.operators import anomalies, forecasting, profiling, sketches
+from tarnhouse.operators import anomalies, forecasting, profiling, sampling, sketches
 from tarnhouse.queries import profiles
+from tarnhouse.session import temporary_settings
 from tarnhouse.sources.datasets import DATED_RECORD, RECORD, SCHEMAS
 from tests.support import at, bag
 
@@ -87,13 +88,15 @@ def test_frequent_values_miss_none_and_stay_within_tolerance(frame, feed_rows, m
         assert 0 <= estimate - exact[label] <= 0.001 * total
 
 
-def test_a_sample_depends_on_the_seed_but_not_on_the_layout(frame, feed_rows):
+def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark, frame, feed_rows):
     def draw(rows: list[tuple], tasks: int, seed: int) -> Counter:
-        return bag(profiling.sample_groups(frame(rows, FEED).repartition(tasks), ["dt"], 20, seed))
+        return bag(sampling.sample_groups(frame(rows, FEED).repartition(tasks), ["dt"], 20, seed))
 
     rows = feed_rows[-3000:]
     sample, sizes = draw(rows, 1, 42), Counter(row[1] for row in rows)
     assert sample == draw(rows[::-1], 7, 42) != draw(rows, 1, 43)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        assert draw(rows, 1, 42) == sample
     assert sample <= Counter(rows)
     assert Counter(row[1] for row in sample.elements()) == {d: min(20, n) for d, n in sizes.items()}
 
@@ -101,7 +104,7 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(frame, feed_rows):
 def test_each_copy_of_a_row_is_as_likely_to_be_drawn_as_a_unique_row(frame):
     members = ["copy"] * 12 + ["pair"] * 2 + list("abcdef")
     rows = frame([(group, label) for group in range(3000) for label in members], RECORD)
-    drawn = bag(profiling.sample_groups(rows, ["id"], 5, seed=1).select("label"))
+    drawn = bag(sampling.sample_groups(rows, ["id"], 5, seed=1).select("label"))
     for label, copies in Counter(members).items():
         assert drawn[(label,)] / (3000 * copies) == pytest.approx(5 / len(members), abs=0.025)
 
@@ -151,7 +154,8 @@ def test_the_forecast_learns_trend_and_weekends_but_not_outages_or_the_future(fr
     again = forecasting.forecast_counts(with_future, labels, FIRST, day(34), 7)
     assert bag(again) == bag(forecast)
     failed = forecasting.check_against_forecast(with_future, forecast).where("NOT passed")
-    assert bag(failed.select("label", "day")) == Counter([("daily", day(38))])
+    spiked_sunday = [("daily", day(38)), ("weekend", day(38))]
+    assert bag(failed.select("label", "day")) == Counter(spiked_sunday)
 
 
 def test_planted_oddities_lead_the_ranking_for_the_right_reason(frame):

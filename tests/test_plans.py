@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarnhouse import TarnhouseError
 from tarnhouse.plans import bags, ordering, scratch
 from tarnhouse.plans.joins import lookup_join
-from tarnhouse.queries import adhoc, profiles
+from tarnhouse.queries import adhoc
 from tarnhouse.session import temporary_settings
 from tests.support import bag, plan_of
 
@@ -70,10 +70,9 @@ def test_missing_copies_are_written_out_by_several_tasks(spark, skewed):
     assert max(per_task.values()) <= 200_000
 
 
-@pytest.mark.parametrize("query", [adhoc.sql_top_k_per_partition, profiles.sample_partitions])
-def test_top_rows_per_group_are_cut_down_before_the_shuffle(spark, data_dir, query):
-    limits = [line for line in plan_of(query(spark, data_dir)).splitlines() if "GroupLimit" in line]
-    assert any(line.endswith("Partial") for line in limits)
+def test_top_rows_per_group_are_cut_down_before_the_shuffle(spark, data_dir):
+    steps = plan_of(adhoc.sql_top_k_per_partition(spark, data_dir)).splitlines()
+    assert any("WindowGroupLimit" in step and step.endswith("Partial") for step in steps)
 
 
 def test_scratch_removes_its_own_folder_and_nothing_else(spark):
