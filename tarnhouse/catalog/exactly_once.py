@@ -37,7 +37,7 @@ def begin_load(table: Table, load_no: int) -> bool:
     table.sync_partitions()
     if last_begun is None:
         table.set_property(_LAST_BEGUN, str(load_no))
-    return bool(table.read().inputFiles())
+    return not table.read().isEmpty()
 
 
 def append_once(table: Table, rows: DataFrame, load_no: int, column: str = LOAD_NO) -> None:
@@ -59,7 +59,7 @@ def append_once(table: Table, rows: DataFrame, load_no: int, column: str = LOAD_
 
 
 def append_or_set_aside(table: Table, rows: DataFrame, load_no: int, column: str = LOAD_NO) -> None:
-    """`append_once`, but rows that no partition can hold go to `<table>_set_aside` and don't fail."""
+    """`append_once`, but rows that no partition can hold go to `<table>_set_aside`."""
     storable = has_storable_partition(rows, table.describe().partition_by)
     set_aside = staging.prepare(table.sibling("set_aside"), table.read().schema)
     append_once(table, rows.where(storable), load_no, column)

@@ -38,6 +38,8 @@ class Namespace:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "name", catalog_name(self.name))
+        # The catalog would resolve a relative path against its own default folder.
+        object.__setattr__(self, "warehouse", storage.qualified_uri(self.spark, self.warehouse))
 
     @property
     def location(self) -> str:
@@ -83,12 +85,11 @@ class Namespace:
 
         `folder` is relative to the namespace, or a full URI for a table stored elsewhere.
         """
-        root = storage.qualified_uri(self.spark, self.location) + "/"
         listing = []
         names = [literal_rows(self.spark, [], "table_name STRING")]
         for table in self.tables():
             info, rows = table.describe(), table.read()
-            folder = info.location.removeprefix(root)
+            folder = info.location.removeprefix(f"{self.location}/")
             listing += [
                 (table.name, column, ordinal, data_type, column in info.partition_by, folder)
                 for ordinal, (column, data_type) in enumerate(rows.dtypes, start=1)

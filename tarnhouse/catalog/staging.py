@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.catalog.partitions import Partition, guard_partition_values, partitions_of
 from tarnhouse.catalog.schemas import Schema, conform
-from tarnhouse.catalog.table import PENDING_CHANGE, RETIRED, Table
+from tarnhouse.catalog.table import COLUMN_ORDER, PENDING_CHANGE, RETIRED, Table
 from tarnhouse.errors import UnsafeWrite
 from tarnhouse.plans.bags import missing_copies
 from tarnhouse.session import temporary_settings
@@ -63,8 +63,10 @@ def replace_table(
     `rows` may be computed from the table. Readers see the old rows until the new ones are checked.
     """
     resume(table)
-    table.describe_for_write()
+    properties = table.describe_for_write().properties
     staged = stage(table, rows, partition_by, check)
+    for key in properties.keys() - {COLUMN_ORDER}:
+        staged.set_property(key, properties[key])
     retired = table.sibling(RETIRED + _change_id(staged))
     _rename(table, retired)
     _swap_in(table, retired)
@@ -85,6 +87,7 @@ def replace_partitions(
     if not partition_by:
         replace_table(table, conform(_laid_out(rows, file_count), table.read().schema), (), check)
         return
+    # Rows that the table would refuse must fail now, while the change can still be discarded.
     conform(rows.drop(FILE_NO), table.read().schema)
     staged = stage(table, guard_partition_values(rows, partition_by), check=check)
     emptied = set(partitions) - partitions_of(staged.read(), partition_by)

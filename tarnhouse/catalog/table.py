@@ -145,7 +145,7 @@ class Table:
         self.spark.sql(
             f"CREATE TABLE {self.sql_name} {columns} USING {quoted(self.provider)} "
             f"LOCATION :location TBLPROPERTIES ('{READ_ONLY}' = 'true')",
-            {"location": location},
+            {"location": storage.qualified_uri(self.spark, location)},
         )
         return self
 
@@ -267,7 +267,7 @@ class Table:
         struct = as_struct(schema or rows.schema)
         rows = conform(rows, struct)
         _require_partition_columns(struct, partition_by)
-        doomed = [storage.qualified_uri(self.spark, self.folder)]
+        doomed = [self.folder]
         if self.exists():
             doomed.append(replace(self, publishing=True).describe_for_write().location)
         if _reads_from(rows, [uri for uri in doomed if storage.is_occupied(self.spark, uri)]):
@@ -286,10 +286,11 @@ class Table:
         clauses = [f"CREATE TABLE {self.sql_name} ({schema.toDDL()}) USING {quoted(self.provider)}"]
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
+        values = {"column_order": json.dumps(schema.names)}
         if location:
             clauses.append("LOCATION :location")
+            values["location"] = storage.qualified_uri(self.spark, location)
         clauses.append(f"TBLPROPERTIES ('{COLUMN_ORDER}' = :column_order)")
-        values = {"location": location, "column_order": json.dumps(schema.names)}
         self.spark.sql(" ".join(clauses), values)
 
     def _insert(self, overwrite: str | None = None) -> str:
@@ -312,6 +313,8 @@ class Table:
             rows = gather_partitions(rows, partition_by)
         with temporary_settings(spark, partitioned_write_settings(rows) if partition_by else {}):
             spark.sql(f"{insert} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        if spark is not self.spark:
+            self.refresh()
 
 
 def _interrupted(table: Table) -> UnsafeWrite:

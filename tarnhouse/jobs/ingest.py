@@ -93,7 +93,8 @@ class Ingestion:
         lines = landing.watch_lines(spark, folder, f".{self.file_format}")
         source = f"{self.file_format}-{zlib.crc32(folder.rstrip('/').encode()):08x}"
         # By default Spark starts a task for every single new file, just to look up its size.
-        with temporary_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        few_listing_tasks = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+        with temporary_settings(spark, few_listing_tasks):
             start_stream(lines, self.table, load_portion, source=source).awaitTermination()
 
     def load_lines(self, lines: DataFrame) -> None:

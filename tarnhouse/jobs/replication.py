@@ -23,8 +23,7 @@ def copy_table(source: Table, target: Namespace) -> DataFrame:
     report of `compare_tables`.
     """
     info, copy = source.describe(), target.table(source.name)
-    same_files = storage.qualified_uri(target.spark, copy.folder) == info.location
-    if same_files or copy.sql_name == source.sql_name:
+    if copy.folder == info.location or copy.sql_name == source.sql_name:
         raise UnsafeWrite(f"a copy of {source} needs a namespace and a folder of its own")
     target.create()
     copy.rebuild(source.read(), partition_by=info.partition_by)

@@ -63,7 +63,8 @@ def _distinct_places(total: Column, size: int, seed: Column) -> Column:
 
     def add_place(places: Column, limit: Column) -> Column:
         place = F.pmod(F.xxhash64(seed, limit), limit + 1)
-        return F.array_append(places, F.when(F.array_contains(places, place), limit).otherwise(place))
+        is_taken = F.array_contains(places, place)
+        return F.array_append(places, F.when(is_taken, limit).otherwise(place))
 
     limits = F.sequence(F.greatest(total - size, F.lit(0)), total - 1)
     return F.aggregate(limits, F.array().cast("array<bigint>"), add_place)

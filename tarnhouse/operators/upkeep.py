@@ -39,8 +39,8 @@ def data_files(table: Table) -> DataFrame:
 def compact(table: Table, target_bytes: int = DEFAULT_FILE_BYTES) -> set[Partition]:
     """Merge small files into files of about `target_bytes`; return the partitions rewritten.
 
-    A partition is rewritten only if it has several files under half the target and would fit into
-    fewer files. Its old files go only after the staged rows have been counted.
+    A partition is rewritten only if that at least halves its files, so a huge one isn't rewritten
+    for a few small stragglers. Its old files go only after the staged rows have been counted.
     """
     staging.resume(table)
     written: dict[Partition, int] = {}
@@ -103,12 +103,11 @@ def _crowded_partitions(table: Table, target_bytes: int) -> list[_Compaction]:
         .groupBy(_partition_of_row(table).alias("partition"))
         .agg(
             F.count("*").alias("files"),
-            F.count_if(F.col("bytes") * 2 < target_bytes).alias("small_files"),
             F.ceil(F.sum("bytes") / target_bytes).alias("wanted"),
             F.sum("rows").alias("rows"),
         )
     )
-    crowded = sizes.where((F.col("small_files") > 1) & (F.col("files") > F.col("wanted")))
+    crowded = sizes.where(F.col("files") >= 2 * F.col("wanted"))
     # At most one row per partition in the catalog.
     return [_Compaction(tuple(row.partition), row.wanted, row.rows) for row in crowded.collect()]
 

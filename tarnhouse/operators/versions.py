@@ -41,7 +41,7 @@ class VersionedTable:
     def commit(
         self, description: str, *, delete: DataFrame | None = None, add: DataFrame | None = None
     ) -> int:
-        """Delete the rows whose key is in `delete`, then add rows; return the new version number."""
+        """Delete the rows whose key is in `delete`, then add rows; return the version's number."""
         version_no = self.newest() + 1
         keys = None if delete is None else delete.select(named(self.key)).dropna().distinct()
         for part, rows in ((self._deleted, keys), (self._added, add)):

@@ -22,13 +22,18 @@ _PROBES_PER_TASK = 1000
 _POSITION_MASK = 2**33 - 1
 
 
+def sort_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort all rows ascending, nulls first. `orderBy` would give all ties to a single task."""
+    return _by_range(rows, order).sortWithinPartitions(*map(named, order))
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") -> DataFrame:
-    """Sort all rows ascending, nulls first, and put their place from 1 in front.
+    """`sort_rows`, with each row's place from 1 in front.
 
     `row_number` over a whole table runs in one task. Here each task numbers its own range of the
     order, and adds the number of rows in the ranges before it.
     """
-    ranges = _by_range(rows, order).sortWithinPartitions(*map(named, order))
+    ranges = sort_rows(rows, order)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     placed = checkpoint(ranges.withColumns({"_range": F.spark_partition_id(), "_place": position}))
 

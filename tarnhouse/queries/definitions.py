@@ -97,7 +97,7 @@ ADD_COLUMN_SQL = "SELECT id, label, NULL::VARCHAR AS note FROM plain_rows"
 
 
 def add_column_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add `batch_id` to the partitioned table after January, so that partitions mix both schemas."""
+    """Add `batch_id` to the partitioned table after January, so partitions mix both schemas."""
     feed = read_dataset(spark, data_dir, "dated_rows")
     table = load_day_table(new_namespace(spark), feed.where(landed_before(FEBRUARY)))
     table.add_column("batch_id", "BIGINT")

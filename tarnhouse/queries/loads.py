@@ -10,6 +10,7 @@ from tarnhouse.jobs.incremental import IncrementalLoad
 from tarnhouse.jobs.publication import AuditedTable
 from tarnhouse.jobs.validation import validate_and_load
 from tarnhouse.operators.reads import counts_side_by_side, partition_counts
+from tarnhouse.plans.ordering import sort_rows
 from tarnhouse.queries.workspace import (
     DAY_TABLE,
     EVOLVED_TABLE,
@@ -42,7 +43,7 @@ PARTITIONED_LOAD_SQL = f"SELECT dt, count(*) AS c FROM {DAY_TABLE} GROUP BY dt"
 def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load `plain_rows`, add `note`, append `noted_rows`, verify all that, and read it by id."""
     old, new = (read_dataset(spark, data_dir, name) for name in ("plain_rows", "noted_rows"))
-    return table_loads.schema_evolution(new_namespace(spark), old, new).read().orderBy("id")
+    return sort_rows(table_loads.schema_evolution(new_namespace(spark), old, new).read(), ["id"])
 
 
 SCHEMA_EVOLUTION_LOAD_SQL = f"SELECT * FROM {EVOLVED_TABLE} ORDER BY id NULLS FIRST"
@@ -118,7 +119,7 @@ FROM dated_rows LEFT JOIN passing USING (batch_id) GROUP BY dt
 
 
 def rollback_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a reader finds after a stopped rebuild, an append that fails its check and a good one."""
+    """What a reader finds after a stopped rebuild, a refused append and a good append."""
     namespace = new_namespace(spark)
     table = load_plain_table(namespace, data_dir)
     offered = read_dataset(spark, data_dir, "noted_rows").select("id", "label")

@@ -64,7 +64,7 @@ FROM {DAY_TABLE} GROUP BY dt
 
 
 def migrate_table_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the feed's table a typed day, new column names and monthly partitions, under its name."""
+    """Give the feed's table a typed day, new column names and monthly partitions, in place."""
     table = new_namespace(spark).table("feed").create(SCHEMAS["dated_rows"])
     table.append(read_dataset(spark, data_dir, "dated_rows"))
     dt, day = F.col("dt"), parse_day(F.col("dt"))

@@ -30,9 +30,10 @@ DECIDING_CHANGES = """(
 VALID_DAY = "if(regexp_full_match(dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), TRY_CAST(dt AS DATE), NULL)"
 
 
-def new_namespace(spark: SparkSession) -> Namespace:
-    """An empty namespace under a warehouse root of its own."""
-    return Namespace(spark, fresh_folder(spark), f"run_{uuid.uuid4().hex[:16]}").create()
+def new_namespace(spark: SparkSession, warehouse: str | None = None) -> Namespace:
+    """An empty namespace, by default under a warehouse root of its own."""
+    name = f"run_{uuid.uuid4().hex[:16]}"
+    return Namespace(spark, warehouse or fresh_folder(spark), name).create()
 
 
 def attach_datasets(namespace: Namespace, data_dir: str, *names: str) -> dict[str, Table]:

@@ -107,9 +107,11 @@ SELECT * FROM {DAY_TABLE} kept ANTI JOIN replacement ON kept.dt IS NOT DISTINCT
 """
 
 
-def warehouse_location_io(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_location_io(
+    spark: SparkSession, data_dir: str, from_root: str | None = None, to_root: str | None = None
+) -> DataFrame:
     """Copy a plain and a partitioned table to a second storage root, and compare both sides."""
-    source, target = new_namespace(spark), new_namespace(spark)
+    source, target = new_namespace(spark, from_root), new_namespace(spark, to_root)
     load_plain_table(source, data_dir)
     load_day_table(source, read_dataset(spark, data_dir, "dated_rows"))
     plain, partitioned = (

@@ -28,18 +28,19 @@ def parse_csv(lines: DataFrame, schema: Schema) -> DataFrame:
     headers = lines.where(is_first).select(
         "file_path", csv_lines.header_names(line, declared.names).alias("_header")
     )
+    raw = {_raw_name(name): csv_lines.field_text(fields, header, name) for name in declared.names}
     texts = (
         lookup_join(lines, headers, ["file_path"])
         .where(~is_first | header.isNull())
         .withColumn("_fields", csv_lines.record_fields(line))
-        .withColumns({name: csv_lines.field_text(fields, header, name) for name in declared.names})
+        .withColumns(raw)
     )
 
-    values = {field.name: strict_cast(named(field.name), field.dataType) for field in declared}
+    values = {field.name: strict_cast(_raw(field.name), field.dataType) for field in declared}
     reason = F.when(header.isNull(), "bad_header")
     reason = reason.when(fields.isNull() | (F.size(fields) != F.size(header)), "bad_shape")
     for name, value in values.items():
-        reason = reason.when(named(name).isNotNull() & value.isNull(), f"bad_{name}")
+        reason = reason.when(_raw(name).isNotNull() & value.isNull(), f"bad_{name}")
     return _outcome(texts, values, reason)
 
 
@@ -51,12 +52,12 @@ def parse_json(lines: DataFrame, schema: Schema) -> DataFrame:
     """
     declared, members = as_struct(schema), F.col("members")
     found = json_objects(lines).withColumns(
-        {name: json_lines.member(members, F.lit(name)) for name in declared.names}
+        {_raw_name(name): json_lines.member(members, F.lit(name)) for name in declared.names}
     )
-    values = {field.name: json_value(named(field.name), field.dataType) for field in declared}
+    values = {field.name: json_value(_raw(field.name), field.dataType) for field in declared}
     reason = F.when(members.isNull(), "bad_json")
     for name, value in values.items():
-        reason = reason.when(named(name).isNotNull() & value.isNull(), "bad_type")
+        reason = reason.when(_raw(name).isNotNull() & value.isNull(), "bad_type")
     return _outcome(found, values, reason)
 
 
@@ -75,6 +76,15 @@ def json_value(member: Column, data_type: T.DataType) -> Column:
     return strict_cast(json_lines.as_string(member), data_type)
 
 
+def _raw_name(name: str) -> str:
+    """The working column that holds a declared column's value before it is typed."""
+    return f"_raw_{name}"
+
+
+def _raw(name: str) -> Column:
+    return named(_raw_name(name))
+
+
 def _outcome(lines: DataFrame, values: dict[str, Column], reason: Column) -> DataFrame:
     is_good = F.col("reject_reason").isNull()
     return lines.withColumn("reject_reason", reason).select(

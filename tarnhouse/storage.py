@@ -11,7 +11,7 @@ def child_uri(folder: str, *names: str) -> str:
 
 def open_filesystem(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop filesystem that serves `uri`, and the path of `uri` in it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(uri))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 

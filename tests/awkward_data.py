@@ -20,7 +20,8 @@ IDS = [0] * 8 + [None, None, 1, 2, 3, 4, 5, 6, 7, -1, 2**40, 2**63 - 1]
 DAYS = ["2026-01-20"] * 6 + ["2026-01-01", "2026-01-02", "2026-01-08", "2026-02-02", "2026-02-03"]
 ODD_DAYS = [None, "", " 2026-01-07", "2026-01-01 ", "2026-01-01\n", "2026-02-30", "2026/01/09"]
 ODD_DAYS += ["2026-1-5", "2099-12-31", "null", "NULL", "a=b%20+'c", "２０２６-01-01", "${user}"]
-LABELS = ["a"] * 5 + ["b", "c", "d", "loop", None, "", " ", "A", "null", "é", "e\u0301", "📦", "\uffee"]
+LABELS = ["a"] * 5 + ["b", "c", "d", "loop", None, "", " ", "A", "null"]
+LABELS += ["é", "e\u0301", "📦", "\uffee"]
 NOTES = [None, "", "x", " padded ", 'say "hi", \\', "two\nlines", "cr\rlf\r\n", "\t", "\\N", '""']
 
 _SHARED_SCHEMAS = {
@@ -34,7 +35,8 @@ _SHARED_SCHEMAS = {
     "events": "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING",
 }
 
-_CSV_HEADERS = ["id,dt,label", "label,id", "note,id,label,dt", "id", "id,id", "ID,dt", '"id",dt', ""]
+_CSV_HEADERS = ["id,dt,label", "label,id", "note,id,label,dt", "id"]
+_CSV_HEADERS += ["id,id", "ID,dt", '"id",dt', ""]
 _CSV_LINES = ["1,2026-01-01,a", '"2","","x,""y"""', "a,7", ",", ",,", "", '""', "-0", "+1,d,l"]
 _CSV_LINES += ['3,d,"open', '3,d,a"b', '3,d,"a"b', " 4,d,l", "9223372036854775808,d,l", "1.0,d,l"]
 _CSV_LINES += ["n,-9223372036854775808, l\\,d", "007,d,📦", '"""",8,",",""""""', "٣,d,l"]
@@ -63,7 +65,7 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> None:
 
 
 def _moment(pick: random.Random) -> datetime:
-    """Times on and around the days where queries divide their input, and in a daylight-saving gap."""
+    """Times around the days where queries divide their input, and in a daylight-saving gap."""
     day = pick.choice([(1, 1), (1, 22), (2, 1), (2, 12), (2, 15), (2, 26), (3, 1), (3, 8)])
     offset = pick.choice([0, 0, -1, 1, 9000 * 10**6, 86400 * 10**6])
     return datetime(2026, *day) + timedelta(microseconds=offset)
@@ -96,7 +98,8 @@ def _feed_tables(pick: random.Random) -> dict[str, list[tuple]]:
     ops = ["insert", "insert", "update", "update", "delete", "UPDATE", "heartbeat", ""]
     changes = [(no, some_id(), pick.choice(ops), *values(), _moment(pick)) for no in range(150)]
     tree = [("a", None, "t1"), ("b", "a", "t1"), ("c", "b", None), ("", "c", "t2")]
-    tree += [("d", "unlisted", "t2"), ("loop", "loop", "t3"), ("é", "loop", ""), ("idle", "a", "t4")]
+    tree += [("d", "unlisted", "t2"), ("loop", "loop", "t3"), ("é", "loop", "")]
+    tree += [("idle", "a", "t4")]
     return {
         "plain_rows": _with_copies(pick, [(some_id(), pick.choice(LABELS)) for _ in range(100)]),
         "noted_rows": [(some_id(), pick.choice(LABELS), pick.choice(NOTES)) for _ in range(100)]
@@ -130,8 +133,8 @@ def _catalog_tables(pick: random.Random) -> dict[str, list[tuple]]:
     ]
     links = [(no, pick.randrange(no)) for no in range(5, 40) for _ in range(pick.randrange(3))]
     links += [(30, 31), (31, 30), (7, 7), (8, None), (9, 99), (99, 9), (35, 31)]
-    places = ["w/a/", "w/a/b/c/", "w/a//", "w/abc/", "w/ab/_temporary/0/", "w/_%/", "w/xy/", "w/é/"]
-    places += ["/", "", "w/", "s3a://w/x/"]
+    places = ["w/a/", "w/a/b/c/", "w/a//", "w/abc/", "w/ab/_temporary/0/", "w/_%/", "w/xy/"]
+    places += ["w/é/", "/", "", "w/", "s3a://w/x/"]
     objects = [
         (f"{place}{no}{ending}", pick.choice([0, 2**25 - 1, 2**25, 2**32]), _moment(pick))
         for place in places

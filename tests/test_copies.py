@@ -40,7 +40,7 @@ def test_comparing_counts_the_copies_that_only_one_side_has(table):
 
 
 def test_any_text_reads_back_unchanged_in_spark_and_in_python(table, tmp_path):
-    pieces = ["", " ", '"', "\\", ",", "\n", "\r", "\t", "#", "\x00", "﻿", " ", "N", "📦"]
+    pieces = ["", " ", '"', "\\", ",", "\n", "\r", "\t", "#", "\x00", "\ufeff", "\u2028", "N", "📦"]
     texts = [None, *{"".join(parts) for parts in itertools.product(pieces, repeat=3)}]
     rows = [(None, text, text) for text in texts]
     table.create(NOTED_RECORD).insert_values(rows)

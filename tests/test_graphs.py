@@ -75,8 +75,8 @@ def test_roll_up_matches_brute_force_on_a_deep_forest_with_loops(frame):
     for node, chain in paths.items():
         totals.update(dict.fromkeys(chain, rows[node]))
     expected = [
-        (n, chain[-1], len(chain) - 1, rows[n], totals[n]) if chain else (n, None, None, rows[n], None)
-        for n, chain in paths.items()
+        (n, up[-1], len(up) - 1, rows[n], totals[n]) if up else (n, None, None, rows[n], None)
+        for n, up in paths.items()
     ]
     facts = frame([(node,) for node in rows.elements()], "node INT")
     result = roll_up(facts, frame(parents.items(), "node INT, parent INT"), "node", "parent")

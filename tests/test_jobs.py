@@ -174,6 +174,5 @@ def test_a_refresh_rewrites_only_the_days_that_received_rows(table, frame):
             table, frame(old + arrived, DATED_RECORD), frame(arrived, DATED_RECORD)
         )
     assert len(before & files_of(table)) == 2
-    assert bag(table.read().where("refreshed").select("dt", "row_count", "distinct_ids")) == Counter(
-        [("2026-01-01", 2, 1), ("", 2, 2)]
-    )
+    refreshed = table.read().where("refreshed").select("dt", "row_count", "distinct_ids")
+    assert bag(refreshed) == Counter([("2026-01-01", 2, 1), ("", 2, 2)])

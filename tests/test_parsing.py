@@ -24,7 +24,8 @@ SOUND_JSON = [
     '{"id":1e999,"":false}',
     "{}",
 ]
-JSON_NOISE = [*'{}[]",:\\\'0-+.e /\t\r\x00\x0b\xa0﻿', "NaN", "null", "/**/", '"id":', ',{"end":null}]']
+JSON_NOISE = [*'{}[]",:\\\'0-+.e /\t\r\x00\x0b\xa0\ufeff']
+JSON_NOISE += ["NaN", "null", "/**/", '"id":', ',{"end":null}]']
 SOUND_CSV = ['1,2026-01-01,"a,""b""",n', '"-7","",,\\', "9223372036854775807, , é ,📦"]
 CSV_NOISE = [*'",, 0-+.\\\x00', '""', '","']
 

@@ -41,7 +41,8 @@ def test_a_hot_key_is_split_even_when_the_lookup_was_just_grouped(skewed, how):
 def test_hot_keys_are_cut_into_even_slices_that_follow_the_order(skewed):
     sliced = ordering.slice_hot_keys(skewed, "key", ["text"])
     assert sliced.where("(key = 0) != (slice IS NOT NULL)").isEmpty()
-    ranges = sliced.where("key = 0").groupBy("slice").agg(F.min("text"), F.max("text"), F.count("*"))
+    slices = sliced.where("key = 0").groupBy("slice")
+    ranges = slices.agg(F.min("text"), F.max("text"), F.count("*"))
     _, lows, highs, sizes = zip(*sorted(ranges.collect()))
     assert all(high < low for high, low in zip(highs, lows[1:]))
     assert max(sizes) < 40_000 / 6

@@ -2,6 +2,7 @@
 
 import shutil
 from collections import Counter
+from functools import partial
 from itertools import count
 
 import pytest
@@ -23,11 +24,11 @@ ROWS = [(1, "d1", "a"), (1, "d1", "a"), (2, "d2", "b"), (3, None, "c")]
 
 
 def restarted_everywhere(namespace, prepare, job):
-    """For each possible stop, a table that was prepared, and whose job was stopped and run again."""
+    """For each possible stop, a prepared table whose job was stopped there and run again."""
     for statement_no in count(1):
         table = namespace.table(f"stop{statement_no}")
         prepare(table)
-        if not stops_at_statement(lambda: job(table), statement_no):
+        if not stops_at_statement(partial(job, table), statement_no):
             assert statement_no > 2
             return
         job(table)
@@ -74,7 +75,8 @@ def test_compaction(namespace, load):
 
 def test_migration(namespace, load):
     columns = {"id": F.col("id") + 10, "kind": F.concat("label", F.lit("/ :"))}
-    for table in restarted_everywhere(namespace, load, lambda t: upkeep.migrate(t, columns, ["kind"])):
+    job = partial(upkeep.migrate, columns=columns, partition_by=["kind"])
+    for table in restarted_everywhere(namespace, load, job):
         assert bag(table) == Counter((id + 10, f"{label}/ :") for id, _, label in ROWS)
         assert {name[:5] for name in files_of(table)} == {"kind="}
 
@@ -99,14 +101,16 @@ def test_incremental_load(namespace, frame):
 
 
 def test_ingestion(namespace, frame):
-    lines = frame([("a.json", 1, '{"id":1}', at(0)), ("a.json", 2, "", at(0))], SCHEMAS["landed_lines"])
+    texts = [("a.json", 1, '{"id":1}', at(0)), ("a.json", 2, "", at(0))]
+    lines = frame(texts, SCHEMAS["landed_lines"])
+    outcome = Counter([("a.json", 1, 1, None), ("a.json", 2, None, "bad_json")])
 
     def job(table, offered=lines):
         Ingestion(table, "json", "id BIGINT").load_lines(offered)
 
     for table in restarted_everywhere(namespace, lambda t: job(t, lines.limit(0)), job):
         ingestion = Ingestion(table, "json")
-        assert bag(ingestion.outcome()) == Counter([("a.json", 1, 1, None), ("a.json", 2, None, "bad_json")])
+        assert bag(ingestion.outcome()) == outcome
         assert bag(ingestion.files) == Counter([("a.json", 1, 1)])
 
 

@@ -54,7 +54,7 @@ SIDE_OUTPUTS = {
     "merge": (
         "unusable",
         "change_id",
-        "SELECT change_id FROM row_changes WHERE id IS NULL OR op NOT IN ('insert','update','delete')",
+        "SELECT change_id FROM row_changes WHERE id IS NULL OR op !~ 'insert|update|delete'",
     ),
 }
 
@@ -99,7 +99,7 @@ def test_shuffled_portions_and_a_replay(spark, table, frame, awkward_dir, tmp_pa
         assert_matches_sql(table.sibling(suffix).read().select(column), side_sql, awkward_dir)
 
 
-def test_a_running_stream_shows_new_partitions_after_each_portion(namespace, table, frame, tmp_path):
+def test_a_running_stream_shows_each_portion_to_other_readers(namespace, table, frame, tmp_path):
     inbox = Inbox(table.spark, str(tmp_path / "inbox"), DATED_RECORD, portion_bytes=1)
     reader, rows = namespace.reader().table(table.name), [(1, "d1", "a"), (2, "d2", "b")]
     query = loads.start_append(inbox.stream(), table, every="100 milliseconds")

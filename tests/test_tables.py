@@ -21,7 +21,8 @@ from tarnhouse.sources.datasets import DATED_RECORD, RECORD
 from tests.support import bag, files_of, folder_of, plan_of
 
 ROWS = [(1, "2026-01-01", "a"), (2, "2026-01-01", "b"), (3, "2026-01-02", "c")]
-ODD_VALUES = [None, " ", " 1", "01", "1", "null", "Null", "a/b", "a=b", "%41", "a+b", "é📦", "'", ".."]
+ODD_VALUES = [None, " ", " 1", "01", "1", "null", "Null", "a/b", "a=b", "%41", "a+b"]
+ODD_VALUES += ["é📦", "'", ".."]
 ODD_ROWS = [(no, value, "x") for no, value in enumerate(ODD_VALUES)]
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -238,7 +239,8 @@ def test_another_file_format_under_a_root_with_odd_characters(spark, frame, tmp_
         table.rebuild(table.read())
 
 
-_RECORDS = st.lists(st.tuples(st.none() | st.integers(0, 3), st.sampled_from(ODD_VALUES)), max_size=3)
+_RECORD = st.tuples(st.none() | st.integers(0, 3), st.sampled_from(ODD_VALUES))
+_RECORDS = st.lists(_RECORD, max_size=3)
 _STEPS = st.tuples(st.sampled_from(["append", "widen", "rebuild", "reload", "recover"]), _RECORDS)
 
 
