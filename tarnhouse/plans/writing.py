@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tarnhouse.functions.names import named
+from tarnhouse.session import callers_setting
 
 _TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -30,7 +31,7 @@ def partitioned_write_settings(rows: DataFrame) -> dict[str, str]:
         "spark.sql.maxConcurrentOutputFileWriters": "32",
     }
     spark, input_bytes = rows.sparkSession, _input_bytes(rows)
-    if spark.conf.get(_TASK_BYTES_SETTING, None) is None and input_bytes < _UNKNOWN_BYTES:
+    if callers_setting(spark, _TASK_BYTES_SETTING) is None and input_bytes < _UNKNOWN_BYTES:
         per_core = input_bytes // spark.sparkContext.defaultParallelism
         settings[_TASK_BYTES_SETTING] = str(min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES))
     return settings

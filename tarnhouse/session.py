@@ -4,6 +4,7 @@ Every function of the library works on the caller's session and never stops it.
 is only a convenience for entry points.
 """
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +20,10 @@ _JOB_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each setting that is overridden right now: the caller's value, and then the temporary ones.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "tarnhouse",
@@ -53,15 +58,35 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside a `with` block and put the earlier values back after it."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply session settings inside a `with` block.
+
+    Blocks may overlap, as those of two streams do; the last to end puts the caller's value back.
+    """
+    with _overrides_lock:
+        for key, value in settings.items():
+            _overrides.setdefault((spark, key), [spark.conf.get(key, None)]).append(value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _overrides_lock:
+            for key, value in settings.items():
+                _withdraw(spark, key, value)
+
+
+def callers_setting(spark: SparkSession, key: str) -> str | None:
+    """What the caller has set `key` to, if anything, regardless of `temporary_settings`."""
+    with _overrides_lock:
+        return _overrides.get((spark, key), [spark.conf.get(key, None)])[0]
+
+
+def _withdraw(spark: SparkSession, key: str, value: str) -> None:
+    original, *held = _overrides.pop((spark, key))
+    held.remove(value)
+    if held:
+        _overrides[spark, key] = [original, *held]
+    current = held[-1] if held else original
+    if current is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, current)

@@ -9,10 +9,13 @@ from unittest import mock
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tarnhouse import Table
 
+# Tiny Spark jobs mostly wait, so tests with many independent ones run this many side by side.
+THREADS = 6
+
 
 class Stopped(BaseException):
     """Stands for a killed process: no `except Exception` gets to tidy up after it."""
@@ -62,25 +65,6 @@ def stopping(owner: object, function: str, call_no: int = 1, after: bool = False
         yield
 
 
-def stops_at_statement(job, statement_no: int) -> bool:
-    """Run `job`, stopping it before its n-th SQL statement that changes anything, if it has one."""
-    original, seen = SparkSession.sql, 0
-
-    def interrupted(spark, text, *args, **kwargs):
-        nonlocal seen
-        seen += not text.startswith(("DESCRIBE", "SHOW"))
-        if seen == statement_no:
-            raise Stopped
-        return original(spark, text, *args, **kwargs)
-
-    with mock.patch.object(SparkSession, "sql", interrupted):
-        try:
-            job()
-        except Stopped:
-            return True
-    return False
-
-
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Compare columns and rows with what DuckDB computes from the same input tables."""
     with duckdb.connect() as engine:

@@ -1,6 +1,7 @@
 """Plans stay spread over tasks when one key, or one repeated row, dominates."""
 
 from collections import Counter
+from contextlib import ExitStack
 from pathlib import Path
 from unittest import mock
 
@@ -11,7 +12,7 @@ from tarnhouse import TarnhouseError
 from tarnhouse.plans import bags, ordering, scratch
 from tarnhouse.plans.joins import lookup_join
 from tarnhouse.queries import adhoc
-from tarnhouse.session import temporary_settings
+from tarnhouse.session import callers_setting, temporary_settings
 from tests.support import bag, plan_of
 
 # Makes a few kilobytes count as large, as gigabytes would on a cluster.
@@ -93,3 +94,14 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(TarnhouseError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+def test_overlapping_temporary_settings_leave_the_session_as_it_was(spark):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    first, second = ExitStack(), ExitStack()
+    first.enter_context(temporary_settings(spark, {key: "1m"}))
+    second.enter_context(temporary_settings(spark, {key: "2m"}))
+    first.close()
+    assert (spark.conf.get(key), callers_setting(spark, key)) == ("2m", None)
+    second.close()
+    assert spark.conf.get(key, None) is None

@@ -1,11 +1,14 @@
 """Each job is stopped before every one of its SQL statements in turn, and then run again."""
 
 import shutil
+import threading
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from itertools import count
+from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse import CheckFailed, Table, UnsafeWrite
@@ -18,22 +21,41 @@ from tarnhouse.jobs.publication import AuditedTable
 from tarnhouse.operators import updates, upkeep
 from tarnhouse.operators.versions import VersionedTable
 from tarnhouse.sources.datasets import DATED_RECORD, NOTED_RECORD, RECORD, SCHEMAS
-from tests.support import at, bag, files_of, folder_of, stopping, stops_at_statement
+from tests.support import THREADS, Stopped, at, bag, files_of, folder_of, stopping
 
 ROWS = [(1, "d1", "a"), (1, "d1", "a"), (2, "d2", "b"), (3, None, "c")]
 
 
-def restarted_everywhere(namespace, prepare, job):
-    """For each possible stop, a prepared table whose job was stopped there and run again."""
-    for statement_no in count(1):
+def restarted_everywhere(namespace, prepare, job) -> list[Table]:
+    """For each statement that changes anything, a table whose job was stopped there and rerun."""
+    original_sql, progress = SparkSession.sql, threading.local()
+
+    def stoppable_sql(spark, text, *args, **kwargs):
+        if not text.startswith(("DESCRIBE", "SHOW")):
+            progress.statements += 1
+            if progress.statements == progress.stop_at:
+                raise Stopped
+        return original_sql(spark, text, *args, **kwargs)
+
+    def run(step, table: Table, stop_at: int | None = None) -> int:
+        progress.statements, progress.stop_at = 0, stop_at
+        step(table)
+        return progress.statements
+
+    def stop_and_rerun(statement_no: int) -> Table:
         table = namespace.table(f"stop{statement_no}")
-        prepare(table)
-        if not stops_at_statement(partial(job, table), statement_no):
-            assert statement_no > 2
-            return
-        job(table)
+        run(prepare, table)
+        with pytest.raises(Stopped):
+            run(job, table, stop_at=statement_no)
+        run(job, table)
         assert table.siblings("_") == []
-        yield table
+        return table
+
+    with mock.patch.object(SparkSession, "sql", stoppable_sql), ThreadPoolExecutor(THREADS) as pool:
+        run(prepare, namespace.table("unstopped"))
+        statements = run(job, namespace.table("unstopped"))
+        assert statements > 2
+        return list(pool.map(stop_and_rerun, range(1, statements + 1)))
 
 
 @pytest.fixture(params=["inherited location", "explicit location"])
