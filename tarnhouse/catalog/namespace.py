@@ -17,9 +17,9 @@ from tarnhouse.functions.names import catalog_name, quoted
 
 DEFAULT_NAMESPACE = "bronze"
 
-_LISTING = (
+_INVENTORY = (
     "table_name STRING, column_name STRING, ordinal INT, data_type STRING, "
-    "is_partition BOOLEAN, folder STRING"
+    "is_partition BOOLEAN, folder STRING, row_count BIGINT"
 )
 
 
@@ -85,20 +85,25 @@ class Namespace:
 
         `folder` is relative to the namespace, or a full URI for a table stored elsewhere.
         """
-        listing = []
-        names = [literal_rows(self.spark, [], "table_name STRING")]
-        for table in self.tables():
-            info, rows = table.describe(), table.read()
-            folder = info.location.removeprefix(f"{self.location}/")
-            listing += [
-                (table.name, column, ordinal, data_type, column in info.partition_by, folder)
-                for ordinal, (column, data_type) in enumerate(rows.dtypes, start=1)
-            ]
-            names.append(rows.select(F.lit(table.name).alias("table_name")))
-        counts = reduce(DataFrame.unionByName, names).groupBy("table_name").count()
-        columns = literal_rows(self.spark, listing, _LISTING)
-        return columns.join(counts, "table_name", "left").select(
-            *columns.columns, F.coalesce("count", F.lit(0)).alias("row_count")
+        nothing = literal_rows(self.spark, [], _INVENTORY)
+        return reduce(DataFrame.unionByName, map(self._inventory_of, self.tables()), nothing)
+
+    def _inventory_of(self, table: Table) -> DataFrame:
+        info, rows = table.describe(), table.read()
+        columns = [
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(ordinal).alias("ordinal"),
+                F.lit(data_type).alias("data_type"),
+                F.lit(name in info.partition_by).alias("is_partition"),
+            )
+            for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
+        ]
+        return rows.agg(F.count("*").alias("row_count")).select(
+            F.lit(table.name).alias("table_name"),
+            F.inline(F.array(*columns)),
+            F.lit(info.location.removeprefix(f"{self.location}/")).alias("folder"),
+            "row_count",
         )
 
     def _bind(self, value: object, views: ExitStack) -> object:
