@@ -119,23 +119,26 @@ class Ingestion:
         staging.prepare(self._begun, "file_path STRING")
 
     def _load(self, lines: DataFrame, scratch: Scratch) -> None:
-        unfinished = without_keys(lines, self.files.read().select("file_path"))
-        parsed = scratch.keep(PARSERS[self.file_format](unfinished, self.schema))
-        if parsed.isEmpty():
+        lines = lines.where(F.col("file_path").endswith(f".{self.file_format}"))
+        # Usually all files are new, and then the lines needn't be joined with anything stored.
+        known = with_keys(self._begun.read(), lines.select("file_path"))
+        any_known = not known.isEmpty()
+        if any_known:
+            lines = scratch.keep(without_keys(lines, self.files.read().select("file_path")))
+        if lines.isEmpty():
             return
+
+        parsed = scratch.keep(PARSERS[self.file_format](lines, self.schema))
         is_good = F.col("reject_reason").isNull()
         files = parsed.groupBy("file_path").agg(
             F.count_if(is_good).alias("loaded_lines"), F.count_if(~is_good).alias("rejected_lines")
         )
-        retried = with_keys(self._begun.read(), files.select("file_path"))
-        is_retry = not retried.isEmpty()
-
         self._begun.append(files.select("file_path"))
         for target, belongs in ((self.table, is_good), (self.quarantine, ~is_good)):
             rows = parsed.where(belongs).select(*map(named, target.describe().columns))
-            if is_retry:
+            if any_known:
                 target.sync_partitions()
-                stored = with_keys(target.read(), retried)
+                stored = with_keys(target.read(), scratch.keep(known))
                 rows = without_keys(rows, stored.select("file_path", "line_no"))
             target.append(rows)
         self.files.append(files)

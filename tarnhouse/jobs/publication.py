@@ -42,7 +42,8 @@ class AuditedTable:
         staged = staged_table.read()
         with Scratch(self.published.spark) as scratch:
             audit = scratch.keep(check_batch_counts(staged, manifests).where(F.col("actual") > 0))
-            self._release(staged, audit.where("passed").select("batch_id"))
+            passed, released = audit.where("passed"), self.published.read().select("batch_id")
+            self._release(staged, scratch.keep(without_keys(passed.select("batch_id"), released)))
             failed = audit.where(~F.col("passed")).drop("passed")
             waiting = lookup_join(staged, failed, ["batch_id"], "inner", null_matches=True)
             staging.replace_table(self.held, waiting)
@@ -56,10 +57,9 @@ class AuditedTable:
         offered_again = with_keys(rows, held.select("batch_id"), null_matches=True)
         return rows.unionByName(missing_copies(held, offered_again))
 
-    def _release(self, staged: DataFrame, passed: DataFrame) -> None:
-        new_batches = without_keys(passed, self.published.read().select("batch_id"))
+    def _release(self, staged: DataFrame, batches: DataFrame) -> None:
         release_no = max((int(no) for (no,) in self.published.partitions()), default=0) + 1
-        rows = lookup_join(staged, new_batches, ["batch_id"], "left_semi")
+        rows = lookup_join(staged, batches, ["batch_id"], "left_semi")
         # Overwriting also clears whatever a stopped run left, unlisted, under this number.
         self.published.overwrite_partitions(
             rows.withColumn("release_no", F.lit(release_no)), rebalance=False

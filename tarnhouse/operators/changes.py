@@ -70,31 +70,28 @@ def validity_periods(changes: DataFrame) -> DataFrame:
     A period runs from `valid_from` up to `valid_to`, the time of the record's next change of any
     kind. Without one it is open, and `is_current` is true.
     """
-    usable = changes.where(unusable_reason().isNull())
-    # Copies of a change may end up in neighbouring slices, so they have to go first.
-    sliced = slice_hot_keys(usable.distinct(), "id", CHANGE_ORDER, probe=usable)
-
-    # The last change of a slice is followed by the first change of the record's next slice.
-    slice_starts = (
-        sliced.where(F.col(SLICE).isNotNull())
-        .groupBy("id", SLICE)
-        .agg(F.min("changed_at").alias("start"))
-    )
-    following = F.lead("start").over(Window.partitionBy("id").orderBy(SLICE))
-    carried = slice_starts.select("id", SLICE, following.alias("_next_slice_at"))
+    sliced = slice_hot_keys(changes.where(unusable_reason().isNull()), "id", CHANGE_ORDER)
+    this = F.struct(*CHANGE_ORDER)
+
+    # The last change of a slice is followed by the first change of the record's next slice. That
+    # list has at most two rows per shuffle partition, so it can be broadcast.
+    starts = sliced.where(F.col(SLICE).isNotNull()).groupBy("id", SLICE)
+    next_start = F.lead(F.min(this)).over(Window.partitionBy("id").orderBy(SLICE))
+    carried = starts.agg(next_start.alias("_next_slice"))
 
     in_slice = Window.partitionBy("id", SLICE).orderBy(*CHANGE_ORDER)
-    valid_to = F.coalesce("_next_at", "_next_slice_at")
+    following = F.coalesce("_next_in_slice", "_next_slice")
+    is_last_copy = ~following.eqNullSafe(this)
     return (
-        sliced.withColumn("_next_at", F.lead("changed_at").over(in_slice))
-        .where(~is_delete())
+        sliced.withColumn("_next_in_slice", F.lead(this).over(in_slice))
         .join(F.broadcast(carried), ["id", SLICE], "left")
+        .where(is_last_copy & ~is_delete())
         .select(
             "change_id",
             "id",
             *map(named, value_columns(changes)),
             F.col("changed_at").alias("valid_from"),
-            valid_to.alias("valid_to"),
-            valid_to.isNull().alias("is_current"),
+            following["changed_at"].alias("valid_to"),
+            following.isNull().alias("is_current"),
         )
     )

@@ -69,18 +69,17 @@ def merge_changes(table: Table, changes: DataFrame) -> DataFrame:
     return changes.withColumn("reason", reason).where(reason.isNotNull())
 
 
-def absent_rows(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Those of `rows` whose key has no null and isn't in `table` yet."""
-    keyed = rows.dropna(subset=[quoted(name) for name in key])
-    return without_keys(keyed, table.read().select(*map(named, key)))
-
-
 def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append those of `rows`, one per key, that the table lacks. Stored rows aren't rewritten."""
+    """Append those of `rows`, one per key, that the table lacks. Stored rows aren't rewritten.
+
+    A row with a null in its key is never inserted.
+    """
     staging.resume(table)
     # A stopped append may have left rows in partitions that the catalog doesn't list yet.
     table.sync_partitions()
-    table.append(absent_rows(table, rows, key))
+    stored_keys = table.read().select(*map(named, key)).distinct()
+    keyed = rows.dropna(subset=[quoted(name) for name in key])
+    table.append(keyed.join(stored_keys, list(key), "left_anti"))
 
 
 def fill_column(table: Table, column: str, source: DataFrame, key: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -11,8 +11,7 @@ from tarnhouse.catalog import Table
 from tarnhouse.catalog.schemas import Schema, as_struct, literal_rows
 from tarnhouse.errors import UnknownVersion
 from tarnhouse.functions.names import named
-from tarnhouse.plans.bags import differing_rows
-from tarnhouse.plans.joins import lookup_join, with_keys
+from tarnhouse.plans.joins import lookup_join
 
 _VERSION = "_version_no"
 _LOG = "version_no INT, description STRING, committed_at TIMESTAMP"
@@ -64,33 +63,53 @@ class VersionedTable:
 
     def read(self, version_no: int | None = None) -> DataFrame:
         """The rows as they stood in a version, by default the newest."""
-        newest = self.newest()
-        version_no = newest if version_no is None else version_no
-        if not 1 <= version_no <= newest:
-            raise UnknownVersion(f"{self.table} has {newest} versions, and no version {version_no}")
-        up_to_then = F.col(_VERSION) <= version_no
-        deletions = self._deleted.read().where(up_to_then).groupBy(named(self.key))
-        deletions = deletions.agg(F.max(_VERSION).alias("_last_deleted"))
-        rows = lookup_join(self._added.read().where(up_to_then), deletions, [self.key])
-        survives = F.coalesce(F.col("_last_deleted") <= F.col(_VERSION), F.lit(True))
-        return rows.where(survives).drop(_VERSION, "_last_deleted")
+        version_no = self._existing(version_no)
+        deletions = self._deleted.read().where(F.col(_VERSION) <= version_no)
+        per_key = deletions.groupBy(named(self.key)).agg(F.max(_VERSION).alias("_deleted_in"))
+        rows = lookup_join(self._added.read(), per_key, [self.key])
+        return rows.where(_is_in(version_no, F.col("_deleted_in"))).drop(_VERSION, "_deleted_in")
 
     def diff(self, old_no: int, new_no: int) -> DataFrame:
         """The rows whose number of copies differs, with `old_copies` and `new_copies`.
 
-        Only rows with a key that the versions in between wrote or deleted are compared.
+        Both versions are counted in one scan, and only for the keys that were written in between.
         """
-        between = F.col(_VERSION).between(min(old_no, new_no) + 1, max(old_no, new_no))
-        added, deleted = (
-            part.read().where(between).select(named(self.key))
-            for part in (self._added, self._deleted)
+        first, last = sorted(map(self._existing, (old_no, new_no)))
+        version, key = F.col(_VERSION), named(self.key)
+        added = self._added.read().where(version <= last)
+        deletions = self._deleted.read().where(version <= last).withColumn("_deleted_in", version)
+        writes = added.where(version > first).select(key, version)
+
+        def last_deletion(version_no: int) -> Column:
+            return F.max(F.when(version <= version_no, F.col("_deleted_in")))
+
+        touched = (
+            writes.unionByName(deletions, allowMissingColumns=True)
+            .groupBy(key)
+            .agg(
+                F.max(version).alias("_written_in"),
+                last_deletion(old_no).alias("_old_deletion"),
+                last_deletion(new_no).alias("_new_deletion"),
+            )
+            .where(F.col("_written_in") > first)
         )
-        touched = added.unionByName(deleted)
-        return differing_rows(
-            with_keys(self.read(old_no), touched, null_matches=True),
-            with_keys(self.read(new_no), touched, null_matches=True),
+        return (
+            lookup_join(added, touched, [self.key], "inner", null_matches=True)
+            .groupBy(*map(named, added.drop(_VERSION).columns))
+            .agg(
+                F.count_if(_is_in(old_no, F.col("_old_deletion"))).alias("old_copies"),
+                F.count_if(_is_in(new_no, F.col("_new_deletion"))).alias("new_copies"),
+            )
+            .where(F.col("old_copies") != F.col("new_copies"))
         )
 
+    def _existing(self, version_no: int | None) -> int:
+        newest = self.newest()
+        version_no = newest if version_no is None else version_no
+        if not 1 <= version_no <= newest:
+            raise UnknownVersion(f"{self.table} has {newest} versions, and no version {version_no}")
+        return version_no
+
     @property
     def _added(self) -> Table:
         return self.table.sibling("added")
@@ -102,3 +121,9 @@ class VersionedTable:
     @property
     def _log(self) -> Table:
         return self.table.sibling("versions")
+
+
+def _is_in(version_no: int, last_deletion: Column) -> Column:
+    """Whether an added row is in a version, given the last one up to it that deleted its key."""
+    added_in = F.col(_VERSION)
+    return (added_in <= version_no) & (last_deletion.isNull() | (last_deletion <= added_in))

@@ -23,11 +23,6 @@ def count_copies(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows of `count_copies` whose two numbers differ."""
-    return count_copies(old, new).where(F.col("old_copies") != F.col("new_copies"))
-
-
 def missing_copies(wanted: DataFrame, present: DataFrame) -> DataFrame:
     """The rows that must be added to `present` so that it holds every copy in `wanted`.
 

@@ -20,7 +20,8 @@ def lookup_join(
     Spark broadcasts the lookup if it measures small, and otherwise shuffles both sides and splits
     the partitions of hot keys. It only splits when both sides come straight from a shuffle, which
     a lookup that was just grouped by the key does not. Null-safe equality hashes differently from
-    that grouping, so it gives the lookup a shuffle of its own and keeps the split possible.
+    that grouping, so it gives the lookup a shuffle of its own and keeps the split possible. For
+    the same reason, store the result of one lookup before using it in another on the same key.
     """
     if not null_matches:
         lookup = lookup.dropna(subset=[quoted(name) for name in key])

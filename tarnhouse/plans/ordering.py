@@ -46,19 +46,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "row_no") ->
     )
 
 
-def slice_hot_keys(
-    rows: DataFrame, key: str, order: Sequence[str], probe: DataFrame | None = None
-) -> DataFrame:
+def slice_hot_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add the column `slice`, so that a window by (key, slice) never gives one task a hot key.
 
     The rows of a hot key are cut into consecutive ranges of `order`, numbered ascending; all other
     rows have a null slice. The caller carries counts or neighbours from slice to slice. There are
     at most two (key, slice) pairs with a slice per shuffle partition, so that step is small.
-
-    Hot keys are looked for in `probe`, if that has the same keys and is cheaper to read.
     """
     uncut = F.lit(None).cast("int")
-    hot = hot_keys(rows if probe is None else probe, key)
+    hot = hot_keys(rows, key)
     if not hot:
         return rows.withColumn(SLICE, uncut)
     is_hot = is_one_of(named(key), hot)
