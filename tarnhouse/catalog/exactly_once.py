@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tarnhouse.catalog import staging
 from tarnhouse.catalog.partitions import has_storable_partition
-from tarnhouse.catalog.schemas import Schema, as_struct, conform
 from tarnhouse.catalog.table import Table
 from tarnhouse.functions.names import named
 from tarnhouse.plans.bags import missing_copies
+from tarnhouse.schemas import conform
 
 # The column in which each row keeps the number of the load that brought it.
 LOAD_NO = "_load_no"
@@ -19,11 +18,6 @@ LOAD_NO = "_load_no"
 _LAST_BEGUN = "tarnhouse.last_load_begun"
 
 
-def with_load_no(schema: Schema) -> StructType:
-    """`schema` plus the column that `append_once` fills."""
-    return StructType([*as_struct(schema), StructField(LOAD_NO, LongType())])
-
-
 def begin_load(table: Table, load_no: int) -> bool:
     """Note that a load begins, and tell whether an earlier attempt may have stored some of it.
 
@@ -46,7 +40,10 @@ def append_once(table: Table, rows: DataFrame, load_no: int, column: str = LOAD_
     Load numbers must rise, and a repeated load must offer at least the same rows. A first attempt
     is a plain append. A repeat compares copy by copy, so it is right however little or much of
     the stopped attempt was committed, and rows that are repeated in the input stay repeated.
+    A table that lacks `column` gains it, with null in the rows that were loaded in other ways.
     """
+    if column not in table.describe().columns:
+        table.add_column(column, "BIGINT")
     rows = rows.withColumn(column, F.lit(load_no))
     if begin_load(table, load_no):
         stored = table.read().where(named(column) == load_no)

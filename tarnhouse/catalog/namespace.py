@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse import storage
-from tarnhouse.catalog.schemas import literal_rows
 from tarnhouse.catalog.table import Table
 from tarnhouse.functions.names import catalog_name, quoted
+from tarnhouse.schemas import literal_rows
 
 DEFAULT_NAMESPACE = "bronze"
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 
 from tarnhouse.errors import UnsafeWrite
 from tarnhouse.functions.names import named
+from tarnhouse.functions.predicates import is_one_of
 
 Partition = tuple[str | None, ...]
 
@@ -49,12 +50,6 @@ def guard_partition_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame
     return rows
 
 
-def is_one_of(value: Column, wanted: Collection) -> Column:
-    """Whether `value` is among `wanted`, where None stands for null. Never null."""
-    listed = value.isNotNull() & value.isin([entry for entry in wanted if entry is not None])
-    return listed | value.isNull() if None in wanted else listed
-
-
 def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
     """A filter for the rows of `partitions` that Spark turns into partition pruning."""
     if not columns or not partitions:

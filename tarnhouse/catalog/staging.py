@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.catalog.partitions import Partition, guard_partition_values, partitions_of
-from tarnhouse.catalog.schemas import Schema, conform
 from tarnhouse.catalog.table import COLUMN_ORDER, PENDING_CHANGE, RETIRED, Table
 from tarnhouse.errors import UnsafeWrite
 from tarnhouse.plans.bags import missing_copies
+from tarnhouse.schemas import Schema, conform
 from tarnhouse.session import temporary_settings
 
 # Raises if the rows that it is given must not be published.

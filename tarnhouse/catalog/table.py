@@ -17,10 +17,10 @@ from tarnhouse.catalog.partitions import (
     in_partitions,
     parse_partition,
 )
-from tarnhouse.catalog.schemas import Schema, as_struct, conform, literal_rows
 from tarnhouse.errors import SchemaMismatch, TarnhouseError, UnsafeWrite
 from tarnhouse.functions.names import catalog_name, named, quoted
 from tarnhouse.plans.writing import gather_partitions, partitioned_write_settings
+from tarnhouse.schemas import Schema, as_struct, conform, literal_rows
 from tarnhouse.session import temporary_settings
 
 # Spark moves partition columns to the end of a table, so the declared order is kept beside it.
@@ -32,6 +32,8 @@ READ_ONLY = "tarnhouse.read_only"
 PENDING_CHANGE = "tarnhouse.pending_change"
 RETIRED = "_retired_"
 
+_PARTITIONS_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class TableInfo:
@@ -49,7 +51,8 @@ class Table:
     """A handle on a catalog table, which need not exist yet. Get one from `Namespace.table`.
 
     The handle holds no state: every call asks the catalog, so it sees what other sessions have
-    written. A table must have one writer at a time.
+    written. A table must have one writer at a time. Only staging sets `publishing`, on the handle
+    with which it writes to a table that it has closed to everyone else.
     """
 
     spark: SparkSession = field(repr=False)
@@ -140,13 +143,24 @@ class Table:
         return self.create(schema, partition_by)
 
     def attach(self, location: str, schema: Schema | None = None) -> Self:
-        """Give someone else's unpartitioned files a read-only name, without copying them."""
-        columns = f"({as_struct(schema).toDDL()})" if schema else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.sql_name} {columns} USING {quoted(self.provider)} "
-            f"LOCATION :location TBLPROPERTIES ('{READ_ONLY}' = 'true')",
-            {"location": storage.qualified_uri(self.spark, location)},
-        )
+        """Give someone else's files a read-only name, without copying them.
+
+        With `schema` they are taken as unpartitioned. Without, the columns of all files are merged
+        and partition folders are read as text.
+        """
+        using = f"USING {quoted(self.provider)}"
+        if schema:
+            layout = f"({as_struct(schema).toDDL()}) {using}"
+        else:
+            layout = f"{using} OPTIONS (mergeSchema = true)"
+        with temporary_settings(self.spark, _PARTITIONS_AS_TEXT):
+            self.spark.sql(
+                f"CREATE TABLE {self.sql_name} {layout} "
+                f"LOCATION :location TBLPROPERTIES ('{READ_ONLY}' = 'true')",
+                {"location": storage.qualified_uri(self.spark, location)},
+            )
+        if not schema:
+            self.sync_partitions()
         return self
 
     def drop(self) -> None:

@@ -4,6 +4,7 @@ A command exits with status 1, after saying why, if a check fails or a write is
 """
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -156,13 +157,21 @@ def recover(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a Spark SQL statement with named parameters."""
-    return _namespace(spark, args).sql(args.statement, **dict(args.param))
+    namespace = _namespace(spark, args)
+    for table in map(namespace.table, args.attach):
+        if not table.exists():
+            table.attach(table.folder)
+    return namespace.sql(args.statement, **dict(args.param))
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made queries over a folder of input tables."""
-    options = {"strict": True} if args.strict else {}
-    return all_queries()[args.name](spark, args.data, **options)
+    run = all_queries()[args.name]
+    if not args.strict:
+        return run(spark, args.data)
+    if "strict" not in inspect.signature(run).parameters:
+        raise TarnhouseError(f"{args.name} is not a check, so --strict does not apply")
+    return run(spark, args.data, strict=True)
 
 
 def _namespace(spark: SparkSession, args: Arguments) -> Namespace:
@@ -266,6 +275,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command(sql, warehouse)
     option("statement")
     option("--param", type=_name_and_value, action="append", default=[], metavar="NAME=VALUE")
+    option("--attach", nargs="+", default=[], help="tables to read from their folders if unlisted")
     option = command(query, common)
     option("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     option("--data", required=True, help="URI of the folder that holds <input>.parquet")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tarnhouse.catalog import Table, staging
 from tarnhouse.catalog.exactly_once import append_or_set_aside
-from tarnhouse.catalog.schemas import Schema, as_struct
 from tarnhouse.errors import UnsafeWrite
 from tarnhouse.functions.days import instant
 from tarnhouse.functions.names import named
+from tarnhouse.schemas import Schema, as_struct
 from tarnhouse.sources.datasets import DATED_RECORD
 
 _PROGRESS = "run_no INT, finished BOOLEAN, after TIMESTAMP_NTZ, through TIMESTAMP_NTZ"

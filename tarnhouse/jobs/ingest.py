@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.catalog import Table, staging
-from tarnhouse.catalog.exactly_once import LOAD_NO, append_once, with_load_no
-from tarnhouse.catalog.schemas import Schema, as_struct
+from tarnhouse.catalog.exactly_once import LOAD_NO, append_once
 from tarnhouse.errors import SchemaMismatch
 from tarnhouse.functions import json_lines
 from tarnhouse.functions.names import named, quoted
 from tarnhouse.operators.checks import expect_rows
 from tarnhouse.plans.joins import with_keys, without_keys
 from tarnhouse.plans.scratch import Scratch
+from tarnhouse.schemas import Schema, as_struct
 from tarnhouse.session import temporary_settings
 from tarnhouse.sources import landing, records
 from tarnhouse.sources.datasets import DATED_RECORD, LANDED_RECORD, read_files
@@ -153,8 +153,8 @@ def ingest_evolving_json(
     is loaded as null, and lines that aren't objects go to `<table>_quarantine`. Repeating a run
     under the same `run_no` doubles nothing. Returns the names of the added columns.
     """
-    staging.prepare(table, with_load_no(initial_schema))
-    quarantine = staging.prepare(table.sibling("quarantine"), with_load_no(_REJECTED))
+    staging.prepare(table, initial_schema)
+    quarantine = staging.prepare(table.sibling("quarantine"), _REJECTED)
     members = F.col("members")
     with Scratch(table.spark) as scratch:
         bad_text = F.when(members.isNull(), F.col("line_text")).alias("line_text")

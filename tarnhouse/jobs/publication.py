@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.catalog import Table, staging
-from tarnhouse.catalog.schemas import as_struct
 from tarnhouse.functions.names import named
 from tarnhouse.operators.manifests import check_batch_counts
 from tarnhouse.plans.bags import missing_copies
 from tarnhouse.plans.joins import lookup_join, with_keys, without_keys
 from tarnhouse.plans.scratch import Scratch
+from tarnhouse.schemas import as_struct
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse import storage
 from tarnhouse.catalog import Namespace, Table
 from tarnhouse.catalog.partitions import in_partitions, partitions_of
 from tarnhouse.errors import UnsafeWrite

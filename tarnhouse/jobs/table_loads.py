@@ -1,7 +1,7 @@
-"""The platform's basic loads: a plain table, a partitioned one and one whose schema grows.
+"""The basic loads: rebuilding, widening, appending to and partly reloading a table.
 
-Each reads its table back by name and fails unless it finds what it wrote. Run against a new
-deployment, they show that storage and catalog work together.
+The first four read their table back by name and fail unless they find what they wrote. Run against
+a new deployment, they show that storage and catalog work together.
 """
 
 from collections.abc import Sequence
@@ -12,10 +12,12 @@ from pyspark.sql.types import StructType
 
 from tarnhouse.catalog import Namespace, Table, staging
 from tarnhouse.catalog.partitions import has_storable_partition, partitions_of
-from tarnhouse.catalog.schemas import Schema, as_struct, conform
+from tarnhouse.functions.names import named
 from tarnhouse.operators import checks
+from tarnhouse.operators.changes import last_per_key
 from tarnhouse.operators.reads import count_rows
 from tarnhouse.plans.scratch import Scratch
+from tarnhouse.schemas import Schema, as_struct, conform
 from tarnhouse.sources.datasets import DATED_RECORD, NOTED_RECORD, RECORD
 
 _COUNT_REPORT = "checked_by STRING, expected BIGINT, actual BIGINT, passed BOOLEAN"
@@ -71,12 +73,17 @@ def schema_evolution(
     """
     old, new = as_struct(old_schema), as_struct(new_schema)
     table = namespace.create().table(name).rebuild(old_rows, old)
-    table.add_columns(StructType([field for field in new if field.name not in old.names]))
+    added = StructType([field for field in new if field.name not in old.names])
+    table.add_columns(added)
     table.append(new_rows)
 
     stored = table.read()
     expected = conform(old_rows, stored.schema).unionByName(conform(new_rows, stored.schema))
-    checks.require(checks.check_same_rows(stored, expected), f"the old and new rows of {table}")
+    # Compared in these groups, a failure tells a filled old row from a wrong value in a new one.
+    groups = {f"has_{name}": named(name).isNotNull() for name in added.names}
+    stored, expected = stored.withColumns(groups), expected.withColumns(groups)
+    report = checks.check_same_rows(stored, expected, by=list(groups))
+    checks.require(report, f"the old and new rows of {table}")
     return table
 
 
@@ -106,6 +113,16 @@ def load_and_verify(
     return report.read()
 
 
+def load_latest(table: Table, feed: DataFrame) -> Table:
+    """Rebuild `table` with the latest row of each id in the feed, and its number of `copies`.
+
+    Ties go to the greatest batch, day and label. Rows without an id go to `<table>_without_id`.
+    """
+    has_id, order = F.col("id").isNotNull(), ["landed_at", "batch_id", "dt", "label"]
+    table.sibling("without_id").rebuild(feed.where(~has_id))
+    return table.rebuild(last_per_key(feed.where(has_id), "id", order, "copies").drop("batch_id"))
+
+
 def append_expecting(table: Table, rows: DataFrame, expected_total: int) -> None:
     """Append `rows` only if the table then has `expected_total` rows; else leave it as it was."""
     check = checks.expect_rows(expected_total, f"the row count of {table}")

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarnhouse.catalog.schemas import Schema, as_struct
 from tarnhouse.functions import json_lines
 from tarnhouse.functions.hashing import digest_word, hash_sum
 from tarnhouse.plans.joins import lookup_join
 from tarnhouse.plans.scratch import materialize
+from tarnhouse.schemas import Schema, as_struct
 from tarnhouse.sources.records import json_objects
 
 # A file is identified by sums over 180 bits of each line's SHA-256.

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tarnhouse.catalog import Table, staging
 from tarnhouse.catalog.partitions import Partition, has_storable_partition, partitions_of
-from tarnhouse.catalog.schemas import conform
 from tarnhouse.functions.names import named, quoted
 from tarnhouse.operators.changes import deciding_changes, is_delete, unusable_reason, value_columns
-from tarnhouse.plans.joins import lookup_join, with_keys, without_keys
+from tarnhouse.plans.joins import lookup_join, with_keys
 from tarnhouse.plans.scratch import Scratch
+from tarnhouse.schemas import conform
 
 
 def delete_keys(table: Table, keys: DataFrame) -> set[Partition]:

@@ -1,7 +1,7 @@
 """Table upkeep: merging small files, dropping old days and changing the layout."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from itertools import accumulate
 from typing import NamedTuple
@@ -12,14 +12,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tarnhouse.catalog import Table, staging
 from tarnhouse.catalog.partitions import Partition, partitions_of
-from tarnhouse.catalog.schemas import literal_rows
 from tarnhouse.functions.days import parse_day
 from tarnhouse.functions.names import named
 from tarnhouse.operators.checks import expect_rows
 from tarnhouse.plans.joins import lookup_join
+from tarnhouse.schemas import literal_rows
 
 DEFAULT_FILE_BYTES = 128 * 2**20
 
+# A large table is compacted some partitions at a time. That bounds the shuffle and the staging
+# space, and a stop loses only the step that was under way.
+_FILES_PER_STEP = 20_000
+
 
 class _Compaction(NamedTuple):
     """A partition worth compacting, the number of files that it needs, and its rows."""
@@ -54,11 +58,12 @@ def compact(table: Table, target_bytes: int = DEFAULT_FILE_BYTES) -> set[Partiti
         ]
         if not plan:
             break
-        files = {entry.partition: entry.files for entry in plan}
-        check = expect_rows(sum(entry.rows for entry in plan), f"the compacted rows of {table}")
-        rows = _dealt_into_files(table, files)
-        staging.replace_partitions(table, files.keys(), rows, check, sum(files.values()))
-        written |= files
+        for step in _in_steps(plan):
+            files = {entry.partition: entry.files for entry in step}
+            check = expect_rows(sum(entry.rows for entry in step), f"the compacted rows of {table}")
+            rows = _dealt_into_files(table, files)
+            staging.replace_partitions(table, files.keys(), rows, check, sum(files.values()))
+            written |= files
     return set(written)
 
 
@@ -112,6 +117,17 @@ def _crowded_partitions(table: Table, target_bytes: int) -> list[_Compaction]:
     return [_Compaction(tuple(row.partition), row.wanted, row.rows) for row in crowded.collect()]
 
 
+def _in_steps(plan: list[_Compaction]) -> Iterator[list[_Compaction]]:
+    step, files = [], 0
+    for entry in plan:
+        if step and files + entry.files > _FILES_PER_STEP:
+            yield step
+            step, files = [], 0
+        step.append(entry)
+        files += entry.files
+    yield step
+
+
 def _dealt_into_files(table: Table, files: Mapping[Partition, int]) -> DataFrame:
     """The rows of the given partitions, each with the number of the file that it will go to."""
     ranges = literal_rows(

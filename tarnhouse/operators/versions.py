@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tarnhouse.catalog import Table
-from tarnhouse.catalog.schemas import Schema, as_struct, literal_rows
 from tarnhouse.errors import UnknownVersion
 from tarnhouse.functions.names import named
 from tarnhouse.plans.joins import lookup_join
+from tarnhouse.schemas import Schema, as_struct, literal_rows
 
 _VERSION = "_version_no"
 _LOG = "version_no INT, description STRING, committed_at TIMESTAMP"

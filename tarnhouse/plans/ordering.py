@@ -6,10 +6,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.catalog.partitions import is_one_of
-from tarnhouse.catalog.schemas import literal_rows
 from tarnhouse.functions.names import named
+from tarnhouse.functions.predicates import is_one_of
 from tarnhouse.plans.scratch import checkpoint, materialize
+from tarnhouse.schemas import literal_rows
 from tarnhouse.session import shuffle_partitions
 
 SLICE = "slice"

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.jobs.table_loads import load_latest
 from tarnhouse.operators import changes, updates
 from tarnhouse.operators.reads import partition_counts
 from tarnhouse.operators.versions import VersionedTable
@@ -24,12 +25,8 @@ from tarnhouse.sources.datasets import DATED_RECORD, RECORD, read_dataset
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the feed into a table with each id's latest row. Rows without an id are set aside."""
-    feed, has_id = read_dataset(spark, data_dir, "dated_rows"), F.col("id").isNotNull()
-    order = ["landed_at", "batch_id", "dt", "label"]
-    latest = changes.last_per_key(feed.where(has_id), "id", order, count_as="copies")
-    table = new_namespace(spark).table("current").rebuild(latest.drop("batch_id"))
-    table.sibling("without_id").rebuild(feed.where(~has_id))
-    return table.read()
+    feed = read_dataset(spark, data_dir, "dated_rows")
+    return load_latest(new_namespace(spark).table("current"), feed).read()
 
 
 DEDUP_LATEST_SQL = """

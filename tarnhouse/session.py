@@ -7,6 +7,7 @@ is only a convenience for entry points.
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +21,15 @@ _JOB_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# For each setting that is overridden right now: the caller's value, and then the temporary ones.
-_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+
+@dataclass(eq=False)
+class _Value:
+    text: str | None
+    thread: int | None
+
+
+# For each setting that is overridden right now: its original value, and then the temporary ones.
+_overrides: dict[tuple[SparkSession, str], list[_Value]] = {}
 _overrides_lock = threading.Lock()
 
 
@@ -60,33 +68,35 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a `with` block.
 
-    Blocks may overlap, as those of two streams do; the last to end puts the caller's value back.
+    Blocks may overlap, as those of two streams do; the last to end puts the original value back.
     """
+    own = {key: _Value(value, threading.get_ident()) for key, value in settings.items()}
     with _overrides_lock:
-        for key, value in settings.items():
-            _overrides.setdefault((spark, key), [spark.conf.get(key, None)]).append(value)
-            spark.conf.set(key, value)
+        for key, value in own.items():
+            original = _Value(spark.conf.get(key, None), thread=None)
+            _overrides.setdefault((spark, key), [original]).append(value)
+            _apply_latest(spark, key)
     try:
         yield
     finally:
         with _overrides_lock:
-            for key, value in settings.items():
-                _withdraw(spark, key, value)
+            for key, value in own.items():
+                _overrides[spark, key].remove(value)
+                _apply_latest(spark, key)
 
 
 def callers_setting(spark: SparkSession, key: str) -> str | None:
-    """What the caller has set `key` to, if anything, regardless of `temporary_settings`."""
+    """What `key` has been set to, if anything, ignoring the temporary settings of other threads."""
     with _overrides_lock:
-        return _overrides.get((spark, key), [spark.conf.get(key, None)])[0]
+        values = _overrides.get((spark, key), [_Value(spark.conf.get(key, None), thread=None)])
+        return [value.text for value in values if value.thread in (None, threading.get_ident())][-1]
 
 
-def _withdraw(spark: SparkSession, key: str, value: str) -> None:
-    original, *held = _overrides.pop((spark, key))
-    held.remove(value)
-    if held:
-        _overrides[spark, key] = [original, *held]
-    current = held[-1] if held else original
-    if current is None:
+def _apply_latest(spark: SparkSession, key: str) -> None:
+    latest = _overrides[spark, key][-1]
+    if latest.thread is None:
+        del _overrides[spark, key]
+    if latest.text is None:
         spark.conf.unset(key)
     else:
-        spark.conf.set(key, current)
+        spark.conf.set(key, latest.text)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse import storage
-from tarnhouse.catalog.schemas import Schema
+from tarnhouse.schemas import Schema
 
 # The three shapes in which records are stored.
 RECORD = "id BIGINT, label STRING"

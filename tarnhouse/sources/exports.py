@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse import storage
-from tarnhouse.catalog.schemas import Schema
 from tarnhouse.errors import UnsafeWrite
+from tarnhouse.schemas import Schema
 
 # Marks a folder as made for exports, and its subfolders as replaceable.
 _MARKER = "_TARNHOUSE_EXPORT"

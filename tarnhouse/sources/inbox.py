@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse import storage
-from tarnhouse.catalog.schemas import Schema, as_struct, conform
+from tarnhouse.schemas import Schema, as_struct, conform
 
 
 @dataclass(frozen=True)

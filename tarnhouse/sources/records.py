@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarnhouse.catalog.schemas import Schema, as_struct
 from tarnhouse.functions import csv_lines, json_lines
 from tarnhouse.functions.casts import strict_cast
 from tarnhouse.functions.names import named
 from tarnhouse.plans.joins import lookup_join
+from tarnhouse.schemas import Schema, as_struct
 
 
 def parse_csv(lines: DataFrame, schema: Schema) -> DataFrame:

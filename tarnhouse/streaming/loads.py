@@ -28,7 +28,7 @@ def start_append(
     stream: DataFrame, table: Table, partition_by: Sequence[str] = ("dt",), every: str | None = None
 ) -> StreamingQuery:
     """Append every row exactly once. Rows that no partition can hold go to `<table>_set_aside`."""
-    staging.prepare(table, exactly_once.with_load_no(stream.schema), partition_by)
+    staging.prepare(table, stream.schema, partition_by)
 
     def write_portion(portion: DataFrame, portion_no: int) -> None:
         exactly_once.append_or_set_aside(table, portion, portion_no)
@@ -65,7 +65,7 @@ def start_merge(changes: DataFrame, table: Table, every: str | None = None) -> S
     judged = changes.withColumn("reason", unusable_reason())
     staging.prepare(table, _with_business_day(changes.drop("op")).schema, [BUSINESS_DAY])
     deleted = staging.prepare(table.sibling("deleted"), changes.select(versions).schema)
-    unusable = staging.prepare(table.sibling("unusable"), exactly_once.with_load_no(judged.schema))
+    unusable = staging.prepare(table.sibling("unusable"), judged.schema)
 
     def write_portion(portion: DataFrame, portion_no: int) -> None:
         exactly_once.append_once(unusable, portion.where(F.col("reason").isNotNull()), portion_no)

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tarnhouse.catalog.schemas import as_struct
+from tarnhouse.schemas import as_struct
 from tarnhouse.sources.datasets import SCHEMAS
 
 IDS = [0] * 8 + [None, None, 1, 2, 3, 4, 5, 6, 7, -1, 2**40, 2**63 - 1]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tarnhouse import Namespace, Table, build_session
-from tarnhouse.catalog.schemas import literal_rows
+from tarnhouse.schemas import literal_rows
 from tests.awkward_data import write_awkward_tables
 
 

@@ -51,6 +51,17 @@ def test_a_table_through_its_whole_life(run, namespace, tmp_path):
     assert table.spark.read.parquet(f"{tmp_path}/count").first().n == rows > 0
 
 
+def test_sql_reads_tables_that_the_catalog_has_lost(run, namespace, capsys):
+    table = namespace.table("feed")
+    table.create(DATED_RECORD, ["dt"], table.folder).insert_values([(1, "01", "a")])
+    table.add_column("note", "STRING")
+    table.insert_values([(2, "01", "b", "new"), (3, "1", "c", "other day")])
+    table.drop()
+    statement = f"SELECT concat(count(*), ':', max(note)) FROM {table} WHERE dt = :day"
+    assert run("sql --attach feed --param day=01", statement) == 0
+    assert "2:new|" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "command",
     [

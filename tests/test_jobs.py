@@ -57,7 +57,7 @@ def test_schema_evolution_keeps_old_rows_null_and_notices_a_wrong_note(namespace
     assert stored == [(1, "before", None), (2, "before", None), (3, "after", "evolved")]
     with (
         faulty("append", lambda rows: rows.withColumn("note", F.upper("note"))),
-        pytest.raises(CheckFailed, match="expected=3, actual=3"),
+        pytest.raises(CheckFailed, match="has_note=True, expected=1, actual=1"),
     ):
         table_loads.schema_evolution(namespace, old, new)
 

@@ -1,6 +1,7 @@
 """Plans stay spread over tasks when one key, or one repeated row, dominates."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from pathlib import Path
 from unittest import mock
@@ -102,6 +103,8 @@ def test_overlapping_temporary_settings_leave_the_session_as_it_was(spark):
     first.enter_context(temporary_settings(spark, {key: "1m"}))
     second.enter_context(temporary_settings(spark, {key: "2m"}))
     first.close()
-    assert (spark.conf.get(key), callers_setting(spark, key)) == ("2m", None)
+    assert spark.conf.get(key) == callers_setting(spark, key) == "2m"
+    with ThreadPoolExecutor(1) as other_thread:
+        assert other_thread.submit(callers_setting, spark, key).result() is None
     second.close()
     assert spark.conf.get(key, None) is None

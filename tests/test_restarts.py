@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse import CheckFailed, Table, UnsafeWrite
 from tarnhouse.catalog import staging
-from tarnhouse.catalog.exactly_once import append_once, with_load_no
+from tarnhouse.catalog.exactly_once import append_once
 from tarnhouse.jobs import table_loads
 from tarnhouse.jobs.incremental import IncrementalLoad
 from tarnhouse.jobs.ingest import Ingestion
@@ -189,7 +189,7 @@ def _cut_commit_short(table: Table) -> None:
 
 def test_a_repeated_load_completes_a_half_committed_one(table, frame):
     rows = [(1, "d1", "a"), (1, "d1", "a"), (2, "d2", "b"), (2, "d2", "b"), (None, "d3", None)]
-    table.create(with_load_no(DATED_RECORD), ["dt"], table.folder)
+    table.create(DATED_RECORD, ["dt"], table.folder)
     append_once(table, frame(rows[:1], DATED_RECORD), 1)
     append_once(table, frame(rows, DATED_RECORD), 2)
     _cut_commit_short(table)
@@ -197,7 +197,7 @@ def test_a_repeated_load_completes_a_half_committed_one(table, frame):
     assert bag(table) == Counter([(*rows[0], 1), *[(*row, 2) for row in rows]])
 
     table.drop()
-    append_once(table.ensure(with_load_no(DATED_RECORD), ["dt"]), frame(rows, DATED_RECORD), 2)
+    append_once(table.ensure(DATED_RECORD, ["dt"]), frame(rows, DATED_RECORD), 2)
     assert table.read().count() == 1 + len(rows)
 
 

@@ -99,12 +99,14 @@ def test_shuffled_portions_and_a_replay(spark, table, frame, awkward_dir, tmp_pa
         assert_matches_sql(table.sibling(suffix).read().select(column), side_sql, awkward_dir)
 
 
-def test_a_running_stream_shows_each_portion_to_other_readers(namespace, table, frame, tmp_path):
+def test_a_running_stream_adds_to_a_loaded_table_for_all_to_see(namespace, table, frame, tmp_path):
     inbox = Inbox(table.spark, str(tmp_path / "inbox"), DATED_RECORD, portion_bytes=1)
-    reader, rows = namespace.reader().table(table.name), [(1, "d1", "a"), (2, "d2", "b")]
+    reader = namespace.reader().table(table.name)
+    rows = [(1, "d1", "a"), (1, "d1", "a"), (2, "d2", "b")]
+    table.create(DATED_RECORD, ["dt"]).insert_values(rows[:1])
     query = loads.start_append(inbox.stream(), table, every="100 milliseconds")
     try:
-        for delivered, row in enumerate(rows, start=1):
+        for delivered, row in enumerate(rows[1:], start=2):
             inbox.deliver(frame([row], DATED_RECORD))
             query.processAllAvailable()
             assert bag(reader.read().select(RECORD)) == Counter(rows[:delivered])

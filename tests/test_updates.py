@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tarnhouse.errors import UnknownVersion
 from tarnhouse.operators import updates, upkeep
 from tarnhouse.operators.versions import VersionedTable
+from tarnhouse.queries.upkeep import compact_partitions
+from tarnhouse.queries.workspace import DAY_TABLE
 from tarnhouse.sources.datasets import DATED_RECORD, RECORD, SCHEMAS
-from tests.support import at, bag, files_of
+from tests.support import assert_matches_sql, at, bag, files_of
 
 ROWS = [(1, "d1", "a"), (2, "d1", None), (1, "d2", "a"), (3, "d3", "c"), (None, None, None)]
 
@@ -78,7 +80,9 @@ def test_a_backfill_touches_only_fillable_partitions_and_lists_conflicts(loaded,
     assert files_of(loaded) == filled
 
 
-def test_compaction_spares_partitions_that_are_fine(loaded):
+@pytest.mark.parametrize("files_per_step", [1, 100])
+def test_compaction_spares_partitions_that_are_fine(loaded, monkeypatch, files_per_step):
+    monkeypatch.setattr(upkeep, "_FILES_PER_STEP", files_per_step)
     loaded.insert_values([ROWS[0], ROWS[4]])
     before, rows = files_of(loaded), bag(loaded)
     assert upkeep.compact(loaded) == {("d1",), (None,)}
@@ -103,6 +107,21 @@ def test_compaction_fills_files_towards_the_target_size(spark, table, partition_
     assert upkeep.compact(table, target) == set()
 
 
+def test_the_compaction_query_reports_one_file_per_day_and_the_same_rows(spark, awkward_dir):
+    report = compact_partitions(spark, awkward_dir)
+    assert {row.files_before for row in report.collect()} >= {3}
+    counts = "count(*) AS c, count(DISTINCT id) AS distinct_ids, 1 AS files_after"
+    expected = f"SELECT dt, {counts} FROM {DAY_TABLE} GROUP BY dt"
+    assert_matches_sql(report.drop("files_before"), expected, awkward_dir)
+
+
+def test_a_migration_keeps_the_tables_properties_and_runs_only_once(loaded):
+    loaded.set_property("team", "billing")
+    assert upkeep.migrate(loaded, {"key": F.col("id")})
+    assert not upkeep.migrate(loaded, {"key": F.col("id")})
+    assert loaded.describe().properties["team"] == "billing"
+
+
 def test_expiry_keeps_the_boundary_day_and_everything_undated(table):
     kept = ["2026-02-03", "2099-12-31", "2026-01-32", " 2026-01-01", "2026-1-1", None]
     days = ["2026-02-02", "1970-01-01", *kept]
