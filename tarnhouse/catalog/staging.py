@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.catalog.partitions import Partition, guard_partition_values, partitions_of
-from tarnhouse.catalog.table import COLUMN_ORDER, PENDING_CHANGE, RETIRED, Table
+from tarnhouse.catalog.table import COLUMN_ORDER, PENDING_CHANGE, RETIRED, STAGED, Table
 from tarnhouse.errors import UnsafeWrite
 from tarnhouse.plans.bags import missing_copies
 from tarnhouse.schemas import Schema, conform
@@ -31,8 +31,6 @@ Check = Callable[[DataFrame], object]
 # An optional column of replacement rows: the file, numbered from 0, that each row belongs in.
 FILE_NO = "_file_no"
 
-_STAGED = "_staged_"
-
 # Makes a scan neither split nor combine files, so that a copy has the same files as its original.
 _ONE_TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "64g",
@@ -44,7 +42,7 @@ def stage(
     table: Table, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None
 ) -> Table:
     """Write `rows` to a new staging table beside `table`, and keep it only if `check` passes."""
-    staged = table.sibling(_STAGED + uuid.uuid4().hex[:12]).create(rows.schema, partition_by)
+    staged = table.sibling(STAGED + uuid.uuid4().hex[:12]).create(rows.schema, partition_by)
     try:
         staged.append(rows)
         if check:
@@ -111,7 +109,7 @@ def resume(table: Table) -> None:
     pending = table.describe().properties.get(PENDING_CHANGE) if table.exists() else None
     if pending:
         _publish(table, json.loads(pending), resumed=True)
-    for abandoned in table.siblings(_STAGED):
+    for abandoned in table.siblings(STAGED):
         abandoned.drop()
 
 
@@ -150,7 +148,7 @@ def _appended_so_far(table: Table, change: dict) -> DataFrame:
 
 
 def _swap_in(table: Table, retired: Table) -> None:
-    staged, old = table.sibling(_STAGED + _change_id(retired)), retired.describe()
+    staged, old = table.sibling(STAGED + _change_id(retired)), retired.describe()
     if staged.exists() and not table.exists():
         if old.managed:
             _rename(staged, table)

@@ -5,12 +5,12 @@ import secrets
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tarnhouse import storage
+from tarnhouse.catalog.files import reads_from, reconcile_with_files
 from tarnhouse.catalog.partitions import (
     Partition,
     guard_partition_values,
@@ -27,9 +27,10 @@ from tarnhouse.session import temporary_settings
 COLUMN_ORDER = "tarnhouse.column_order"
 # Set on tables whose files belong to someone else.
 READ_ONLY = "tarnhouse.read_only"
-# While `tarnhouse.catalog.staging` publishes a change, the table either carries this property or
-# has been renamed to a sibling whose suffix starts with RETIRED.
+# While `tarnhouse.catalog.staging` publishes a change from a STAGED sibling, the table either
+# carries this property or has been renamed to a RETIRED sibling.
 PENDING_CHANGE = "tarnhouse.pending_change"
+STAGED = "_staged_"
 RETIRED = "_retired_"
 
 _PARTITIONS_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
@@ -112,25 +113,30 @@ class Table:
     ) -> Self:
         """Register a new, empty table.
 
-        Without `location` it inherits the namespace's, and its files go when it is dropped. An
-        explicit location must be empty, since files left there would count as rows.
+        Without `location` it inherits the namespace's, and its files go when it is dropped. Its
+        folder must be empty, since files left there would count as rows.
         """
-        if location and storage.is_occupied(self.spark, location):
-            raise UnsafeWrite(f"{location} is not empty; use recover() to keep what it holds")
+        folder = location or self.folder
+        if storage.is_occupied(self.spark, folder):
+            raise UnsafeWrite(f"{folder} is not empty; use recover() or rebuild()")
         self._define(as_struct(schema), partition_by, location)
-        if location:
-            storage.make_folder(self.spark, location)
         return self
 
     def recover(
         self, schema: Schema, partition_by: Sequence[str] = (), location: str | None = None
     ) -> Self:
-        """Register the table again over its existing files and partitions, rewriting nothing."""
-        location = location or self.folder
+        """Register the table again over its existing files and partitions, rewriting nothing.
+
+        Columns that the files have gained beyond `schema` are kept, at the end.
+        """
         if not self.exists():
-            if not storage.exists(self.spark, location):
-                raise TarnhouseError(f"there is nothing to recover at {location}")
-            self._define(as_struct(schema), partition_by, location)
+            self._refuse_if_half_changed()
+            folder = storage.qualified_uri(self.spark, location or self.folder)
+            if not storage.exists(self.spark, folder):
+                raise TarnhouseError(f"there is nothing to recover at {folder}")
+            struct = as_struct(schema)
+            struct = reconcile_with_files(self.spark, folder, self.provider, struct, partition_by)
+            self._define(struct, partition_by, folder)
         self.sync_partitions()
         return self
 
@@ -140,6 +146,7 @@ class Table:
             return self
         if storage.is_occupied(self.spark, self.folder):
             return self.recover(schema, partition_by)
+        self._refuse_if_half_changed()
         return self.create(schema, partition_by)
 
     def attach(self, location: str, schema: Schema | None = None) -> Self:
@@ -284,13 +291,22 @@ class Table:
         doomed = [self.folder]
         if self.exists():
             doomed.append(replace(self, publishing=True).describe_for_write().location)
-        if _reads_from(rows, [uri for uri in doomed if storage.is_occupied(self.spark, uri)]):
+        if reads_from(rows, [uri for uri in doomed if storage.is_occupied(self.spark, uri)]):
             raise UnsafeWrite(f"{self} can't be rebuilt from itself; use staging.replace_table()")
         self.drop()
         self._define(struct, partition_by, self.folder)
         self.overwrite(rows)
         return self
 
+    def _refuse_if_half_changed(self) -> None:
+        """With the catalog entry gone, a finished staging folder may hold the only whole copy."""
+        finished = f"{self.sibling(STAGED).name}*/_SUCCESS"
+        if not self.publishing and storage.find(self.spark, self.namespace_location, finished):
+            raise UnsafeWrite(
+                f"a change to {self} was interrupted, and {self.folder} may be incomplete; "
+                f"call staging.resume(), or restore it from {self.sibling(STAGED).folder}*"
+            )
+
     def _define(
         self, schema: T.StructType, partition_by: Sequence[str], location: str | None
     ) -> None:
@@ -302,6 +318,7 @@ class Table:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
         values = {"column_order": json.dumps(schema.names)}
         if location:
+            storage.make_folder(self.spark, location)
             clauses.append("LOCATION :location")
             values["location"] = storage.qualified_uri(self.spark, location)
         clauses.append(f"TBLPROPERTIES ('{COLUMN_ORDER}' = :column_order)")
@@ -353,12 +370,3 @@ def _partition_clauses(
             terms.append(f"{quoted(column)} = :{marker}")
         clauses.append(f"PARTITION ({', '.join(terms)})")
     return ", ".join(clauses), values
-
-
-def _reads_from(rows: DataFrame, folders: Sequence[str]) -> bool:
-    def place(uri: str) -> str:
-        parts = urlsplit(uri)
-        return parts.netloc + unquote(parts.path)
-
-    prefixes = tuple(place(folder).rstrip("/") + "/" for folder in folders)
-    return bool(prefixes) and any(place(file).startswith(prefixes) for file in rows.inputFiles())

@@ -1,6 +1,6 @@
 """The command line: one subcommand per job, for a scheduler or for spark-submit.
 
-A command exits with status 1, after saying why, if a check fails or a write is refused.
+A command exits with status 1, after saying why, if a check fails or its input is refused.
 """
 
 import argparse
@@ -9,6 +9,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.catalog import Namespace, Table, staging
@@ -39,7 +40,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result.write.parquet(args.output)
         elif result is not None:
             result.show(args.show, truncate=80)
-    except TarnhouseError as error:
+    except (TarnhouseError, AnalysisException) as error:
         print(f"{args.command}: {error}", file=sys.stderr)
         return 1
     finally:

@@ -24,15 +24,14 @@ def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
 
 def partitioned_write_settings(rows: DataFrame) -> dict[str, str]:
     """Session settings to hold while `rows` is written to a partitioned table."""
-    settings = {
-        # Spark would give a small load to a single task, which then opens one file after another.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        # A task that holds few partitions needn't sort its rows to write them.
-        "spark.sql.maxConcurrentOutputFileWriters": "32",
-    }
     spark, input_bytes = rows.sparkSession, _input_bytes(rows)
+    per_core = input_bytes // spark.sparkContext.defaultParallelism
+    # Spark would give a small load to a single task, which then opens one file after another.
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    if per_core > _LEAST_TASK_BYTES:
+        # In a large load a task holds just a few partitions, and needn't sort to write them.
+        settings["spark.sql.maxConcurrentOutputFileWriters"] = "3"
     if callers_setting(spark, _TASK_BYTES_SETTING) is None and input_bytes < _UNKNOWN_BYTES:
-        per_core = input_bytes // spark.sparkContext.defaultParallelism
         settings[_TASK_BYTES_SETTING] = str(min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES))
     return settings
 

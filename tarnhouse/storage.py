@@ -1,5 +1,7 @@
 """Folders on any storage that Spark can reach, addressed by URI."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,13 @@ def is_occupied(spark: SparkSession, uri: str) -> bool:
     return filesystem.exists(path) and filesystem.listStatusIterator(path).hasNext()
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The URIs below `folder` that match a glob pattern."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    filesystem, path = open_filesystem(spark, child_uri(literal_folder, pattern))
+    return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
+
+
 def make_folder(spark: SparkSession, uri: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, path = open_filesystem(spark, uri)

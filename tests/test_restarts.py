@@ -4,6 +4,7 @@ import shutil
 import threading
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
 from unittest import mock
 
@@ -181,6 +182,15 @@ def test_no_other_write_gets_between_a_stop_and_its_resumption(table, frame, loa
     assert bag(table) == Counter([(2,), (3,)])
 
 
+def test_a_half_changed_table_is_not_taken_up_by_a_catalog_that_knows_nothing(table, load):
+    load(table)
+    with stopping(staging, "_swap_in"):
+        upkeep.migrate(table, {"key": F.col("id")})
+    table.spark.sql(f"CREATE SCHEMA {table.namespace}_new")
+    with pytest.raises(UnsafeWrite, match="may be incomplete"):
+        staging.prepare(replace(table, namespace=f"{table.namespace}_new"), DATED_RECORD, ["dt"])
+
+
 def _cut_commit_short(table: Table) -> None:
     """As if the commit had not reached partition d2, and the catalog had not heard of d3."""
     shutil.rmtree(folder_of(table) / "dt=d2")

@@ -154,6 +154,13 @@ def test_recovery_brings_back_every_partition_as_the_same_text(table, frame):
     assert files_of(table) == before
 
 
+def test_recovery_never_forgets_a_column_or_the_partitioning(table, frame):
+    table.rebuild(frame(ROWS, DATED_RECORD), partition_by=["dt"]).drop()
+    with pytest.raises(SchemaMismatch, match=r"partitioned by \['dt'\]"):
+        table.recover(DATED_RECORD)
+    assert bag(table.recover("id BIGINT, dt STRING", ["dt"])) == Counter(ROWS)
+
+
 @pytest.mark.parametrize("explicit", [False, True])
 def test_dropped_partitions_leave_catalog_and_storage(table, explicit):
     table.create(DATED_RECORD, ["dt"], table.folder if explicit else None).insert_values(ODD_ROWS)
@@ -230,11 +237,11 @@ def test_names_that_could_escape_sql_or_the_warehouse_are_refused(namespace, nam
 
 
 def test_another_file_format_under_a_root_with_odd_characters(spark, frame, tmp_path):
-    namespace = Namespace(spark, f"{tmp_path}/o'dd root/", f"N{uuid4().hex}", "orc").create()
+    namespace = Namespace(spark, f"{tmp_path}/o'dd %41 root/", f"N{uuid4().hex}", "orc").create()
     table = namespace.create().table("demo").rebuild(frame(ROWS, DATED_RECORD), partition_by=["dt"])
     assert bag(table) == Counter(ROWS)
     assert {row.folder for row in namespace.inventory().collect()} == {"demo"}
-    assert len(list((tmp_path / "o'dd root").rglob("part-*.orc"))) == 2
+    assert len(list((tmp_path / "o'dd %41 root").rglob("part-*.orc"))) == 2
     with pytest.raises(UnsafeWrite, match="from itself"):
         table.rebuild(table.read())
 
