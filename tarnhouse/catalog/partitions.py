@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 from tarnhouse.errors import UnsafeWrite
 from tarnhouse.functions.names import named
 from tarnhouse.functions.predicates import is_one_of
+from tarnhouse.plans.scanning import even_scans
 
 Partition = tuple[str | None, ...]
 
@@ -65,7 +66,8 @@ def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) ->
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
     """The partitions that `rows` fall into. Without columns, all rows fall into `()`."""
     texts = rows.select(*[named(column).cast("string") for column in columns])
-    found = texts.distinct().take(MAX_PARTITIONS + 1)
+    with even_scans(rows.sparkSession):
+        found = texts.distinct().take(MAX_PARTITIONS + 1)
     if len(found) > MAX_PARTITIONS:
         raise UnsafeWrite(f"{list(columns)} would give more than {MAX_PARTITIONS} partitions")
     return {tuple(row) for row in found}

@@ -19,6 +19,7 @@ from tarnhouse.catalog.partitions import (
 )
 from tarnhouse.errors import SchemaMismatch, TarnhouseError, UnsafeWrite
 from tarnhouse.functions.names import catalog_name, named, quoted
+from tarnhouse.plans.scanning import even_scans
 from tarnhouse.plans.writing import gather_partitions, partitioned_write_settings
 from tarnhouse.schemas import Schema, as_struct, conform, literal_rows
 from tarnhouse.session import temporary_settings
@@ -342,7 +343,8 @@ class Table:
         rows = guard_partition_values(rows, partition_by)
         if partition_by and rebalance:
             rows = gather_partitions(rows, partition_by)
-        with temporary_settings(spark, partitioned_write_settings(rows) if partition_by else {}):
+        settings = partitioned_write_settings(rows) if partition_by else {}
+        with even_scans(self.spark), temporary_settings(spark, settings):
             spark.sql(f"{insert} BY NAME SELECT * FROM {{rows}}", rows=rows)
         if spark is not self.spark:
             self.refresh()

@@ -14,6 +14,7 @@ from tarnhouse.functions.hashing import hash_sum, row_hash
 from tarnhouse.functions.names import named
 from tarnhouse.operators.reads import count_rows, counts_side_by_side
 from tarnhouse.plans.joins import lookup_join, without_keys
+from tarnhouse.plans.scanning import even_scans
 
 _QUOTED_FAILURES = 5
 
@@ -21,7 +22,8 @@ _QUOTED_FAILURES = 5
 def require(report: DataFrame, subject: str) -> None:
     """Raise CheckFailed unless every row of `report` passed, quoting the first that did not."""
     failed = report.where(~F.col("passed").eqNullSafe(True)).drop("passed")
-    examples = failed.take(_QUOTED_FAILURES + 1)
+    with even_scans(report.sparkSession):
+        examples = failed.take(_QUOTED_FAILURES + 1)
     if not examples:
         return
     lines = [", ".join(f"{k}={v!r}" for k, v in row.asDict().items()) for row in examples]

@@ -4,7 +4,6 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,20 +23,16 @@ DEFAULT_FILE_BYTES = 128 * 2**20
 # space, and a stop loses only the step that was under way.
 _FILES_PER_STEP = 20_000
 
-
-class _Compaction(NamedTuple):
-    """A partition worth compacting, the number of files that it needs, and its rows."""
-
-    partition: Partition
-    files: int
-    rows: int
+# Partitions, each with the number of files that it is to have.
+FilePlan = dict[Partition, int]
 
 
 def data_files(table: Table) -> DataFrame:
-    """One row per file that holds rows: its partition, `file_path`, `bytes` and `rows`."""
-    partition = map(named, table.describe().partition_by)
-    file = [F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("bytes")]
-    return table.read().groupBy(*partition, *file).agg(F.count("*").alias("rows"))
+    """One row per data file: `path`, `bytes` and its partition values as text. None is opened."""
+    info = table.describe()
+    schema = _text_columns(info.partition_by).add("path", "string").add("length", "long")
+    listing = table.spark.read.load(info.location, "binaryFile", schema)
+    return listing.withColumnRenamed("length", "bytes")
 
 
 def compact(table: Table, target_bytes: int = DEFAULT_FILE_BYTES) -> set[Partition]:
@@ -47,23 +42,17 @@ def compact(table: Table, target_bytes: int = DEFAULT_FILE_BYTES) -> set[Partiti
     for a few small stragglers. Its old files go only after the staged rows have been counted.
     """
     staging.resume(table)
-    written: dict[Partition, int] = {}
+    written: FilePlan = {}
     # Merged rows can compress so much better that even fewer files will do. Going on while that is
     # so leaves nothing for the next run.
     while not written or max(written.values()) > 1:
-        plan = [
-            entry
-            for entry in _crowded_partitions(table, target_bytes)
-            if entry.files < written.get(entry.partition, math.inf)
-        ]
+        crowded = _crowded_partitions(table, target_bytes)
+        plan = {part: n for part, n in crowded.items() if n < written.get(part, math.inf)}
         if not plan:
             break
         for step in _in_steps(plan):
-            files = {entry.partition: entry.files for entry in step}
-            check = expect_rows(sum(entry.rows for entry in step), f"the compacted rows of {table}")
-            rows = _dealt_into_files(table, files)
-            staging.replace_partitions(table, files.keys(), rows, check, sum(files.values()))
-            written |= files
+            _rewrite_into_files(table, step)
+        written |= plan
     return set(written)
 
 
@@ -77,8 +66,9 @@ def expire_days(table: Table, today: date, keep_days: int, column: str = "dt") -
         raise ValueError(f"keep_days must not be negative, but is {keep_days}")
     staging.resume(table)
     columns = table.describe().partition_by
-    as_text = StructType([StructField(name, StringType()) for name in columns])
-    listed = literal_rows(table.spark, table.partitions(), as_text)
+    if column not in columns:
+        raise ValueError(f"{table} is not partitioned by {column}")
+    listed = literal_rows(table.spark, table.partitions(), _text_columns(columns))
     is_old = parse_day(named(column)) < F.lit(today - timedelta(days=keep_days))
     expired = partitions_of(listed.where(is_old), columns)
     table.drop_partitions(expired)
@@ -102,49 +92,52 @@ def migrate(table: Table, columns: Mapping[str, Column], partition_by: Sequence[
     return True
 
 
-def _crowded_partitions(table: Table, target_bytes: int) -> list[_Compaction]:
-    sizes = (
-        data_files(table)
-        .groupBy(_partition_of_row(table).alias("partition"))
-        .agg(
-            F.count("*").alias("files"),
-            F.ceil(F.sum("bytes") / target_bytes).alias("wanted"),
-            F.sum("rows").alias("rows"),
-        )
+def _crowded_partitions(table: Table, target_bytes: int) -> FilePlan:
+    columns = table.describe().partition_by
+    per_partition = data_files(table).groupBy(_partition_of_row(columns).alias("partition"))
+    sizes = per_partition.agg(
+        F.count("*").alias("files"), F.ceil(F.sum("bytes") / target_bytes).alias("wanted")
     )
-    crowded = sizes.where(F.col("files") >= 2 * F.col("wanted"))
-    # At most one row per partition in the catalog.
-    return [_Compaction(tuple(row.partition), row.wanted, row.rows) for row in crowded.collect()]
+    # At most one row per partition, and Spark holds the list of those in memory anyway.
+    crowded = sizes.where(F.col("files") >= 2 * F.col("wanted")).collect()
+    listed = table.partitions() if columns else {()}
+    return {tuple(row.partition): row.wanted for row in crowded if tuple(row.partition) in listed}
 
 
-def _in_steps(plan: list[_Compaction]) -> Iterator[list[_Compaction]]:
-    step, files = [], 0
-    for entry in plan:
-        if step and files + entry.files > _FILES_PER_STEP:
+def _in_steps(plan: FilePlan) -> Iterator[FilePlan]:
+    step, step_files = {}, 0
+    for partition, files in plan.items():
+        if step and step_files + files > _FILES_PER_STEP:
             yield step
-            step, files = [], 0
-        step.append(entry)
-        files += entry.files
+            step, step_files = {}, 0
+        step[partition] = files
+        step_files += files
     yield step
 
 
-def _dealt_into_files(table: Table, files: Mapping[Partition, int]) -> DataFrame:
-    """The rows of the given partitions, each with the number of the file that it will go to."""
+def _rewrite_into_files(table: Table, plan: FilePlan) -> None:
+    """Give each partition a range of file numbers, and deal its rows out over them."""
     ranges = literal_rows(
         table.spark,
-        zip(files, files.values(), accumulate(files.values(), initial=0)),
+        zip(plan, plan.values(), accumulate(plan.values(), initial=0)),
         "_partition ARRAY<STRING>, _files INT, _first_file INT",
     )
+    rows, partition = table.read_partitions(plan), _partition_of_row(table.describe().partition_by)
     # A row's place in its old file spreads even equal rows evenly, and alike on every retry.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = table.read_partitions(files).withColumns(
-        {"_place": place, "_partition": _partition_of_row(table)}
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    placed = rows.withColumns({"_place": place, "_partition": partition})
+    dealt = (
+        lookup_join(placed, ranges, ["_partition"])
+        .withColumn(staging.FILE_NO, F.col("_first_file") + F.pmod("_place", "_files").cast("int"))
+        .drop("_place", *ranges.columns)
     )
-    file_no = F.col("_first_file") + F.pmod("_place", "_files").cast("int")
-    dealt = lookup_join(rows, ranges, ["_partition"]).withColumn(staging.FILE_NO, file_no)
-    return dealt.drop("_place", *ranges.columns)
+    check = expect_rows(rows.count(), f"the compacted rows of {table}")
+    staging.replace_partitions(table, plan.keys(), dealt, check, file_count=sum(plan.values()))
+
+
+def _partition_of_row(columns: Sequence[str]) -> Column:
+    return F.array(*[named(name).cast("string") for name in columns]).cast("array<string>")
 
 
-def _partition_of_row(table: Table) -> Column:
-    texts = [named(name).cast("string") for name in table.describe().partition_by]
-    return F.array(*texts).cast("array<string>")
+def _text_columns(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])

@@ -1,0 +1,19 @@
+"""Spreading a scan evenly when a table has one hot partition and many small ones."""
+
+from contextlib import AbstractContextManager
+
+from pyspark.sql import SparkSession
+
+from tarnhouse.session import callers_setting, temporary_settings
+
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+
+
+def even_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside this block, files are dealt out to tasks by their real size.
+
+    By default each file counts as 4 MB larger than it is. The many small partitions then fill most
+    tasks with next to nothing, and all files of the hot one end up in a single task.
+    """
+    is_tuned = callers_setting(spark, _OPEN_COST) is not None
+    return temporary_settings(spark, {} if is_tuned else {_OPEN_COST: "512k"})

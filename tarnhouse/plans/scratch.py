@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse import storage
 from tarnhouse.errors import TarnhouseError
+from tarnhouse.plans.scanning import even_scans
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -74,5 +75,6 @@ class Scratch:
 
 
 def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    with even_scans(spark):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
