@@ -79,5 +79,17 @@ def parse_partition(folder: str) -> Partition:
     return tuple(None if value == NULL_FOLDER else value for value in values)
 
 
+def partition_of_file(path: Column, levels: int) -> Column:
+    """`parse_partition` for the last `levels` folders of a file's path, giving an array."""
+
+    def value(folder: Column) -> Column:
+        escaped = F.replace(F.substring_index(folder, "=", -1), F.lit("+"), F.lit("%2B"))
+        return F.nullif(F.url_decode(escaped), F.lit(NULL_FOLDER))
+
+    folders = F.split(path, "/")
+    values = [value(F.element_at(folders, level - levels - 1)) for level in range(levels)]
+    return F.array(*values).cast("array<string>")
+
+
 def _text_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]

@@ -150,20 +150,17 @@ class Table:
         self._refuse_if_half_changed()
         return self.create(schema, partition_by)
 
-    def attach(self, location: str, schema: Schema | None = None) -> Self:
+    def attach(self, location: str, schema: Schema | None = None, *, evolved: bool = False) -> Self:
         """Give someone else's files a read-only name, without copying them.
 
-        With `schema` they are taken as unpartitioned. Without, the columns of all files are merged
-        and partition folders are read as text.
+        With `schema` they are taken as unpartitioned. Without, partition folders are read as text,
+        and the other columns come from one file, or from all of them if the table has `evolved`.
         """
-        using = f"USING {quoted(self.provider)}"
-        if schema:
-            layout = f"({as_struct(schema).toDDL()}) {using}"
-        else:
-            layout = f"{using} OPTIONS (mergeSchema = true)"
+        columns = f"({as_struct(schema).toDDL()})" if schema else ""
+        using = f"USING {quoted(self.provider)} OPTIONS (mergeSchema = {evolved})"
         with temporary_settings(self.spark, _PARTITIONS_AS_TEXT):
             self.spark.sql(
-                f"CREATE TABLE {self.sql_name} {layout} "
+                f"CREATE TABLE {self.sql_name} {columns} {using} "
                 f"LOCATION :location TBLPROPERTIES ('{READ_ONLY}' = 'true')",
                 {"location": storage.qualified_uri(self.spark, location)},
             )

@@ -161,7 +161,7 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     namespace = _namespace(spark, args)
     for table in map(namespace.table, args.attach):
         if not table.exists():
-            table.attach(table.folder)
+            table.attach(table.folder, evolved=True)
     return namespace.sql(args.statement, **dict(args.param))
 
 
@@ -207,6 +207,11 @@ def _name_and_value(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _query_listing() -> str:
+    entries = (f"  {name}\n      {run.__doc__}" for name, run in sorted(all_queries().items()))
+    return "\n".join(["queries:", *entries])
+
+
 def _parser() -> argparse.ArgumentParser:
     def options(*parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False, parents=parents)
@@ -231,9 +236,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tarnhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(run: Command, *parents: argparse.ArgumentParser) -> Callable[..., object]:
-        name, text = run.__name__.replace("_", "-"), run.__doc__
-        added = commands.add_parser(name, parents=parents, help=text, description=text)
+    def command(run: Command, *parents: argparse.ArgumentParser, epilog: str = "") -> Callable:
+        added = commands.add_parser(
+            run.__name__.replace("_", "-"),
+            parents=parents,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         added.set_defaults(run=run)
         return added.add_argument
 
@@ -277,8 +288,8 @@ def _parser() -> argparse.ArgumentParser:
     option("statement")
     option("--param", type=_name_and_value, action="append", default=[], metavar="NAME=VALUE")
     option("--attach", nargs="+", default=[], help="tables to read from their folders if unlisted")
-    option = command(query, common)
-    option("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    option = command(query, common, epilog=_query_listing())
+    option("name", choices=sorted(all_queries()), metavar="name", help="one of the queries below")
     option("--data", required=True, help="URI of the folder that holds <input>.parquet")
     option("--strict", action="store_true", help="for check_ queries: fail if any row fails")
     return parser

@@ -49,13 +49,9 @@ def check_daily_volume(feed: DataFrame, factor: float = 2) -> DataFrame:
     or 'high' if the count is off by more than `factor`, and else 'ok', the only one that passes.
     """
     landed_on = F.col("landed_at").cast("date")
-    per_dt = feed.groupBy("dt").agg(
-        F.count("*").alias("rows"), F.min(landed_on).alias("first"), F.max(landed_on).alias("last")
-    )
-    span = per_dt.agg(F.sequence(F.min("first"), F.max("last")).alias("days"))
-    calendar = span.select(F.explode("days").alias("day")).withColumn(
-        "dt", F.col("day").cast("string")
-    )
+    days = feed.select(F.explode(F.sequence(F.min(landed_on), F.max(landed_on))).alias("day"))
+    calendar = days.withColumn("dt", F.col("day").cast("string"))
+    per_dt = feed.groupBy("dt").agg(F.count("*").alias("rows"))
     daily = calendar.join(per_dt, "dt", "left").fillna({"rows": 0})
 
     # Each day reports its count to itself and to the seven days after it.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tarnhouse.catalog import Table, staging
-from tarnhouse.catalog.partitions import Partition, partitions_of
+from tarnhouse.catalog.partitions import Partition, partition_of_file, partitions_of
 from tarnhouse.functions.days import parse_day
 from tarnhouse.functions.names import named
 from tarnhouse.operators.checks import expect_rows
@@ -28,11 +28,11 @@ FilePlan = dict[Partition, int]
 
 
 def data_files(table: Table) -> DataFrame:
-    """One row per data file: `path`, `bytes` and its partition values as text. None is opened."""
+    """One row per data file, with its `partition`, `path` and `bytes`. No file is opened."""
     info = table.describe()
-    schema = _text_columns(info.partition_by).add("path", "string").add("length", "long")
-    listing = table.spark.read.load(info.location, "binaryFile", schema)
-    return listing.withColumnRenamed("length", "bytes")
+    listing = table.spark.read.load(info.location, "binaryFile", recursiveFileLookup=True)
+    partition = partition_of_file(F.col("path"), len(info.partition_by))
+    return listing.select(partition.alias("partition"), "path", F.col("length").alias("bytes"))
 
 
 def compact(table: Table, target_bytes: int = DEFAULT_FILE_BYTES) -> set[Partition]:
@@ -93,14 +93,13 @@ def migrate(table: Table, columns: Mapping[str, Column], partition_by: Sequence[
 
 
 def _crowded_partitions(table: Table, target_bytes: int) -> FilePlan:
-    columns = table.describe().partition_by
-    per_partition = data_files(table).groupBy(_partition_of_row(columns).alias("partition"))
+    per_partition = data_files(table).groupBy("partition")
     sizes = per_partition.agg(
         F.count("*").alias("files"), F.ceil(F.sum("bytes") / target_bytes).alias("wanted")
     )
     # At most one row per partition, and Spark holds the list of those in memory anyway.
     crowded = sizes.where(F.col("files") >= 2 * F.col("wanted")).collect()
-    listed = table.partitions() if columns else {()}
+    listed = table.partitions() if table.describe().partition_by else {()}
     return {tuple(row.partition): row.wanted for row in crowded if tuple(row.partition) in listed}
 
 
@@ -122,7 +121,9 @@ def _rewrite_into_files(table: Table, plan: FilePlan) -> None:
         zip(plan, plan.values(), accumulate(plan.values(), initial=0)),
         "_partition ARRAY<STRING>, _files INT, _first_file INT",
     )
-    rows, partition = table.read_partitions(plan), _partition_of_row(table.describe().partition_by)
+    rows = table.read_partitions(plan)
+    texts = [named(name).cast("string") for name in table.describe().partition_by]
+    partition = F.array(*texts).cast("array<string>")
     # A row's place in its old file spreads even equal rows evenly, and alike on every retry.
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     placed = rows.withColumns({"_place": place, "_partition": partition})
@@ -135,9 +136,5 @@ def _rewrite_into_files(table: Table, plan: FilePlan) -> None:
     staging.replace_partitions(table, plan.keys(), dealt, check, file_count=sum(plan.values()))
 
 
-def _partition_of_row(columns: Sequence[str]) -> Column:
-    return F.array(*[named(name).cast("string") for name in columns]).cast("array<string>")
-
-
 def _text_columns(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])

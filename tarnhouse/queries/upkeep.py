@@ -32,9 +32,14 @@ def compact_partitions(
     table = load_day_table(new_namespace(spark), first)
     for part in later:
         table.append(day_records(part))
-    before = materialize(count_rows(upkeep.data_files(table), ["dt"], "files_before"))
+
+    def files_per_day(name: str) -> DataFrame:
+        files = upkeep.data_files(table).select(F.col("partition")[0].alias("dt"))
+        return count_rows(files, ["dt"], name)
+
+    before = materialize(files_per_day("files_before"))
     upkeep.compact(table, target_bytes)
-    after = count_rows(upkeep.data_files(table), ["dt"], "files_after")
+    after = files_per_day("files_after")
 
     per_day = table.read().groupBy("dt")
     report = per_day.agg(F.count("*").alias("c"), F.count_distinct("id").alias("distinct_ids"))
