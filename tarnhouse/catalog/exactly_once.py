@@ -8,6 +8,7 @@ from tarnhouse.catalog.partitions import has_storable_partition
 from tarnhouse.catalog.table import Table
 from tarnhouse.functions.names import named
 from tarnhouse.plans.bags import missing_copies
+from tarnhouse.plans.writing import in_few_files
 from tarnhouse.schemas import conform
 
 # The column in which each row keeps the number of the load that brought it.
@@ -60,4 +61,4 @@ def append_or_set_aside(table: Table, rows: DataFrame, load_no: int, column: str
     storable = has_storable_partition(rows, table.describe().partition_by)
     set_aside = staging.prepare(table.sibling("set_aside"), table.read().schema)
     append_once(table, rows.where(storable), load_no, column)
-    append_once(set_aside, rows.where(~storable).hint("rebalance"), load_no, column)
+    append_once(set_aside, in_few_files(rows.where(~storable)), load_no, column)

@@ -12,10 +12,11 @@ from tarnhouse.catalog import Table, staging
 from tarnhouse.catalog.exactly_once import LOAD_NO, append_once
 from tarnhouse.errors import SchemaMismatch
 from tarnhouse.functions import json_lines
-from tarnhouse.functions.names import named, quoted
+from tarnhouse.functions.names import quoted
 from tarnhouse.operators.checks import expect_rows
 from tarnhouse.plans.joins import with_keys, without_keys
 from tarnhouse.plans.scratch import Scratch
+from tarnhouse.plans.writing import in_few_files
 from tarnhouse.schemas import Schema, as_struct
 from tarnhouse.session import temporary_settings
 from tarnhouse.sources import landing, records
@@ -124,6 +125,7 @@ class Ingestion:
         known = with_keys(self._begun.read(), lines.select("file_path"))
         any_known = not known.isEmpty()
         if any_known:
+            known = scratch.keep(known)
             lines = scratch.keep(without_keys(lines, self.files.read().select("file_path")))
         if lines.isEmpty():
             return
@@ -133,14 +135,15 @@ class Ingestion:
         files = parsed.groupBy("file_path").agg(
             F.count_if(is_good).alias("loaded_lines"), F.count_if(~is_good).alias("rejected_lines")
         )
+        good = parsed.where(is_good).drop("reject_reason", "line_text")
+        rejected = parsed.where(~is_good).select(*as_struct(_REJECTED).names)
+        if any_known:
+            good = _not_yet_stored(good, self.table, known)
+            rejected = _not_yet_stored(rejected, self.quarantine, known)
+
         self._begun.append(files.select("file_path"))
-        for target, belongs in ((self.table, is_good), (self.quarantine, ~is_good)):
-            rows = parsed.where(belongs).select(*map(named, target.describe().columns))
-            if any_known:
-                target.sync_partitions()
-                stored = with_keys(target.read(), scratch.keep(known))
-                rows = without_keys(rows, stored.select("file_path", "line_no"))
-            target.append(rows)
+        self.table.append(good)
+        self.quarantine.append(in_few_files(rejected))
         self.files.append(files)
 
 
@@ -170,10 +173,16 @@ def ingest_evolving_json(
         ]
         skipped = parsed.where(members.isNull()).withColumn("reject_reason", F.lit("bad_json"))
         append_once(table, parsed.where(members.isNotNull()).select(*cells), run_no)
-        append_once(quarantine, skipped.drop("members"), run_no)
+        append_once(quarantine, in_few_files(skipped.drop("members")), run_no)
     return added
 
 
+def _not_yet_stored(lines: DataFrame, target: Table, begun_files: DataFrame) -> DataFrame:
+    target.sync_partitions()
+    stored = with_keys(target.read(), begun_files)
+    return without_keys(lines, stored.select("file_path", "line_no"))
+
+
 def _new_text_keys(parsed: DataFrame, table: Table) -> list[str]:
     columns, name = [name.lower() for name in table.describe().columns], F.col("name")
     keys = parsed.select(F.inline(json_lines.member_kinds(F.col("members"))))

@@ -11,6 +11,7 @@ from tarnhouse.operators.manifests import check_batch_counts
 from tarnhouse.plans.bags import missing_copies
 from tarnhouse.plans.joins import lookup_join, with_keys, without_keys
 from tarnhouse.plans.scratch import Scratch
+from tarnhouse.plans.writing import in_few_files
 from tarnhouse.schemas import as_struct
 
 
@@ -46,7 +47,7 @@ class AuditedTable:
             self._release(staged, scratch.keep(without_keys(passed.select("batch_id"), released)))
             failed = audit.where(~F.col("passed")).drop("passed")
             waiting = lookup_join(staged, failed, ["batch_id"], "inner", null_matches=True)
-            staging.replace_table(self.held, waiting)
+            staging.replace_table(self.held, in_few_files(waiting))
         staged_table.drop()
 
     def _with_held(self, rows: DataFrame) -> DataFrame:

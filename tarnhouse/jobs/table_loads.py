@@ -17,6 +17,7 @@ from tarnhouse.operators import checks
 from tarnhouse.operators.changes import last_per_key
 from tarnhouse.operators.reads import count_rows
 from tarnhouse.plans.scratch import Scratch
+from tarnhouse.plans.writing import in_few_files
 from tarnhouse.schemas import Schema, as_struct, conform
 from tarnhouse.sources.datasets import DATED_RECORD, NOTED_RECORD, RECORD
 
@@ -51,7 +52,7 @@ def partitioned_load(
     """
     storable = has_storable_partition(rows, partition_by)
     table = namespace.create().table(name).rebuild(rows.where(storable), schema, partition_by)
-    table.sibling("set_aside").rebuild(rows.where(~storable), schema)
+    table.sibling("set_aside").rebuild(in_few_files(rows.where(~storable)), schema)
     expected = count_rows(rows.where(storable), partition_by, "expected")
     report = checks.check_group_counts(table.read(), partition_by, expected)
     checks.require(report, f"the partition counts of {table}")
@@ -119,7 +120,7 @@ def load_latest(table: Table, feed: DataFrame) -> Table:
     Ties go to the greatest batch, day and label. Rows without an id go to `<table>_without_id`.
     """
     has_id, order = F.col("id").isNotNull(), ["landed_at", "batch_id", "dt", "label"]
-    table.sibling("without_id").rebuild(feed.where(~has_id))
+    table.sibling("without_id").rebuild(in_few_files(feed.where(~has_id)))
     return table.rebuild(last_per_key(feed.where(has_id), "id", order, "copies").drop("batch_id"))
 
 

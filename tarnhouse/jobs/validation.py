@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarnhouse.catalog import Table
 from tarnhouse.functions.days import days_late, parse_day
 from tarnhouse.operators.checks import check_row_count, require
+from tarnhouse.plans.writing import in_few_files
 
 
 def feed_rules() -> dict[str, Column]:
@@ -35,7 +36,7 @@ def validate_and_load(
     judged = rows.withColumn("reject_reason", F.coalesce(*reasons))
     is_sound = F.col("reject_reason").isNull()
     table.rebuild(judged.where(is_sound).drop("reject_reason"), partition_by=partition_by)
-    quarantine = table.sibling("quarantine").rebuild(judged.where(~is_sound))
+    quarantine = table.sibling("quarantine").rebuild(in_few_files(judged.where(~is_sound)))
 
     both = table.read().unionByName(quarantine.read(), allowMissingColumns=True)
     require(check_row_count(both, rows.count()), f"the rows in {table} and {quarantine}")

@@ -1,4 +1,4 @@
-"""Repeatable random samples of a fixed size per group."""
+"""Repeatable random samples for spot checks: tens or hundreds of rows from groups of any size."""
 
 from collections.abc import Sequence
 

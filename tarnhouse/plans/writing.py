@@ -1,4 +1,4 @@
-"""Spreading a partitioned write over tasks, so that files are neither tiny nor huge."""
+"""Spreading a write over tasks, so that files are neither tiny nor huge."""
 
 from collections.abc import Sequence
 
@@ -22,6 +22,11 @@ def gather_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     return rows.hint("rebalance", *map(named, partition_by))
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather a thin side output, which would otherwise leave a tiny file for every input task."""
+    return rows.hint("rebalance")
+
+
 def partitioned_write_settings(rows: DataFrame) -> dict[str, str]:
     """Session settings to hold while `rows` is written to a partitioned table."""
     spark, input_bytes = rows.sparkSession, _input_bytes(rows)

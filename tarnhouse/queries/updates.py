@@ -11,6 +11,7 @@ from tarnhouse.operators.reads import partition_counts
 from tarnhouse.operators.versions import VersionedTable
 from tarnhouse.plans.joins import lookup_join
 from tarnhouse.plans.scratch import Scratch, materialize
+from tarnhouse.plans.writing import in_few_files
 from tarnhouse.queries.workspace import (
     DAY_TABLE,
     DECIDING_CHANGES,
@@ -43,7 +44,7 @@ def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change log into the partitioned table; unusable changes go to a side table."""
     table = load_day_table(new_namespace(spark), read_dataset(spark, data_dir, "dated_rows"))
     unusable = updates.merge_changes(table, read_dataset(spark, data_dir, "row_changes"))
-    table.sibling("unusable").rebuild(unusable)
+    table.sibling("unusable").rebuild(in_few_files(unusable))
     return table.read()
 
 

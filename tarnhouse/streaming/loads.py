@@ -18,6 +18,7 @@ from tarnhouse.operators.changes import CHANGE_ORDER, deciding_changes, is_delet
 from tarnhouse.operators.updates import replace_keys
 from tarnhouse.plans.joins import lookup_join
 from tarnhouse.plans.scratch import Scratch
+from tarnhouse.plans.writing import in_few_files
 from tarnhouse.streaming.runner import start_stream
 
 # Partitions tables that must keep any `dt`, even an empty one. It is null unless `dt` is a day.
@@ -68,7 +69,8 @@ def start_merge(changes: DataFrame, table: Table, every: str | None = None) -> S
     unusable = staging.prepare(table.sibling("unusable"), judged.schema)
 
     def write_portion(portion: DataFrame, portion_no: int) -> None:
-        exactly_once.append_once(unusable, portion.where(F.col("reason").isNotNull()), portion_no)
+        refused = in_few_files(portion.where(F.col("reason").isNotNull()))
+        exactly_once.append_once(unusable, refused, portion_no)
         known = table.read().select(versions).unionByName(deleted.read())
         with Scratch(table.spark) as scratch:
             winners = scratch.keep(_not_outdated(deciding_changes(portion.drop("reason")), known))

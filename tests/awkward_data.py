@@ -61,7 +61,8 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> None:
     for name, ddl in (SCHEMAS | _SHARED_SCHEMAS).items():
         schema = to_arrow_schema(as_struct(ddl))
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(rows, schema)
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=40)
 
 
 def _moment(pick: random.Random) -> datetime:

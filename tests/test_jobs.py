@@ -176,3 +176,11 @@ def test_a_refresh_rewrites_only_the_days_that_received_rows(table, frame):
     assert len(before & files_of(table)) == 2
     refreshed = table.read().where("refreshed").select("dt", "row_count", "distinct_ids")
     assert bag(refreshed) == Counter([("2026-01-01", 2, 1), ("", 2, 2)])
+
+
+def test_the_latest_row_is_kept_whole_and_rows_without_an_id_are_set_aside(table, frame):
+    rows = [(0, "d", "old", 9, at(0)), (0, None, None, 1, at(1)), (0, "d", "tied", None, at(1))]
+    without_id = [(None, "d", "x", 1, at(0))] * 2
+    table_loads.load_latest(table, frame(rows + without_id, FEED))
+    assert bag(table) == Counter([(0, None, None, at(1), 3)])
+    assert bag(table.sibling("without_id")) == Counter(without_id)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tarnhouse import TarnhouseError
 from tarnhouse.plans import bags, ordering, scratch
 from tarnhouse.plans.joins import lookup_join
-from tarnhouse.queries import adhoc
+from tarnhouse.queries import adhoc, loads
+from tarnhouse.queries.index import all_queries, expected_sql
 from tarnhouse.session import callers_setting, temporary_settings
-from tests.support import bag, plan_of
+from tests.support import assert_matches_sql, bag, plan_of
 
 # Makes a few kilobytes count as large, as gigabytes would on a cluster.
 AS_IF_LARGE = {
@@ -56,6 +57,22 @@ def test_a_mass_of_equal_rows_is_cut_too(skewed):
     assert max(bag(sliced.select("key", "slice")).values()) < 40_000 / 5
 
 
+@pytest.mark.parametrize(
+    "name", ["sql_window", "sql_as_of_join", "sql_range_join", "change_history", "order_by"]
+)
+def test_results_carry_over_from_slice_to_slice(spark, awkward_dir, name):
+    many_tasks = {"spark.sql.shuffle.partitions": "30", "spark.sql.files.maxPartitionBytes": "2k"}
+    query = all_queries()[name]
+    with temporary_settings(spark, AS_IF_LARGE | many_tasks):
+        assert_matches_sql(query(spark, awkward_dir), expected_sql(query), awkward_dir)
+
+
+def test_the_evolved_table_comes_back_ascending_by_id_with_nulls_first(spark, awkward_dir):
+    with temporary_settings(spark, AS_IF_LARGE):
+        ids = [row.id for row in loads.schema_evolution_load(spark, awkward_dir).collect()]
+    assert ids == sorted(ids, key=lambda id: (id is not None, id))
+
+
 def test_rows_are_numbered_in_order_without_a_single_task(skewed):
     numbered = ordering.number_rows(skewed.select("key"), ["key"])
     keys = sorted(row.key for row in skewed.collect())

@@ -1,5 +1,6 @@
 """Row-level updates, upkeep and versions."""
 
+import random
 from collections import Counter
 from datetime import date
 
@@ -148,3 +149,23 @@ def test_versions_keep_reading_the_same_whatever_follows(table, frame):
     for unknown in (0, 5):
         with pytest.raises(UnknownVersion):
             versions.read(unknown)
+
+
+def test_random_commits_match_lists_of_rows(table, frame):
+    pick, versions, states = random.Random(4), VersionedTable(table, "id").ensure(RECORD), [[]]
+
+    def some_rows(count: int) -> list[tuple]:
+        return [(pick.choice([None, 1, 2, 3, 4]), pick.choice([None, "a"])) for _ in range(count)]
+
+    for _ in range(5):
+        deleted, added = some_rows(2), some_rows(4)
+        versions.commit("random", delete=frame(deleted, RECORD), add=frame(added, RECORD))
+        gone = {id for id, _ in deleted} - {None}
+        states.append([row for row in states[-1] if row[0] not in gone] + added)
+
+    for old_no, new_no in [(1, 5), (2, 3), (4, 2), (3, 3)]:
+        old, new = Counter(states[old_no]), Counter(states[new_no])
+        assert bag(versions.read(old_no)) == old
+        assert bag(versions.diff(old_no, new_no)) == Counter(
+            (*row, old[row], new[row]) for row in old | new if old[row] != new[row]
+        )
