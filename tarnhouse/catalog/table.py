@@ -144,6 +144,8 @@ class Table:
     def ensure(self, schema: Schema, partition_by: Sequence[str] = ()) -> Self:
         """Create the table unless it exists, or recover it if only its catalog entry is gone."""
         if self.exists():
+            if partition_by and self.describe().partition_by != tuple(partition_by):
+                raise SchemaMismatch(f"{self} exists, but isn't partitioned by {partition_by}")
             return self
         if storage.is_occupied(self.spark, self.folder):
             return self.recover(schema, partition_by)
@@ -156,6 +158,8 @@ class Table:
         With `schema` they are taken as unpartitioned. Without, partition folders are read as text,
         and the other columns come from one file, or from all of them if the table has `evolved`.
         """
+        if not storage.exists(self.spark, location):
+            raise TarnhouseError(f"there is nothing to attach at {location}")
         columns = f"({as_struct(schema).toDDL()})" if schema else ""
         using = f"USING {quoted(self.provider)} OPTIONS (mergeSchema = {evolved})"
         with temporary_settings(self.spark, _PARTITIONS_AS_TEXT):
@@ -272,6 +276,8 @@ class Table:
 
         Pass `rebalance=False` if `rows` is already split into one task per wanted file.
         """
+        if not self.describe().partition_by:
+            raise UnsafeWrite(f"{self} has no partitions, so all of it would be overwritten")
         self._write(self._insert(overwrite="dynamic"), rows, rebalance)
 
     def rebuild(

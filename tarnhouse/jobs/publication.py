@@ -19,8 +19,8 @@ from tarnhouse.schemas import as_struct
 class AuditedTable:
     """A table that receives whole, complete batches, each at most once.
 
-    All batches that pass in one run form one partition, `release_no`. The catalog lists it only
-    when all its files are written, so they appear at once.
+    All batches that pass in one run form one partition, with the next free `release_no`. The
+    catalog lists it only when all its files are written, so they appear at once.
     """
 
     published: Table

@@ -15,6 +15,7 @@ from tarnhouse.functions.names import named
 from tarnhouse.operators.reads import count_rows, counts_side_by_side
 from tarnhouse.plans.joins import lookup_join, without_keys
 from tarnhouse.plans.scanning import even_scans
+from tarnhouse.plans.scratch import materialize
 
 _QUOTED_FAILURES = 5
 
@@ -158,16 +159,21 @@ def check_unique_key(
     """One failed row per key that occurs more than once; null is a key value like any other.
 
     `conflicting` tells rows that differ in `value` from plain copies, and `batch_count` tells a
-    repeated delivery from repeats inside one.
+    repeated delivery from repeats inside one. Both are worked out only for the repeated keys, so a
+    sound table costs one count of its keys.
     """
+    counted = count_rows(rows, key, "_copies")
+    repeated = materialize(counted.where(F.col("_copies") > 1).drop("_copies"))
+    offending = lookup_join(rows, repeated, key, "left_semi", null_matches=True)
+
     copies, filled = F.count("*"), F.count(named(value))
     several_texts = ~F.min(named(value)).eqNullSafe(F.max(named(value)))
-    per_key = rows.groupBy(*map(named, key)).agg(
+    per_key = offending.groupBy(*map(named, key)).agg(
         copies.alias("copies"),
         F.count_distinct(named(batch)).alias("batch_count"),
         (several_texts | ((filled > 0) & (filled < copies))).alias("conflicting"),
     )
-    return per_key.where(F.col("copies") > 1).withColumn("passed", F.lit(False))
+    return per_key.withColumn("passed", F.lit(False))
 
 
 def check_listed(

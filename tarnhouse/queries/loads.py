@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from tarnhouse.catalog import staging
 from tarnhouse.errors import CheckFailed
+from tarnhouse.functions.days import instant
 from tarnhouse.jobs import table_loads
 from tarnhouse.jobs.incremental import IncrementalLoad
 from tarnhouse.jobs.publication import AuditedTable
 from tarnhouse.jobs.validation import validate_and_load
-from tarnhouse.operators.reads import counts_side_by_side, partition_counts
+from tarnhouse.operators.reads import count_rows, counts_side_by_side, partition_counts
 from tarnhouse.plans.ordering import sort_rows
 from tarnhouse.queries.workspace import (
     DAY_TABLE,
     EVOLVED_TABLE,
+    FEBRUARY,
     THIRDS,
     VALID_DAY,
+    landed_before,
     load_plain_table,
     new_namespace,
 )
@@ -118,6 +121,35 @@ FROM dated_rows LEFT JOIN passing USING (batch_id) GROUP BY dt
 """
 
 
+def release_held_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish in two runs, the first short of manifests; show when each batch was released."""
+    feed, claims = (read_dataset(spark, data_dir, name) for name in ("dated_rows", "deliveries"))
+    table, in_january = AuditedTable(new_namespace(spark).table("feed")), landed_before(FEBRUARY)
+    table.offer(feed.where(in_january), claims.where(F.col("sent_at") < instant(THIRDS[0])))
+    table.offer(feed.where(~in_january), claims)
+    both = table.published.read().unionByName(table.held.read(), allowMissingColumns=True)
+    return count_rows(both, ["batch_id", "release_no"])
+
+
+RELEASE_HELD_BATCHES_SQL = """
+WITH first_release AS (
+    SELECT batch_id, count(*) AS row_count FROM dated_rows WHERE landed_at < '2026-02-01'
+    GROUP BY batch_id
+    INTERSECT SELECT batch_id, declared_rows FROM deliveries WHERE sent_at < '2026-01-22'
+), second_audit AS (
+    SELECT batch_id, count(*) AS row_count FROM dated_rows feed
+    ANTI JOIN first_release ON first_release.batch_id = feed.batch_id AND landed_at < '2026-02-01'
+    GROUP BY batch_id
+), passing AS (
+    FROM second_audit INTERSECT SELECT batch_id, declared_rows FROM deliveries
+)
+SELECT batch_id, 1 AS release_no, row_count FROM first_release
+UNION ALL SELECT batch_id, if(EXISTS (FROM first_release), 2, 1), row_count
+FROM passing ANTI JOIN first_release USING (batch_id)
+UNION ALL SELECT batch_id, NULL, row_count FROM (FROM second_audit EXCEPT FROM passing)
+"""
+
+
 def rollback_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a reader finds after a stopped rebuild, a refused append and a good append."""
     namespace = new_namespace(spark)

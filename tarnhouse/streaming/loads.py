@@ -16,7 +16,7 @@ from tarnhouse.functions.days import parse_day
 from tarnhouse.functions.names import named
 from tarnhouse.operators.changes import CHANGE_ORDER, deciding_changes, is_delete, unusable_reason
 from tarnhouse.operators.updates import replace_keys
-from tarnhouse.plans.joins import lookup_join
+from tarnhouse.plans.bags import count_copies
 from tarnhouse.plans.scratch import Scratch
 from tarnhouse.plans.writing import in_few_files
 from tarnhouse.streaming.runner import start_stream
@@ -50,8 +50,8 @@ def start_deduplication(
         exactly_once.begin_load(table, portion_no)
         days = partitions_of(_with_business_day(portion.select("dt").distinct()), [BUSINESS_DAY])
         seen = table.read_partitions(days).select(*map(named, stream.columns))
-        new = lookup_join(portion.distinct(), seen, stream.columns, "left_anti", null_matches=True)
-        table.append(_with_business_day(new))
+        new = count_copies(seen, portion).where(F.col("old_copies") == 0)
+        table.append(_with_business_day(new.drop("old_copies", "new_copies")))
 
     return start_stream(stream, table, write_portion, every)
 
@@ -60,7 +60,8 @@ def start_merge(changes: DataFrame, table: Table, every: str | None = None) -> S
     """Keep one current row per record, with the `change_id` and `changed_at` that made it.
 
     Deletes are remembered in `<table>_deleted`, so an older change that arrives later revives
-    nothing. Changes that can't be applied go to `<table>_unusable` with their `reason`.
+    nothing. Changes that can't be applied go to `<table>_unusable` with their `reason`. Each
+    portion rewrites the days that it touches, so a large table is best served by large portions.
     """
     versions = ["id", *CHANGE_ORDER]
     judged = changes.withColumn("reason", unusable_reason())

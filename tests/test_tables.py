@@ -104,6 +104,15 @@ def test_overwriting_partitions_spares_the_others(spark, loaded, frame, mode):
     assert spared < files_of(loaded)
 
 
+def test_a_job_for_a_partitioned_table_refuses_an_unpartitioned_one(table, frame):
+    table.create(DATED_RECORD).insert_values(ROWS)
+    with pytest.raises(UnsafeWrite, match="no partitions"):
+        table.overwrite_partitions(frame(ROWS[:1], DATED_RECORD))
+    with pytest.raises(SchemaMismatch, match="isn't partitioned"):
+        table.ensure(DATED_RECORD, ["dt"])
+    assert bag(table) == Counter(ROWS)
+
+
 def test_a_refused_rebuild_keeps_the_table(loaded, frame):
     with pytest.raises(UnsafeWrite, match="from itself"):
         loaded.rebuild(loaded.read().where("id > 1"))
