@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DAY_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_EPOCH = datetime(1970, 1, 1)
 
 
 def parse_day(text: Column) -> Column:
@@ -23,6 +24,18 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def to_microseconds(time: Column) -> Column:
+    """Microseconds since 1970. `unix_micros` would go through the session's time zone."""
+    seconds = (time - instant(_EPOCH)).cast("decimal(20, 6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def from_microseconds(microseconds: Column) -> Column:
+    """The TIMESTAMP_NTZ that many microseconds after the start of 1970."""
+    seconds = microseconds.cast("decimal(20, 0)") / 1_000_000
+    return instant(_EPOCH) + seconds.cast("interval second")
+
+
 def hour_start(time: Column) -> Column:
     """The start of the clock hour. `date_trunc` would go through the session's time zone."""
     zero = F.lit(0)

@@ -33,6 +33,7 @@ class IncrementalLoad:
 
     Progress is the latest landing time loaded, so a late row is picked up whatever its partition.
     It is kept in the table `<table>_progress`, with one row when a run begins and one when it ends.
+    Rows that join the feed must have landed after those that an earlier run has loaded.
 
     Spark skips no Parquet data by a time without a zone. So offer a large feed without its old
     landing folders; a run needs only the rows since the last finished one.

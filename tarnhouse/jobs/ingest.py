@@ -65,7 +65,8 @@ class Ingestion:
 
     Records go to `table` with the file and line they came from. A file is listed in `<table>_begun`
     before its lines are written and in `<table>_files` afterwards. One that was begun but not
-    finished is loaded again, less the lines that are already stored.
+    finished is loaded again, less the lines that are already stored. A file is known by its path
+    within the landing folder, so a changed file must land under a new name.
     """
 
     table: Table

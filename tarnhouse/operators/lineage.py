@@ -8,18 +8,14 @@ value) says that the node's result is at least the source's result plus `value`,
 source, at least `value`.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions.days import instant
+from tarnhouse.functions.days import from_microseconds, to_microseconds
 from tarnhouse.functions.hashing import hash_sum
 from tarnhouse.plans.iteration import until_stable
 from tarnhouse.plans.joins import lookup_join
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def rebuild_waves(tables: DataFrame, links: DataFrame) -> DataFrame:
     """Each table's `wave`: 0 without sources, else one more than the last wave of its sources.
@@ -29,7 +25,8 @@ def rebuild_waves(tables: DataFrame, links: DataFrame) -> DataFrame:
     """
     edges = _edges(tables.select("table_id"), links)
     at_least_zero = tables.select(F.col("table_id").alias("node"), F.lit(0).alias("value"))
-    bounds = edges.withColumn("value", F.lit(1)).unionByName(at_least_zero, True)
+    after_sources = edges.withColumn("value", F.lit(1))
+    bounds = after_sources.unionByName(at_least_zero, allowMissingColumns=True)
 
     # Once a step resolves no bound, every unresolved table waits for another unresolved one.
     solved = until_stable(bounds, _substitute, progress=F.count("source"))
@@ -46,20 +43,19 @@ def rebuild_waves(tables: DataFrame, links: DataFrame) -> DataFrame:
 
 def stale_tables(tables: DataFrame, links: DataFrame) -> DataFrame:
     """Each table's latest upstream `loaded_at`, and whether its own load is older or missing."""
-    # Times travel as microseconds, by way of an interval so that no time zone is involved.
-    seconds = (F.col("loaded_at") - instant(_EPOCH)).cast("decimal(20, 6)")
-    loads = tables.select("table_id", (seconds * 1_000_000).cast("bigint").alias("value"))
+    loads = tables.select("table_id", to_microseconds(F.col("loaded_at")).alias("value"))
     edges = _edges(loads, links)
     direct = edges.groupBy("node").agg(F.max("value").alias("value"))
-    bounds = edges.withColumn("value", F.lit(0)).unionByName(direct, True)
+    inherited = edges.withColumn("value", F.lit(0))
+    bounds = inherited.unionByName(direct, allowMissingColumns=True)
 
     # Values only ever rise, so an unchanged sum means that none has changed.
     known = _when_resolved(F.col("value"))
     solved = until_stable(bounds, _substitute, progress=F.struct(F.count(known), hash_sum(known)))
 
-    elapsed = (F.col("value").cast("decimal(20, 0)") / 1_000_000).cast("interval second")
     newest = solved.where(F.col("source").isNull()).select(
-        F.col("node").alias("table_id"), (instant(_EPOCH) + elapsed).alias("newest_upstream_at")
+        F.col("node").alias("table_id"),
+        from_microseconds(F.col("value")).alias("newest_upstream_at"),
     )
     upstream, own = F.col("newest_upstream_at"), F.col("loaded_at")
     is_stale = upstream.isNotNull() & (own.isNull() | (own < upstream))
@@ -81,7 +77,7 @@ def _substitute(bounds: DataFrame) -> DataFrame:
 
     A bound on a resolved source is resolved itself. A bound on a source that waits for just one
     other table skips ahead to that table, which halves every chain in each step without ever
-    adding a bound.
+    adding a bound. Sums on a loop grow without meaning, so they may overflow to null.
     """
     source, value = F.col("source"), F.col("value")
     sources = bounds.groupBy(F.col("node").alias("_node")).agg(

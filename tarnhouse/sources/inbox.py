@@ -3,11 +3,17 @@
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tarnhouse import storage
 from tarnhouse.schemas import Schema, as_struct, conform
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes new files of any age. By default, Spark skips those over a week old."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 @dataclass(frozen=True)
 class Inbox:
     """`portion_bytes` bounds how much of a backlog one portion of the stream takes on."""
@@ -22,9 +28,9 @@ class Inbox:
         conform(rows, as_struct(self.schema)).write.parquet(self.folder, mode="append")
 
     def stream(self) -> DataFrame:
-        """Every file exactly once, however old it is when it appears."""
+        """The rows of every delivered file, exactly once."""
         storage.make_folder(self.spark, self.folder)
-        reader = self.spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
+        reader = file_stream(self.spark).schema(self.schema)
         if self.portion_bytes:
             reader = reader.option("maxBytesPerTrigger", self.portion_bytes)
         return reader.parquet(self.folder)

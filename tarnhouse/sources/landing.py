@@ -1,7 +1,8 @@
 """The text files of a landing folder as rows: (file_path, line_no, line_text, landed_at).
 
-`file_path` is relative to the folder and `line_no` counts from 1. Lines may end in LF or CRLF. As
-everywhere in Spark, names that start with '_' or '.' are not read.
+`file_path` is relative to the folder, `line_no` counts from 1 and `landed_at` is in UTC. Lines may
+end in LF or CRLF. As everywhere in Spark, names that start with '_' or '.' are not read. A file
+must be complete once it has its final name, so senders upload under an ending such as '.tmp'.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tarnhouse import storage
+from tarnhouse.functions.days import from_microseconds
 from tarnhouse.plans.joins import lookup_join
 from tarnhouse.plans.scratch import Scratch, materialize
+from tarnhouse.sources.inbox import file_stream
 
 _SCHEME_AND_HOST = r"\A[^/]+:(?://[^/]*)?"
 
@@ -22,7 +25,7 @@ def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
 
 def watch_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """A stream of the lines of newly landed files. Pass each portion to `number_lines`."""
-    return _scan(spark, spark.readStream.option("maxFileAge", "36500d"), folder, suffix)
+    return _scan(spark, file_stream(spark), folder, suffix)
 
 
 def number_lines(portion: DataFrame, scratch: Scratch) -> DataFrame:
@@ -41,7 +44,7 @@ def _scan(
         _relative_path(storage.qualified_uri(spark, folder)).alias("file_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.when(line.endswith("\r"), without_last).otherwise(line).alias("line_text"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
+        from_microseconds(F.unix_micros(modified)).alias("landed_at"),
     )
 
 
