@@ -6,6 +6,8 @@ before parsing: values that carry the mark were strings, and an unmarked object
 line comes out as the second value only if the line held exactly one.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,14 +33,15 @@ def parse_object(line: Column) -> Column:
     return F.get(F.transform(F.array(parsed), sole_object), 0)
 
 
-def member_kinds(members: Column) -> Column:
+def member_kinds(members: Column, other_than: Collection[str] = ()) -> Column:
     """An array of (name, kind) with each distinct key of an object, unescaped."""
 
     def describe(key: Column) -> Column:
         name = _unmarked(key)
         return F.struct(name.alias("name"), kind_of(member(members, name)).alias("kind"))
 
-    return F.transform(F.array_distinct(F.map_keys(members)), describe)
+    skipped = F.lit([_MARK + name for name in other_than]).cast("array<string>")
+    return F.transform(F.array_except(F.map_keys(members), skipped), describe)
 
 
 def member(members: Column, name: Column) -> Column:

@@ -186,8 +186,8 @@ def _not_yet_stored(lines: DataFrame, target: Table, begun_files: DataFrame) ->
 
 def _new_text_keys(parsed: DataFrame, table: Table) -> list[str]:
     columns, name = [name.lower() for name in table.describe().columns], F.col("name")
-    keys = parsed.select(F.inline(json_lines.member_kinds(F.col("members"))))
-    new = keys.where((F.col("kind") == "string") & ~name.isin(columns) & name.rlike(_COLUMN_NAME))
+    keys = parsed.select(F.inline(json_lines.member_kinds(F.col("members"), other_than=columns)))
+    new = keys.where((F.col("kind") == "string") & name.rlike(_COLUMN_NAME))
     added = sorted(row.name for row in new.select(name).distinct().take(MAX_COLUMNS))
     if len(columns) + len(added) > MAX_COLUMNS:
         raise SchemaMismatch(f"{table} would grow beyond {MAX_COLUMNS} columns, by {added[:5]}...")
