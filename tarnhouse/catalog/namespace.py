@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse import storage
-from tarnhouse.catalog.table import Table
+from tarnhouse.catalog.table import Table, table_names
 from tarnhouse.functions.names import catalog_name, quoted
 from tarnhouse.schemas import literal_rows
 
@@ -60,8 +60,7 @@ class Namespace:
 
     def tables(self) -> list[Table]:
         """The tables that the catalog lists in the namespace, by name."""
-        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
-        names = sorted(row.tableName for row in listed if not row.isTemporary)
+        names = table_names(self.spark, self.name)
         return [Table(self.spark, self.name, self.location, name, self.provider) for name in names]
 
     def reader(self) -> Self:

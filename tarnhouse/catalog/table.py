@@ -83,9 +83,7 @@ class Table:
 
     def siblings(self, start: str) -> list[Self]:
         """The existing siblings whose suffix begins with `start`."""
-        pattern = self.sibling(start).name + "*"
-        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)} LIKE '{pattern}'")
-        names = [row.tableName for row in listed.collect() if not row.isTemporary]
+        names = table_names(self.spark, self.namespace, self.sibling(start).name)
         return [replace(self, name=name) for name in names]
 
     # Definition
@@ -353,6 +351,14 @@ class Table:
             self.refresh()
 
 
+def table_names(spark: SparkSession, namespace: str, start: str = "") -> list[str]:
+    """The sorted names of a namespace's tables that begin with `start`."""
+    listed = spark.sql(f"SHOW TABLES IN {quoted(namespace)} LIKE :start", {"start": f"{start}*"})
+    # Temporary views are listed too, without a namespace. `isTemporary` is no reliable sign: it is
+    # false for one that another thread has just dropped.
+    return sorted(row.tableName for row in listed.collect() if row.namespace)
+
+
 def _interrupted(table: Table) -> UnsafeWrite:
     return UnsafeWrite(f"a change to {table} was interrupted; call staging.resume() first")
 

@@ -229,6 +229,16 @@ def test_another_session_and_another_engine_see_each_write(namespace, loaded):
     assert Counter(files.select("id, dt::VARCHAR, label").fetchall()) == Counter(ROWS * 2)
 
 
+def test_a_namespace_lists_its_tables_but_no_temporary_view(spark, namespace, loaded):
+    side = loaded.sibling("side").create(RECORD)
+    spark.range(1).createTempView("records_view")
+    try:
+        assert namespace.tables() == [loaded, side]
+        assert loaded.siblings("") == [side]
+    finally:
+        spark.catalog.dropTempView("records_view")
+
+
 def test_sql_resolves_names_and_never_runs_a_value_as_text(namespace, loaded):
     statement = "SELECT id FROM IDENTIFIER(:t) WHERE label = :label"
     for name in (loaded, str(loaded), f"spark_catalog.{loaded}", loaded.read()):
