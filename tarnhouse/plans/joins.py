@@ -3,8 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tarnhouse.functions.names import named, quoted
+from tarnhouse.functions.names import named
+
+BROADCAST_BYTES = 64 * 2**20
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark `rows` for broadcast if their size in memory allows it; otherwise a join shuffles."""
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_BYTES else rows
 
 
 def lookup_join(
@@ -24,7 +32,10 @@ def lookup_join(
     the same reason, store the result of one lookup before using it in another on the same key.
     """
     if not null_matches:
-        lookup = lookup.dropna(subset=[quoted(name) for name in key])
+        for name in key:
+            lookup = lookup.where(named(name).isNotNull())
+            if how in ("inner", "left_semi"):
+                rows = rows.where(named(name).isNotNull())
     aliases = {name: f"_lookup_key_{position}" for position, name in enumerate(key)}
     equal = [named(name).eqNullSafe(named(alias)) for name, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())

@@ -52,3 +52,13 @@ def make_marker(spark: SparkSession, uri: str) -> None:
     """Create an empty file, unless it exists."""
     filesystem, path = open_filesystem(spark, uri)
     filesystem.createNewFile(path)
+
+
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
+    """Create a small file. It is an error if `uri` exists."""
+    filesystem, path = open_filesystem(spark, uri)
+    stream = filesystem.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
