@@ -98,7 +98,7 @@ def _values(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[list[s
 def _add(wrappers: dict[str, Term], host: str, term: Term) -> None:
     if host not in wrappers:
         wrappers[host] = term
-    elif wrappers[host].size() < _MAX_TERMS:
+    elif len(list(wrappers[host].descendants())) < _MAX_TERMS:
         wrappers[host].generalise(term)
 
 

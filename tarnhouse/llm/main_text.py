@@ -41,8 +41,8 @@ def main_text(page: Node, wrapper: Term) -> str:
     """The article's blocks in page order, one per line.
 
     The article is the element whose own slots hold the most text outside links, on average over the
-    host. So a short article still wins against a long sidebar on its page. Literals of the template
-    and furniture inside it are left out, and a headline just outside it is taken in.
+    host. So a short article still wins against a long sidebar on its page. Template literals,
+    furniture and lists of links inside it are left out, and a headline just outside it is taken in.
     """
     blocks = list(_blocks(page, wrapper, (), 0))
     least_repeats = max(_TEMPLATE_PAGES, wrapper.occurrences / 2)
@@ -52,7 +52,7 @@ def main_text(page: Node, wrapper: Term) -> str:
         slots = blocks
     article = _article([block for block in slots if not block.furniture_depth])
     inside = [b for b in slots if any(node is article for node, _ in b.ancestors)]
-    body = [block for block in inside if not block.furniture_depth]
+    body = [block for block in inside if not block.furniture_depth and not _is_menu_entry(block)]
     if not body:
         return ""
     headline = _headline(blocks, slots, body, article)
@@ -66,9 +66,24 @@ def _blocks(node: Node, term: Term, ancestors: tuple, furniture_depth: int) -> I
         matched = terms.get(child.label) or Term.of_page(child)
         if child.tag == TEXT:
             yield _Block(child, matched, ancestors, furniture_depth)
+            continue
+        is_furniture = _has_furniture_label(child.label) and not _is_layout(matched, ancestors[0][1])
         # One level of furniture is looked into, because a header may hold the headline.
-        elif (depth := furniture_depth + _is_furniture(child.label)) <= 1 and child.tag != "nav":
-            yield from _blocks(child, matched, ancestors, depth)
+        if furniture_depth + is_furniture <= 1 and child.tag != "nav":
+            yield from _blocks(child, matched, ancestors, furniture_depth + is_furniture)
+
+
+def _is_layout(term: Term, wrapper: Term) -> bool:
+    """Whatever its name, an element with the top heading and most text is around the article."""
+    inside = list(term.descendants())
+    if not any(part.label.partition(".")[0] in ("h1", "main") for part in inside):
+        return False
+    total = sum(part.own_chars for part in wrapper.descendants())
+    return 2 * sum(part.own_chars for part in inside) > total
+
+
+def _is_menu_entry(block: _Block) -> bool:
+    return not block.term.own_chars and block.ancestors[-1][0].tag in ("li", "div")
 
 
 def _article(slots: list[_Block]) -> Node | None:
@@ -117,7 +132,7 @@ def _is_top_heading(block: _Block) -> bool:
 
 
 @lru_cache(maxsize=4096)
-def _is_furniture(label: str) -> bool:
+def _has_furniture_label(label: str) -> bool:
     tag, *names = label.split(".")
     # A name like "has-sidebar" describes the layout, not the element.
     words = (

@@ -12,6 +12,7 @@ and matching a page needs no backtracking.
 """
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -74,9 +75,12 @@ class Term:
         """The terms directly inside, by label."""
         return {label: term for group in self.groups for label, term in group.terms.items()}
 
-    def size(self) -> int:
-        """The number of terms, this one included."""
-        return 1 + sum(term.size() for group in self.groups for term in group.terms.values())
+    def descendants(self) -> Iterator["Term"]:
+        """This term and all inside it."""
+        yield self
+        for group in self.groups:
+            for term in group.terms.values():
+                yield from term.descendants()
 
     def generalise(self, other: Self) -> None:
         """Extend this term to match the pages of `other` too, whose parts it takes over."""
