@@ -10,8 +10,8 @@ in both classes together.
 
 Two models fitted apart would differ on every rare expression by chance, and that noise would drown
 the few expressions that matter. So a class uses its own count only where the classes clearly
-differ. Anywhere else it takes the shared count: a word evenly, and a bigram in the proportion of
-its last word.
+differ. Anywhere else it takes its part of the shared count: of a bigram as of its last word, of a
+word as of all words with its stem, and of a stem evenly.
 """
 
 from dataclasses import dataclass
@@ -21,6 +21,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+# Words are given as 64-bit hashes. Those with the same stem agree in all but the lowest bits.
+ENDING_BITS = 32
 # Stands for the word before the first.
 START = np.uint64(0)
 
@@ -51,7 +53,9 @@ class ClassModels:
         contexts = np.pad(_class_counts(words), [(0, 0), (0, 1)])
         pooled = contexts.sum(axis=0)
         shares = (contexts.sum(axis=1, keepdims=True) + 1) / (pooled.sum() + 2)
-        word_splits = _split(contexts, shares)
+        _, stems = np.unique(np.append(keys, START) >> ENDING_BITS, return_inverse=True)
+        of_stem = np.stack([np.bincount(stems, row)[stems] for row in contexts])
+        word_splits = _split(contexts, _split(of_stem, shares))
         # Dividing by its share gives each class the size of both, so that D means the same in each.
         scaled = pooled * word_splits / shares
         own = np.maximum(scaled - _DISCOUNT, 0) / np.maximum(scaled.sum(axis=1, keepdims=True), 1)

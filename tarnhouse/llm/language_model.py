@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tarnhouse.llm.batches import Columns, map_batches, slices, sum_vectors, with_computed
 from tarnhouse.llm.columns import private_name, text_of
 from tarnhouse.llm.counting import most_frequent
-from tarnhouse.llm.words import Words, combine, owners, run_starts, segment_sums
+from tarnhouse.llm.words import Words, combine, hashes_of, owners, run_starts, segment_sums
 from tarnhouse.plans.joins import lookup_join
 from tarnhouse.plans.scratch import materialize
 
@@ -219,8 +219,8 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _hashed(values: pa.Array, buckets: int) -> np.ndarray:
-    words = Words.from_lists(pa.ListArray.from_arrays([0, len(values)], values))
-    return (words.hashes() % buckets).astype(np.intp)[words.codes]
+    encoded = values.dictionary_encode()
+    return (hashes_of(encoded.dictionary) % buckets).astype(np.intp)[encoded.indices.to_numpy()]
 
 
 def _trigrams(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tarnhouse.llm.words import Words, combine, offsets_of, sorted_distinct
+from tarnhouse.llm.words import Words, combine, hashes_of, offsets_of, sorted_distinct
 
 # The paper's parameters for registers of two bytes.
 BASE = 1.001
@@ -37,7 +37,7 @@ def shingle_hashes(texts: pa.Array, size: int) -> list[np.ndarray]:
     words = Words.split(pc.ascii_lower(texts))
     # Zeros after each text keep shingles from reaching into the next, and fill up a short one.
     gaps = np.repeat(words.offsets[1:], size - 1)
-    padded = np.insert(words.hashes()[words.codes], gaps, 0)
+    padded = np.insert(hashes_of(words.distinct)[words.codes], gaps, 0)
     hashes = combine(padded, np.uint64(0))
     for shift in range(1, size):
         hashes = combine(hashes[:-1], padded[shift:])

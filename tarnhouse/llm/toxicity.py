@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from tarnhouse.llm.batches import Columns, map_batches, slices, with_computed
 from tarnhouse.llm.columns import text_of
 from tarnhouse.llm.counting import most_frequent
-from tarnhouse.llm.kneser_ney import START, ClassModels
-from tarnhouse.llm.words import Words, combine, owners, segment_sums
+from tarnhouse.llm.kneser_ney import ENDING_BITS, START, ClassModels
+from tarnhouse.llm.words import Words, combine, hashes_of, owners, segment_sums
 from tarnhouse.plans.joins import broadcast_if_small, with_keys
 from tarnhouse.plans.scratch import Scratch
 
 # Margins are divided by this many more words than a text has, so that one word decides less.
 _PRIOR_WORDS = 20
+_STEM_LETTERS = 5
 _NEWTON_STEPS = 50
 _SLICE_BYTES = 4 * 2**20
 # Lowers ASCII letters, and makes a space of every other ASCII character but the digits.
@@ -98,7 +99,9 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     words, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
     previous = np.append(-1, words)
     previous[offsets] = -1
-    return np.append(parts.hashes(), START), previous[:-1], words, offsets
+    stems = hashes_of(pc.utf8_slice_codeunits(parts.distinct, 0, _STEM_LETTERS))
+    hashes = stems << ENDING_BITS | hashes_of(parts.distinct) >> (64 - ENDING_BITS)
+    return np.append(hashes, START), previous[:-1], words, offsets
 
 
 def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:

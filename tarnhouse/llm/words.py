@@ -57,10 +57,11 @@ class Words:
         taken = parts.take(self.codes)
         return pa.ListArray.from_arrays(taken.offsets.take(self.offsets), taken.values)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word."""
-        words = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+def hashes_of(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text or byte string."""
+    spelled = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
 
 
 def code_points(text: str) -> np.ndarray:
