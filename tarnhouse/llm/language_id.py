@@ -3,7 +3,8 @@
 A text is a TF-IDF vector of hashed character n-grams, scaled to unit length. The labelled vectors
 of each language are clustered by spherical k-means, so that its registers and spellings each get a
 centroid. A text takes the language of the centroid with the highest cosine, and is rejected if it
-is much farther from it than labelled texts of that language and length are.
+is much farther from it than labelled texts of that language and length are. Length is counted
+in distinct n-grams, so that merely repeating itself doesn't make a text foreign.
 
 Document frequencies and typical distances are measured on all labelled texts. Only the clustering
 runs on a sample, of at most `sample_per_language` distinct texts for each language.
@@ -43,7 +44,7 @@ class Centroids:
     """A fitted classifier.
 
     `vectors` has a column per centroid, whose language is in `languages`. `typical` gives, for each
-    language, lengths in n-grams and the mean cosine of its labelled texts at each of them.
+    language, lengths in distinct n-grams and the mean cosine of its labelled texts at each of them.
     """
 
     idf: np.ndarray
@@ -72,7 +73,7 @@ def fit(
 
 
 def identify(docs: DataFrame, model: Centroids, least_closeness: float = 0.5) -> DataFrame:
-    """Add lang_pred, score (the cosine, 0 to 1), n_grams and rejected, from each whole `text`.
+    """Add lang_pred, score (the cosine, 0 to 1), n_grams (distinct) and rejected, from each `text`.
 
     A text is rejected if its score is under `least_closeness` times the typical one; it still gets
     the nearest language. A null text or one without a letter is "und", scores 0 and is rejected.
@@ -136,7 +137,7 @@ def _letter_table() -> np.ndarray:
 
 def _identify(texts: pa.Array, model: Centroids, least_closeness: float) -> Columns:
     grams = _NGrams(texts)
-    weights, n_grams = grams.unit_weights(model.idf), segment_sums(grams.counts, grams.offsets)
+    weights, n_grams = grams.unit_weights(model.idf), np.diff(grams.offsets)
     # The last column stands for no language, and wins only where there is no other.
     cosines = np.zeros((len(texts), len(model.languages) + 1))
     for text, (first, end) in enumerate(zip(grams.offsets, grams.offsets[1:])):
