@@ -28,8 +28,7 @@ from tarnhouse.plans.joins import BROADCAST_BYTES, broadcast_if_small, lookup_jo
 from tarnhouse.plans.scratch import Scratch, materialize
 
 # Item sizes are rounded down to these window widths, which are odd so that votes can't tie.
-# A longer item is covered by overlapping windows of the last width; a wider one would make the
-# generated code too long for the JVM to compile.
+# A longer item is covered by overlapping windows of the last width.
 WIDTHS = (1, 3, 5, 7, 9, 13, 19, 27, 39)
 _LONGEST_STRIDE = 4
 
@@ -133,7 +132,8 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
     n_shingles = F.greatest(F.col("size") - matching.shingle_words + 1, F.lit(1))
     run = F.col("size") - n_shingles + F.ceil(F.round(n_shingles * matching.threshold, 6))
-    return items.join(weights, "item").select("item", "size", "hashes", "weights", run.alias("run"))
+    derived = {"run": run, "total_weight": _weight_of(F.map_keys("weights"))}
+    return items.join(weights, "item").drop("words").withColumns(derived)
 
 
 def _with_width(items: DataFrame, stride: int, matching: Matching) -> DataFrame:
@@ -178,7 +178,7 @@ def _similar_windows(
 ) -> DataFrame:
     index_bytes = items.agg(F.sum("index_bytes")).first()[0] or 0
     index = broadcast_if_small(_index(items, widths, matching.radius), index_bytes)
-    weights = items.select(F.xxhash64("item").alias("item_no"), "item", "weights")
+    weights = items.select(F.xxhash64("item").alias("item_no"), "item", "weights", "total_weight")
 
     last_start = F.greatest(F.size("hashes") - widths[0], F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), last_start, F.lit(stride)))
@@ -196,9 +196,8 @@ def _similar_windows(
     candidates = hits.select(
         "row", "item_no", first_word.alias("first_word"), passage.alias("passage")
     )
-    own_shingles = F.map_keys("weights")
-    shared = F.array_intersect(own_shingles, _shingles("passage", matching.shingle_words))
-    similarity = F.round(_weight_of(shared) / _weight_of(own_shingles), 9)
+    shared = F.array_intersect(F.map_keys("weights"), _shingles("passage", matching.shingle_words))
+    similarity = F.round(_weight_of(shared) / F.col("total_weight"), 9)
     # A plain filter would be pushed into the join, where its lambdas rule out generated code.
     passing = F.filter(F.array(similarity), lambda value: value >= matching.threshold)
     return candidates.join(broadcast_if_small(weights, index_bytes), "item_no").select(

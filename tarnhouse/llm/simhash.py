@@ -38,9 +38,9 @@ def fingerprints(windows: DataFrame, widths: Sequence[int]) -> DataFrame:
         while any(len(terms) > 1 for terms in planes.values()):
             define(_add_planes(planes, digits=width.bit_length()))
         majority = _at_least([terms[0] for _, terms in sorted(planes.items())], width // 2 + 1)
-        define(planes, f"{majority} AS fingerprint{width}")
+        # An explode starts a new generated method. A single one would be too long to be compiled.
+        define(planes, f"explode(array({majority})) AS fingerprint{width}")
         finished.append(f"fingerprint{width}")
-    # No filter is pushed below the explode, where every plane would be inlined into it.
     each_width = F.posexplode(F.array(*finished)).alias("table", "fingerprint")
     return windows.select(*own_columns, each_width)
 
