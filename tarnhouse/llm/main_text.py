@@ -62,12 +62,13 @@ def main_text(page: Node, wrapper: Term) -> str:
 def _blocks(node: Node, term: Term, ancestors: tuple, furniture_depth: int) -> Iterator[_Block]:
     """Match a page against its wrapper. What the wrapper doesn't describe is its own wrapper."""
     ancestors, terms = (*ancestors, (node, term)), term.children()
+    _, wrapper = ancestors[0]
     for child in node.children:
         matched = terms.get(child.label) or Term.of_page(child)
         if child.tag == TEXT:
             yield _Block(child, matched, ancestors, furniture_depth)
             continue
-        is_furniture = _has_furniture_label(child.label) and not _is_layout(matched, ancestors[0][1])
+        is_furniture = _has_furniture_label(child.label) and not _is_layout(matched, wrapper)
         # One level of furniture is looked into, because a header may hold the headline.
         if furniture_depth + is_furniture <= 1 and child.tag != "nav":
             yield from _blocks(child, matched, ancestors, furniture_depth + is_furniture)
