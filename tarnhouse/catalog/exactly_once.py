@@ -5,15 +5,12 @@ from pyspark.sql import functions as F
 
 from tarnhouse.catalog import staging
 from tarnhouse.catalog.partitions import has_storable_partition
-from tarnhouse.catalog.table import Table
+from tarnhouse.catalog.table import LOAD_NO, Table
 from tarnhouse.functions.names import named
 from tarnhouse.plans.bags import missing_copies
 from tarnhouse.plans.writing import in_few_files
 from tarnhouse.schemas import conform
 
-# The column in which each row keeps the number of the load that brought it.
-LOAD_NO = "_load_no"
-
 # The highest load number that was ever begun. It only saves a scan: without it, the table is
 # searched for rows of the load.
 _LAST_BEGUN = "tarnhouse.last_load_begun"
@@ -43,11 +40,12 @@ def append_once(table: Table, rows: DataFrame, load_no: int, column: str = LOAD_
     the stopped attempt was committed, and rows that are repeated in the input stay repeated.
     A table that lacks `column` gains it, with null in the rows that were loaded in other ways.
     """
-    if column not in table.describe().columns:
+    info = table.describe()
+    if column not in info.columns + info.hidden_columns:
         table.add_column(column, "BIGINT")
     rows = rows.withColumn(column, F.lit(load_no))
     if begin_load(table, load_no):
-        stored = table.read().where(named(column) == load_no)
+        stored = table.read(bookkeeping=True).where(named(column) == load_no)
         stored_rows = stored.count()
         if stored_rows == rows.count():
             return
@@ -61,4 +59,5 @@ def append_or_set_aside(table: Table, rows: DataFrame, load_no: int, column: str
     storable = has_storable_partition(rows, table.describe().partition_by)
     set_aside = staging.prepare(table.sibling("set_aside"), table.read().schema)
     append_once(table, rows.where(storable), load_no, column)
-    append_once(set_aside, in_few_files(rows.where(~storable)), load_no, column)
+    if not rows.where(~storable).isEmpty():
+        append_once(set_aside, in_few_files(rows.where(~storable)), load_no, column)

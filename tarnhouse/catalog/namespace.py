@@ -1,25 +1,28 @@
 """A namespace of tables under a warehouse root."""
 
 import uuid
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import reduce
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse import storage
+from tarnhouse.catalog import definitions, statements
 from tarnhouse.catalog.table import Table, table_names
-from tarnhouse.functions.names import catalog_name, quoted
+from tarnhouse.errors import UnsafeWrite
+from tarnhouse.functions.names import catalog_name, named, quoted
 from tarnhouse.schemas import literal_rows
 
 DEFAULT_NAMESPACE = "bronze"
 
 _INVENTORY = (
     "table_name STRING, column_name STRING, ordinal INT, data_type STRING, "
-    "is_partition BOOLEAN, folder STRING, row_count BIGINT"
+    "is_partition BOOLEAN, folder STRING, row_count BIGINT, filled_rows BIGINT"
 )
 
 
@@ -47,13 +50,36 @@ class Namespace:
         return storage.child_uri(self.warehouse, self.name)
 
     def create(self) -> Self:
-        """Register the namespace at its location, unless it exists."""
+        """Register the namespace at its location, unless it exists there already."""
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} LOCATION :location",
             {"location": self.location},
         )
+        listed = self._location_of(self.name)
+        if listed != self.location:
+            raise UnsafeWrite(f"{self.name} exists at {listed}, and not at {self.location}")
         return self
 
+    def open(self) -> Self:
+        """Register the namespace and all tables that earlier processes defined in it.
+
+        No data file is read or changed. A table in the middle of a staged change stays unlisted
+        until its writer, or `staging.resume`, has finished it.
+        """
+        self.create()
+        for name in definitions.defined_names(self.spark, self.location):
+            with suppress(UnsafeWrite):
+                self.table(name).reopen()
+        return self
+
+    def close(self) -> None:
+        """Make the catalog forget the tables, as the end of a process does. `open` undoes it."""
+        tables = self.tables()
+        if owning := [table.name for table in tables if table.describe().managed]:
+            raise UnsafeWrite(f"{owning} have no location, so their files would go with them")
+        for table in tables:
+            table.unregister()
+
     def table(self, name: str) -> Table:
         """A handle on one of the namespace's tables, which need not exist yet."""
         return Table(self.spark, self.name, self.location, catalog_name(name), self.provider)
@@ -68,26 +94,31 @@ class Namespace:
         return replace(self, spark=self.spark.newSession())
 
     def sql(self, statement: str, /, **parameters: object) -> DataFrame:
-        """Run a Spark SQL statement, binding its `:name` markers to `parameters`.
+        """Run a Spark SQL query, binding its `:name` markers to `parameters`.
+
+        Tables that it names in two or three parts show their last finished write, with columns in
+        declared order. A statement that would change anything is refused.
 
         Values are bound by Spark and can't change the statement. For `IDENTIFIER(:name)` pass a
-        name, a DataFrame or a Table; the last is refreshed, so its latest write is seen. A datetime
-        is bound as text for `CAST(:name AS TIMESTAMP_NTZ)`, which keeps time zones out of it.
-        Note that `SELECT *` lists partition columns last.
+        name, a DataFrame or a Table. A datetime is bound as text for
+        `CAST(:name AS TIMESTAMP_NTZ)`, which keeps time zones out of it.
         """
         with ExitStack() as views:
             bound = {name: self._bind(value, views) for name, value in parameters.items()}
-            return self.spark.sql(statement, bound)
+            return statements.run_query(self.spark, statement, bound, self._table_to_read)
 
-    def inventory(self) -> DataFrame:
+    def inventory(self, *, filled: bool = False) -> DataFrame:
         """One row per table and column, from the catalog, with each table's folder and row count.
 
-        `folder` is relative to the namespace, or a full URI for a table stored elsewhere.
+        `folder` is relative to the namespace, or a full URI for a table stored elsewhere. `filled`
+        adds each column's non-null `filled_rows`, for which all data must be read.
         """
         nothing = literal_rows(self.spark, [], _INVENTORY)
-        return reduce(DataFrame.unionByName, map(self._inventory_of, self.tables()), nothing)
+        parts = (self._inventory_of(table, filled) for table in self.tables())
+        listed = reduce(DataFrame.unionByName, parts, nothing)
+        return listed if filled else listed.drop("filled_rows")
 
-    def _inventory_of(self, table: Table) -> DataFrame:
+    def _inventory_of(self, table: Table, filled: bool) -> DataFrame:
         info, rows = table.describe(), table.read()
         columns = [
             F.struct(
@@ -95,19 +126,26 @@ class Namespace:
                 F.lit(ordinal).alias("ordinal"),
                 F.lit(data_type).alias("data_type"),
                 F.lit(name in info.partition_by).alias("is_partition"),
+                F.count(named(name) if filled else F.lit(None)).alias("filled_rows"),
             )
             for ordinal, (name, data_type) in enumerate(rows.dtypes, start=1)
         ]
-        return rows.agg(F.count("*").alias("row_count")).select(
+        return rows.agg(F.count("*").alias("row_count"), F.array(*columns).alias("columns")).select(
             F.lit(table.name).alias("table_name"),
-            F.inline(F.array(*columns)),
+            F.inline("columns"),
             F.lit(info.location.removeprefix(f"{self.location}/")).alias("folder"),
             "row_count",
         )
 
+    def _table_to_read(self, namespace: str, name: str) -> Table:
+        return Table(self.spark, namespace, storage.child_uri(self.warehouse, namespace), name)
+
+    def _location_of(self, namespace: str) -> str:
+        listed = dict(self.spark.sql(f"DESCRIBE SCHEMA {quoted(namespace)}").collect())["Location"]
+        return storage.qualified_uri(self.spark, unquote(listed))
+
     def _bind(self, value: object, views: ExitStack) -> object:
         if isinstance(value, Table):
-            self.spark.catalog.refreshTable(value.sql_name)
             return value.sql_name
         if isinstance(value, DataFrame):
             view = f"parameter_{uuid.uuid4().hex}"

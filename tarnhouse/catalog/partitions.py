@@ -3,6 +3,8 @@
 A partition is a tuple with one entry per partition column: its value as text, or None for null.
 """
 
+import hashlib
+import re
 from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
@@ -12,45 +14,72 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tarnhouse.errors import UnsafeWrite
 from tarnhouse.functions.names import named
 from tarnhouse.functions.predicates import is_one_of
-from tarnhouse.plans.scanning import even_scans
 
 Partition = tuple[str | None, ...]
 
 # The folder name under which Spark stores a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# Spark holds a table's partition list in memory to plan a scan. More partitions than this mean
-# that the wrong column was chosen.
-MAX_PARTITIONS = 1_000_000
+# A text that can't name a folder is stored under this and its SHA-256. The text itself is then kept
+# in a hidden column, whose name is WHOLE_VALUE and that of the partition column.
+_STAND_IN = "sha256-"
+WHOLE_VALUE = "_whole_"
+NEEDS_STAND_IN = "a partition value can't name a folder"
 
+# The longest folder name of common file systems, and the characters that may take three bytes.
+_NAME_BYTES = 255
+_ESCAPED = r"[\x00-\x2c/:-@\[-^`{-\x7f]"
 
-def is_storable(value: Column) -> Column:
-    """Whether a text survives as a partition value. Never null.
 
-    The empty string and the name of the null folder would both read back as null.
-    """
-    return value.isNull() | ~value.isin("", NULL_FOLDER)
+def is_storable(value: Column) -> Column:
+    """Whether a text is accepted as a partition value: all but the empty string. Never null."""
+    return value.isNull() | (value != "")
 
 
 def has_storable_partition(rows: DataFrame, columns: Sequence[str]) -> Column:
     """Whether a row of `rows` can be stored in a table partitioned by `columns`. Never null."""
-    tests = (is_storable(named(name)) for name in _text_columns(rows, columns))
+    tests = (is_storable(named(name)) for name in text_columns(rows, columns))
     return reduce(and_, tests, F.lit(True))
 
 
-def guard_partition_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Make a write of `rows` fail on a partition value that would silently read back as null."""
-    for name in _text_columns(rows, columns):
-        value = named(name)
-        problem = F.concat(F.lit(f"partition column {name} can't hold '"), value, F.lit("'"))
-        guarded = F.when(is_storable(value), value).otherwise(F.raise_error(problem))
-        rows = rows.withColumn(name, guarded)
+def for_storage(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give partition values that can't name a folder their stand-in.
+
+    A write of the result fails on the empty string, which would silently read back as null. It
+    fails with NEEDS_STAND_IN where `rows` has no hidden column to keep the value in.
+    """
+    for name in text_columns(rows, columns):
+        value, whole, is_unfit = named(name), WHOLE_VALUE + name, _needs_stand_in(name)
+        stand_in = F.raise_error(NEEDS_STAND_IN)
+        if whole in rows.columns:
+            rows = rows.withColumn(whole, F.when(is_unfit, value))
+            stand_in = stored_text(name)
+        stored = F.when(value == "", F.raise_error(f"partition column {name} can't hold ''"))
+        rows = rows.withColumn(name, stored.when(is_unfit, stand_in).otherwise(value))
     return rows
 
 
+def stored_text(name: str) -> Column:
+    """A partition column's value as the catalog lists it."""
+    value = named(name).cast("string")
+    stand_in = F.concat(F.lit(_STAND_IN), F.sha2(value, 256))
+    return F.when(_needs_stand_in(name), stand_in).otherwise(value)
+
+
+def stored_partition(columns: Sequence[str], partition: Partition) -> Partition:
+    """`stored_text` for the values of one partition."""
+
+    def stored(name: str, value: str | None) -> str | None:
+        folder_bytes = len(f"{name}={re.sub(_ESCAPED, '%00', value or '')}".encode())
+        if value != NULL_FOLDER and folder_bytes <= _NAME_BYTES:
+            return value
+        return _STAND_IN + hashlib.sha256(value.encode()).hexdigest()
+
+    return tuple(map(stored, columns, partition))
+
+
 def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
     """A filter for the rows of `partitions` that Spark turns into partition pruning."""
     if not columns or not partitions:
@@ -64,13 +93,12 @@ def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) ->
 
 
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
-    """The partitions that `rows` fall into. Without columns, all rows fall into `()`."""
+    """The partitions that `rows` fall into. Without columns, all rows fall into `()`.
+
+    There is one entry per partition, as in the list that Spark itself holds to plan a scan.
+    """
     texts = rows.select(*[named(column).cast("string") for column in columns])
-    with even_scans(rows.sparkSession):
-        found = texts.distinct().take(MAX_PARTITIONS + 1)
-    if len(found) > MAX_PARTITIONS:
-        raise UnsafeWrite(f"{list(columns)} would give more than {MAX_PARTITIONS} partitions")
-    return {tuple(row) for row in found}
+    return {tuple(row) for row in texts.distinct().collect()}
 
 
 def parse_partition(folder: str) -> Partition:
@@ -91,5 +119,13 @@ def partition_of_file(path: Column, levels: int) -> Column:
     return F.array(*values).cast("array<string>")
 
 
-def _text_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+def text_columns(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of `columns` that hold text."""
     return [name for name in columns if isinstance(rows.schema[name].dataType, StringType)]
+
+
+def _needs_stand_in(name: str) -> Column:
+    value, room = named(name).cast("string"), _NAME_BYTES - len(f"{name}=".encode())
+    escaped = F.regexp_replace(value, _ESCAPED, "%00")
+    is_long = (F.octet_length(value) > room // 3) & (F.octet_length(escaped) > room)
+    return is_long | (value == NULL_FOLDER)

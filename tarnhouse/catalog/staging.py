@@ -2,49 +2,46 @@
 
 A Parquet table has no transactions, so a change takes three steps:
 
-1. Its rows are written to a staging table that readers don't know, and checked there.
-2. One catalog call decides the change. Up to here a stop leaves the table untouched.
-3. The staged rows are published, by statements that can be repeated.
+1. Its rows are written once, already partitioned, to a staging table, and checked there.
+2. Noting the change in the table's stored definition decides it. Up to here a stop leaves the table
+   untouched.
+3. Spark clears the rows that are replaced, and the staged files are moved in. Both can be repeated.
 
-`resume` finishes a change that was decided, and discards one that was not. Call it before reading
-the rows from which the next change is computed; the operators in this library all do.
+`resume` finishes a change that was decided, also in a new process with an empty catalog. Call it
+before reading the rows from which the next change is computed; the operators here all do.
 """
 
-import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tarnhouse.catalog.partitions import Partition, guard_partition_values, partitions_of
-from tarnhouse.catalog.table import COLUMN_ORDER, PENDING_CHANGE, RETIRED, STAGED, Table
-from tarnhouse.errors import UnsafeWrite
-from tarnhouse.plans.bags import missing_copies
-from tarnhouse.schemas import Schema, conform
-from tarnhouse.session import temporary_settings
+from tarnhouse import storage
+from tarnhouse.catalog.definitions import Definition
+from tarnhouse.catalog.partitions import Partition
+from tarnhouse.catalog.table import STAGED, Table
+from tarnhouse.schemas import Schema, as_struct, conform
 
 # Raises if the rows that it is given must not be published.
 Check = Callable[[DataFrame], object]
 
-# An optional column of replacement rows: the file, numbered from 0, that each row belongs in.
-FILE_NO = "_file_no"
-
-# Makes a scan neither split nor combine files, so that a copy has the same files as its original.
-_ONE_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": "64g",
-    "spark.sql.files.openCostInBytes": "64g",
-}
+# What a change clears if it doesn't name partitions.
+_EVERYTHING = "everything"
 
 
 def stage(
-    table: Table, rows: DataFrame, partition_by: Sequence[str] = (), check: Check | None = None
+    table: Table,
+    rows: DataFrame,
+    partition_by: Sequence[str] = (),
+    check: Check | None = None,
+    *,
+    rebalance: bool = True,
 ) -> Table:
     """Write `rows` to a new staging table beside `table`, and keep it only if `check` passes."""
     staged = table.sibling(STAGED + uuid.uuid4().hex[:12]).create(rows.schema, partition_by)
     try:
-        staged.append(rows)
+        staged.append(rows, rebalance=rebalance)
         if check:
             check(staged.read())
     except Exception:
@@ -61,13 +58,8 @@ def replace_table(
     `rows` may be computed from the table. Readers see the old rows until the new ones are checked.
     """
     resume(table)
-    properties = table.describe_for_write().properties
-    staged = stage(table, rows, partition_by, check)
-    for key in properties.keys() - {COLUMN_ORDER}:
-        staged.set_property(key, properties[key])
-    retired = table.sibling(RETIRED + _change_id(staged))
-    _rename(table, retired)
-    _swap_in(table, retired)
+    table.describe_for_write()
+    _decide(table, stage(table, rows, partition_by, check), _EVERYTHING)
 
 
 def replace_partitions(
@@ -75,40 +67,41 @@ def replace_partitions(
     partitions: Collection[Partition],
     rows: DataFrame,
     check: Check | None = None,
-    file_count: int | None = None,
+    *,
+    rebalance: bool = True,
 ) -> None:
     """Make `rows` the whole content of `partitions`, and drop those of them that get no row.
 
-    `rows` may be computed from the table. With `file_count`, its column FILE_NO lays out the files.
+    `rows` may be computed from the table. Pass `rebalance=False` if it has one task per file.
     """
     partition_by = table.describe_for_write().partition_by
-    if not partition_by:
-        replace_table(table, conform(_laid_out(rows, file_count), table.read().schema), (), check)
-        return
-    # Rows that the table would refuse must fail now, while the change can still be discarded.
-    conform(rows.drop(FILE_NO), table.read().schema)
-    staged = stage(table, guard_partition_values(rows, partition_by), check=check)
-    emptied = set(partitions) - partitions_of(staged.read(), partition_by)
-    _decide(table, staged, action="replace", emptied=list(emptied), file_count=file_count)
+    rows = conform(rows, table.read(bookkeeping=True).schema)
+    staged = stage(table, rows, partition_by, check, rebalance=rebalance)
+    _decide(table, staged, list(partitions) if partition_by else _EVERYTHING)
 
 
 def append_checked(table: Table, rows: DataFrame, check: Check) -> None:
     """Append `rows` only if `check` accepts what the table would then hold."""
     resume(table)
     partition_by, before = table.describe_for_write().partition_by, table.read()
-    rows = guard_partition_values(conform(rows, before.schema), partition_by)
-    staged = stage(table, rows, check=lambda added: check(before.unionByName(added)))
-    old_rows, newest_file = before.agg(F.count("*"), F.max(_file_time())).first()
-    _decide(table, staged, action="append", old_rows=old_rows, newest_file=newest_file or 0)
+    rows = conform(rows, before.schema)
+    staged = stage(table, rows, partition_by, lambda added: check(before.unionByName(added)))
+    append_staged(table, staged)
+
+
+def append_staged(table: Table, staged: Table) -> None:
+    """Add all rows of a staging table that has the columns and partitioning of `table`."""
+    _decide(table, staged, [])
 
 
 def resume(table: Table) -> None:
-    """Finish the change that a stopped job had decided on, and discard what was only staged."""
-    for retired in table.siblings(RETIRED):
-        _swap_in(table, retired)
-    pending = table.describe().properties.get(PENDING_CHANGE) if table.exists() else None
-    if pending:
-        _publish(table, json.loads(pending), resumed=True)
+    """Finish the change that a stopped job had decided on, and discard what was only staged.
+
+    A staging folder that a dead process left undecided is in no catalog; it stays, and is not read.
+    """
+    definition = table.stored_definition()
+    if definition and definition.change:
+        _publish(table, definition)
     for abandoned in table.siblings(STAGED):
         abandoned.drop()
 
@@ -119,70 +112,44 @@ def prepare(table: Table, schema: Schema, partition_by: Sequence[str] = ()) -> T
     return table.ensure(schema, partition_by)
 
 
-def _decide(table: Table, staged: Table, **details: object) -> None:
-    change = {"staged": staged.name, **details}
-    table.set_property(PENDING_CHANGE, json.dumps(change))
-    _publish(table, change, resumed=False)
-
-
-def _publish(table: Table, change: dict, resumed: bool) -> None:
-    target, staged = replace(table, publishing=True), replace(table, name=change["staged"])
-    rows = staged.read()
-    if change["action"] == "append":
-        target.append(missing_copies(rows, _appended_so_far(table, change)) if resumed else rows)
-    else:
-        file_count = change["file_count"]
-        target.overwrite_partitions(_laid_out(rows, file_count), rebalance=file_count is None)
-        target.drop_partitions([tuple(partition) for partition in change["emptied"]])
-    table.set_property(PENDING_CHANGE, None)
+def _decide(table: Table, staged: Table, clear: list[Partition] | str) -> None:
+    old, new = table.definition(), staged.definition()
+    columns = as_struct(new.columns)
+    if clear != _EVERYTHING:
+        kept = as_struct(old.columns)
+        columns = type(kept)([*kept, *(c for c in columns if c.name not in kept.names)])
+    change = {
+        "staged": staged.name,
+        "clear": clear,
+        "columns": columns.toDDL(),
+        "partition_by": new.partition_by,
+    }
+    decided = replace(old, change=change)
+    table.store_definition(decided)
+    _publish(table, decided)
+
+
+def _publish(table: Table, old: Definition) -> None:
+    change, target = old.change, replace(table, publishing=True)
+    staged = replace(table, name=change["staged"])
+    if change["clear"]:
+        _clear(target, old, change["clear"])
+        # From here on the table's folder may hold staged files, which must not be cleared again.
+        table.store_definition(replace(old, change={**change, "clear": []}))
+    new = replace(old, columns=change["columns"], partition_by=change["partition_by"], change=None)
+    target.register(new)
+    storage.move_data_files(table.spark, staged.folder, new.location or table.folder)
+    target.sync_partitions()
+    target.refresh()
+    table.store_definition(new)
     staged.drop()
 
 
-def _appended_so_far(table: Table, change: dict) -> DataFrame:
-    """The rows that an interrupted append had already committed: those in newer files."""
-    table.sync_partitions()
-    rows, is_new = table.read(), _file_time() > change["newest_file"]
-    if rows.where(~is_new).count() != change["old_rows"]:
-        raise UnsafeWrite(f"can't tell which rows of {change['staged']} have reached {table}")
-    return rows.where(is_new)
-
-
-def _swap_in(table: Table, retired: Table) -> None:
-    staged, old = table.sibling(STAGED + _change_id(retired)), retired.describe()
-    if staged.exists() and not table.exists():
-        if old.managed:
-            _rename(staged, table)
-        else:
-            _copy_into(staged, replace(table, publishing=True), old.location)
-    if table.exists():
-        # A rename can leave partitions with escaped folder names pointing at the wrong place.
-        table.sync_partitions()
-    staged.drop()
-    retired.drop()
-
-
-def _copy_into(staged: Table, table: Table, location: str) -> None:
-    """A table at an explicit location stays there, so its new rows are copied and not moved."""
-    rows, partition_by = staged.read(), staged.describe().partition_by
-    writer = rows.write.format(table.provider).option("partitionOverwriteMode", "static")
-    with temporary_settings(table.spark, _ONE_TASK_PER_FILE):
-        writer.save(location, mode="overwrite", partitionBy=list(partition_by) or None)
-    table.recover(rows.schema, partition_by, location)
-
-
-def _change_id(helper: Table) -> str:
-    return helper.name.rpartition("_")[2]
-
-
-def _laid_out(rows: DataFrame, file_count: int | None) -> DataFrame:
-    if file_count is None:
-        return rows
-    return rows.repartitionById(file_count, F.col(FILE_NO)).drop(FILE_NO)
-
-
-def _file_time() -> Column:
-    return F.unix_micros("_metadata.file_modification_time")
-
-
-def _rename(table: Table, to: Table) -> None:
-    table.spark.sql(f"ALTER TABLE {table.sql_name} RENAME TO {to.sql_name}")
+def _clear(table: Table, definition: Definition, clear: list[list] | str) -> None:
+    table.register(definition)
+    if clear != _EVERYTHING:
+        table.drop_partitions(list(map(tuple, clear)))
+        return
+    if not table.describe().managed:
+        table.truncate()
+    table.unregister()

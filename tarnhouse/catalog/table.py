@@ -2,46 +2,58 @@
 
 import json
 import secrets
+import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarnhouse import storage
+from tarnhouse.catalog import definitions
+from tarnhouse.catalog.definitions import Definition
 from tarnhouse.catalog.files import reads_from, reconcile_with_files
 from tarnhouse.catalog.partitions import (
+    NEEDS_STAND_IN,
+    WHOLE_VALUE,
     Partition,
-    guard_partition_values,
+    for_storage,
     in_partitions,
     parse_partition,
+    stored_partition,
+    text_columns,
 )
 from tarnhouse.errors import SchemaMismatch, TarnhouseError, UnsafeWrite
 from tarnhouse.functions.names import catalog_name, named, quoted
-from tarnhouse.plans.scanning import even_scans
 from tarnhouse.plans.writing import gather_partitions, partitioned_write_settings
 from tarnhouse.schemas import Schema, as_struct, conform, literal_rows
-from tarnhouse.session import temporary_settings
+from tarnhouse.session import private_session, with_settings
 
 # Spark moves partition columns to the end of a table, so the declared order is kept beside it.
 COLUMN_ORDER = "tarnhouse.column_order"
 # Set on tables whose files belong to someone else.
 READ_ONLY = "tarnhouse.read_only"
-# While `tarnhouse.catalog.staging` publishes a change from a STAGED sibling, the table either
-# carries this property or has been renamed to a RETIRED sibling.
-PENDING_CHANGE = "tarnhouse.pending_change"
+# Differs each time that a name starts out with an empty table.
+IDENTITY = "tarnhouse.identity"
+# Marks the siblings in which `tarnhouse.catalog.staging` prepares a change.
 STAGED = "_staged_"
-RETIRED = "_retired_"
+# The undeclared column in which a row keeps the number of the load that brought it.
+LOAD_NO = "_load_no"
 
 _PARTITIONS_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+_PARTITIONS_PER_STATEMENT = 1000
 
 
 @dataclass(frozen=True)
 class TableInfo:
-    """What the catalog records about a table. `columns` is in declared order."""
+    """What the catalog records about a table. `columns` are the declared ones, in their order."""
 
     columns: tuple[str, ...]
+    hidden_columns: tuple[str, ...]
     partition_by: tuple[str, ...]
     location: str
     managed: bool
@@ -99,14 +111,40 @@ class Table:
         properties = entry.get("table_properties", {})
         stored = [column["name"] for column in entry["columns"]]
         declared = [c for c in json.loads(properties.get(COLUMN_ORDER, "[]")) if c in stored]
+        partition_by = tuple(entry.get("partition_columns", ()))
+        hidden = {LOAD_NO, *(WHOLE_VALUE + name for name in partition_by)}
         return TableInfo(
-            columns=tuple(dict.fromkeys(declared + stored)),
-            partition_by=tuple(entry.get("partition_columns", ())),
+            columns=tuple(name for name in dict.fromkeys(declared + stored) if name not in hidden),
+            hidden_columns=tuple(name for name in stored if name in hidden),
+            partition_by=partition_by,
             location=entry.get("location", ""),
             managed=entry["type"] == "MANAGED",
             properties=properties,
         )
 
+    def definition(self) -> Definition:
+        """All that is needed to register the table again as the catalog has it now."""
+        info = self.describe()
+        self.refresh()
+        stored = as_struct(self.spark.table(self.sql_name).schema)
+        return Definition(
+            columns=T.StructType([stored[c] for c in info.columns + info.hidden_columns]).toDDL(),
+            partition_by=list(info.partition_by),
+            provider=self.provider,
+            location=None if info.managed else self._unless_own_folder(info.location),
+            managed=info.managed,
+            properties={key: text for key, text in info.properties.items() if key != COLUMN_ORDER},
+        )
+
+    def stored_definition(self) -> Definition | None:
+        """The definition that the warehouse holds for this name."""
+        return definitions.load(self.spark, self.namespace_location, self.name)
+
+    def store_definition(self, definition: Definition) -> None:
+        """Keep a definition in the warehouse. Staging tables live and die with the catalog."""
+        if f"_{STAGED}" not in self.name:
+            definitions.save(self.spark, self.namespace_location, self.name, definition)
+
     def create(
         self, schema: Schema, partition_by: Sequence[str] = (), location: str | None = None
     ) -> Self:
@@ -117,10 +155,39 @@ class Table:
         """
         folder = location or self.folder
         if storage.is_occupied(self.spark, folder):
+            self._refuse_if_interrupted()
             raise UnsafeWrite(f"{folder} is not empty; use recover() or rebuild()")
         self._define(as_struct(schema), partition_by, location)
         return self
 
+    def reopen(self) -> bool:
+        """Register the table from its stored definition if need be; tell whether it exists now."""
+        if self.exists():
+            return True
+        definition = self._refuse_if_interrupted()
+        if definition is None or definition.dropped:
+            return False
+        self.register(definition)
+        return True
+
+    def register(self, definition: Definition) -> None:
+        """Make the catalog list the table with all columns of `definition`, over its files."""
+        if self.exists():
+            info = self.describe()
+            listed = info.columns + info.hidden_columns
+            if missing := [c for c in as_struct(definition.columns) if c.name not in listed]:
+                self._alter(f"ADD COLUMNS ({T.StructType(missing).toDDL()})")
+            return
+        # Spark lets a table own only a folder that starts out empty.
+        has_files = storage.is_occupied(self.spark, definition.location or self.folder)
+        self._enter(replace(definition, managed=definition.managed and not has_files))
+        if has_files:
+            self.sync_partitions()
+
+    def unregister(self) -> None:
+        """Remove the catalog entry alone. The files of a table without a location go with it."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
+
     def recover(
         self, schema: Schema, partition_by: Sequence[str] = (), location: str | None = None
     ) -> Self:
@@ -129,25 +196,25 @@ class Table:
         Columns that the files have gained beyond `schema` are kept, at the end.
         """
         if not self.exists():
-            self._refuse_if_half_changed()
+            before = self._refuse_if_interrupted()
             folder = storage.qualified_uri(self.spark, location or self.folder)
             if not storage.exists(self.spark, folder):
                 raise TarnhouseError(f"there is nothing to recover at {folder}")
             struct = as_struct(schema)
             struct = reconcile_with_files(self.spark, folder, self.provider, struct, partition_by)
-            self._define(struct, partition_by, folder)
+            is_same = before is not None and before.location == self._unless_own_folder(folder)
+            self._define(struct, partition_by, folder, before.properties if is_same else None)
         self.sync_partitions()
         return self
 
     def ensure(self, schema: Schema, partition_by: Sequence[str] = ()) -> Self:
         """Create the table unless it exists, or recover it if only its catalog entry is gone."""
-        if self.exists():
+        if self.reopen():
             if partition_by and self.describe().partition_by != tuple(partition_by):
                 raise SchemaMismatch(f"{self} exists, but isn't partitioned by {partition_by}")
             return self
         if storage.is_occupied(self.spark, self.folder):
             return self.recover(schema, partition_by)
-        self._refuse_if_half_changed()
         return self.create(schema, partition_by)
 
     def attach(self, location: str, schema: Schema | None = None, *, evolved: bool = False) -> Self:
@@ -160,19 +227,23 @@ class Table:
             raise TarnhouseError(f"there is nothing to attach at {location}")
         columns = f"({as_struct(schema).toDDL()})" if schema else ""
         using = f"USING {quoted(self.provider)} OPTIONS (mergeSchema = {evolved})"
-        with temporary_settings(self.spark, _PARTITIONS_AS_TEXT):
-            self.spark.sql(
-                f"CREATE TABLE {self.sql_name} {columns} {using} "
-                f"LOCATION :location TBLPROPERTIES ('{READ_ONLY}' = 'true')",
-                {"location": storage.qualified_uri(self.spark, location)},
-            )
+        session = self.spark if schema else private_session(self.spark, _PARTITIONS_AS_TEXT)
+        session.sql(
+            f"CREATE TABLE {self.sql_name} {columns} {using} "
+            f"LOCATION :location TBLPROPERTIES ('{READ_ONLY}' = 'true')",
+            {"location": storage.qualified_uri(self.spark, location)},
+        )
         if not schema:
             self.sync_partitions()
         return self
 
     def drop(self) -> None:
         """Remove the table, if it exists. Files at an explicit location stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
+        definition = self.stored_definition()
+        is_attached = definition and self.exists() and READ_ONLY in self.describe().properties
+        if definition and not definition.dropped and not is_attached:
+            self.store_definition(replace(definition, dropped=True, change=None))
+        self.unregister()
 
     def add_column(self, name: str, data_type: T.DataType | str) -> None:
         """Add a nullable column at the end. No file is rewritten: stored rows read null in it."""
@@ -186,23 +257,24 @@ class Table:
         taken = [name for name in added.names if name.lower() in existing]
         if taken:
             raise SchemaMismatch(f"{self} already has the columns {taken}")
-        self.spark.sql(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({added.toDDL()})")
+        self._alter(f"ADD COLUMNS ({added.toDDL()})")
+        self.store_definition(self.definition())
 
     def set_property(self, key: str, value: str | None) -> None:
         """Record a value in the table's catalog entry, or remove it with None."""
-        alter = f"ALTER TABLE {self.sql_name}"
+        self.describe_for_write()
         if value is None:
-            self.spark.sql(f"{alter} UNSET TBLPROPERTIES IF EXISTS ({quoted(key)})")
+            self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({quoted(key)})")
         else:
-            self.spark.sql(f"{alter} SET TBLPROPERTIES ({quoted(key)} = :value)", {"value": value})
+            self._alter(f"SET TBLPROPERTIES ({quoted(key)} = :value)", {"value": value})
+        self.store_definition(self.definition())
 
     def describe_for_write(self) -> TableInfo:
         """The catalog entry, or UnsafeWrite if the table may not be changed right now."""
         info = self.describe()
         if READ_ONLY in info.properties:
             raise UnsafeWrite(f"{self} is attached read-only")
-        if PENDING_CHANGE in info.properties and not self.publishing:
-            raise _interrupted(self)
+        self._refuse_if_interrupted()
         return info
 
     # Partitions
@@ -222,16 +294,20 @@ class Table:
         if not partitions:
             return
         info = self.describe_for_write()
+        wanted = {stored_partition(info.partition_by, partition) for partition in partitions}
+        listed = list(wanted & self.partitions())
         if not info.managed:
             # At an explicit location a dropped partition keeps its files, and their rows would
             # return with the next append to it.
             no_rows = literal_rows(self.spark, [], self.read().drop(*info.partition_by).schema)
-            for partition in partitions:
+            for partition in listed:
                 clause, values = _partition_clauses(info.partition_by, [partition])
                 empty = f"{self._insert('static')} {clause} BY NAME SELECT * FROM {{rows}}"
                 self.spark.sql(empty, values, rows=no_rows)
-        clauses, values = _partition_clauses(info.partition_by, partitions)
-        self.spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {clauses}", values)
+        for first in range(0, len(listed), _PARTITIONS_PER_STATEMENT):
+            some = listed[first : first + _PARTITIONS_PER_STATEMENT]
+            clauses, values = _partition_clauses(info.partition_by, some)
+            self._alter(f"DROP IF EXISTS {clauses}", values)
 
     # Reads
 
@@ -239,27 +315,38 @@ class Table:
         """Forget the schema and file list that this session has cached for the table."""
         self.spark.catalog.refreshTable(self.sql_name)
 
-    def read(self) -> DataFrame:
-        """All rows of the last finished write, with the columns in declared order."""
+    def read(self, *, bookkeeping: bool = False) -> DataFrame:
+        """All rows of the last finished write, with the declared columns in their order.
+
+        `bookkeeping` adds LOAD_NO if the table has it. Rows that are written back must keep it.
+        """
         self.refresh()
-        return self.spark.table(self.sql_name).select(*map(named, self.describe().columns))
+        return _as_declared(self.spark.table(self.sql_name), self.describe(), bookkeeping)
 
-    def read_partitions(self, wanted: Iterable[Partition | str | None]) -> DataFrame:
+    def read_partitions(
+        self, wanted: Iterable[Partition | str | None], *, bookkeeping: bool = False
+    ) -> DataFrame:
         """The rows of the wanted partitions; no other partition is listed or opened.
 
         With one partition column, a bare value can stand for its partition.
         """
-        columns = self.describe().partition_by
+        info = self.describe()
+        columns = info.partition_by
         partitions = {entry if isinstance(entry, tuple) else (entry,) for entry in wanted}
         if any(len(partition) != len(columns) for partition in partitions):
             raise ValueError(f"a partition of {self} needs one value for each of {list(columns)}")
-        return self.read().where(in_partitions(columns, partitions))
+        self.refresh()
+        is_wanted = in_partitions(columns, [stored_partition(columns, one) for one in partitions])
+        return _as_declared(self.spark.table(self.sql_name).where(is_wanted), info, bookkeeping)
 
     # Writes
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, binding columns by name and routing each row to its partition."""
-        self._write(self._insert(), rows)
+    def append(self, rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Add rows, binding columns by name and routing each row to its partition.
+
+        Pass `rebalance=False` if `rows` is already split into one task per wanted file.
+        """
+        self._write(self._insert(), rows, rebalance)
 
     def insert_values(self, rows: Iterable[Sequence]) -> None:
         """Append literal rows, whose values are given in declared column order."""
@@ -269,6 +356,14 @@ class Table:
         """Replace everything at the table's location, also partitions that `rows` lacks."""
         self._write(self._insert(overwrite="static"), rows)
 
+    def truncate(self) -> None:
+        """Remove all rows from storage. Spark's TRUNCATE refuses a table with its own location."""
+        # Only a partitioned write of no rows leaves no file at all.
+        nothing = literal_rows(self.spark, [], "value INT, part INT").write.partitionBy("part")
+        location = self.describe_for_write().location
+        nothing.save(location, self.provider, "overwrite", partitionOverwriteMode="static")
+        self.sync_partitions()
+
     def overwrite_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
         """Replace the partitions that `rows` falls into, and leave all others untouched.
 
@@ -279,52 +374,84 @@ class Table:
         self._write(self._insert(overwrite="dynamic"), rows, rebalance)
 
     def rebuild(
-        self, rows: DataFrame, schema: Schema | None = None, partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        schema: Schema | None = None,
+        partition_by: Sequence[str] = (),
+        location: str | None = None,
     ) -> Self:
-        """Drop the table, create it in its own folder and load exactly `rows`.
+        """Drop the table, create it at `location` or in its own folder, and load exactly `rows`.
 
         The load overwrites, so nothing of an earlier or interrupted run survives. Readers find the
         table empty meanwhile; `staging.replace_table` avoids that, and accepts rows that were
-        read from the table itself.
+        read from the table itself. A `location` must be empty, or have been this table's before.
         """
         struct = as_struct(schema or rows.schema)
         rows = conform(rows, struct)
         _require_partition_columns(struct, partition_by)
-        doomed = [self.folder]
+        folder = storage.qualified_uri(self.spark, location) if location else self.folder
+        if folder != self.folder and storage.is_occupied(self.spark, folder):
+            before = self.stored_definition()
+            if before is None or before.location != folder:
+                raise UnsafeWrite(f"{folder} is not empty, and has never held {self}")
+        doomed = [folder]
         if self.exists():
             doomed.append(replace(self, publishing=True).describe_for_write().location)
         if reads_from(rows, [uri for uri in doomed if storage.is_occupied(self.spark, uri)]):
             raise UnsafeWrite(f"{self} can't be rebuilt from itself; use staging.replace_table()")
         self.drop()
-        self._define(struct, partition_by, self.folder)
+        self._define(struct, partition_by, folder)
         self.overwrite(rows)
         return self
 
-    def _refuse_if_half_changed(self) -> None:
-        """With the catalog entry gone, a finished staging folder may hold the only whole copy."""
-        finished = f"{self.sibling(STAGED).name}*/_SUCCESS"
-        if not self.publishing and storage.find(self.spark, self.namespace_location, finished):
-            raise UnsafeWrite(
-                f"a change to {self} was interrupted, and {self.folder} may be incomplete; "
-                f"call staging.resume(), or restore it from {self.sibling(STAGED).folder}*"
-            )
+    def _refuse_if_interrupted(self) -> Definition | None:
+        """The stored definition, unless it says that the table's files are half changed."""
+        definition = self.stored_definition()
+        if definition and definition.change and not self.publishing:
+            raise UnsafeWrite(f"a change to {self} was interrupted; call staging.resume() first")
+        return definition
+
+    def _unless_own_folder(self, location: str) -> str | None:
+        qualified = storage.qualified_uri(self.spark, location)
+        return None if qualified == self.folder else qualified
 
     def _define(
-        self, schema: T.StructType, partition_by: Sequence[str], location: str | None
+        self,
+        schema: T.StructType,
+        partition_by: Sequence[str],
+        location: str | None,
+        properties: dict[str, str] | None = None,
     ) -> None:
         _require_partition_columns(schema, partition_by)
-        if not self.publishing and self.siblings(RETIRED):
-            raise _interrupted(self)
-        clauses = [f"CREATE TABLE {self.sql_name} ({schema.toDDL()}) USING {quoted(self.provider)}"]
-        if partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-        values = {"column_order": json.dumps(schema.names)}
-        if location:
-            storage.make_folder(self.spark, location)
+        self._refuse_if_interrupted()
+        definition = Definition(
+            columns=schema.toDDL(),
+            partition_by=list(partition_by),
+            provider=self.provider,
+            location=location and self._unless_own_folder(location),
+            managed=location is None,
+            properties=properties or {IDENTITY: uuid.uuid4().hex},
+        )
+        self._enter(definition)
+        self.store_definition(definition)
+
+    def _enter(self, definition: Definition) -> None:
+        using = f"USING {quoted(definition.provider)}"
+        clauses, values = [f"CREATE TABLE {self.sql_name} ({definition.columns}) {using}"], {}
+        if definition.partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, definition.partition_by))})")
+        if not definition.managed:
+            values["location"] = definition.location or self.folder
+            storage.make_folder(self.spark, values["location"])
             clauses.append("LOCATION :location")
-            values["location"] = storage.qualified_uri(self.spark, location)
-        clauses.append(f"TBLPROPERTIES ('{COLUMN_ORDER}' = :column_order)")
-        self.spark.sql(" ".join(clauses), values)
+        order = json.dumps(as_struct(definition.columns).names)
+        properties = {**definition.properties, COLUMN_ORDER: order}
+        values |= {f"property{no}": value for no, value in enumerate(properties.values())}
+        terms = (f"{quoted(key)} = :property{no}" for no, key in enumerate(properties))
+        self.spark.sql(" ".join([*clauses, f"TBLPROPERTIES ({', '.join(terms)})"]), values)
+
+    def _alter(self, action: str, values: Mapping[str, str | None] | None = None) -> None:
+        self.spark.sql(f"ALTER TABLE {self.sql_name} {action}", values)
 
     def _insert(self, overwrite: str | None = None) -> str:
         """The start of an INSERT that depends neither on session settings nor on earlier writes."""
@@ -336,18 +463,30 @@ class Table:
         return f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {self.sql_name} WITH ({options})"
 
     def _write(self, insert: str, rows: DataFrame, rebalance: bool = True) -> None:
-        partition_by = self.describe_for_write().partition_by
+        info = self.describe_for_write()
+        try:
+            self._run_insert(insert, rows, info.partition_by, rebalance)
+        except (PySparkException, Py4JJavaError) as error:
+            # Such values are too rare to search every load for them, or to give every table the
+            # hidden columns. The failed attempt has committed nothing.
+            whole = [WHOLE_VALUE + name for name in text_columns(self.read(), info.partition_by)]
+            if NEEDS_STAND_IN not in str(error) or set(whole) <= set(info.hidden_columns):
+                raise
+            self.add_columns(", ".join(f"{quoted(name)} STRING" for name in whole))
+            self._run_insert(insert, rows, info.partition_by, rebalance)
+
+    def _run_insert(
+        self, insert: str, rows: DataFrame, partition_by: Sequence[str], rebalance: bool
+    ) -> None:
         # A streaming batch belongs to a session of its own, and only that one can name its rows.
-        spark = rows.sparkSession
-        spark.catalog.refreshTable(self.sql_name)
-        rows = conform(rows, spark.table(self.sql_name).schema)
-        rows = guard_partition_values(rows, partition_by)
+        rows.sparkSession.catalog.refreshTable(self.sql_name)
+        rows = conform(rows, rows.sparkSession.table(self.sql_name).schema)
+        rows = for_storage(rows, partition_by)
         if partition_by and rebalance:
+            rows = with_settings(rows, partitioned_write_settings(rows))
             rows = gather_partitions(rows, partition_by)
-        settings = partitioned_write_settings(rows) if partition_by else {}
-        with even_scans(self.spark), temporary_settings(spark, settings):
-            spark.sql(f"{insert} BY NAME SELECT * FROM {{rows}}", rows=rows)
-        if spark is not self.spark:
+        rows.sparkSession.sql(f"{insert} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        if rows.sparkSession is not self.spark:
             self.refresh()
 
 
@@ -359,8 +498,12 @@ def table_names(spark: SparkSession, namespace: str, start: str = "") -> list[st
     return sorted(row.tableName for row in listed.collect() if row.namespace)
 
 
-def _interrupted(table: Table) -> UnsafeWrite:
-    return UnsafeWrite(f"a change to {table} was interrupted; call staging.resume() first")
+def _as_declared(stored: DataFrame, info: TableInfo, bookkeeping: bool) -> DataFrame:
+    names = [*info.columns, *([LOAD_NO] if bookkeeping and LOAD_NO in info.hidden_columns else [])]
+    for name in info.partition_by:
+        if WHOLE_VALUE + name in info.hidden_columns:
+            stored = stored.withColumn(name, F.coalesce(named(WHOLE_VALUE + name), named(name)))
+    return stored.select(*map(named, names))
 
 
 def _require_partition_columns(schema: T.StructType, partition_by: Sequence[str]) -> None:

@@ -2,9 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Partitions tables that must keep any `dt`, even an empty one. It is null unless `dt` is a day.
+BUSINESS_DAY = "business_day"
+
 _DAY_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _EPOCH = datetime(1970, 1, 1)
 
@@ -17,6 +20,11 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(_DAY_PATTERN), text.try_cast("date"))
 
 
+def with_business_day(rows: DataFrame) -> DataFrame:
+    """Add the column BUSINESS_DAY, from `dt`."""
+    return rows.withColumn(BUSINESS_DAY, parse_day(F.col("dt")))
+
+
 def instant(moment: datetime) -> Column:
     """A TIMESTAMP_NTZ literal. `lit` would shift the value by the machine's time zone."""
     if moment.tzinfo is not None:

@@ -8,20 +8,51 @@ line comes out as the second value only if the line held exactly one.
 
 from collections.abc import Collection
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.functions import large_json
+from tarnhouse.workers import ship_package
+
 _MARK = "s"
 _STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _END_KEY = "end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# No shorter line can reach any of the size limits of Spark's reader.
+_SAFE_BYTES = 1000
 
 # A value's kind, by the first character of its parsed text. Any other text is a number.
 _KINDS = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def parse_object(line: Column) -> Column:
-    """The line's top-level members for the functions below; null unless it is one JSON object."""
+def with_members(lines: DataFrame, line: Column, name: str) -> DataFrame:
+    """Add the line's top-level members for the functions below; null unless it is one JSON object.
+
+    Only long lines that Spark's reader rejects are looked at again, by `large_json`.
+    """
+    ship_package(lines.sparkSession)
+    members = F.col(name)
+    doubtful = F.when(members.isNull() & (F.octet_length(line) >= _SAFE_BYTES), line)
+    second_parse = F.arrow_udf(_parse_large, "map<string,string>")(F.try_validate_utf8(doubtful))
+    parsed = lines.withColumn(name, _parse_object(line))
+    return parsed.withColumn(name, F.coalesce(members, second_parse))
+
+
+def _parse_large(lines: pa.Array) -> pa.Array:
+    def marked(token: str) -> str | None:
+        if token.startswith('"'):
+            return _MARK + large_json.unescaped(token)
+        return None if token == "null" else token
+
+    def entries(line: str | None) -> list[tuple] | None:
+        members = None if line is None else large_json.top_level_members(line)
+        return None if members is None else [(_MARK + k, marked(v)) for k, v in members.items()]
+
+    return pa.array(map(entries, lines.to_pylist()), pa.map_(pa.string(), pa.string()))
+
+
+def _parse_object(line: Column) -> Column:
     marked = F.regexp_replace(F.try_validate_utf8(line), _STRING, f'"{_MARK}$1')
     framed = F.concat(F.lit("["), marked, F.lit(f',{{"{_END_KEY}":null}}]'))
     parsed = F.from_json(framed, "array<map<string,string>>", _STRICT)

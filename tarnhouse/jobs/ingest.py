@@ -3,14 +3,15 @@
 import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.catalog import Table, staging
-from tarnhouse.catalog.exactly_once import LOAD_NO, append_once
-from tarnhouse.errors import SchemaMismatch
+from tarnhouse.catalog.exactly_once import append_once
+from tarnhouse.catalog.table import IDENTITY
+from tarnhouse.errors import UnsafeWrite
 from tarnhouse.functions import json_lines
 from tarnhouse.functions.names import quoted
 from tarnhouse.operators.checks import expect_rows
@@ -18,12 +19,12 @@ from tarnhouse.plans.joins import with_keys, without_keys
 from tarnhouse.plans.scratch import Scratch
 from tarnhouse.plans.writing import in_few_files
 from tarnhouse.schemas import Schema, as_struct
-from tarnhouse.session import temporary_settings
+from tarnhouse.session import private_session
 from tarnhouse.sources import landing, records
 from tarnhouse.sources.datasets import DATED_RECORD, LANDED_RECORD, read_files
 from tarnhouse.streaming.runner import start_stream
 
-PARSERS = {"csv": records.parse_csv, "json": records.parse_json}
+PARSERS = {"csv": partial(records.parse_csv, with_headers=True), "json": records.parse_json}
 
 _ORIGIN = "file_path STRING, line_no BIGINT"
 _REJECTED = f"{_ORIGIN}, line_text STRING, reject_reason STRING"
@@ -34,9 +35,6 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Keys that may become columns. The catalog ignores case, so only lower-case ones qualify.
 _COLUMN_NAME = r"\A[a-z][a-z0-9_]*\z"
 
-# A sender that puts data into its keys must fail the load, not ruin the table.
-MAX_COLUMNS = 2000
-
 
 def ingest_files(
     table: Table,
@@ -88,22 +86,29 @@ class Ingestion:
 
         def load_portion(portion: DataFrame, _: int) -> None:
             with Scratch(self.table.spark) as scratch:
-                self._load(landing.number_lines(portion, scratch), scratch)
+                lines = landing.placed(portion)
+                if self.file_format == "csv":
+                    # A line means nothing before its file's first line is known.
+                    parsed = scratch.keep(self._parsed(landing.numbered(scratch.keep(lines))))
+                    self._load(parsed, parsed, scratch)
+                else:
+                    parsed = scratch.keep(self._parsed(lines))
+                    self._load(parsed, landing.numbered(parsed), scratch)
 
         self._prepare()
-        spark = self.table.spark
-        lines = landing.watch_lines(spark, folder, f".{self.file_format}")
-        source = f"{self.file_format}-{zlib.crc32(folder.rstrip('/').encode()):08x}"
         # By default Spark starts a task for every single new file, just to look up its size.
-        few_listing_tasks = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-        with temporary_settings(spark, few_listing_tasks):
-            start_stream(lines, self.table, load_portion, source=source).awaitTermination()
+        cores = self.table.spark.sparkContext.defaultParallelism
+        session = private_session(self.table.spark, {_LISTING_TASKS: str(cores)})
+        lines = landing.watch_lines(session, folder, f".{self.file_format}")
+        source = f"{self.file_format}-{zlib.crc32(folder.rstrip('/').encode()):08x}"
+        start_stream(lines, self.table, load_portion, source=source).awaitTermination()
 
     def load_lines(self, lines: DataFrame) -> None:
         """Load whole files that are given as rows (file_path, line_no, line_text)."""
         self._prepare()
         with Scratch(self.table.spark) as scratch:
-            self._load(lines, scratch)
+            parsed = scratch.keep(self._parsed(lines))
+            self._load(parsed, parsed, scratch)
 
     def outcome(self) -> DataFrame:
         """Every line loaded or rejected so far, with its values or its `reject_reason`."""
@@ -114,35 +119,49 @@ class Ingestion:
     def _begun(self) -> Table:
         return self.table.sibling("begun")
 
+    @property
+    def _target(self) -> str | None:
+        return self.table.describe().properties.get(IDENTITY)
+
     def _prepare(self) -> None:
         staging.prepare(self.table, f"{_ORIGIN}, {as_struct(self.schema).toDDL()}")
         staging.prepare(self.quarantine, _REJECTED)
         staging.prepare(self.files, _FILES)
-        staging.prepare(self._begun, "file_path STRING")
-
-    def _load(self, lines: DataFrame, scratch: Scratch) -> None:
-        lines = lines.where(F.col("file_path").endswith(f".{self.file_format}"))
+        begun = staging.prepare(self._begun, "file_path STRING, target STRING").read()
+        if not begun.where(F.col("target") != self._target).isEmpty():
+            raise UnsafeWrite(
+                f"{self.files} belongs to an earlier {self.table}, which was dropped or rebuilt; "
+                "to load it all again, drop the table's side tables"
+            )
+
+    def _parsed(self, lines: DataFrame) -> DataFrame:
+        return PARSERS[self.file_format](lines, self.schema)
+
+    def _load(self, parsed: DataFrame, numbered: DataFrame, scratch: Scratch) -> None:
+        """`parsed` is stored and has a row for every line; `numbered` adds their real `line_no`."""
+        reason = F.col("reject_reason")
+        is_good, is_bad = reason.isNull(), reason != records.HEADER
+        files = scratch.keep(
+            parsed.groupBy("file_path").agg(
+                F.count_if(is_good).alias("loaded_lines"),
+                F.count_if(is_bad).alias("rejected_lines"),
+            )
+        )
+        good = numbered.where(is_good).drop("reject_reason", "line_text")
+        rejected = numbered.where(is_bad).select(*as_struct(_REJECTED).names)
         # Usually all files are new, and then the lines needn't be joined with anything stored.
-        known = with_keys(self._begun.read(), lines.select("file_path"))
-        any_known = not known.isEmpty()
-        if any_known:
+        known = with_keys(self._begun.read().select("file_path"), files.select("file_path"))
+        if not known.isEmpty():
             known = scratch.keep(known)
-            lines = scratch.keep(without_keys(lines, self.files.read().select("file_path")))
-        if lines.isEmpty():
+            files = scratch.keep(without_keys(files, self.files.read().select("file_path")))
+            unfinished = files.select("file_path")
+            begun = with_keys(known, unfinished)
+            good = _not_yet_stored(with_keys(good, unfinished), self.table, begun)
+            rejected = _not_yet_stored(with_keys(rejected, unfinished), self.quarantine, begun)
+        if files.isEmpty():
             return
 
-        parsed = scratch.keep(PARSERS[self.file_format](lines, self.schema))
-        is_good = F.col("reject_reason").isNull()
-        files = parsed.groupBy("file_path").agg(
-            F.count_if(is_good).alias("loaded_lines"), F.count_if(~is_good).alias("rejected_lines")
-        )
-        good = parsed.where(is_good).drop("reject_reason", "line_text")
-        rejected = parsed.where(~is_good).select(*as_struct(_REJECTED).names)
-        if any_known:
-            good = _not_yet_stored(good, self.table, known)
-            rejected = _not_yet_stored(rejected, self.quarantine, known)
-
-        self._begun.append(files.select("file_path"))
+        self._begun.append(files.select("file_path", F.lit(self._target).alias("target")))
         self.table.append(good)
         self.quarantine.append(in_few_files(rejected))
         self.files.append(files)
@@ -170,7 +189,7 @@ def ingest_evolving_json(
 
         cells = [
             records.json_value(json_lines.member(members, F.lit(c.name)), c.dataType).alias(c.name)
-            for c in table.read().drop(LOAD_NO).schema
+            for c in table.read().schema
         ]
         skipped = parsed.where(members.isNull()).withColumn("reject_reason", F.lit("bad_json"))
         append_once(table, parsed.where(members.isNotNull()).select(*cells), run_no)
@@ -188,7 +207,4 @@ def _new_text_keys(parsed: DataFrame, table: Table) -> list[str]:
     columns, name = [name.lower() for name in table.describe().columns], F.col("name")
     keys = parsed.select(F.inline(json_lines.member_kinds(F.col("members"), other_than=columns)))
     new = keys.where((F.col("kind") == "string") & name.rlike(_COLUMN_NAME))
-    added = sorted(row.name for row in new.select(name).distinct().take(MAX_COLUMNS))
-    if len(columns) + len(added) > MAX_COLUMNS:
-        raise SchemaMismatch(f"{table} would grow beyond {MAX_COLUMNS} columns, by {added[:5]}...")
-    return added
+    return sorted(row.name for row in new.select(name).distinct().collect())

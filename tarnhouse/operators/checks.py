@@ -14,7 +14,6 @@ from tarnhouse.functions.hashing import hash_sum, row_hash
 from tarnhouse.functions.names import named
 from tarnhouse.operators.reads import count_rows, counts_side_by_side
 from tarnhouse.plans.joins import lookup_join, without_keys
-from tarnhouse.plans.scanning import even_scans
 from tarnhouse.plans.scratch import materialize
 
 _QUOTED_FAILURES = 5
@@ -23,8 +22,7 @@ _QUOTED_FAILURES = 5
 def require(report: DataFrame, subject: str) -> None:
     """Raise CheckFailed unless every row of `report` passed, quoting the first that did not."""
     failed = report.where(~F.col("passed").eqNullSafe(True)).drop("passed")
-    with even_scans(report.sparkSession):
-        examples = failed.take(_QUOTED_FAILURES + 1)
+    examples = failed.take(_QUOTED_FAILURES + 1)
     if not examples:
         return
     lines = [", ".join(f"{k}={v!r}" for k, v in row.asDict().items()) for row in examples]
@@ -132,12 +130,14 @@ def check_values(rows: DataFrame, key: str, column: str, expectations: DataFrame
     Null equals null. Rows are counted per key and value before they meet the expectations, so a
     key with many rows and many expectations never pairs them all up.
     """
-    pairs = counts_side_by_side([key, column], _equal=rows, _expectations=expectations)
-    wanted = pairs.where(named(key).isNotNull() & (F.col("_expectations") > 0))
+    counted = counts_side_by_side([key, column], _equal=rows, _expectations=expectations)
+    pairs = materialize(counted.where(named(key).isNotNull()))
+    wanted = pairs.where(F.col("_expectations") > 0)
     # In a struct, null takes part in the ordering and isn't skipped.
     found = F.struct(named(column).alias("value"))
-    per_key = rows.groupBy(named(key)).agg(
-        F.count("*").alias("matched"), F.min(found).alias("_low"), F.max(found).alias("_high")
+    present = pairs.where(F.col("_equal") > 0)
+    per_key = present.groupBy(named(key)).agg(
+        F.sum("_equal").alias("matched"), F.min(found).alias("_low"), F.max(found).alias("_high")
     )
     report = lookup_join(wanted.withColumnRenamed(column, "expected"), per_key, [key])
     report = report.fillna({"matched": 0})

@@ -27,15 +27,19 @@ def delete_keys(table: Table, keys: DataFrame) -> set[Partition]:
         return replace_keys(table, scratch.keep(keys.distinct()))
 
 
-def replace_keys(table: Table, keys: DataFrame, rows: DataFrame | None = None) -> set[Partition]:
+def replace_keys(
+    table: Table, keys: DataFrame, rows: DataFrame | None = None, found: DataFrame | None = None
+) -> set[Partition]:
     """Remove the rows with one of `keys` from every partition and add `rows` in their stead.
 
-    `keys` holds each key once. Both inputs are read twice, so they should be cheap to read.
-    Returns the partitions that changed.
+    `keys` holds each key once. Both inputs are read twice, so they should be cheap to read. If the
+    caller has `found` the keys' stored rows, with their partition columns, the table isn't searched
+    again. Returns the partitions that changed.
     """
     staging.resume(table)
     stored = table.read()
-    affected = lookup_join(stored, keys, keys.columns, "left_semi")
+    searched = stored if found is None else conform(found, stored.schema)
+    affected = lookup_join(searched, keys, keys.columns, "left_semi")
     if rows is not None:
         affected = affected.unionByName(conform(rows, stored.schema))
     touched = partitions_of(affected, table.describe().partition_by)
@@ -97,7 +101,7 @@ def fill_column(table: Table, column: str, source: DataFrame, key: str) -> DataF
         fillable = lookup_join(table.read().where(value.isNull()), fills, [key], "left_semi")
         touched = partitions_of(fillable, table.describe().partition_by)
         if touched:
-            rows = lookup_join(table.read_partitions(touched), fills, [key])
+            rows = lookup_join(table.read_partitions(touched, bookkeeping=True), fills, [key])
             filled = rows.withColumn(column, F.coalesce(value, "_fill")).drop("_fill")
             staging.replace_partitions(table, touched, filled)
     return with_keys(known.where(~agreed), table.read().select(named(key)))
@@ -112,7 +116,7 @@ def _rewrite(
 ) -> None:
     if not partitions:
         return
-    stored = table.read_partitions(partitions)
+    stored = table.read_partitions(partitions, bookkeeping=True)
     content = lookup_join(stored, keys, keys.columns, "left_anti", null_matches=null_matches)
     if rows is not None:
         content = content.unionByName(conform(rows, stored.schema))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tarnhouse.catalog import Table, staging
-from tarnhouse.catalog.partitions import Partition, partition_of_file, partitions_of
+from tarnhouse.catalog.partitions import Partition, partition_of_file, partitions_of, stored_text
 from tarnhouse.functions.days import parse_day
 from tarnhouse.functions.names import named
 from tarnhouse.operators.checks import expect_rows
@@ -121,19 +121,20 @@ def _rewrite_into_files(table: Table, plan: FilePlan) -> None:
         zip(plan, plan.values(), accumulate(plan.values(), initial=0)),
         "_partition ARRAY<STRING>, _files INT, _first_file INT",
     )
-    rows = table.read_partitions(plan)
-    texts = [named(name).cast("string") for name in table.describe().partition_by]
+    rows = table.read_partitions(plan, bookkeeping=True)
+    texts = map(stored_text, table.describe().partition_by)
     partition = F.array(*texts).cast("array<string>")
     # A row's place in its old file spreads even equal rows evenly, and alike on every retry.
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     placed = rows.withColumns({"_place": place, "_partition": partition})
+    file_no = F.col("_first_file") + F.pmod("_place", "_files").cast("int")
     dealt = (
         lookup_join(placed, ranges, ["_partition"])
-        .withColumn(staging.FILE_NO, F.col("_first_file") + F.pmod("_place", "_files").cast("int"))
+        .repartitionById(sum(plan.values()), file_no)
         .drop("_place", *ranges.columns)
     )
     check = expect_rows(rows.count(), f"the compacted rows of {table}")
-    staging.replace_partitions(table, plan.keys(), dealt, check, file_count=sum(plan.values()))
+    staging.replace_partitions(table, plan.keys(), dealt, check, rebalance=False)
 
 
 def _text_columns(names: Sequence[str]) -> StructType:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tarnhouse.functions.names import named
-from tarnhouse.session import callers_setting
 
 _TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
@@ -28,15 +27,12 @@ def in_few_files(rows: DataFrame) -> DataFrame:
 
 
 def partitioned_write_settings(rows: DataFrame) -> dict[str, str]:
-    """Session settings to hold while `rows` is written to a partitioned table."""
+    """Settings for a private session that size the tasks of a partitioned write."""
     spark, input_bytes = rows.sparkSession, _input_bytes(rows)
     per_core = input_bytes // spark.sparkContext.defaultParallelism
     # Spark would give a small load to a single task, which then opens one file after another.
     settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-    if per_core > _LEAST_TASK_BYTES:
-        # In a large load a task holds just a few partitions, and needn't sort to write them.
-        settings["spark.sql.maxConcurrentOutputFileWriters"] = "3"
-    if callers_setting(spark, _TASK_BYTES_SETTING) is None and input_bytes < _UNKNOWN_BYTES:
+    if spark.conf.get(_TASK_BYTES_SETTING, None) is None and input_bytes < _UNKNOWN_BYTES:
         settings[_TASK_BYTES_SETTING] = str(min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES))
     return settings
 

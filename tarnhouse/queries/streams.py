@@ -21,7 +21,7 @@ def stream_append(spark: SparkSession, data_dir: str) -> DataFrame:
     table = new_namespace(spark).table("feed")
     for feed in _arrivals(spark, data_dir, "dated_rows", "landed_at"):
         loads.start_append(feed.select(_RECORD), table).awaitTermination()
-    return table.read().select(_RECORD)
+    return table.read()
 
 
 STREAM_APPEND_SQL = f"SELECT * FROM {DAY_TABLE}"
@@ -53,9 +53,9 @@ SELECT id, dt, label, change_id FROM {DECIDING_CHANGES} WHERE op <> 'delete'
 
 def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the number of changes per hour and operation current as changes stream in."""
-    table, cores = new_namespace(spark).table("hourly"), spark.sparkContext.defaultParallelism
+    table = new_namespace(spark).table("hourly")
     for changes in _arrivals(spark, data_dir, "row_changes", "changed_at", newest_first=True):
-        monitors.start_hourly_changes(changes, table, state_partitions=cores).awaitTermination()
+        monitors.start_hourly_changes(changes, table).awaitTermination()
     return table.read().select("hour_start", "op", "change_count")
 
 
@@ -67,12 +67,11 @@ FROM row_changes GROUP BY hour_start, op
 
 def stream_batch_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each batch's status current from rows and manifests, whichever arrives first."""
-    table, cores = new_namespace(spark).table("batches"), spark.sparkContext.defaultParallelism
+    table = new_namespace(spark).table("batches")
     feeds = _arrivals(spark, data_dir, "dated_rows", "landed_at")
     claims = _arrivals(spark, data_dir, "deliveries", "sent_at", newest_first=True)
     for feed, manifests in zip(feeds, claims, strict=True):
-        query = monitors.start_batch_completion(feed, manifests, table, state_partitions=cores)
-        query.awaitTermination()
+        monitors.start_batch_completion(feed, manifests, table).awaitTermination()
     return table.read().select(
         "batch_id", "declared_rows", "landed_rows", "last_landed_at", "status"
     )

@@ -1,38 +1,28 @@
 """Spark sessions and their settings.
 
-Every function of the library works on the caller's session and never stops it. `build_session`
-is only a convenience for entry points.
+Every function of the library works on the caller's session, and neither stops it nor changes its
+settings. `build_session` is only a convenience for entry points.
 """
 
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
+import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Hot partitions of writes and hot keys of joins are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # By default each file counts as 4 MB larger than it is. Many small partitions then fill most
+    # tasks with next to nothing, and all files of a hot one end up in a single task.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
-@dataclass(eq=False)
-class _Value:
-    text: str | None
-    thread: int | None
-
-
-# For each setting that is overridden right now: its original value, and then the temporary ones.
-_overrides: dict[tuple[SparkSession, str], list[_Value]] = {}
-_overrides_lock = threading.Lock()
-
-
 def build_session(
     app_name: str = "tarnhouse",
     master: str | None = None,
@@ -64,39 +54,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside a `with` block.
+def private_session(
+    spark: SparkSession,
+    settings: Mapping[str, str] | None = None,
+    views: Mapping[str, DataFrame] | None = None,
+) -> SparkSession:
+    """A copy of `spark` with other `settings`, and with DataFrames of `spark` as temporary `views`.
 
-    Blocks may overlap, as those of two streams do; the last to end puts the original value back.
+    Other threads may be planning queries in `spark` at any moment, so its own settings must stay.
     """
-    own = {key: _Value(value, threading.get_ident()) for key, value in settings.items()}
-    with _overrides_lock:
-        for key, value in own.items():
-            original = _Value(spark.conf.get(key, None), thread=None)
-            _overrides.setdefault((spark, key), [original]).append(value)
-            _apply_latest(spark, key)
-    try:
-        yield
-    finally:
-        with _overrides_lock:
-            for key, value in own.items():
-                _overrides[spark, key].remove(value)
-                _apply_latest(spark, key)
-
-
-def callers_setting(spark: SparkSession, key: str) -> str | None:
-    """What `key` has been set to, if anything, ignoring the temporary settings of other threads."""
-    with _overrides_lock:
-        values = _overrides.get((spark, key), [_Value(spark.conf.get(key, None), thread=None)])
-        return [value.text for value in values if value.thread in (None, threading.get_ident())][-1]
-
-
-def _apply_latest(spark: SparkSession, key: str) -> None:
-    latest = _overrides[spark, key][-1]
-    if latest.thread is None:
-        del _overrides[spark, key]
-    if latest.text is None:
-        spark.conf.unset(key)
-    else:
-        spark.conf.set(key, latest.text)
+    unique_names = {name: f"carried_{uuid.uuid4().hex}" for name in views or {}}
+    for name, unique in unique_names.items():
+        views[name].createTempView(unique)
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in (settings or {}).items():
+        copy.conf.set(key, value)
+    for name, unique in unique_names.items():
+        copy.table(unique).createOrReplaceTempView(name)
+        spark.catalog.dropTempView(unique)
+    return copy
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows or stream in a `private_session`, whose settings apply to all done with it."""
+    return private_session(rows.sparkSession, settings, {"rows": rows}).table("rows")

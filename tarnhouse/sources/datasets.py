@@ -21,6 +21,8 @@ SCHEMAS = {
         "batch_id BIGINT, sender STRING, sent_at TIMESTAMP_NTZ, declared_rows BIGINT, "
         "declared_days ARRAY<STRUCT<dt: STRING, row_count: BIGINT>>"
     ),
+    "partner_rows": f"{DATED_RECORD}, batch_id BIGINT, landed_at TIMESTAMP_NTZ",
+    "partner_deliveries": "batch_id BIGINT, sender STRING, sent_at TIMESTAMP_NTZ",
     "row_changes": (
         "change_id BIGINT, id BIGINT, op STRING, dt STRING, label STRING, changed_at TIMESTAMP_NTZ"
     ),

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tarnhouse import storage
 from tarnhouse.functions.days import from_microseconds
 from tarnhouse.plans.joins import lookup_join
-from tarnhouse.plans.scratch import Scratch, materialize
+from tarnhouse.plans.scratch import materialize
 from tarnhouse.sources.inbox import file_stream
 
 _SCHEME_AND_HOST = r"\A[^/]+:(?://[^/]*)?"
@@ -20,17 +20,37 @@ _SCHEME_AND_HOST = r"\A[^/]+:(?://[^/]*)?"
 
 def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """The numbered lines of all files below `folder` whose name ends in `suffix`."""
-    return _numbered(materialize(_positioned(_scan(spark, spark.read, folder, suffix))))
+    return numbered(materialize(placed(_scan(spark, spark.read, folder, suffix))))
 
 
 def watch_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """A stream of the lines of newly landed files. Pass each portion to `number_lines`."""
+    """A stream of the lines of newly landed files. Its portions need `placed` and `numbered`."""
     return _scan(spark, file_stream(spark), folder, suffix)
 
 
-def number_lines(portion: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give each line of a portion from `watch_lines` its number within its file."""
-    return _numbered(scratch.keep(_positioned(portion)))
+def placed(lines: DataFrame) -> DataFrame:
+    """Give scanned lines a provisional `line_no`: their split, and their position in the task.
+
+    A task reads each of its splits in order, so a split's positions are consecutive.
+    """
+    place = F.struct("_split", F.monotonically_increasing_id().alias("position"))
+    return lines.select("file_path", place.alias("line_no"), "line_text", "landed_at")
+
+
+def numbered(stored: DataFrame) -> DataFrame:
+    """Turn the provisional `line_no` of stored rows, one per line, into the real one.
+
+    A large file is read in several splits; each continues after the lines of those before.
+    """
+    rows, position = stored.withColumn("_split", F.col("line_no._split")), F.col("line_no.position")
+    splits = rows.groupBy("file_path", "_split").agg(
+        F.min(position).alias("first"), F.count("*").alias("lines")
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("_split"))
+    shift = lines_so_far - F.col("lines") - F.col("first") + 1
+    shifts = splits.select("file_path", "_split", shift.alias("_shift"))
+    shifted = lookup_join(rows, shifts, ["file_path", "_split"])
+    return shifted.withColumn("line_no", position + F.col("_shift")).drop("_split", "_shift")
 
 
 def _scan(
@@ -53,22 +73,3 @@ def _relative_path(root: str) -> Column:
     uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     path, root_path = (F.regexp_replace(text, _SCHEME_AND_HOST, "") for text in (uri, F.lit(root)))
     return F.substr(path, F.length(F.rtrim(root_path, F.lit("/"))) + 2)
-
-
-def _positioned(lines: DataFrame) -> DataFrame:
-    """A task reads each of its splits in order, so a split's positions are consecutive."""
-    return lines.withColumn("_position", F.monotonically_increasing_id())
-
-
-def _numbered(positioned: DataFrame) -> DataFrame:
-    """A large file is read in several splits; each continues after the lines of those before."""
-    splits = positioned.groupBy("file_path", "_split").agg(
-        F.min("_position").alias("first"), F.count("*").alias("lines")
-    )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("_split"))
-    shift = lines_so_far - F.col("lines") - F.col("first") + 1
-    shifts = splits.select("file_path", "_split", shift.alias("_shift"))
-    line_no = (F.col("_position") + F.col("_shift")).alias("line_no")
-    return lookup_join(positioned, shifts, ["file_path", "_split"]).select(
-        "file_path", line_no, "line_text", "landed_at"
-    )

@@ -14,13 +14,17 @@ from tarnhouse.functions.names import named
 from tarnhouse.plans.joins import lookup_join
 from tarnhouse.schemas import Schema, as_struct
 
+# In place of a `reject_reason`, marks a valid header line.
+HEADER = "header"
 
-def parse_csv(lines: DataFrame, schema: Schema) -> DataFrame:
+
+def parse_csv(lines: DataFrame, schema: Schema, *, with_headers: bool = False) -> DataFrame:
     """One row per line of the '.csv' files, except valid headers, bound by each file's header.
 
     Reasons are 'bad_header' for all lines of a file without a valid line 1, 'bad_shape' for a line
     that is empty, wrongly quoted or has another number of fields than the header, and
     'bad_<column>' for the first value that doesn't fit its type. Empty fields are null.
+    `with_headers` keeps the valid headers too, marked as HEADER.
     """
     declared, line = as_struct(schema), F.col("line_text")
     lines = lines.where(F.col("file_path").endswith(".csv"))
@@ -31,13 +35,13 @@ def parse_csv(lines: DataFrame, schema: Schema) -> DataFrame:
     raw = {_raw_name(name): csv_lines.field_text(fields, header, name) for name in declared.names}
     texts = (
         lookup_join(lines, headers, ["file_path"])
-        .where(~is_first | header.isNull())
+        .where(~is_first | header.isNull() | with_headers)
         .withColumn("_fields", csv_lines.record_fields(line))
         .withColumns(raw)
     )
 
     values = {field.name: strict_cast(_raw(field.name), field.dataType) for field in declared}
-    reason = F.when(header.isNull(), "bad_header")
+    reason = F.when(header.isNull(), "bad_header").when(is_first, HEADER)
     reason = reason.when(fields.isNull() | (F.size(fields) != F.size(header)), "bad_shape")
     for name, value in values.items():
         reason = reason.when(_raw(name).isNotNull() & value.isNull(), f"bad_{name}")
@@ -64,7 +68,7 @@ def parse_json(lines: DataFrame, schema: Schema) -> DataFrame:
 def json_objects(lines: DataFrame) -> DataFrame:
     """The lines of the '.json' files with their `members`, null unless the line is one object."""
     json_files = lines.where(F.col("file_path").endswith(".json"))
-    return json_files.withColumn("members", json_lines.parse_object(F.col("line_text")))
+    return json_lines.with_members(json_files, F.col("line_text"), "members")
 
 
 def json_value(member: Column, data_type: T.DataType) -> Column:

@@ -1,6 +1,7 @@
 """Folders on any storage that Spark can reach, addressed by URI."""
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -56,9 +57,70 @@ def make_marker(spark: SparkSession, uri: str) -> None:
 
 def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
     """Create a small file. It is an error if `uri` exists."""
+    _write(*open_filesystem(spark, uri), content)
+
+
+def read_text(spark: SparkSession, uri: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    filesystem, path = open_filesystem(spark, uri)
+    if not filesystem.exists(path):
+        return None
+    stream = _without_checksums(filesystem).open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def replace_text(spark: SparkSession, uri: str, text: str) -> None:
+    """Give a small file new content by a rename, so that it is never seen half written."""
     filesystem, path = open_filesystem(spark, uri)
+    filesystem, draft = _without_checksums(filesystem), path.suffix(f".{uuid.uuid4().hex}.tmp")
+    _write(filesystem, draft, text.encode())
+    if _is_local(filesystem) and filesystem.rename(draft, path):
+        return
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(path.toUri(), filesystem.getConf())
+    context.rename(draft, path, options)
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files and partition folders of `source` into `target`, replacing nothing.
+
+    If it is stopped, calling it again moves the rest.
+    """
+    filesystem, source_path = open_filesystem(spark, source)
+
+    def move_into(origin: JavaObject, destination: JavaObject) -> None:
+        for status in filesystem.listStatus(origin):
+            path = status.getPath()
+            name = path.getName()
+            if name.startswith(("_", ".")) and "=" not in name:
+                continue
+            moved = destination.suffix(f"/{name}")
+            if not filesystem.exists(moved):
+                if not filesystem.rename(path, moved):
+                    raise OSError(f"could not move {path} to {moved}")
+            elif status.isDirectory():
+                move_into(path, moved)
+
+    move_into(source_path, open_filesystem(spark, target)[1])
+
+
+def _write(filesystem: JavaObject, path: JavaObject, content: bytes) -> None:
     stream = filesystem.create(path, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+
+
+def _without_checksums(filesystem: JavaObject) -> JavaObject:
+    """A local file's checksum is a second file, which can't be renamed in the same step."""
+    return filesystem.getRawFileSystem() if _is_local(filesystem) else filesystem
+
+
+def _is_local(filesystem: JavaObject) -> bool:
+    return filesystem.getUri().getScheme() == "file"

@@ -12,17 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.catalog import Table, exactly_once, staging
 from tarnhouse.catalog.partitions import partitions_of
-from tarnhouse.functions.days import parse_day
+from tarnhouse.functions.days import BUSINESS_DAY, with_business_day
 from tarnhouse.functions.names import named
 from tarnhouse.operators.changes import CHANGE_ORDER, deciding_changes, is_delete, unusable_reason
 from tarnhouse.operators.updates import replace_keys
 from tarnhouse.plans.bags import count_copies
+from tarnhouse.plans.joins import broadcast_if_small, with_keys
 from tarnhouse.plans.scratch import Scratch
 from tarnhouse.plans.writing import in_few_files
 from tarnhouse.streaming.runner import start_stream
 
-# Partitions tables that must keep any `dt`, even an empty one. It is null unless `dt` is a day.
-BUSINESS_DAY = "business_day"
+# An upper estimate of a 64-bit key's size in a broadcast.
+_KEY_BYTES = 32
 
 
 def start_append(
@@ -44,41 +45,62 @@ def start_deduplication(
 
     A copy has the same `dt` as its original, so only the days in a portion are searched.
     """
-    staging.prepare(table, _with_business_day(stream).schema, [BUSINESS_DAY])
+    staging.prepare(table, with_business_day(stream).schema, [BUSINESS_DAY])
 
     def write_portion(portion: DataFrame, portion_no: int) -> None:
         exactly_once.begin_load(table, portion_no)
-        days = partitions_of(_with_business_day(portion.select("dt").distinct()), [BUSINESS_DAY])
+        days = partitions_of(with_business_day(portion.select("dt").distinct()), [BUSINESS_DAY])
         seen = table.read_partitions(days).select(*map(named, stream.columns))
-        new = count_copies(seen, portion).where(F.col("old_copies") == 0)
-        table.append(_with_business_day(new.drop("old_copies", "new_copies")))
+        table.append(with_business_day(unseen_rows(portion, seen)))
 
     return start_stream(stream, table, write_portion, every)
 
 
+def unseen_rows(portion: DataFrame, seen: DataFrame) -> DataFrame:
+    """The distinct rows of `portion` that aren't in `seen`.
+
+    The portion's row hashes filter `seen` as it is scanned, so a late row doesn't shuffle its day.
+    """
+    row_hash = F.xxhash64(*map(named, portion.columns))
+    hashes = portion.select(row_hash.alias("_hash"))
+    hashes = broadcast_if_small(hashes, portion.count() * _KEY_BYTES)
+    suspects = seen.join(hashes, row_hash == F.col("_hash"), "left_semi")
+    return count_copies(suspects, portion).where("old_copies = 0").drop("old_copies", "new_copies")
+
+
 def start_merge(changes: DataFrame, table: Table, every: str | None = None) -> StreamingQuery:
     """Keep one current row per record, with the `change_id` and `changed_at` that made it.
 
-    Deletes are remembered in `<table>_deleted`, so an older change that arrives later revives
+    A record's last delete is kept in `<table>_deleted`, so an older change that comes later revives
     nothing. Changes that can't be applied go to `<table>_unusable` with their `reason`. Each
     portion rewrites the days that it touches, so a large table is best served by large portions.
     """
     versions = ["id", *CHANGE_ORDER]
     judged = changes.withColumn("reason", unusable_reason())
-    staging.prepare(table, _with_business_day(changes.drop("op")).schema, [BUSINESS_DAY])
+    staging.prepare(table, with_business_day(changes.drop("op")).schema, [BUSINESS_DAY])
     deleted = staging.prepare(table.sibling("deleted"), changes.select(versions).schema)
     unusable = staging.prepare(table.sibling("unusable"), judged.schema)
 
     def write_portion(portion: DataFrame, portion_no: int) -> None:
         refused = in_few_files(portion.where(F.col("reason").isNotNull()))
         exactly_once.append_once(unusable, refused, portion_no)
-        known = table.read().select(versions).unionByName(deleted.read())
         with Scratch(table.spark) as scratch:
-            winners = scratch.keep(_not_outdated(deciding_changes(portion.drop("reason")), known))
+            deciding = scratch.keep(deciding_changes(portion.drop("reason")))
+            ids = broadcast_if_small(deciding.select("id"), deciding.count() * _KEY_BYTES)
+            # One scan finds both the version and the day of each record in the portion.
+            stored = table.read().select(*versions, BUSINESS_DAY, F.lit(True).alias("_is_live"))
+            both = stored.unionByName(deleted.read(), allowMissingColumns=True)
+            known = scratch.keep(both.join(ids, "id", "left_semi"))
+            winners = scratch.keep(_not_outdated(deciding, known))
             # The delete is noted first: if the job stops in between, the portion wins again.
-            deleted.append(winners.where(is_delete()).select(versions))
-            current = _with_business_day(winners.where(~is_delete()).drop("op"))
-            replace_keys(table, winners.select("id"), current)
+            deletes = winners.where(is_delete()).select(versions)
+            if with_keys(known.where("_is_live IS NULL"), deletes.select("id")).isEmpty():
+                deleted.append(deletes)
+            else:
+                replace_keys(deleted, deletes.select("id"), deletes, found=deletes)
+            current = with_business_day(winners.where(~is_delete()).drop("op"))
+            found = known.where("_is_live").drop("_is_live")
+            replace_keys(table, winners.select("id"), current, found)
 
     return start_stream(judged, table, write_portion, every)
 
@@ -88,7 +110,3 @@ def _not_outdated(changes: DataFrame, known: DataFrame) -> DataFrame:
     later = known.select(F.col("id").alias("_id"), F.struct(*CHANGE_ORDER).alias("_version"))
     outdated = (F.col("id") == F.col("_id")) & (F.struct(*CHANGE_ORDER) < F.col("_version"))
     return changes.join(later, outdated, "left_anti")
-
-
-def _with_business_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(BUSINESS_DAY, parse_day(F.col("dt")))

@@ -16,7 +16,7 @@ from tarnhouse.catalog import Table, staging
 from tarnhouse.functions.days import hour_start
 from tarnhouse.operators.updates import upsert
 from tarnhouse.plans.scratch import Scratch
-from tarnhouse.session import shuffle_partitions, temporary_settings
+from tarnhouse.session import shuffle_partitions, with_settings
 from tarnhouse.streaming.runner import start_stream
 
 # State that never expires belongs on disk and not on the heap.
@@ -100,6 +100,5 @@ def _keep_current(
 
     partitions = str(state_partitions or shuffle_partitions(totals.sparkSession))
     settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}
-    # A query copies the session's settings when it starts.
-    with temporary_settings(totals.sparkSession, settings):
-        return start_stream(totals, table, write_portion, every, output_mode="update")
+    stream = with_settings(totals, settings)
+    return start_stream(stream, table, write_portion, every, output_mode="update")

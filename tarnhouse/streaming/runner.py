@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse import storage
 from tarnhouse.catalog import Table
+from tarnhouse.catalog.table import IDENTITY
+from tarnhouse.errors import UnsafeWrite
 
 
 def start_stream(
@@ -24,6 +26,21 @@ def start_stream(
     the last portion under the same number, so `write_portion` must be safe to repeat.
     """
     progress = storage.child_uri(table.namespace_location, "_streams", table.name, source)
+    _require_same_table(table, progress)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_portion).trigger(**trigger)
     return writer.start(outputMode=output_mode, checkpointLocation=progress)
+
+
+def _require_same_table(table: Table, progress: str) -> None:
+    """Progress that has outlived its table would skip rows that the new table never got."""
+    note, identity = f"{progress}.table", table.describe().properties.get(IDENTITY, "")
+    noted = storage.read_text(table.spark, note)
+    if noted == identity:
+        return
+    if noted is not None and storage.is_occupied(table.spark, progress):
+        raise UnsafeWrite(
+            f"{progress} belongs to an earlier {table}, which was dropped or rebuilt; to load it "
+            "all again, remove that folder and drop the table's side tables"
+        )
+    storage.replace_text(table.spark, note, identity)

@@ -1,15 +1,17 @@
 """Helpers for comparing results and for stopping jobs midway."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse import Table
 
@@ -47,6 +49,29 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def in_fresh_catalog(table: Table) -> Table:
+    """The table as a new process finds it: the same folders, in a namespace that lists nothing."""
+    name = f"fresh_{uuid4().hex}"
+    table.spark.sql(f"CREATE SCHEMA {name} LOCATION :folder", {"folder": table.namespace_location})
+    return replace(table, namespace=name)
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings inside a `with` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def stopping(owner: object, function: str, call_no: int = 1, after: bool = False) -> Iterator[None]:
     """Expect the block to be stopped just before, or just after, a call of `owner.function`."""

@@ -9,12 +9,11 @@ from pathlib import Path
 
 import pytest
 
-from tarnhouse import SchemaMismatch, Table
+from tarnhouse import Table, UnsafeWrite
 from tarnhouse.jobs import ingest
-from tarnhouse.session import temporary_settings
 from tarnhouse.sources.datasets import RECORD, SCHEMAS
 from tarnhouse.sources.landing import read_lines
-from tests.support import at, bag, files_of, stopping
+from tests.support import at, bag, files_of, stopping, temporary_settings
 
 
 @pytest.fixture
@@ -91,6 +90,18 @@ def test_new_text_keys_become_columns_without_a_rewrite(table, frame):
     assert run(2, '{"id":"two","channel":"web"}') == []
     assert before < files_of(table)
     assert bag(table.read().select("id", "channel")) == Counter([(1, None), (None, "web")])
-    assert bag(table.sibling("quarantine")) == Counter([("1.json", 2, "{", "bad_json", 1)])
-    with pytest.raises(SchemaMismatch, match="would grow beyond"):
-        run(3, json.dumps({f"key{no}": "" for no in range(ingest.MAX_COLUMNS)}))
+    assert bag(table.sibling("quarantine")) == Counter([("1.json", 2, "{", "bad_json")])
+    assert len(run(3, json.dumps({f"key{no}": f"v{no}" for no in range(2001)}))) == 2001
+    assert bag(table.read().select("key2000")) == Counter([(None,), (None,), ("v2000",)])
+
+
+def test_a_file_with_only_a_header_is_listed_and_a_very_long_one_is_whole(table, landing):
+    (landing / "bare.csv").write_text("id,label\n")
+    (landing / "long.csv").write_text("id\n" + "".join(f"{no}\n" for no in range(2, 200_002)))
+    ingestion = ingest.Ingestion(table, "csv", RECORD)
+    ingestion.load_folder(str(landing))
+    assert bag(ingestion.files) == Counter([("bare.csv", 0, 0), ("long.csv", 200_000, 0)])
+    assert table.read().where("id = line_no").count() == 200_000
+    table.drop()
+    with pytest.raises(UnsafeWrite, match="belongs to an earlier"):
+        ingestion.load_folder(str(landing))

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tarnhouse.functions import json_lines
+from tarnhouse.functions import json_lines, large_json
 from tarnhouse.sources import records
 from tarnhouse.sources.datasets import LANDED_RECORD
 from tests.support import bag
@@ -112,6 +112,23 @@ def test_json_members_have_the_kinds_that_a_strict_parser_finds(frame):
     )
 
 
+def test_the_second_parse_agrees_with_a_strict_parser():
+    for text in corrupted(SOUND_JSON, JSON_NOISE, 20_000):
+        members, expected = large_json.top_level_members(text), python_object(text)
+        assert (members is None) == (expected is None)
+        assert set(members or ()) == set(map(in_utf8, expected or ()))
+
+
+def test_no_object_is_too_deep_or_too_large(frame):
+    deep = "[" * 50_000 + "]" * 50_000
+    texts = [f'{{"id":1,"x":{deep}}}', f'{{"x":{"9" * 1200},"id":1}}']
+    texts += [f'{{"{"k" * 60_000}":0,"id":1}}']
+    texts += [f'{{"id":{"9" * 1200}}}', f'{{"id":1,"x":{deep[1:]}}}']
+    parsed = records.parse_json(as_file(frame, "f.json", texts), LANDED_RECORD).orderBy("line_no")
+    expected = [(1, None)] * 3 + [(None, "bad_type"), (None, "bad_json")]
+    assert parsed.select("id", "reject_reason").collect() == expected
+
+
 def test_csv_lines_are_judged_as_by_a_strict_parser(frame):
     texts = corrupted(SOUND_CSV, CSV_NOISE, 10_000)
     lines = as_file(frame, "f.csv", ["id,dt,label,note", *texts])

@@ -1,8 +1,6 @@
 """Plans stay spread over tasks when one key, or one repeated row, dominates."""
 
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
 from pathlib import Path
 from unittest import mock
 
@@ -14,8 +12,9 @@ from tarnhouse.plans import bags, ordering, scratch
 from tarnhouse.plans.joins import lookup_join
 from tarnhouse.queries import adhoc, loads
 from tarnhouse.queries.index import all_queries, expected_sql
-from tarnhouse.session import callers_setting, temporary_settings
-from tests.support import assert_matches_sql, bag, plan_of
+from tarnhouse.session import with_settings
+from tarnhouse.streaming.loads import unseen_rows
+from tests.support import assert_matches_sql, bag, plan_of, temporary_settings
 
 # Makes a few kilobytes count as large, as gigabytes would on a cluster.
 AS_IF_LARGE = {
@@ -114,14 +113,27 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(cluster)
 
 
-def test_overlapping_temporary_settings_leave_the_session_as_it_was(spark):
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    first, second = ExitStack(), ExitStack()
-    first.enter_context(temporary_settings(spark, {key: "1m"}))
-    second.enter_context(temporary_settings(spark, {key: "2m"}))
-    first.close()
-    assert spark.conf.get(key) == callers_setting(spark, key) == "2m"
-    with ThreadPoolExecutor(1) as other_thread:
-        assert other_thread.submit(callers_setting, spark, key).result() is None
-    second.close()
-    assert spark.conf.get(key, None) is None
+def test_private_settings_apply_to_their_rows_and_leave_the_session_as_it_was(spark):
+    rows = with_settings(spark.range(9), {"spark.sql.session.timeZone": "Asia/Tokyo"})
+    assert bag(rows.select(F.current_timezone())) == Counter({("Asia/Tokyo",): 9})
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+    assert type(spark).getActiveSession().conf.get("spark.sql.session.timeZone") != "Asia/Tokyo"
+
+
+def test_null_keys_are_dropped_by_the_scan_of_a_semi_join(spark):
+    rows = scratch.materialize(spark.range(3).select(F.nullif("id", F.lit(0)).alias("id")))
+    joined = lookup_join(rows, spark.range(2), ["id"], "left_semi")
+    assert "PushedFilters: [IsNotNull(id)]" in plan_of(joined)
+
+
+def test_a_one_row_portion_shuffles_no_stored_day(skewed, frame):
+    stored = scratch.materialize(skewed)
+    unseen = unseen_rows(frame([(0, "late")], stored.schema), stored)
+    steps = plan_of(unseen).splitlines()
+    join, scan = (
+        next(no for no, step in enumerate(steps) if name in step)
+        for name in ("BroadcastHashJoin", "FileScan")
+    )
+    assert join < scan
+    assert not any("Exchange" in step for step in steps[join:scan])
+    assert unseen.collect() == [(0, "late")]

@@ -4,7 +4,6 @@ import shutil
 import threading
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
 from functools import partial
 from unittest import mock
 
@@ -12,8 +11,8 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tarnhouse import CheckFailed, Table, UnsafeWrite
-from tarnhouse.catalog import staging
+from tarnhouse import CheckFailed, Table, UnsafeWrite, storage
+from tarnhouse.catalog import definitions, staging
 from tarnhouse.catalog.exactly_once import append_once
 from tarnhouse.jobs import table_loads
 from tarnhouse.jobs.incremental import IncrementalLoad
@@ -22,7 +21,7 @@ from tarnhouse.jobs.publication import AuditedTable
 from tarnhouse.operators import updates, upkeep
 from tarnhouse.operators.versions import VersionedTable
 from tarnhouse.sources.datasets import DATED_RECORD, NOTED_RECORD, RECORD, SCHEMAS
-from tests.support import THREADS, Stopped, at, bag, files_of, folder_of, stopping
+from tests.support import THREADS, Stopped, at, bag, files_of, folder_of, in_fresh_catalog, stopping
 
 ROWS = [(1, "d1", "a"), (1, "d1", "a"), (2, "d2", "b"), (3, None, "c")]
 
@@ -170,11 +169,11 @@ def test_a_failed_check_leaves_the_table_and_no_staging(table, frame, load):
 
 def test_no_other_write_gets_between_a_stop_and_its_resumption(table, frame, load):
     load(table)
-    with stopping(Table, "overwrite_partitions"):
+    with stopping(storage, "move_data_files"):
         updates.delete_keys(table, frame([(1,)], "id BIGINT"))
     with pytest.raises(UnsafeWrite, match="interrupted"):
         table.insert_values(ROWS)
-    with stopping(staging, "_swap_in"):
+    with stopping(staging, "_clear", after=True):
         upkeep.migrate(table, {"key": F.col("id")})
     with pytest.raises(UnsafeWrite, match="interrupted"):
         table.ensure(DATED_RECORD)
@@ -182,13 +181,45 @@ def test_no_other_write_gets_between_a_stop_and_its_resumption(table, frame, loa
     assert bag(table) == Counter([(2,), (3,)])
 
 
-def test_a_half_changed_table_is_not_taken_up_by_a_catalog_that_knows_nothing(table, load):
-    load(table)
-    with stopping(staging, "_swap_in"):
-        upkeep.migrate(table, {"key": F.col("id")})
-    table.spark.sql(f"CREATE SCHEMA {table.namespace}_new")
-    with pytest.raises(UnsafeWrite, match="may be incomplete"):
-        staging.prepare(replace(table, namespace=f"{table.namespace}_new"), DATED_RECORD, ["dt"])
+def test_a_new_process_finishes_what_was_decided_and_ignores_what_was_not(namespace, frame, load):
+    log = frame([(1, 1, "update", "d3", "moved", at(1))], SCHEMAS["row_changes"])
+    erase = partial(updates.delete_keys, keys=frame([(2,)], "id BIGINT"))
+    migrate = partial(upkeep.migrate, columns={"id": F.col("id"), "kind": F.col("label")})
+    jobs = {
+        partial(updates.merge_changes, changes=log): [(1, "d3", "moved"), *ROWS[2:] * 2],
+        erase: [row for row in ROWS * 2 if row[0] != 2],
+        upkeep.compact: ROWS * 2,
+        partial(migrate, partition_by=["kind"]): [(id, label) for id, _, label in ROWS * 2],
+    }
+    original, progress = definitions.save, threading.local()
+
+    def stoppable(*arguments) -> None:
+        progress.left -= 1
+        if progress.left == 0:
+            raise Stopped
+        original(*arguments)
+
+    def stop_and_rerun(case_no: int, job, stop_at: int) -> None:
+        table, progress.left = namespace.table(f"case{case_no}"), -1
+        load(table)
+        table.insert_values(ROWS)
+        progress.left = stop_at
+        with pytest.raises(Stopped):
+            job(table)
+        fresh = in_fresh_catalog(table)
+        if stop_at > 1:
+            with pytest.raises(UnsafeWrite, match="interrupted"):
+                fresh.reopen()
+        staging.resume(fresh)
+        assert fresh.reopen()
+        assert bag(fresh) == Counter(jobs[job] if stop_at > 1 else ROWS * 2)
+        job(fresh)
+        assert bag(fresh) == Counter(jobs[job])
+
+    # The stops fall before the decision, after the clearing, and after the files have moved.
+    cases = [(job, stop_at) for job in jobs for stop_at in (1, 2, 3)]
+    with mock.patch.object(definitions, "save", stoppable), ThreadPoolExecutor(THREADS) as pool:
+        list(pool.map(stop_and_rerun, range(len(cases)), *zip(*cases)))
 
 
 def _cut_commit_short(table: Table) -> None:
@@ -214,8 +245,9 @@ def test_a_repeated_load_completes_a_half_committed_one(table, frame):
 def test_resuming_completes_a_half_committed_checked_append(table, frame):
     rows = [(1, "d1", "a"), (2, "d2", "b"), (3, "d3", "c")]
     table.create(DATED_RECORD, ["dt"], table.folder).insert_values(rows[:1])
-    with stopping(Table, "append", call_no=2, after=True):
+    with stopping(storage, "move_data_files"):
         table_loads.append_expecting(table, frame(rows, DATED_RECORD), 4)
-    _cut_commit_short(table)
+    (staged,) = table.siblings("_")
+    (folder_of(staged) / "dt=d2").rename(folder_of(table) / "dt=d2")
     staging.resume(table)
     assert bag(table) == Counter([rows[0], *rows])

@@ -8,11 +8,12 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tarnhouse import UnsafeWrite, storage
 from tarnhouse.queries import streams
 from tarnhouse.sources.datasets import DATED_RECORD, SCHEMAS, read_dataset
 from tarnhouse.sources.inbox import Inbox
 from tarnhouse.streaming import loads, monitors, runner
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, in_fresh_catalog
 
 RECORD = ["id", "dt", "label"]
 PORTIONS = 3
@@ -90,6 +91,14 @@ def test_shuffled_portions_and_a_replay(spark, table, frame, awkward_dir, tmp_pa
                 pytest.raises(StreamingQueryException, match="stopped for the test"),
             ):
                 drain()
+        elif portion_no == 0 and case not in ("append", "deduplication"):
+            # The process dies while it publishes, and takes its catalog with it.
+            with (
+                mock.patch.object(storage, "move_data_files", side_effect=OSError("died")),
+                pytest.raises(StreamingQueryException, match="died"),
+            ):
+                drain()
+            table = in_fresh_catalog(table)
         else:
             drain()
 
@@ -109,6 +118,9 @@ def test_a_running_stream_adds_to_a_loaded_table_for_all_to_see(namespace, table
         for delivered, row in enumerate(rows[1:], start=2):
             inbox.deliver(frame([row], DATED_RECORD))
             query.processAllAvailable()
-            assert bag(reader.read().select(RECORD)) == Counter(rows[:delivered])
+            assert bag(reader) == Counter(rows[:delivered])
     finally:
         query.stop()
+    table.drop()
+    with pytest.raises(UnsafeWrite, match="belongs to an earlier"):
+        loads.start_append(inbox.stream(), table)

@@ -2,8 +2,10 @@
 
 import shutil
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
+from unittest import mock
 from uuid import uuid4
 
 import duckdb
@@ -15,10 +17,11 @@ from pyspark.sql import functions as F
 
 from tarnhouse import Namespace, SchemaMismatch, UnsafeWrite
 from tarnhouse.catalog.partitions import NULL_FOLDER
-from tarnhouse.operators import reads
-from tarnhouse.session import temporary_settings
+from tarnhouse.jobs import table_loads
+from tarnhouse.jobs.scripts import run_script
+from tarnhouse.operators import reads, updates, upkeep
 from tarnhouse.sources.datasets import DATED_RECORD, RECORD
-from tests.support import bag, files_of, folder_of, plan_of
+from tests.support import THREADS, bag, files_of, folder_of, plan_of, temporary_settings
 
 ROWS = [(1, "2026-01-01", "a"), (2, "2026-01-01", "b"), (3, "2026-01-02", "c")]
 ODD_VALUES = [None, " ", " 1", "01", "1", "null", "Null", "a/b", "a=b", "%41", "a+b"]
@@ -67,13 +70,41 @@ def test_a_literal_row_that_does_not_fit_changes_nothing(loaded, row):
     assert bag(loaded) == Counter(ROWS)
 
 
-@pytest.mark.parametrize("value", ["", NULL_FOLDER])
-def test_a_partition_value_that_would_read_back_as_null_is_refused(loaded, value):
+def test_the_empty_partition_value_that_would_read_back_as_null_is_refused(loaded):
     with pytest.raises(PySparkException, match="partition column dt can't hold"):
-        loaded.insert_values([(4, "2026-01-03", "d"), (5, value, "e")])
+        loaded.insert_values([(4, "2026-01-03", "d"), (5, "", "e")])
     assert bag(loaded) == Counter(ROWS)
 
 
+def test_values_that_cannot_name_a_folder_are_partitions_too(namespace, frame):
+    values = ["x" * 300, "x" * 252, "x" * 253, "/" * 85, "📦" * 70, NULL_FOLDER, None]
+    rows = [(no, value, "a") for no, value in enumerate(values)]
+    table = table_loads.partitioned_load(namespace, frame(rows, DATED_RECORD))
+    table.insert_values(rows)
+    assert len(upkeep.compact(table)) == len(table.partitions()) == len(values)
+    assert bag(table.read_partitions([values[0], NULL_FOLDER])) == Counter([rows[0], rows[5]] * 2)
+    updates.delete_keys(table, frame([(0,)], "id BIGINT"))
+    assert bag(namespace.sql(f"SELECT * FROM {table}")) == Counter(rows[1:] * 2)
+    assert len(files_of(table)) == len(values) - 1
+
+
+def test_writes_in_many_threads_never_touch_the_callers_settings(spark, namespace, loaded):
+    def copy_twice(number: int) -> Counter:
+        table = namespace.table(f"copy{number}").create(DATED_RECORD, ["dt"])
+        table.append(loaded.read())
+        table.insert_values(ROWS)
+        return bag(table)
+
+    with mock.patch.object(spark.conf, "set") as change, ThreadPoolExecutor(THREADS) as pool:
+        assert list(pool.map(copy_twice, range(12))) == [Counter(ROWS * 2)] * 12
+    change.assert_not_called()
+
+
+def test_a_namespace_that_exists_under_another_root_is_refused(namespace, tmp_path):
+    with pytest.raises(UnsafeWrite, match="exists at"):
+        Namespace(namespace.spark, str(tmp_path / "elsewhere"), namespace.name).create()
+
+
 def test_every_storable_type_passes_through(table):
     schema = (
         "price DECIMAL(9, 2), share DOUBLE, ok BOOLEAN, raw BINARY, day DATE, at TIMESTAMP_NTZ, "
@@ -131,13 +162,18 @@ def test_create_refuses_a_location_that_holds_files(table, tmp_path):
     assert not table.exists()
 
 
-def test_attached_files_can_be_read_but_never_changed(table, frame, tmp_path):
+def test_attached_files_can_be_read_but_never_changed(namespace, table, frame, tmp_path):
     rows = frame([(1, "a")], RECORD)
     rows.write.parquet(str(tmp_path / "theirs"))
     table.attach(str(tmp_path / "theirs"))
     for write in (table.append, table.overwrite, table.rebuild):
         with pytest.raises(UnsafeWrite, match="read-only"):
             write(rows)
+    for statement in (f"INSERT OVERWRITE {table} VALUES (2, 'b')", f"DROP TABLE {table}"):
+        with pytest.raises(UnsafeWrite, match="not a query"):
+            namespace.sql(statement)
+    with pytest.raises(UnsafeWrite, match="read-only"):
+        run_script(namespace, f"INSERT OVERWRITE {table} VALUES (2, 'b')")
     table.drop()
     assert bag(table.attach(str(tmp_path / "theirs"))) == Counter([(1, "a")])
 
