@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 
 from tarnhouse.catalog import Table, staging
 from tarnhouse.catalog.exactly_once import append_or_set_aside
+from tarnhouse.catalog.table import IDENTITY
 from tarnhouse.errors import UnsafeWrite
 from tarnhouse.functions.days import instant
 from tarnhouse.functions.names import named
+from tarnhouse.plans.bags import missing_copies
+from tarnhouse.plans.scratch import Scratch
 from tarnhouse.schemas import Schema, as_struct
 from tarnhouse.sources.datasets import DATED_RECORD
 
-_PROGRESS = "run_no INT, finished BOOLEAN, after TIMESTAMP_NTZ, through TIMESTAMP_NTZ"
+_PROGRESS = (
+    "run_no INT, finished BOOLEAN, after TIMESTAMP_NTZ, through TIMESTAMP_NTZ, target STRING"
+)
 
 
 class Run(NamedTuple):
@@ -33,7 +38,8 @@ class IncrementalLoad:
 
     Progress is the latest landing time loaded, so a late row is picked up whatever its partition.
     It is kept in the table `<table>_progress`, with one row when a run begins and one when it ends.
-    Rows that join the feed must have landed after those that an earlier run has loaded.
+    Rows that join the feed must not have landed before those that an earlier run has loaded. They
+    may tie with the last of them: `<table>_boundary` lists the rows loaded with that very time.
 
     Spark skips no Parquet data by a time without a zone. So offer a large feed without its old
     landing folders; a run needs only the rows since the last finished one.
@@ -46,42 +52,47 @@ class IncrementalLoad:
 
     def run(self, feed: DataFrame, cutoff: datetime | None = None) -> Run:
         """Load the new rows that landed before `cutoff`. After a stop, just call it again."""
-        run = self.begin(feed, cutoff)
-        self.write(feed, run)
+        with Scratch(self.table.spark) as scratch:
+            after = self._next_run().after
+            if after:
+                feed = scratch.keep(self._landed_since(feed, after))
+            run = self.begin(feed, cutoff)
+            self.write(feed, run)
         self.finish(run)
         return run
 
     def begin(self, feed: DataFrame, cutoff: datetime | None = None) -> Run:
         """Decide and record what the next run covers. An unfinished run keeps its number."""
-        progress = staging.prepare(self._progress, _PROGRESS).read()
-        last = progress.orderBy("run_no", "finished", "through", ascending=False).first()
-        if last is None:
-            run_no, after = 1, None
-        elif last.finished:
-            run_no, after = last.run_no + 1, last.through
-        else:
-            run_no, after = last.run_no, last.after
-
-        new = self._landed_after(feed, after)
+        run_no, after, begun_through = self._next_run()
+        new = self._landed_since(feed, after)
         if cutoff:
             new = new.where(named(self.time_column) < instant(cutoff))
         through = new.agg(F.max(named(self.time_column))).first()[0] or after
-        if last and last.through and (through is None or through < last.through):
-            raise UnsafeWrite(f"run {run_no} must be offered its rows up to {last.through} again")
+        if begun_through and (through is None or through < begun_through):
+            raise UnsafeWrite(f"run {run_no} must be offered its rows up to {begun_through} again")
         run = Run(run_no, after, through)
         self._record(run, finished=False)
         return run
 
     def write(self, feed: DataFrame, run: Run) -> None:
         """Append the run's rows, except those that an earlier attempt has stored."""
-        declared = as_struct(self.schema)
-        staging.prepare(self.table, f"{declared.toDDL()}, run_no INT", self.partition_by)
-        if run.through == run.after:
+        if run.through is None:
+            return
+        time = named(self.time_column)
+        rows = self._landed_since(feed, run.after).where(time <= instant(run.through))
+        boundary = self.table.sibling("boundary")
+        staging.prepare(boundary, f"{as_struct(rows.schema).toDDL()}, run_no INT")
+        if run.after:
+            is_tied = time == instant(run.after)
+            loaded = boundary.read().where(is_tied & (F.col("run_no") < run.run_no)).drop("run_no")
+            rows = rows.where(~is_tied).unionByName(missing_copies(rows.where(is_tied), loaded))
+        if run.through == run.after and rows.isEmpty():
             return
-        rows = self._landed_after(feed, run.after)
-        rows = rows.where(named(self.time_column) <= instant(run.through))
-        rows = rows.select(*map(named, declared.names))
-        append_or_set_aside(self.table, rows, run.run_no, "run_no")
+        last_rows = rows.where(time == instant(run.through)).withColumn("run_no", F.lit(run.run_no))
+        noted = boundary.read().where(F.col("run_no") == run.run_no)
+        boundary.append(missing_copies(last_rows, noted))
+        declared = map(named, as_struct(self.schema).names)
+        append_or_set_aside(self.table, rows.select(*declared), run.run_no, "run_no")
 
     def finish(self, run: Run) -> None:
         """Record that all of the run's rows are stored."""
@@ -91,8 +102,31 @@ class IncrementalLoad:
     def _progress(self) -> Table:
         return self.table.sibling("progress")
 
+    @property
+    def _target(self) -> str | None:
+        return self.table.describe().properties.get(IDENTITY)
+
+    def _next_run(self) -> Run:
+        """`through` is how far a stopped attempt at the run had gone, if there was one."""
+        columns = f"{as_struct(self.schema).toDDL()}, run_no INT"
+        staging.prepare(self.table, columns, self.partition_by)
+        progress = staging.prepare(self._progress, _PROGRESS).read()
+        last = progress.orderBy("run_no", "finished", "through", ascending=False).first()
+        if last is None:
+            return Run(1, None, None)
+        if last.target not in (None, self._target):
+            raise UnsafeWrite(
+                f"{self._progress} belongs to an earlier {self.table}, which was dropped or "
+                "rebuilt; to load it all again, drop the table's side tables"
+            )
+        if last.finished:
+            return Run(last.run_no + 1, last.through, None)
+        return Run(last.run_no, last.after, last.through)
+
     def _record(self, run: Run, finished: bool) -> None:
-        self._progress.insert_values([(run.run_no, finished, run.after, run.through)])
+        self._progress.insert_values([(run.run_no, finished, run.after, run.through, self._target)])
 
-    def _landed_after(self, feed: DataFrame, after: datetime | None) -> DataFrame:
-        return feed.where(named(self.time_column) > instant(after)) if after else feed
+    def _landed_since(self, feed: DataFrame, after: datetime | None) -> DataFrame:
+        names = dict.fromkeys([*as_struct(self.schema).names, self.time_column])
+        rows = feed.select(*map(named, names))
+        return rows.where(named(self.time_column) >= instant(after)) if after else rows

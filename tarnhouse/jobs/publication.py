@@ -6,21 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.catalog import Table, staging
+from tarnhouse.functions.days import BUSINESS_DAY, with_business_day
 from tarnhouse.functions.names import named
+from tarnhouse.operators.checks import expect_rows
 from tarnhouse.operators.manifests import check_batch_counts
+from tarnhouse.operators.reads import count_rows
 from tarnhouse.plans.bags import missing_copies
 from tarnhouse.plans.joins import lookup_join, with_keys, without_keys
 from tarnhouse.plans.scratch import Scratch
 from tarnhouse.plans.writing import in_few_files
 from tarnhouse.schemas import as_struct
 
+# In the staging table, the release number of the rows that stay behind.
+_NOT_RELEASED = 0
+
 
 @dataclass(frozen=True)
 class AuditedTable:
     """A table that receives whole, complete batches, each at most once.
 
-    All batches that pass in one run form one partition, with the next free `release_no`. The
-    catalog lists it only when all its files are written, so they appear at once.
+    The batches that pass in one run share the next free `release_no`. The table is partitioned by
+    that, and by `business_day` if the rows have a `dt`. Every offered row is published or held.
     """
 
     published: Table
@@ -34,21 +40,41 @@ class AuditedTable:
         """Stage `rows`, audit every batch, publish those that pass and hold the others.
 
         Held rows are audited again with every offer, so a batch is released once its last rows or
-        its manifest have arrived. Offering the same rows again changes nothing.
+        its manifest have arrived; a manifest is remembered from the offer that brought it. Further
+        rows of a released batch are held. Offering the same rows again changes nothing.
         """
         columns = as_struct(rows.schema).toDDL()
-        staging.prepare(self.published, f"{columns}, release_no INT", ["release_no"])
+        layout = _laid_out(rows.withColumn("release_no", F.lit(_NOT_RELEASED)))
+        partition_by = [name for name in ("release_no", BUSINESS_DAY) if name in layout.columns]
+        staging.prepare(self.published, layout.schema, partition_by)
         staging.prepare(self.held, f"{columns}, expected BIGINT, actual BIGINT")
-        staged_table = staging.stage(self.published, self._with_held(rows))
-        staged = staged_table.read()
+        releases = {int(partition[0]) for partition in self.published.partitions()}
+        release_no = max(releases, default=_NOT_RELEASED) + 1
+
         with Scratch(self.published.spark) as scratch:
-            audit = scratch.keep(check_batch_counts(staged, manifests).where(F.col("actual") > 0))
-            passed, released = audit.where("passed"), self.published.read().select("batch_id")
-            self._release(staged, scratch.keep(without_keys(passed.select("batch_id"), released)))
-            failed = audit.where(~F.col("passed")).drop("passed")
-            waiting = lookup_join(staged, failed, ["batch_id"], "inner", null_matches=True)
-            staging.replace_table(self.held, in_few_files(waiting))
-        staged_table.drop()
+            rows = self._with_held(rows)
+            released = None
+            if releases:
+                released = scratch.keep(with_keys(self._ledger(releases), rows.select("batch_id")))
+                rows = self._unpublished(rows, released, scratch)
+            audit = scratch.keep(_audit(rows, self._all_claims(manifests), released))
+
+            judged = lookup_join(rows, audit.select("batch_id", "passed"), ["batch_id"])
+            number = F.when(F.col("passed"), release_no).otherwise(_NOT_RELEASED)
+            numbered = _laid_out(judged.withColumn("release_no", number).drop("passed"))
+            audited_rows = audit.agg(F.sum("offered")).first()[0] or 0
+            check = expect_rows(audited_rows, f"the rows staged for {self.published}")
+            staged = staging.stage(self.published, numbered, partition_by, check)
+
+            behind = {part for part in staged.partitions() if int(part[0]) == _NOT_RELEASED}
+            failed = audit.where("NOT passed").select("batch_id", "expected", "actual")
+            waiting = staged.read().where(F.col("release_no") == _NOT_RELEASED).drop(*partition_by)
+            waiting = lookup_join(waiting, failed, ["batch_id"], null_matches=True)
+            waiting = scratch.keep(in_few_files(waiting))
+            staged.drop_partitions(behind)
+            # In this order, a stop in between leaves rows in both tables and never in neither.
+            staging.append_staged(self.published, staged)
+            staging.replace_table(self.held, waiting)
 
     def _with_held(self, rows: DataFrame) -> DataFrame:
         """`rows` and the held rows that aren't among them."""
@@ -58,10 +84,50 @@ class AuditedTable:
         offered_again = with_keys(rows, held.select("batch_id"), null_matches=True)
         return rows.unionByName(missing_copies(held, offered_again))
 
-    def _release(self, staged: DataFrame, batches: DataFrame) -> None:
-        release_no = max((int(no) for (no,) in self.published.partitions()), default=0) + 1
-        rows = lookup_join(staged, batches, ["batch_id"], "left_semi")
-        # Overwriting also clears whatever a stopped run left, unlisted, under this number.
-        self.published.overwrite_partitions(
-            rows.withColumn("release_no", F.lit(release_no)), rebalance=False
-        )
+    def _unpublished(self, rows: DataFrame, released: DataFrame, scratch: Scratch) -> DataFrame:
+        """Only the releases that hold one of the `released` batches are read for this."""
+        numbers = [row.release_no for row in released.select("release_no").distinct().collect()]
+        if not numbers:
+            return rows
+        batches = released.select("batch_id")
+        stored = self.published.read().where(F.col("release_no").isin(numbers))
+        stored = with_keys(stored, batches).select(*map(named, rows.columns))
+        surplus = scratch.keep(missing_copies(with_keys(rows, batches), stored))
+        return without_keys(rows, batches).unionByName(surplus)
+
+    def _ledger(self, releases: set[int]) -> DataFrame:
+        """One row per released batch. A release is entered by the offer that follows it."""
+        schema = "batch_id BIGINT, released_rows BIGINT, release_no INT"
+        ledger = staging.prepare(self.published.sibling("released"), schema, ["release_no"])
+        unlisted = releases - {int(number) for (number,) in ledger.partitions()}
+        if unlisted:
+            rows = self.published.read().where(F.col("release_no").isin(unlisted))
+            entries = count_rows(rows, ["batch_id", "release_no"], "released_rows")
+            staging.append_staged(ledger, staging.stage(ledger, entries, ["release_no"]))
+        return ledger.read()
+
+    def _all_claims(self, manifests: DataFrame) -> DataFrame:
+        """The first row count that was ever declared for each batch."""
+        claims = self.published.sibling("claims").ensure("batch_id BIGINT, declared_rows BIGINT")
+        offered = manifests.groupBy("batch_id").agg(F.max("declared_rows").alias("declared_rows"))
+        claims.append(offered.dropna().join(claims.read(), "batch_id", "left_anti"))
+        return claims.read()
+
+
+def _laid_out(rows: DataFrame) -> DataFrame:
+    return with_business_day(rows) if "dt" in rows.columns else rows
+
+
+def _audit(rows: DataFrame, claims: DataFrame, released: DataFrame | None) -> DataFrame:
+    """Per batch: its `offered` rows, and whether it passes. `actual` includes earlier rows."""
+    audit = check_batch_counts(rows, claims).where("actual > 0")
+    audit = audit.withColumn("offered", F.col("actual"))
+    if released is None:
+        return audit
+    earlier = F.col("released_rows")
+    return lookup_join(audit, released, ["batch_id"]).withColumns(
+        {
+            "actual": F.col("actual") + F.coalesce(earlier, F.lit(0)),
+            "passed": F.col("passed") & earlier.isNull(),
+        }
+    )

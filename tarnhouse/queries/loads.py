@@ -1,5 +1,7 @@
 """Verified loads, from a plain rebuild to incremental and audited ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,15 +143,23 @@ WITH first_release AS (
     ANTI JOIN first_release ON first_release.batch_id = feed.batch_id AND landed_at < '2026-02-01'
     GROUP BY batch_id
 ), passing AS (
-    FROM second_audit INTERSECT SELECT batch_id, declared_rows FROM deliveries
+    FROM second_audit ANTI JOIN first_release USING (batch_id)
+    INTERSECT SELECT batch_id, declared_rows FROM deliveries
 )
 SELECT batch_id, 1 AS release_no, row_count FROM first_release
-UNION ALL SELECT batch_id, if(EXISTS (FROM first_release), 2, 1), row_count
-FROM passing ANTI JOIN first_release USING (batch_id)
+UNION ALL SELECT batch_id, if(EXISTS (FROM first_release), 2, 1), row_count FROM passing
 UNION ALL SELECT batch_id, NULL, row_count FROM (FROM second_audit EXCEPT FROM passing)
 """
 
 
+class _Stopped(BaseException):
+    """Ends a load as a killed process would: nothing gets to tidy up after it."""
+
+
+def _stop(_: DataFrame) -> None:
+    raise _Stopped
+
+
 def rollback_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a reader finds after a stopped rebuild, a refused append and a good append."""
     namespace = new_namespace(spark)
@@ -172,13 +182,15 @@ def rollback_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
 
-    # A rebuild that gets no further than its first step.
-    staging.stage(table, offered)
-    look(1, committed=False)
-    for attempt, expected_total in ((2, true_total + 1), (3, true_total)):
+    attempts = (
+        partial(staging.replace_table, table, offered, check=_stop),
+        partial(table_loads.append_expecting, table, offered, true_total + 1),
+        partial(table_loads.append_expecting, table, offered, true_total),
+    )
+    for attempt, load in enumerate(attempts, start=1):
         try:
-            table_loads.append_expecting(table, offered, expected_total)
-        except CheckFailed:
+            load()
+        except (_Stopped, CheckFailed):
             look(attempt, committed=False)
         else:
             look(attempt, committed=True)

@@ -1,5 +1,6 @@
 """The load jobs: what they store, and that their checks really fail on bad data."""
 
+import random
 from collections import Counter
 from unittest import mock
 
@@ -135,6 +136,21 @@ def test_a_stopped_incremental_run_may_grow_but_not_shrink(table, frame):
     assert bag(table.read().select("id", "run_no")) == Counter((no, 1) for no in range(4))
 
 
+def test_rows_that_tie_with_the_last_loaded_time_are_loaded_once(table, frame):
+    first, tied = (1, "d", "x", None, at(1)), (2, "d", "x", None, at(1))
+    load, later = IncrementalLoad(table), (3, "d", "x", None, at(2))
+    load.run(frame([first], FEED))
+    feed = frame([first, first, tied], FEED)
+    load.write(feed, load.begin(feed))
+    for offered in (feed, feed, feed.union(frame([tied, later], FEED))):
+        load.run(offered)
+    loaded = [(1, 1), (1, 2), (2, 2), (2, 4), (3, 4)]
+    assert bag(table.read().select("id", "run_no")) == Counter(loaded)
+    table.drop()
+    with pytest.raises(UnsafeWrite, match="belongs to an earlier"):
+        load.run(feed)
+
+
 def test_validation_puts_each_row_in_one_table_also_on_a_rerun(table, frame):
     days = [(None, "junk"), (1, "2026-02-30"), (2, "2026-01-02"), (3, "2026-01-01")]
     feed = frame([(id, dt, "x", None, at(23.9)) for id, dt in days], FEED)
@@ -164,6 +180,28 @@ def test_held_batches_are_released_once_complete_and_never_twice(table, frame):
     assert bag(audited.held) == Counter([(4, None, None, 1)])
 
 
+def test_every_offered_row_is_published_or_held_in_any_sequence_of_offers(table, frame):
+    pick, audited, offered, declared = random.Random(5), AuditedTable(table), [], {}
+    expected = set()
+    for _ in range(3):
+        rows = [(len(offered) + no, pick.choice([None, *range(25)])) for no in range(30)]
+        batches = pick.sample(range(25), 12)
+        claims = [(id, pick.randint(1, 3)) for id in batches if id not in declared]
+        for _ in range(pick.randint(1, 2)):
+            audited.offer(
+                frame(rows, "id BIGINT, batch_id BIGINT"),
+                frame(claims, "batch_id BIGINT, declared_rows BIGINT"),
+            )
+        offered += rows
+        declared |= dict(claims)
+        sizes = Counter(batch for _, batch in offered)
+        expected |= {row for row in offered if sizes[row[1]] == declared.get(row[1])}
+        assert bag(table.read().drop("release_no")) == Counter(expected)
+        assert bag(audited.held) == Counter(
+            (*row, declared.get(row[1]), sizes[row[1]]) for row in offered if row not in expected
+        )
+
+
 def test_a_refresh_rewrites_only_the_days_that_received_rows(table, frame):
     old = [(1, "2026-01-01", "a"), (1, "2026-01-02", "a"), (1, "", "a"), (1, None, "a")]
     arrived = [(1, "2026-01-01", "a"), (2, "", "a")]
