@@ -27,6 +27,29 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, profiles)
 
 
+def text_column_fill(rows: DataFrame) -> DataFrame:
+    """For every text column: filled_rows, null_rows and the exact number of distinct_values.
+
+    It takes one scan however many columns there are, which suits wide tables that are mostly null.
+    """
+    names = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    cells = rows.select(F.posexplode(F.array(*map(named, names))).alias("place", "value"))
+    # A null for each column keeps those without any value in the report.
+    columns = rows.sparkSession.range(len(names)).selectExpr("int(id) AS place", "NULL AS value")
+    return (
+        cells.where("value IS NOT NULL")
+        .unionByName(columns)
+        .groupBy("place")
+        .agg(F.count("value").alias("filled"), F.count_distinct("value").alias("distinct_values"))
+        .select(
+            F.get(F.lit(names), "place").alias("column_name"),
+            F.col("filled").alias("filled_rows"),
+            (rows.count() - F.col("filled")).alias("null_rows"),
+            "distinct_values",
+        )
+    )
+
+
 def fingerprints(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group, `row_count` and a `fingerprint` that any engine with SHA-256 can recompute.
 

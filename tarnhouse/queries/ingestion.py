@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.jobs.ingest import PARSERS, Ingestion, ingest_evolving_json, ingest_files
 from tarnhouse.operators import landing_audit
-from tarnhouse.operators.profiling import profile_columns
+from tarnhouse.operators.profiling import text_column_fill
 from tarnhouse.queries.workspace import landed_before, new_namespace
 from tarnhouse.sources.datasets import LANDED_RECORD, dataset_path, read_dataset
 
@@ -23,6 +23,56 @@ objects AS (
     QUALIFY row_number() OVER (PARTITION BY file_path, line_no, key ORDER BY member.id DESC) = 1
 )"""
 
+# Every line of the CSV files, and of the JSON files, with its values or its reject reason.
+CSV_OUTCOMES_SQL = """
+WITH lines AS (
+    SELECT * FROM landed_lines WHERE ends_with(file_path, '.csv')
+), headers AS (
+    SELECT file_path, string_split(line_text, ',') AS names FROM lines
+    WHERE line_no = 1 AND len(list_intersect(names, ['id', 'dt', 'label', 'note'])) = len(names)
+), split AS (
+    SELECT *, list_transform(
+        regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^",]*)', 1),
+        lambda f: nullif(if(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f), '')
+    ) AS fields
+    FROM lines LEFT JOIN headers USING (file_path) WHERE line_no <> 1 OR names IS NULL
+), judged AS (
+    SELECT *, fields[list_position(names, 'id')] AS id_text, CASE
+        WHEN names IS NULL THEN 'bad_header'
+        WHEN line_text = '' OR len(fields) <> len(names)
+          OR NOT regexp_full_match(',' || line_text, '(,("([^"]|"")*"|[^",]*))+') THEN 'bad_shape'
+        WHEN NOT regexp_full_match(id_text, '-?[0-9]+')
+          OR (id_text IS NOT NULL AND TRY_CAST(id_text AS BIGINT) IS NULL) THEN 'bad_id'
+    END AS reject_reason
+    FROM split
+)
+SELECT file_path, line_no, id_text::BIGINT AS id, fields[list_position(names, 'dt')] AS dt,
+       fields[list_position(names, 'label')] AS label, fields[list_position(names, 'note')] AS note,
+       reject_reason
+FROM judged WHERE reject_reason IS NULL
+UNION ALL
+SELECT file_path, line_no, NULL, NULL, NULL, NULL, reject_reason
+FROM judged WHERE reject_reason IS NOT NULL
+"""
+JSON_OUTCOMES_SQL = f"""
+WITH {JSON_MEMBERS}, parsed AS (
+    SELECT file_path, line_no,
+           max(TRY_CAST(value::VARCHAR AS BIGINT)) FILTER (key = 'id') AS id,
+           max(text) FILTER (key = 'dt') AS dt, max(text) FILTER (key = 'label') AS label,
+           max(text) FILTER (key = 'note') AS note,
+           count(*) FILTER (type <> 'NULL' AND CASE
+               WHEN key = 'id' THEN type NOT IN ('BIGINT', 'UBIGINT')
+                                    OR TRY_CAST(value::VARCHAR AS BIGINT) IS NULL
+               WHEN key IN ('dt', 'label', 'note') THEN type <> 'VARCHAR' END) AS misfits
+    FROM objects LEFT JOIN members USING (file_path, line_no) GROUP BY file_path, line_no
+)
+SELECT file_path, line_no, id, dt, label, note, NULL AS reject_reason FROM parsed WHERE misfits = 0
+UNION ALL
+SELECT file_path, line_no, NULL, NULL, NULL, NULL, if(misfits IS NULL, 'bad_json', 'bad_type')
+FROM landed_lines LEFT JOIN parsed USING (file_path, line_no)
+WHERE ends_with(file_path, '.json') AND misfits IS DISTINCT FROM 0
+"""
+
 
 def ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed CSV and JSON lines, and list each file with its loaded and rejected lines."""
@@ -33,6 +83,16 @@ def ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.files.read().select("file_path", "loaded_lines", "rejected_lines")
 
 
+INGEST_RAW_SQL = f"""
+SELECT file_path, count(line_no) - count(reject_reason) AS loaded_lines,
+       count(reject_reason) AS rejected_lines
+FROM (SELECT DISTINCT file_path FROM landed_lines)
+LEFT JOIN (({CSV_OUTCOMES_SQL}) UNION ALL ({JSON_OUTCOMES_SQL})) USING (file_path)
+WHERE ends_with(file_path, '.csv') OR ends_with(file_path, '.json')
+GROUP BY file_path
+"""
+
+
 def ingest_raw_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load Parquet files of three schema generations into one table, binding columns by name."""
     generations = ("plain_rows", "noted_rows", "dated_rows")
@@ -56,15 +116,10 @@ def ingest_with_new_columns(
     added_first = ingest_evolving_json(table, lines.where(is_early), run_no=1)
     added_second = ingest_evolving_json(table, lines.where(~is_early), run_no=2)
 
-    rows, name = table.read(), F.col("column_name")
-    texts = rows.select(*[column for column, data_type in rows.dtypes if data_type == "string"])
+    name = F.col("column_name")
     added_in = F.when(name.isin(added_first), 1).when(name.isin(added_second), 2).otherwise(0)
-    return profile_columns({table.name: texts}).select(
-        name,
-        added_in.alias("added_in_run"),
-        (F.col("row_count") - F.col("null_count")).alias("filled_rows"),
-        F.col("null_count").alias("null_rows"),
-        F.col("distinct_count").alias("distinct_values"),
+    return text_column_fill(table.read()).select(
+        name, added_in.alias("added_in_run"), "filled_rows", "null_rows", "distinct_values"
     )
 
 
