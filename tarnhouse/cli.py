@@ -8,6 +8,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tarnhouse.catalog import Namespace, Table, staging
 from tarnhouse.catalog.namespace import DEFAULT_NAMESPACE
 from tarnhouse.errors import TarnhouseError
-from tarnhouse.jobs import ingest, replication, table_loads, validation
+from tarnhouse.jobs import ingest, replication, scripts, table_loads, validation
 from tarnhouse.jobs.incremental import IncrementalLoad
 from tarnhouse.jobs.publication import AuditedTable
-from tarnhouse.operators import reads, updates, upkeep
+from tarnhouse.operators import clustering, reads, repairs, updates, upkeep
+from tarnhouse.plans.bags import missing_copies
 from tarnhouse.queries.index import all_queries
 from tarnhouse.session import build_session, object_store_settings
 from tarnhouse.sources import datasets
@@ -115,9 +117,13 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 
 def merge(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Apply a log of changes to a table, and list the changes that could not be used."""
+    """Apply a log of changes to a table, and keep the unusable ones in `<table>_unusable`."""
     changes = _source(spark, args, datasets.SCHEMAS["row_changes"])
-    return updates.merge_changes(_stored_table(spark, args), changes)
+    table = _stored_table(spark, args)
+    refused = updates.merge_changes(table, changes)
+    unusable = staging.prepare(table.sibling("unusable"), refused.schema)
+    unusable.append(missing_copies(refused, unusable.read()))
+    return refused
 
 
 def erase(spark: SparkSession, args: Arguments) -> None:
@@ -132,6 +138,16 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     print(f"compacted {len(rewritten)} partitions")
 
 
+def cluster(spark: SparkSession, args: Arguments) -> None:
+    """Rearrange a table's files so that filters on the given columns skip most of them."""
+    clustering.cluster(_stored_table(spark, args), args.by, args.target_bytes)
+
+
+def repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Mend a table's miswritten days, and its labels after the source's; list the changes."""
+    return repairs.repair_values(_stored_table(spark, args), _source(spark, args, "label STRING"))
+
+
 def expire(spark: SparkSession, args: Arguments) -> None:
     """Drop the days of a table that are past the retention period."""
     expired = upkeep.expire_days(_stored_table(spark, args), args.today, args.keep_days)
@@ -157,14 +173,24 @@ def recover(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a Spark SQL statement with named parameters."""
-    namespace = _namespace(spark, args)
+    """Run a Spark SQL query with named parameters over the namespace's tables."""
+    namespace = _namespace(spark, args).open()
     for table in map(namespace.table, args.attach):
         if not table.exists():
             table.attach(table.folder, evolved=True)
     return namespace.sql(args.statement, **dict(args.param))
 
 
+def script(spark: SparkSession, args: Arguments) -> None:
+    """Run a file of DROP, CREATE, INSERT and ADD COLUMN statements."""
+    scripts.run_script(_namespace(spark, args).open(), args.file.read_text(encoding="utf-8"))
+
+
+def tables(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Open a namespace from its stored definitions, and list its tables and their columns."""
+    return _namespace(spark, args).open().inventory()
+
+
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made queries over a folder of input tables."""
     run = all_queries()[args.name]
@@ -184,13 +210,13 @@ def _table(spark: SparkSession, args: Arguments) -> Table:
 
 
 def _stored_table(spark: SparkSession, args: Arguments) -> Table:
-    """A table that must exist. With --schema, one that the catalog has lost is registered again."""
+    """A table that must exist. With --schema, files that have no definition are registered."""
     table = _table(spark, args)
     staging.resume(table)
-    if table.exists():
+    if table.reopen():
         return table
     if not args.schema:
-        raise TarnhouseError(f"the catalog has no {table}; give --schema to register its files")
+        raise TarnhouseError(f"there is no {table}; give --schema to register its files")
     return table.recover(args.schema, args.partition_by)
 
 
@@ -227,7 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     table = options(warehouse)
     table.add_argument("--table", required=True)
     stored = options(table)
-    stored.add_argument("--schema", help="the table's columns, if the catalog has lost them")
+    stored.add_argument("--schema", help="the table's columns, if it has no stored definition")
     stored.add_argument("--partition-by", nargs="+", default=[], help="goes with --schema")
     source = options()
     source.add_argument("--source", required=True, help="URI of the input file or folder")
@@ -274,6 +300,10 @@ def _parser() -> argparse.ArgumentParser:
     command(erase, stored, source)
     option = command(compact, stored)
     option("--target-bytes", type=int, default=upkeep.DEFAULT_FILE_BYTES)
+    option = command(cluster, stored)
+    option("--by", nargs="+", required=True, help="the columns to cluster on")
+    option("--target-bytes", type=int, default=upkeep.DEFAULT_FILE_BYTES)
+    command(repair, stored, source)
     option = command(expire, stored)
     option("--keep-days", type=int, required=True)
     option("--today", type=date.fromisoformat, default=date.today())
@@ -284,6 +314,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--to-namespace", required=True)
     command(recover, stored)
 
+    command(tables, warehouse)
+    option = command(script, warehouse)
+    option("file", type=Path)
     option = command(sql, warehouse)
     option("statement")
     option("--param", type=_name_and_value, action="append", default=[], metavar="NAME=VALUE")

@@ -1,8 +1,11 @@
 """Defining namespaces and tables, and what the catalog then knows about them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.catalog import Namespace
 from tarnhouse.catalog.partitions import is_storable
 from tarnhouse.queries.workspace import (
     DAY_TABLE,
@@ -167,3 +170,41 @@ def recover_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 RECOVER_CATALOG_SQL = f"""
 SELECT dt, count(*) AS c, min(id) AS min_id, max(id) AS max_id FROM {DAY_TABLE} GROUP BY dt
 """
+
+
+def reopen_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go on loading tables that a later run finds from the warehouse root alone, and list them."""
+    feed, plain = (read_dataset(spark, data_dir, name) for name in ("dated_rows", "plain_rows"))
+    first = new_namespace(spark)
+    first.table("evolved").rebuild(plain, RECORD).add_column("note", "STRING")
+    early = day_records(feed.where(landed_before(MARCH)))
+    first.table("daily").rebuild(early, DATED_RECORD, ["dt"]).add_column("batch_id", "BIGINT")
+    first.table("unloaded").create(RECORD, location=first.table("unloaded").folder)
+    first.table("gone").rebuild(plain, RECORD).drop()
+    first.close()
+
+    later = Namespace(spark.newSession(), first.warehouse, first.name).open()
+    later.table("evolved").append(read_dataset(spark, data_dir, "noted_rows"))
+    later.table("daily").append(day_records(feed.where(~landed_before(MARCH)), "batch_id"))
+    return replace(later, spark=spark).inventory(filled=True).drop("folder")
+
+
+REOPEN_WAREHOUSE_SQL = f"""
+WITH counts(table_name, names, row_count, filled) AS (
+    SELECT 'evolved', ['id', 'label', 'note'], count(*), [count(id), count(label), count(note)]
+    FROM {EVOLVED_TABLE}
+    UNION ALL
+    SELECT 'daily', ['id', 'dt', 'label', 'batch_id'], count(*),
+           [count(id), count(dt), count(label), count(batch_id) FILTER (landed_at >= '2026-03-01')]
+    FROM dated_rows WHERE dt IS DISTINCT FROM ''
+    UNION ALL SELECT 'unloaded', ['id', 'label'], 0, [0, 0]
+), listed AS (
+    SELECT table_name, unnest(names) AS column_name, generate_subscripts(names, 1)::INT AS ordinal,
+           row_count, unnest(filled) AS filled_rows
+    FROM counts
+)
+SELECT table_name, column_name, ordinal,
+       if(column_name LIKE '%id', 'bigint', 'string') AS data_type,
+       column_name = 'dt' AS is_partition, row_count, filled_rows
+FROM listed
+"""

@@ -118,3 +118,13 @@ def unusual_batches(
     """Rank the batches since `new_since` by how far they stray from their sender's earlier ones."""
     feed, claims = (read_dataset(spark, data_dir, name) for name in ("dated_rows", "deliveries"))
     return anomalies.rank_unusual_batches(feed, claims, new_since)
+
+
+def unusual_partner_batches(
+    spark: SparkSession, data_dir: str, new_since: datetime = datetime(2026, 2, 19)
+) -> DataFrame:
+    """Rank the partners' new batches against each partner's own habits; they declare no counts."""
+    feed = read_dataset(spark, data_dir, "partner_rows")
+    notices = read_dataset(spark, data_dir, "partner_deliveries")
+    claims = notices.withColumn("declared_rows", F.lit(None).cast("bigint"))
+    return anomalies.rank_unusual_batches(feed, claims, new_since)

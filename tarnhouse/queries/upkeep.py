@@ -1,4 +1,4 @@
-"""Keeping tables in shape: compaction, retention, layout changes and summaries."""
+"""Keeping tables in shape: compaction, clustering, repairs, retention, layouts and summaries."""
 
 from datetime import date, datetime
 
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tarnhouse.catalog.partitions import in_partitions
 from tarnhouse.functions.days import parse_day
 from tarnhouse.jobs.daily_summary import DAY_FOLDER, build_summary, refresh_summary
-from tarnhouse.operators import upkeep
+from tarnhouse.operators import clustering, repairs, upkeep
 from tarnhouse.operators.reads import count_rows, partition_counts
 from tarnhouse.plans.joins import lookup_join
+from tarnhouse.plans.ordering import number_rows
 from tarnhouse.plans.scratch import materialize
 from tarnhouse.queries.workspace import (
     DAY_TABLE,
@@ -48,6 +49,43 @@ def compact_partitions(
     return report
 
 
+def cluster_table(
+    spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("id", "landed_at")
+) -> DataFrame:
+    """Rearrange the feed's files for lookups by id and by time; show each row with its file."""
+    table = new_namespace(spark).table("feed").create(SCHEMAS["dated_rows"])
+    table.append(read_dataset(spark, data_dir, "dated_rows"))
+    clustering.cluster(table, columns, least_files=81)
+    names = upkeep.data_files(table).select(F.substring_index("path", "/", -1).alias("file"))
+    rows = table.read().withColumn("file", F.col("_metadata.file_name"))
+    numbered = lookup_join(rows, number_rows(names, ["file"], "file_no"), ["file"])
+    return numbered.drop("file").withColumn("file_no", F.col("file_no").cast("int"))
+
+
+def repair_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend miswritten days and labels in the loaded feed, moving rows to their true partitions."""
+    table = load_day_table(new_namespace(spark), read_dataset(spark, data_dir, "dated_rows"))
+    repairs.repair_values(table, read_dataset(spark, data_dir, "label_tree"))
+    return table.read()
+
+
+REPAIR_FEED_VALUES_SQL = f"""
+WITH spellings AS (
+    SELECT nfc_normalize(lower(trim(label, ' '))) AS key, max(label) AS spelling
+    FROM label_tree GROUP BY key HAVING count(*) = 1
+), shaped AS (
+    SELECT *, regexp_replace(trim(dt, ' '), '[0-9]', '9', 'g') AS shape,
+           regexp_replace(dt, '[^0-9]', '', 'g') AS digits,
+           concat_ws('-', digits[1:4], digits[5:6], digits[7:8]) AS day
+    FROM {DAY_TABLE}
+)
+SELECT id, if(shape IN ('9999-99-99', '9999/99/99', '99999999')
+              AND TRY_CAST(day AS DATE) IS NOT NULL, day, dt) AS dt,
+       coalesce(spelling, label) AS label
+FROM shaped LEFT JOIN spellings ON key = nfc_normalize(lower(trim(label, ' ')))
+"""
+
+
 def expire_partitions(
     spark: SparkSession, data_dir: str, today: date = date(2026, 3, 5), keep_days: int = 30
 ) -> DataFrame:

@@ -106,6 +106,8 @@ def _feed_tables(pick: random.Random) -> dict[str, list[tuple]]:
         "noted_rows": [(some_id(), pick.choice(LABELS), pick.choice(NOTES)) for _ in range(100)]
         + [(None, None, None)],
         "dated_rows": feed,
+        "partner_rows": feed,
+        "partner_deliveries": [(no, "xy"[no % 2], datetime(2026, 1, 1)) for no in range(5, 45)],
         "deliveries": _with_copies(pick, [manifest(batch_id) for batch_id in range(5, 45)]),
         "row_changes": _with_copies(pick, changes),
         "label_tree": tree,

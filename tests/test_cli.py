@@ -36,6 +36,8 @@ def test_a_table_through_its_whole_life(run, namespace, tmp_path):
     table, on = namespace.table("partitioned_demo"), "--table partitioned_demo"
     assert run("partitioned-load --source @row_changes") == 0
     assert run(f"merge {on} --source @row_changes") == 0
+    assert not table.sibling("unusable").read().isEmpty()
+    assert run(f"repair {on} --source @label_tree") == 0
     assert run(f"erase {on} --source @noted_rows") == 0
     assert run(f"expire {on} --today 2026-03-05 --keep-days 30") == 0
     assert run(f"compact {on}") == 0
@@ -80,19 +82,31 @@ def test_feed_commands_fill_their_table(run, table, data_dir, tmp_path, command)
     assert not table.read().isEmpty()
 
 
-def test_a_failed_check_ends_the_process_with_status_1(data_dir):
-    command = f"query check_daily_volume --strict --master local[2] --data {data_dir}"
-    done = subprocess.run(
-        [sys.executable, "-m", "tarnhouse", *command.split()],
+def in_a_new_process(*words: str) -> subprocess.CompletedProcess:
+    return subprocess.run(
+        [sys.executable, "-m", "tarnhouse", *words, "--master", "local[2]"],
         cwd=Path(__file__).parents[1],
         capture_output=True,
         text=True,
         timeout=300,
     )
+
+
+def test_a_failed_check_ends_the_process_with_status_1(data_dir):
+    done = in_a_new_process("query", "check_daily_volume", "--strict", "--data", data_dir)
     assert done.returncode == 1
     assert "query: check of daily volume failed" in done.stderr
 
 
+def test_a_new_process_finds_a_table_by_its_name_alone(namespace, table):
+    table.create(DATED_RECORD, ["dt"]).insert_values([(1, "01", "a")])
+    table.add_column("note", "STRING")
+    where = "--warehouse", namespace.warehouse, "--namespace", namespace.name
+    done = in_a_new_process("sql", f"SELECT * FROM {table}", *where)
+    printed = done.stdout.replace(" ", "").splitlines()
+    assert printed[1:4:2] == ["|id|dt|label|note|", "|1|01|a|NULL|"]
+
+
 def test_object_store_settings_follow_the_endpoint_and_hold_no_credentials():
     assert object_store_settings("http://store.example:9000") == {
         "spark.hadoop.fs.s3a.endpoint": "http://store.example:9000",

@@ -4,15 +4,15 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tarnhouse.operators import anomalies, forecasting, profiling, sampling, sketches
-from tarnhouse.queries import profiles
-from tarnhouse.session import temporary_settings
+from tarnhouse.queries import checks, profiles
 from tarnhouse.sources.datasets import DATED_RECORD, RECORD, SCHEMAS
-from tests.support import at, bag
+from tests.support import at, bag, temporary_settings
 
 FEED = SCHEMAS["dated_rows"]
 FIRST = date(2026, 1, 1)
@@ -109,6 +109,49 @@ def test_each_copy_of_a_row_is_as_likely_to_be_drawn_as_a_unique_row(frame):
         assert drawn[(label,)] / (3000 * copies) == pytest.approx(5 / len(members), abs=0.025)
 
 
+def test_the_estimating_queries_agree_with_exact_answers_on_the_feed(spark, data_dir):
+    feed = [tuple(row) for row in spark.read.parquet(f"{data_dir}/dated_rows.parquet").collect()]
+    days = defaultdict(list)
+    for row in feed:
+        days[row[1]].append(row)
+
+    distinct = profiles.approx_distinct_ids(spark, data_dir).collect()
+    for row in distinct:
+        exact = len({id for id, *_ in days[row.dt]} - {None})
+        assert (row.row_count, row.ids_day) == (len(days[row.dt]), pytest.approx(exact, 0.05, 2))
+    quantiles = profiles.approx_delay_quantiles(spark, data_dir).collect()
+    for dt, row_count, median, *_ in quantiles:
+        delays = [(row[4] - datetime.fromisoformat(dt)) // timedelta(seconds=1) for row in days[dt]]
+        assert sum(delay < median for delay in delays) <= 0.51 * row_count
+        assert sum(delay <= median for delay in delays) >= 0.49 * row_count
+    assert len(distinct) == len(quantiles) > 50
+
+    labels = Counter(row[2] for row in feed if row[2] is not None)
+    frequent = dict(profiles.approx_frequent_labels(spark, data_dir).collect())
+    assert frequent.keys() >= {label for label, n in labels.items() if n >= 0.005 * labels.total()}
+    assert all(abs(n - labels[label]) <= 0.001 * len(feed) for label, n in frequent.items())
+
+    sample = bag(profiles.sample_partitions(spark, data_dir))
+    assert sample <= Counter(feed)
+    assert Counter(row[1] for row in sample.elements()) == {d: len(days[d][:20]) for d in days}
+
+
+def test_the_most_unusual_batches_of_the_feed_contradict_their_manifests(spark, data_dir):
+    failed = {r.batch_id for r in checks.check_row_count(spark, data_dir).collect() if not r.passed}
+    ranking = sorted(profiles.unusual_batches(spark, data_dir).collect())
+    is_faulty = [row.batch_id in failed for row in ranking]
+    assert sum(is_faulty[:3]) / 3 > 2 * sum(is_faulty) / len(is_faulty)
+
+
+def test_partner_batches_without_rows_rank_among_the_most_unusual(spark, data_dir):
+    larger = str(Path(data_dir).with_name("sf0.01"))
+    filled = bag(spark.read.parquet(f"{larger}/partner_rows.parquet").select("batch_id").distinct())
+    ranking = profiles.unusual_partner_batches(spark, larger).collect()
+    ranks = [row["rank"] for row in ranking if (row.batch_id,) not in filled]
+    assert ranks
+    assert max(ranks) <= len(ranking) / 8
+
+
 def test_fingerprints_of_two_loads_add_up(frame, feed_rows):
     def fingerprint(rows: list[tuple]) -> int:
         return profiling.fingerprints(frame(rows, FEED), [], ["id", "label"]).first().fingerprint

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarnhouse.errors import UnknownVersion
-from tarnhouse.operators import updates, upkeep
+from tarnhouse.operators import clustering, repairs, updates, upkeep
 from tarnhouse.operators.versions import VersionedTable
-from tarnhouse.queries.upkeep import compact_partitions
+from tarnhouse.queries.upkeep import cluster_table, compact_partitions
 from tarnhouse.queries.workspace import DAY_TABLE
 from tarnhouse.sources.datasets import DATED_RECORD, RECORD, SCHEMAS
 from tests.support import assert_matches_sql, at, bag, files_of
@@ -116,6 +116,44 @@ def test_the_compaction_query_reports_one_file_per_day_and_the_same_rows(spark,
     assert_matches_sql(report.drop("files_before"), expected, awkward_dir)
 
 
+def test_clustered_files_are_even_and_mostly_skippable_on_both_columns(spark, data_dir):
+    result = cluster_table(spark, data_dir)
+    assert_matches_sql(result.drop("file_no"), "FROM dated_rows", data_dir)
+    rows = result.toPandas()
+    sizes = rows.file_no.value_counts()
+    assert sorted(sizes.index) == list(range(1, len(sizes) + 1))
+    assert len(sizes) >= 64
+    assert sizes.max() <= 3 * sizes.mean()
+    for column in ("id", "landed_at"):
+        spans = rows.groupby("file_no")[column].agg(["min", "max"]).dropna().values
+        spanning = sum(rows[column].dropna().between(low, high).mean() for low, high in spans)
+        assert spanning / len(sizes) <= 1 / 3
+
+
+def test_a_mass_of_equal_rows_is_clustered_into_several_files(table):
+    table.create(RECORD).insert_values([(0, "hot")] * 400 + [(None, None)])
+    clustering.cluster(table, ["label", "id"], least_files=4)
+    assert len(files_of(table)) == 4
+    assert bag(table) == Counter({(0, "hot"): 400, (None, None): 1})
+
+
+def test_a_repair_moves_rows_lists_its_corrections_and_spares_sound_days(table, frame):
+    sound = [(1, "2026-01-01", "Café"), (2, "2026/02/30", "ab"), (3, "2026-01/02", None)]
+    broken = [(4, " 2026/01/02", " CAFE\u0301"), (4, "20260102", "Café"), (5, None, "café")]
+    table.create(DATED_RECORD, ["dt"]).insert_values(sound + broken)
+    before, labels = files_of(table), frame([("Café",), ("AB",), ("Ab",)], "label STRING")
+    for _ in range(2):
+        assert set(bag(repairs.repair_values(table, labels))) == {
+            ("dt", " 2026/01/02", "2026-01-02", 1),
+            ("dt", "20260102", "2026-01-02", 1),
+            ("label", " CAFE\u0301", "Café", 1),
+            ("label", "café", "Café", 1),
+        }
+    assert bag(table) == Counter([*sound, *[(4, "2026-01-02", "Café")] * 2, (5, None, "Café")])
+    assert len(before & files_of(table)) == 3
+    assert len(files_of(table)) == len(table.partitions()) == 5
+
+
 def test_a_migration_keeps_the_tables_properties_and_runs_only_once(loaded):
     loaded.set_property("team", "billing")
     assert upkeep.migrate(loaded, {"key": F.col("id")})
