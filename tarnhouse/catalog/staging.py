@@ -121,6 +121,7 @@ def _decide(table: Table, staged: Table, clear: list[Partition] | str) -> None:
     change = {
         "staged": staged.name,
         "clear": clear,
+        "fill": list(staged.partitions()) if new.partition_by else [],
         "columns": columns.toDDL(),
         "partition_by": new.partition_by,
     }
@@ -139,7 +140,7 @@ def _publish(table: Table, old: Definition) -> None:
     new = replace(old, columns=change["columns"], partition_by=change["partition_by"], change=None)
     target.register(new)
     storage.move_data_files(table.spark, staged.folder, new.location or table.folder)
-    target.sync_partitions()
+    target.add_partitions(change["fill"])
     target.refresh()
     table.store_definition(new)
     staged.drop()

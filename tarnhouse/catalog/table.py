@@ -289,6 +289,10 @@ class Table:
         if self.describe().partition_by:
             self.spark.sql(f"REPAIR TABLE {self.sql_name} SYNC PARTITIONS")
 
+    def add_partitions(self, partitions: Collection[Partition]) -> None:
+        """List partitions whose folders are in place, without looking at any other."""
+        self._alter_partitions("ADD IF NOT EXISTS", " ", list(partitions))
+
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         """Remove partitions from the catalog and their rows from storage."""
         if not partitions:
@@ -301,13 +305,10 @@ class Table:
             # return with the next append to it.
             no_rows = literal_rows(self.spark, [], self.read().drop(*info.partition_by).schema)
             for partition in listed:
-                clause, values = _partition_clauses(info.partition_by, [partition])
+                (clause,), values = _partition_clauses(info.partition_by, [partition])
                 empty = f"{self._insert('static')} {clause} BY NAME SELECT * FROM {{rows}}"
                 self.spark.sql(empty, values, rows=no_rows)
-        for first in range(0, len(listed), _PARTITIONS_PER_STATEMENT):
-            some = listed[first : first + _PARTITIONS_PER_STATEMENT]
-            clauses, values = _partition_clauses(info.partition_by, some)
-            self._alter(f"DROP IF EXISTS {clauses}", values)
+        self._alter_partitions("DROP IF EXISTS", ", ", listed)
 
     # Reads
 
@@ -453,6 +454,12 @@ class Table:
     def _alter(self, action: str, values: Mapping[str, str | None] | None = None) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name} {action}", values)
 
+    def _alter_partitions(self, action: str, separator: str, partitions: list[Partition]) -> None:
+        for first in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
+            some = partitions[first : first + _PARTITIONS_PER_STATEMENT]
+            clauses, values = _partition_clauses(self.describe().partition_by, some)
+            self._alter(f"{action} {separator.join(clauses)}", values)
+
     def _insert(self, overwrite: str | None = None) -> str:
         """The start of an INSERT that depends neither on session settings nor on earlier writes."""
         # By default all writes to a table share one work folder, and a commit would also publish
@@ -513,7 +520,7 @@ def _require_partition_columns(schema: T.StructType, partition_by: Sequence[str]
 
 def _partition_clauses(
     columns: Sequence[str], partitions: Collection[Partition]
-) -> tuple[str, dict[str, str | None]]:
+) -> tuple[list[str], dict[str, str | None]]:
     """One PARTITION clause per partition, and the values for their parameter markers."""
     clauses, values = [], {}
     for partition in partitions:
@@ -523,4 +530,4 @@ def _partition_clauses(
             values[marker] = value
             terms.append(f"{quoted(column)} = :{marker}")
         clauses.append(f"PARTITION ({', '.join(terms)})")
-    return ", ".join(clauses), values
+    return clauses, values

@@ -117,7 +117,7 @@ class IncrementalLoad:
         if last.target not in (None, self._target):
             raise UnsafeWrite(
                 f"{self._progress} belongs to an earlier {self.table}, which was dropped or "
-                "rebuilt; to load it all again, drop the table's side tables"
+                "rebuilt; to load it all again, truncate the table's side tables"
             )
         if last.finished:
             return Run(last.run_no + 1, last.through, None)

@@ -131,7 +131,7 @@ class Ingestion:
         if not begun.where(F.col("target") != self._target).isEmpty():
             raise UnsafeWrite(
                 f"{self.files} belongs to an earlier {self.table}, which was dropped or rebuilt; "
-                "to load it all again, drop the table's side tables"
+                "to load it all again, truncate the table's side tables"
             )
 
     def _parsed(self, lines: DataFrame) -> DataFrame:

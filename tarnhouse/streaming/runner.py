@@ -41,6 +41,6 @@ def _require_same_table(table: Table, progress: str) -> None:
     if noted is not None and storage.is_occupied(table.spark, progress):
         raise UnsafeWrite(
             f"{progress} belongs to an earlier {table}, which was dropped or rebuilt; to load it "
-            "all again, remove that folder and drop the table's side tables"
+            "all again, remove that folder and truncate the table's side tables"
         )
     storage.replace_text(table.spark, note, identity)
