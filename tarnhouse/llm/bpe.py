@@ -40,7 +40,7 @@ OUTPUTS = {
 }
 
 # A partition with more text than this gets several indexes, one after another.
-_INDEX_BYTES = 16 * 2**20
+_INDEX_BYTES = 6 * 2**20
 _OUTPUT_BYTES = 2**20
 
 # Symbols that are no tokens: the gap between two pre-tokens, and the right half of a merged pair.

@@ -33,7 +33,7 @@ SPACE = "▁"
 
 # How far a character without a piece scores below the rarest piece.
 _FALLBACK_PENALTY = 10.0
-_SLICE_BYTES = 16 * 2**20
+_SLICE_BYTES = 8 * 2**20
 _TRIE_BYTES = 2**19
 _POINT_BITS = 21
 
