@@ -26,6 +26,9 @@ _LEVELS = {"size": 0.2, "declared_gap": 0.1, "delay": 0.3, "duration": 0.3}
 # The least variance assumed for a sender's time of day on the unit circle: about an hour.
 _LEAST_CLOCK_VARIANCE = (2 * math.pi / 24) ** 2
 
+# The fewest batches from which a sender's own habits are estimated.
+_LEAST_BATCHES = 5
+
 # A normal distribution's middle 80% span this many standard deviations.
 _DECILE_SPAN = 2.563
 
@@ -35,16 +38,17 @@ def rank_unusual_batches(
 ) -> DataFrame:
     """Every batch that arrived at or after `new_since`, the most unusual first.
 
-    Earlier batches show what is normal; a sender with fewer than `least_history` of them is held
-    against all senders together. `score` combines the deviations, one column per trait, and
-    `main_trait` names the greatest. Rows without a batch id belong to no batch.
+    Earlier batches show what is normal; a sender with fewer than `least_history` of them is also held
+    against its own new batches, or against all senders if it has hardly any. `score` combines the
+    deviations, one column per trait, and `main_trait` names the greatest. Rows without a batch id
+    belong to no batch.
     """
-    batches = _describe_batches(feed, manifests, new_since)
-    past = batches.where(~F.col("is_new"))
+    batches = _describe_batches(feed, manifests, new_since, least_history)
+    past = batches.where("sets_norm")
     usual = _usual_traits()
     everyone = past.agg(*usual).first().asDict()
     per_sender = past.groupBy("sender").agg(F.count("*").alias("history"), *usual)
-    per_sender = per_sender.where(F.col("history") >= least_history)
+    per_sender = per_sender.where(F.col("history") >= _LEAST_BATCHES)
     new = lookup_join(batches.where("is_new"), per_sender, ["sender"], null_matches=True)
     new = new.withColumns(
         {name: F.coalesce(name, F.lit(value).cast("double")) for name, value in everyone.items()}
@@ -73,7 +77,9 @@ def rank_unusual_batches(
     return number_rows(report, ["_descending", "batch_id"], "rank").drop("_descending")
 
 
-def _describe_batches(feed: DataFrame, manifests: DataFrame, new_since: datetime) -> DataFrame:
+def _describe_batches(
+    feed: DataFrame, manifests: DataFrame, new_since: datetime, least_history: int
+) -> DataFrame:
     """One row per batch with its traits. The feed is read once, and reduced to batch and label."""
     day = parse_day(F.col("dt"))
     counts = {
@@ -105,6 +111,11 @@ def _describe_batches(feed: DataFrame, manifests: DataFrame, new_since: datetime
             .fillna(0, list(counts))
             .withColumns({"arrived_at": arrived_at, "is_new": arrived_at >= instant(new_since)})
         )
+        is_old = ~F.col("is_new")
+        history = batches.groupBy("sender").agg(F.count_if(is_old).alias("old_batches"))
+        batches = lookup_join(batches, history, ["sender"], null_matches=True).withColumn(
+            "sets_norm", is_old | (F.col("old_batches") < least_history)
+        )
         levels = {
             "size": F.log1p("row_count"),
             "declared_gap": F.log1p("row_count") - F.log1p("declared_rows"),
@@ -116,9 +127,9 @@ def _describe_batches(feed: DataFrame, manifests: DataFrame, new_since: datetime
 
 
 def _new_labels(per_label: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per batch, the rows whose label occurs in none of its sender's other past batches."""
-    used = lookup_join(per_label, batches.select("batch_id", "sender", "is_new"), ["batch_id"])
-    is_past = (~F.col("is_new")).cast("int")
+    """Per batch, the rows whose label occurs in no other batch that sets its sender's norm."""
+    used = lookup_join(per_label, batches.select("batch_id", "sender", "sets_norm"), ["batch_id"])
+    is_past = F.col("sets_norm").cast("int")
     familiar = used.groupBy("sender", "label_hash").agg(F.sum(is_past).alias("past_batches"))
     return (
         lookup_join(used, familiar, ["sender", "label_hash"], null_matches=True)

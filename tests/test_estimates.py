@@ -136,11 +136,15 @@ def test_the_estimating_queries_agree_with_exact_answers_on_the_feed(spark, data
     assert Counter(row[1] for row in sample.elements()) == {d: len(days[d][:20]) for d in days}
 
 
-def test_the_most_unusual_batches_of_the_feed_contradict_their_manifests(spark, data_dir):
-    failed = {r.batch_id for r in checks.check_row_count(spark, data_dir).collect() if not r.passed}
+def test_the_feeds_new_batches_are_ranked_with_miscounted_ones_near_the_top(spark, data_dir):
+    counts = {row.batch_id: row for row in checks.check_row_count(spark, data_dir).collect()}
     ranking = sorted(profiles.unusual_batches(spark, data_dir).collect())
-    is_faulty = [row.batch_id in failed for row in ranking]
-    assert sum(is_faulty[:3]) / 3 > 2 * sum(is_faulty) / len(is_faulty)
+    assert [row.score for row in ranking] == sorted((row.score for row in ranking), reverse=True)
+    for rank, row in enumerate(ranking, start=1):
+        assert (row["rank"], row.row_count) == (rank, counts[row.batch_id].actual)
+        assert row.arrived_at >= datetime(2026, 2, 19)
+    miscounted = [row["rank"] for row in ranking if not counts[row.batch_id].passed]
+    assert max(miscounted) <= len(ranking) / 4
 
 
 def test_partner_batches_without_rows_rank_among_the_most_unusual(spark, data_dir):
