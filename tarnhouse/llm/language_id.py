@@ -54,9 +54,19 @@ class Centroids:
 
 
 def fit(
-    labelled: DataFrame, centroids_per_language: int = 4, sample_per_language: int = 1000
+    labelled: DataFrame,
+    centroids_per_language: int = 4,
+    sample_per_language: int = 1000,
+    max_centroids: int = 512,
 ) -> Centroids:
-    """Learn from `text` and `lang`. Rows with a null `lang` or without a letter teach nothing."""
+    """Learn from `text` and `lang`. Rows with a null `lang` or without a letter teach nothing.
+
+    Each centroid adds 1 MiB to the model that is broadcast, so needing more than `max_centroids`
+    is an error.
+    """
+    n_languages = labelled.agg(F.count_distinct("lang")).first()[0]
+    if n_languages * centroids_per_language > max_centroids:
+        raise ValueError(f"{n_languages} languages need more than {max_centroids} centroids")
     examples = labelled.select("lang", text_of().alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )

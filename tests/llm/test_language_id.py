@@ -49,6 +49,11 @@ def test_nothing_to_learn_from_and_nothing_to_identify(frame, model):
     assert language_id.identify(frame([], DOCS), model).collect() == []
 
 
+def test_a_model_too_large_to_broadcast_is_refused(frame):
+    with pytest.raises(ValueError, match="2 languages need more"):
+        language_id.fit(frame(STYLES, LABELLED), max_centroids=7)
+
+
 def test_the_query_is_right_on_held_out_documents(spark, data_dir):
     truth = column_of(read_table(spark, data_dir, "documents"), "lang")
     rows = queries.document_languages(spark, data_dir).collect()
