@@ -235,7 +235,9 @@ def test_a_repeated_load_completes_a_half_committed_one(table, frame):
     append_once(table, frame(rows, DATED_RECORD), 2)
     _cut_commit_short(table)
     append_once(table, frame(rows, DATED_RECORD), 2)
-    assert bag(table) == Counter([(*rows[0], 1), *[(*row, 2) for row in rows]])
+    assert bag(table) == Counter([rows[0], *rows])
+    numbered = table.read(bookkeeping=True)
+    assert bag(numbered) == Counter([(*rows[0], 1), *[(*row, 2) for row in rows]])
 
     table.drop()
     append_once(table.ensure(DATED_RECORD, ["dt"]), frame(rows, DATED_RECORD), 2)
