@@ -51,8 +51,9 @@ _STEP = 0.5
 _DAMPING = 4.0
 
 _LONGEST_LISTED_WORD = 64
-_SCORING_BYTES = 6 * 2**20
-_TRAINING_BYTES = 16 * 2**20
+# The text that a task works on at a time. Its arrays take about twenty times as much.
+_SCORING_BYTES = 2 * 2**20
+_TRAINING_BYTES = 4 * 2**20
 _CHOICES_PER_BATCH = 1024
 
 
