@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tarnhouse.llm.columns import private_name
+from tarnhouse.llm.memory import release_memory
 from tarnhouse.schemas import as_struct
 from tarnhouse.session import shuffle_partitions
 from tarnhouse.workers import ship_package
@@ -37,6 +38,7 @@ def with_computed(
         for batch in batches:
             for columns in compute(batch):
                 yield _record_batch(columns, fields).to_struct_array()
+            release_memory()
 
     result = private_name("computed")
     added = {name: F.col(result)[name] for name in struct.names}
@@ -52,7 +54,8 @@ def map_batches(
     fields = to_arrow_schema(struct)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, fields) for columns in compute(batches))
+        yield from (_record_batch(columns, fields) for columns in compute(batches))
+        release_memory()
 
     return rows.mapInArrow(mapped, struct)
 

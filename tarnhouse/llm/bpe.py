@@ -21,6 +21,7 @@ from tokenizers import Tokenizer, decoders
 
 from tarnhouse.llm.batches import Columns, runs, slices, with_computed
 from tarnhouse.llm.columns import text_of
+from tarnhouse.llm.memory import broadcast_model
 from tarnhouse.llm.pre_tokens import FIRST_ADDED, PreTokenizer
 from tarnhouse.llm.words import (
     code_points,
@@ -56,7 +57,7 @@ def encode(
     text has no tokens. Every row is kept, repeated ones too, and an input column that is named like
     an output is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_file))
+    shared = broadcast_model(docs, Vocabulary(tokenizer_file))
 
     def encoded(batch: pa.Array) -> Iterator[Columns]:
         vocabulary = shared.value
@@ -80,7 +81,7 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     A null list gives the empty text. Ids that are null or not in the vocabulary are skipped.
     """
     vocabulary = Vocabulary(tokenizer_file)
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(rows, vocabulary)
 
     def decoded(batch: pa.ListArray) -> Iterator[Columns]:
         for first, end in runs(pc.list_value_length(batch).to_numpy(), _OUTPUT_BYTES):

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.llm.batches import Columns, slices, sum_vectors, with_computed
 from tarnhouse.llm.columns import text_of
+from tarnhouse.llm.memory import broadcast_model
 from tarnhouse.llm.words import code_points, offsets_of, owners, run_starts, segment_sums
 from tarnhouse.plans.joins import broadcast_if_small
 from tarnhouse.plans.scratch import Scratch
@@ -91,7 +92,7 @@ def identify(docs: DataFrame, model: Centroids, least_closeness: float = 0.5) ->
     rejects no text with a letter. Every row is kept, repeated ones too, and input columns named
     like an output are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs, model)
 
     def identified(batch: pa.Array) -> Iterator[Columns]:
         for texts in slices(batch, _SLICE_BYTES):

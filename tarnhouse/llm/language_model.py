@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tarnhouse.llm.batches import Columns, map_batches, slices, sum_vectors, with_computed
 from tarnhouse.llm.columns import private_name, text_of
 from tarnhouse.llm.counting import most_frequent
+from tarnhouse.llm.memory import broadcast_model
 from tarnhouse.llm.words import Words, combine, hashes_of, owners, run_starts, segment_sums
 from tarnhouse.plans.joins import lookup_join
 from tarnhouse.plans.scratch import materialize
@@ -161,7 +162,7 @@ def fit(training: DataFrame, steps: int = 6, lexicon_size: int = 2**18) -> Langu
         F.sum("n"), F.count("*"), F.max(F.when(F.col("word") == END, F.col("n")))
     ).first()
     lexicon = _lexicon(counts, lexicon_size, n_texts or 0)
-    shared = training.sparkSession.sparkContext.broadcast(lexicon)
+    shared = broadcast_model(training, lexicon)
     softmax = Softmax(_symbol_counts(counts, shared), np.zeros((_WEIGHT_ROWS, WIDTH), np.float32))
     # A task sends one gradient, so each should hold a full partition's worth of text.
     tasks = max(1, -(-texts.rdd.getNumPartitions() // steps))
@@ -179,7 +180,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     add-one unigram model. `n_known` counts the tokens seen in training. A null or empty text is the
     end token alone. Rows with a null or repeated id are each scored; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.lexicon, model.softmax))
+    shared = broadcast_model(docs, (model.lexicon, model.softmax))
 
     def scored(batch: pa.Array) -> Iterator[Columns]:
         for texts in slices(batch, _SCORING_BYTES):
@@ -278,7 +279,7 @@ def _symbol_counts(counts: DataFrame, lexicon: Broadcast) -> np.ndarray:
 
 def _updated(softmax: Softmax, texts: DataFrame, lexicon: Broadcast) -> Softmax:
     """One step along the gradient, scaled for each weight as in iterative scaling."""
-    current = texts.sparkSession.sparkContext.broadcast(softmax)
+    current = broadcast_model(texts, softmax)
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for part in slices(batch["text"], _TRAINING_BYTES):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.batches import Columns, slices, sum_vectors, with_computed
+from tarnhouse.llm.memory import broadcast_model
 from tarnhouse.llm.set_sketch import shingle_hashes
 from tarnhouse.plans.joins import lookup_join
 
@@ -38,7 +39,7 @@ def prefix_lists(sets: DataFrame, shingle_words: int, threshold: Fraction) -> Da
     counts = sum_vectors(sets.select("text"), counters, count, np.float32)
     # One byte per counter, on a logarithmic scale on which only a single occurrence is 0.
     scaled = np.ceil(8 * np.log2(np.maximum(counts, 1))).clip(max=255).astype(np.uint8)
-    shared = sets.sparkSession.sparkContext.broadcast(scaled)
+    shared = broadcast_model(sets, scaled)
     above, below = threshold.as_integer_ratio()
 
     def prefix(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

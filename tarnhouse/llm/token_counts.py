@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from tarnhouse.llm.batches import Columns, slices, with_computed
 from tarnhouse.llm.columns import text_of
+from tarnhouse.llm.memory import broadcast_model
 from tarnhouse.llm.words import (
     Words,
     code_points,
@@ -66,7 +67,7 @@ def count_tokens(docs: DataFrame, pieces: Mapping[str, float]) -> DataFrame:
     counts. A null or empty text has zeros. Every row is kept, repeated ones too, and an input
     column that is named like an output is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(PieceEndings(pieces))
+    shared = broadcast_model(docs, PieceEndings(pieces))
 
     def counted(batch: pa.Array) -> Iterator[Columns]:
         for texts in slices(batch, _SLICE_BYTES):

@@ -20,6 +20,7 @@ from tarnhouse.llm.batches import Columns, map_batches, slices, with_computed
 from tarnhouse.llm.columns import text_of
 from tarnhouse.llm.counting import most_frequent
 from tarnhouse.llm.kneser_ney import ENDING_BITS, START, ClassModels
+from tarnhouse.llm.memory import broadcast_model
 from tarnhouse.llm.words import Words, combine, hashes_of, owners, segment_sums
 from tarnhouse.plans.joins import broadcast_if_small, with_keys
 from tarnhouse.plans.scratch import Scratch
@@ -70,7 +71,7 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     A null text or one without words has the margin 0. Every row is kept, repeated ones too, and
     input columns named like an output are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(classifier)
+    shared = broadcast_model(docs, classifier)
 
     def scored(batch: pa.Array) -> Iterator[Columns]:
         fitted = shared.value
