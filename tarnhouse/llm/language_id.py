@@ -17,7 +17,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.batches import Columns, slices, sum_vectors, with_computed
@@ -74,7 +74,7 @@ def fit(
     idf = _inverse_frequencies(examples)
     with Scratch(labelled.sparkSession) as scratch:
         sample = _sample(examples, sample_per_language, scratch)
-        clusters = _clusters(sample, idf, centroids_per_language).toArrow()
+        clusters = _clusters(sample, idf, centroids_per_language, sample_per_language).toArrow()
     clusters = clusters.sort_by([("lang", "ascending"), ("cluster", "ascending")])
     vectors = np.frombuffer(b"".join(clusters["vector"].to_pylist()), np.float32)
     model = Centroids(
@@ -179,18 +179,14 @@ def _inverse_frequencies(examples: DataFrame) -> np.ndarray:
 
 
 def _sample(examples: DataFrame, per_language: int, scratch: Scratch) -> DataFrame:
-    """The distinct texts with the smallest hashes in each language; no other text is shuffled."""
+    """About `per_language` distinct texts of each language, by hash; no other text is shuffled."""
     hashed = examples.withColumn("lot", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    drawn = hashed.select("lang", "lot").distinct().withColumn("place", place)
-    limits = scratch.keep(
-        drawn.where(F.col("place") <= per_language).groupBy("lang").agg(F.max("lot").alias("last"))
-    )
-    limits = broadcast_if_small(limits, limits.count() * _LANGUAGE_BYTES)
-    return hashed.join(limits, "lang").where("lot <= last").dropDuplicates(["lang", "lot"])
+    sizes = scratch.keep(hashed.groupBy("lang").agg(F.count_distinct("lot").alias("n_texts")))
+    sized = hashed.join(broadcast_if_small(sizes, sizes.count() * _LANGUAGE_BYTES), "lang")
+    return sized.where(F.pmod("lot", "n_texts") < per_language).dropDuplicates(["lang", "lot"])
 
 
-def _clusters(sample: DataFrame, idf: np.ndarray, per_language: int) -> DataFrame:
+def _clusters(sample: DataFrame, idf: np.ndarray, per_language: int, max_texts: int) -> DataFrame:
     def vectors(batch: pa.Array) -> Iterator[Columns]:
         for texts in slices(batch, _SLICE_BYTES):
             grams = _NGrams(texts)
@@ -198,7 +194,7 @@ def _clusters(sample: DataFrame, idf: np.ndarray, per_language: int) -> DataFram
             yield [pa.ListArray.from_arrays(grams.offsets, flat) for flat in values]
 
     def cluster(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("lot")
+        rows = rows.sort_by("lot")[:max_texts]
         offsets = offsets_of(pc.list_value_length(rows["features"]).to_numpy())
         flat = (pc.list_flatten(rows[name]).to_numpy() for name in ("features", "weights"))
         found = [row.tobytes() for row in _spherical_k_means(*flat, offsets, per_language)]
