@@ -57,12 +57,26 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """Exactly one row of each group, with the smallest id, and with all its columns."""
+    """Exactly one row of each group, with the smallest id, and with all its columns.
+
+    Only the keys of rows that go or that repeat are looked up. While they fit in a broadcast, no
+    other text is shuffled.
+    """
     key = private_name("row")
-    leaders = _leaders(docs, shingle_words, threshold).where("row = leader")
-    kept = leaders.select(F.col("row").alias(key)).distinct()
-    once = docs.withColumn(key, row_key()).dropDuplicates([key])
-    return once.join(kept, key, "left_semi").drop(key)
+    leads = F.bool_or(F.col("row") == F.col("leader")).alias("leads")
+    leaders = _leaders(docs, shingle_words, threshold)
+    per_row = leaders.groupBy("row").agg(leads, F.count("*").alias("copies"))
+    surplus = materialize(per_row.where("copies > 1 OR NOT leads"))
+
+    def joined(listed: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_small(listed.select("row").toDF(key), listed.count() * _KEY_BYTES)
+        return docs.join(keys, row_key() == F.col(key), how)
+
+    single, repeated = joined(surplus, "left_anti"), surplus.where("leads")
+    if repeated.isEmpty():
+        return single
+    once = joined(repeated, "left_semi").withColumn(key, row_key()).dropDuplicates([key])
+    return single.union(once.drop(key))
 
 
 def _leaders(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
