@@ -14,7 +14,7 @@ Two documents are linked if the Jaccard similarity of their sets is `threshold`
 or repeat: each row goes by its own text, and a null id counts as the largest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache
@@ -29,13 +29,14 @@ from tarnhouse.llm import prefix_filter, set_sketch
 from tarnhouse.llm.batches import Columns, slices, with_computed
 from tarnhouse.llm.columns import private_name, row_key, text_of
 from tarnhouse.llm.components import connected_components
-from tarnhouse.plans.joins import broadcast_if_small, lookup_join, with_keys
+from tarnhouse.plans.joins import BROADCAST_BYTES, broadcast_if_small, lookup_join, with_keys
 from tarnhouse.plans.scratch import Scratch, materialize
 
 # Each pass over the prefix lists takes this many times the pivots of the one before.
 _PIVOT_GROWTH = 8
-# An upper estimate of a row key's size in a broadcast.
+# Upper estimates of the size of a row key, and of a set's id, in a broadcast.
 _KEY_BYTES = 128
+_ID_BYTES = 64
 
 
 def group_near_duplicates(
@@ -103,7 +104,11 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return (
         sketches.where("n_shingles > 0")
         .groupBy("digest", "n_shingles")
-        .agg(F.min("row").alias("row"), F.any_value("registers").alias("registers"))
+        .agg(
+            F.min("row").alias("row"),
+            F.any_value("registers").alias("registers"),
+            (F.count("*") > 1).alias("has_copies"),
+        )
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
@@ -113,6 +118,19 @@ def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("root", "set_id")).drop("root")
 
 
+def _passing(
+    pairs: DataFrame, values: DataFrame, test: Callable[[pa.StructArray], Iterator[Columns]]
+) -> DataFrame:
+    """The pairs (pivot, set_id) that pass `test`, which gets the `values` of both their sets."""
+    side = values.select("set_id", F.struct(*values.drop("set_id").columns))
+    # A pivot's values are joined last, so that they aren't shuffled once per member.
+    both = pairs.join(side.toDF("set_id", "of_member"), "set_id").join(
+        side.toDF("pivot", "of_pivot"), "pivot"
+    )
+    tested = with_computed(both, F.struct("of_pivot", "of_member"), "passes BOOLEAN", test)
+    return tested.where("passes").select("pivot", "set_id")
+
+
 @dataclass(frozen=True)
 class _Search:
     scratch: Scratch
@@ -139,10 +157,8 @@ class _Search:
         """(node, root) for each set that is linked, directly or not, to one with a smaller id."""
         keep = self.scratch.keep
         members = keep(self._bucket_members(sets))
-        involved = keep(with_keys(sets, members.select("set_id")))
-        keys = involved.select("row", "set_id", "n_shingles")
-        wanted = texts.join(broadcast_if_small(keys, keys.count() * _KEY_BYTES), "row")
-        texts = keep(wanted.drop("row").dropDuplicates(["set_id"]))
+        involved = self._among(sets, members)
+        texts = self._one_text_each(involved, texts)
 
         followers = members.where("set_id != pivot")
         links = self._confirmed(followers.select("pivot", "set_id"), involved, texts)
@@ -151,7 +167,7 @@ class _Search:
         followers = keep(_with_group(followers.where("n_members > 2"), roots))
         mixed = followers.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("is_mixed"))
         crowded = with_keys(followers, mixed.where("is_mixed").select("bucket"))
-        unsettled = keep(with_keys(texts, crowded.select("set_id")))
+        unsettled = self._among(texts, crowded)
         if unsettled.isEmpty():
             return roots
 
@@ -162,11 +178,25 @@ class _Search:
             entries = keep(prefix_filter.open_entries(keep(_with_group(entries, roots)), pivots))
             if entries.isEmpty():
                 return roots
-            links = keep(self._confirmed(prefix_filter.pivot_pairs(entries), involved, texts))
+            links = keep(self._confirmed(prefix_filter.pivot_pairs(entries), involved, unsettled))
             if not links.isEmpty():
                 roots = connected_components(roots.union(links), self.scratch)
             entries = entries.where("NOT is_pivot").drop("group", "is_pivot")
 
+    def _among(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Store the rows whose `set_id` is in `wanted`; the ids are counted before rows move."""
+        ids = self.scratch.keep(wanted.select("set_id").distinct())
+        ids = broadcast_if_small(ids, ids.count() * _ID_BYTES)
+        return self.scratch.keep(rows.join(ids, "set_id", "left_semi"))
+
+    def _one_text_each(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
+        """(set_id, n_shingles, text). Only a set with copies can find its row more than once."""
+        keys = sets.select("row", "set_id", "n_shingles", "has_copies")
+        found = texts.join(broadcast_if_small(keys, keys.count() * _KEY_BYTES), "row")
+        found = self.scratch.keep(found.drop("row"))
+        copied = self.scratch.keep(found.where("has_copies").dropDuplicates(["set_id"]))
+        return found.where("NOT has_copies").union(copied).drop("has_copies")
+
     def _bucket_members(self, sets: DataFrame) -> DataFrame:
         """(bucket, set_id, pivot, n_members) for the buckets with more than one set."""
         band_bytes = set_sketch.BAND_REGISTERS * set_sketch.REGISTER.itemsize
@@ -207,16 +237,10 @@ class _Search:
             sides = (side.field("text").cast(pa.binary()) for side in batch.flatten())
             yield [list(map(is_linked, *sides))]
 
-        pairs = pairs.distinct()
-        for source, columns, test in (
-            (sets, ["n_shingles", "registers"], estimated),
-            (texts, ["text"], verified),
-        ):
-            side = source.select("set_id", F.struct(*columns))
-            # A pivot's values are joined last, so that they aren't shuffled once per member.
-            both = pairs.join(side.toDF("set_id", "of_member"), "set_id").join(
-                side.toDF("pivot", "of_pivot"), "pivot"
-            )
-            tested = with_computed(both, F.struct("of_pivot", "of_member"), "passes BOOLEAN", test)
-            pairs = tested.where("passes").select("pivot", "set_id")
-        return pairs
+        sketches = sets.select("set_id", "n_shingles", "registers")
+        likely = self.scratch.keep(_passing(pairs.distinct(), sketches, estimated))
+        # With more pairs than this, the joins themselves leave out the texts that aren't needed.
+        if 2 * likely.count() * _ID_BYTES <= BROADCAST_BYTES:
+            ends = likely.select(F.explode(F.array("pivot", "set_id")).alias("set_id"))
+            texts = texts.join(F.broadcast(ends), "set_id", "left_semi")
+        return _passing(likely, texts.select("set_id", "text"), verified)

@@ -94,6 +94,16 @@ def test_exactly_one_row_of_each_group_stays(frame):
     assert bag(result.select("doc_id", "text")) == Counter(kept)
 
 
+def test_groups_are_the_same_where_no_key_fits_in_a_broadcast(frame, monkeypatch):
+    for size in ("_ID_BYTES", "_KEY_BYTES"):
+        monkeypatch.setattr(near_duplicates, size, 2**40)
+    pick = random.Random(6)
+    bases = [prose(pick, 200) for _ in range(5)]
+    docs = list(enumerate([*bases, *bases[:2], *(with_changes(pick, b, 1) for b in bases[1:4])]))
+    groups = near_duplicates.group_near_duplicates(frame(docs * 2, DOCS))
+    assert bag(groups) == all_pairs(docs, 5, 80) + all_pairs(docs, 5, 80)
+
+
 def test_an_empty_table(frame):
     assert near_duplicates.group_near_duplicates(frame([], DOCS)).collect() == []
 
