@@ -39,18 +39,53 @@ def assign_shards(
     second "s" and further bits. Only a shard of a single row can be over the limit. A null text has
     0 bytes, an empty table has no shards, and input columns named like an output are replaced.
     """
+    assigned, _ = _assign(docs, max_bytes, key)
+    return assigned
+
+
+def write_shards(
+    docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES, key: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Write one Parquet file per shard to `<folder>/shard=<name>/`, and return the stored rows.
+
+    There are at least as many tasks as shards, so a task's share doesn't grow with the table. It is
+    an error if `folder` exists.
+    """
+    assigned, n_buckets = _assign(docs, max_bytes, key)
+    bits = max(n_buckets - 1, 1).bit_length()
+    dealt = assigned.repartitionById(2**bits, _task_of(F.col("shard"), bits))
+    dealt.write.parquet(folder, partitionBy="shard", compression="zstd")
+    return docs.sparkSession.read.schema(assigned.schema).parquet(folder)
+
+
+def _task_of(shard: Column, bits: int) -> Column:
+    """The first `bits` of a shard's prefix, moved on by those of its overflow prefix.
+
+    Prefixes lie evenly apart, whereas a hash of the name would give some tasks many shards.
+    """
+
+    def moved_on(task: Column, prefix: Column) -> Column:
+        return task + F.conv(F.rpad(prefix, bits, "0"), 2, 10).cast("int")
+
+    return F.aggregate(F.split(shard, "s"), F.lit(0), moved_on)
+
+
+def _assign(docs: DataFrame, max_bytes: int, key: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with their shards, and the number of buckets, those that overflow included."""
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     home, salt, overflow = map(private_name, ("bucket", "salt", "overflow"))
-    placed, overflows = _with_bucket(docs, F.xxhash64(*map(named, key)), size, max_bytes, home)
+    hashed = F.xxhash64(*map(named, key))
+    placed, n_buckets, overflows = _with_bucket(docs, hashed, size, max_bytes, home)
     bucket = F.col(home)
     if overflows:
         is_over = _overflows(bucket, max_bytes)
         # Equal rows differ only in their position, which holds once they are stored.
         position = F.monotonically_increasing_id()
         salted = materialize(placed.where(is_over).withColumn(salt, position))
-        spread, _ = _with_bucket(salted, F.xxhash64(salt), size, max_bytes, overflow)
+        spread, n_extra, _ = _with_bucket(salted, F.xxhash64(salt), size, max_bytes, overflow)
+        n_buckets += n_extra
         extra = F.col(overflow)
         nested = extra.withField("name", F.concat(bucket["name"], extra["name"])).withField(
             "depth", bucket["depth"] + extra["depth"]
@@ -62,38 +97,29 @@ def assign_shards(
         "shard_depth": bucket["depth"],
         "shard_bytes": bucket["bytes"],
     }
-    return placed.withColumns(added).drop(home)
-
-
-def write_shards(
-    docs: DataFrame, folder: str, max_bytes: int = SHARD_BYTES, key: Sequence[str] = ("doc_id",)
-) -> DataFrame:
-    """Write one Parquet file per shard to `<folder>/shard=<name>/`, and return the stored rows.
-
-    It is an error if `folder` exists.
-    """
-    assigned = assign_shards(docs, max_bytes, key)
-    assigned.repartition("shard").write.parquet(folder, partitionBy="shard", compression="zstd")
-    return docs.sparkSession.read.schema(assigned.schema).parquet(folder)
+    return placed.withColumns(added).drop(home), n_buckets
 
 
 def _with_bucket(
     rows: DataFrame, hashed: Column, size: Column, max_bytes: int, column: str
-) -> tuple[DataFrame, bool]:
-    """Add each row's bucket as `column`, and say whether any bucket overflows."""
+) -> tuple[DataFrame, int, bool]:
+    """Add each row's bucket as `column`, count the buckets, and say whether any overflows."""
     hashed = F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
     sizes = rows.select(hashed.alias("hash"), size.alias("bytes"))
-    found, overflows = [], False
+    found, n_buckets, overflows = [], 0, False
     for depth, directory in _directories(sizes, max_bytes):
-        n_slots, n_over = directory.agg(
-            F.count("*"), F.count_if(_overflows(F.col("bucket"), max_bytes))
+        n_slots, n_named, n_over = directory.agg(
+            F.count("*"),
+            F.count_distinct("bucket.name"),
+            F.count_if(_overflows(F.col("bucket"), max_bytes)),
         ).first()
         slot, bucket = private_name("slot"), private_name("bucket")
         entries = broadcast_if_small(directory.toDF(slot, bucket), n_slots * _SLOT_BYTES)
         rows = rows.join(entries, _prefix(hashed, depth) == F.col(slot), "left").drop(slot)
         found.append(bucket)
+        n_buckets += n_named
         overflows |= n_over > 0
-    return rows.withColumn(column, F.coalesce(*found)).drop(*found), overflows
+    return rows.withColumn(column, F.coalesce(*found)).drop(*found), n_buckets, overflows
 
 
 def _directories(sizes: DataFrame, max_bytes: int) -> Iterator[tuple[int, DataFrame]]:

@@ -49,6 +49,15 @@ def test_a_hot_key_overflows_and_every_row_is_written_once(frame, tmp_path):
         sharding.write_shards(frame([], DOCS), str(folder))
 
 
+def test_no_task_writes_more_than_two_full_shards_even_under_a_hot_key(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("least(id, 2000) AS doc_id", "repeat('x', 10) AS text")
+    stored = sharding.write_shards(docs, str(tmp_path / "shards"), max_bytes=1000)
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    per_task = dict(stored.groupBy(task).sum("n_bytes").collect())
+    assert sum(per_task.values()) == 30_000
+    assert max(per_task.values()) <= 2000
+
+
 def test_an_empty_table_has_no_shards(frame, tmp_path):
     assert sharding.write_shards(frame([], DOCS), str(tmp_path / "shards")).collect() == []
 
