@@ -6,10 +6,12 @@
 3. A hit tells where the item would begin. The window of exactly the item's size is cut out there,
    and its similarity is the share of the item's shingle weight that it holds. A shingle weighs by
    its inverse frequency among the items, so a prompt that many items share counts for little.
+4. An edited copy may lie outside the radius, so every shingle of a document is also looked up among
+   the items' anchors: their rarest shingles, so many that no window reaches `threshold` without
+   one. The best window around each anchor is verified in the same way.
 
-Whole copies are always found, and so is every unbroken run with `threshold` of an item's shingles.
-Copies with changed words are found if a window stays within the radius. The corpus is only
-scanned; what is shuffled are the confirmed matches.
+So every item of which some window holds `threshold` is found, with its highest similarity. The
+corpus is only scanned; what is shuffled are the confirmed matches.
 
 Words are runs of letters and digits in lower case. Null texts and texts without words neither match
 nor are matched. An item shorter than a shingle must occur whole. Documents with a null or repeated
@@ -19,7 +21,7 @@ id are judged each by its own text, and a repeated item counts once.
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.llm import simhash
@@ -31,6 +33,8 @@ from tarnhouse.plans.scratch import Scratch, materialize
 # A longer item is covered by overlapping windows of the last width.
 WIDTHS = (1, 3, 5, 7, 9, 13, 19, 27, 39)
 _LONGEST_STRIDE = 4
+# Shares of an item's weight that are closer than this count as equal.
+_TOLERANCE = 1e-9
 
 # Upper estimates of a row's size in a broadcast.
 _ENTRY_BYTES = 64
@@ -85,7 +89,7 @@ def drop_contaminated(
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """A benchmark whose index is too large to broadcast is cut into parts, with a scan for each."""
+    """A benchmark whose index is too large to broadcast is cut into parts, with scans for each."""
     corpus = _with_words(docs.select(row_key().alias("row"), "text"))
     with Scratch(docs.sparkSession) as scratch:
         items = scratch.keep(_weighted_items(benchmark, matching))
@@ -179,6 +183,8 @@ def _similar_windows(
     index_bytes = items.agg(F.sum("index_bytes")).first()[0] or 0
     index = broadcast_if_small(_index(items, widths, matching.radius), index_bytes)
     weights = items.select(F.xxhash64("item").alias("item_no"), "item", "weights", "total_weight")
+    weights = broadcast_if_small(weights, index_bytes)
+    anchors = broadcast_if_small(_anchors(items, matching), index_bytes)
 
     last_start = F.greatest(F.size("hashes") - widths[0], F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), last_start, F.lit(stride)))
@@ -196,13 +202,104 @@ def _similar_windows(
     candidates = hits.select(
         "row", "item_no", first_word.alias("first_word"), passage.alias("passage")
     )
+    # A window holds no more of an item than the passage around it, so most passages end here.
+    passages = _verified(_around(anchors, corpus, matching).join(weights, "item_no"), matching)
+    windows = candidates.join(weights, "item_no"), _heaviest_windows(passages, matching)
+    near, anchored = (
+        _verified(rows, matching).select("row", "item.item_id", "first_word", "similarity")
+        for rows in windows
+    )
+    return near.unionByName(anchored)
+
+
+def _anchors(items: DataFrame, matching: Matching) -> DataFrame:
+    """Each item's rarest shingles, until the rest weigh less than the threshold.
+
+    An item shorter than a shingle needs none, as its fingerprints find every whole copy.
+    """
+    shingles = items.where(F.col("size") >= matching.shingle_words).select(
+        F.xxhash64("item").alias("item_no"),
+        "size",
+        "total_weight",
+        F.explode("weights").alias("shingle", "weight"),
+    )
+    # Of shingles that are equally rare among the items, long ones tend to be rarer in a corpus.
+    order = F.desc("weight"), F.length("shingle").desc(), "shingle"
+    earlier = F.sum("weight").over(Window.partitionBy("item_no").orderBy(*order)) - F.col("weight")
+    key = _shingle_key(F.split("shingle", " "), F.lit(0), matching)
+    return (
+        shingles.withColumn("rest", 1 - earlier / F.col("total_weight"))
+        .where(F.col("rest") >= matching.threshold - _TOLERANCE)
+        .select(key.alias("key"), "item_no", "size")
+    )
+
+
+def _shingle_key(words: Column, start: Column, matching: Matching) -> Column:
+    return F.xxhash64(*(F.get(words, start + place) for place in range(matching.shingle_words)))
+
+
+def _around(anchors: DataFrame, corpus: DataFrame, matching: Matching) -> DataFrame:
+    """For each anchor in a document, the passage that spans all item-sized windows holding it."""
+    last_start = F.greatest(F.size("words") - matching.shingle_words, F.lit(0))
+    first_word = F.greatest(F.col("start") + matching.shingle_words - F.col("size"), F.lit(0))
+    passage = F.slice("words", first_word + 1, F.col("start") + F.col("size") - first_word)
+    return (
+        corpus.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
+        .withColumn("key", _shingle_key(F.col("words"), F.col("start"), matching))
+        .join(anchors, "key")
+        .select("row", "item_no", "size", first_word.alias("first_word"), passage.alias("passage"))
+    )
+
+
+def _heaviest_windows(passages: DataFrame, matching: Matching) -> DataFrame:
+    """Cut each passage down to the first item-sized window that holds the most of the item.
+
+    As a window slides along, a shingle's share is added where it enters and taken off where it
+    leaves. A repeated shingle enters only once its previous occurrence has left.
+    """
+
+    def steps(one: Column, no: Column) -> Column:
+        previous = F.get("held", no - 1)
+        enters = F.greatest(
+            one["place"] + matching.shingle_words - F.col("size"),
+            F.when(previous["shingle"] == one["shingle"], previous["place"] + 1),
+            F.lit(0),
+        )
+        return F.array(
+            F.struct(enters.alias("start"), one["share"].alias("change")),
+            F.struct((one["place"] + 1).alias("start"), (-one["share"]).alias("change")),
+        )
+
+    def state(share: Column, best: Column, start: Column) -> Column:
+        return F.struct(share.alias("share"), best.alias("best"), start.alias("start"))
+
+    def slide(before: Column, step: Column) -> Column:
+        share = before["share"] + step["change"]
+        better = F.when(share > before["best"] + _TOLERANCE, state(share, share, step["start"]))
+        return better.otherwise(state(share, before["best"], before["start"]))
+
+    def placed(shingle: Column, place: Column) -> Column:
+        share = F.try_element_at("weights", shingle) / F.col("total_weight")
+        return F.struct(shingle.alias("shingle"), place.alias("place"), share.alias("share"))
+
+    shingles = F.transform(_shingles("passage", matching.shingle_words), placed)
+    held = F.sort_array(F.filter(shingles, lambda one: one["share"].isNotNull()))
+    ordered = F.sort_array(F.flatten(F.transform("held", steps)))
+    start = F.aggregate(ordered, state(F.lit(0.0), F.lit(0.0), F.lit(0)), slide)["start"]
+    window = {
+        "first_word": F.col("first_word") + F.col("start"),
+        "passage": F.slice("passage", F.col("start") + 1, F.col("size")),
+    }
+    return passages.withColumn("held", held).withColumn("start", start).withColumns(window)
+
+
+def _verified(passages: DataFrame, matching: Matching) -> DataFrame:
+    """The passages that hold the threshold of their item's weight, with their `similarity`."""
     shared = F.array_intersect(F.map_keys("weights"), _shingles("passage", matching.shingle_words))
     similarity = F.round(_weight_of(shared) / F.col("total_weight"), 9)
     # A plain filter would be pushed into the join, where its lambdas rule out generated code.
     passing = F.filter(F.array(similarity), lambda value: value >= matching.threshold)
-    return candidates.join(broadcast_if_small(weights, index_bytes), "item_no").select(
-        "row", "item.item_id", "first_word", F.explode(passing).alias("similarity")
-    )
+    return passages.withColumn("similarity", F.explode(passing))
 
 
 def _weight_of(shingles: Column) -> Column:

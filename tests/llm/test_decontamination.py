@@ -85,6 +85,30 @@ def test_whole_cut_and_edited_copies_are_found_natively(frame):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(step.call_args.args[0]))
 
 
+def test_copies_with_a_phrase_edited_mid_item_match_a_search_of_every_window(frame):
+    # The items and their corrupted copies are made up for the test.
+    pick = random.Random(4)
+    prompt, refrain = prose(pick, 12), prose(pick, 9)
+    texts = [prose(pick, size) for size in range(40, 60)]
+    texts += [f"{prompt} {prose(pick, 40)}" for _ in range(3)]
+    texts += [f"{refrain} {prose(pick, 40)} {refrain} {refrain}"]
+    items, passages = list(enumerate(texts)), []
+    for words in map(str.split, texts):
+        middle = len(words) // 2
+        for removed, added in [(2, 2), (3, 3), (4, 4), (5, 5), (0, 3), (3, 0), (4, 1)]:
+            phrase = [f"new{pick.randrange(10**9)}" for _ in range(added)]
+            passages.append(words[:middle] + phrase + words[middle + removed :])
+        passages.append(words[middle:] + words[:middle])
+    docs = [
+        (no, " ".join([prose(pick, pick.randrange(9)), *passage, prose(pick, no % 3)]))
+        for no, passage in enumerate(passages)
+    ]
+    matches = decontamination.find_matches(frame(docs, DOCS), frame(items, ITEMS)).collect()
+    found = {(row.doc_id, row.item_id): row.similarity for row in matches}
+    assert found == pytest.approx(every_window(docs, items))
+    assert len(docs) / 2 < len(found) < len(docs)
+
+
 def test_odd_rows_with_a_benchmark_that_is_cut_into_parts(frame, monkeypatch):
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 20_000)
     items = [(None, "two words"), (1, "Lone"), (2, None), (3, "?!")]
