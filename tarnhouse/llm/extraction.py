@@ -4,9 +4,14 @@ Inference is an aggregation. Each task aligns the pages that it reads into one w
 these partial wrappers are aligned with each other in two further steps, the first of them salted.
 Only wrappers are shuffled for it, and no task gets all pages or wrappers of a large host.
 
+Names that change from page to page would make a wrapper grow with its host. So labels are counted
+first, and on a host with many of them the rare ones are made generic; see `labels`. The counts are
+over all pages, so the texts depend neither on the order of the rows nor on their partitions.
+
 See `wrappers` for the inference, and `main_text` for which slots count as the article.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -14,21 +19,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.llm import labels
 from tarnhouse.llm.batches import Columns, map_batches, with_computed
 from tarnhouse.llm.columns import private_name, text_of
 from tarnhouse.llm.html_tokens import parse
 from tarnhouse.llm.main_text import main_text
 from tarnhouse.llm.wrappers import Term
 from tarnhouse.plans.joins import broadcast_if_small
-from tarnhouse.plans.scratch import materialize
+from tarnhouse.plans.scratch import Scratch, materialize
 
 _WRAPPERS = "host STRING, n_pages BIGINT, wrapper STRING"
 _SALTS = 64
 _HOSTS_PER_TASK = 2000
 _PAGES_PER_BATCH = 256
-# A wrapper stops growing at this many terms. Pages are still matched as far as it describes them,
-# and whatever else they hold is judged within its page.
-_MAX_TERMS = 1000
+_COUNTS_PER_BATCH = 100_000
+# On a host with more labels than this, one that a single page has, or less than the given share of
+# the pages, is made generic. It keeps those of its names that the second share of the pages have.
+_MANY_LABELS = 250
+_LABEL_SHARE = 0.01
+_NAME_SHARE = 0.5
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -37,12 +46,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Pages without a host in their URL, and those without any text or block, teach nothing.
     """
     hosted = pages.select(_host().alias("host"), text_of("html").alias("html")).dropna()
-    partial = map_batches(hosted, _WRAPPERS, _align_pages)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))], ["host"]):
-        dealt = partial.repartition(*keys)
-        ordered = dealt.sortWithinPartitions("host", F.desc("n_pages"), "wrapper")
-        partial = map_batches(ordered, _WRAPPERS, _align_wrappers)
-    return materialize(partial)
+    with Scratch(pages.sparkSession) as scratch:
+        kept = _as_lookup(scratch.keep(_kept_labels(hosted, scratch)))
+        partial = map_batches(hosted.join(kept, "host", "left"), _WRAPPERS, _align_pages)
+        for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))], ["host"]):
+            dealt = partial.repartition(*keys)
+            ordered = dealt.sortWithinPartitions("host", F.desc("n_pages"), "wrapper")
+            partial = map_batches(ordered, _WRAPPERS, _align_wrappers)
+        return materialize(partial)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -55,8 +66,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     host, wrapper = private_name("host"), private_name("wrapper")
-    size = wrappers.agg(F.sum(F.octet_length(F.concat("host", "wrapper")) + 64)).first()[0] or 0
-    lookup = broadcast_if_small(wrappers.select("host", "wrapper").toDF(host, wrapper), size)
+    lookup = _as_lookup(wrappers.select("host", "wrapper")).toDF(host, wrapper)
     joined = pages.join(lookup, _host() == F.col(host), "left")
     source = F.struct(text_of("html").alias("html"), F.col(wrapper).alias("wrapper"))
     extracted = with_computed(joined, source, "text STRING, n_chars BIGINT", _extract)
@@ -68,10 +78,48 @@ def _host() -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
+def _as_lookup(rows: DataFrame) -> DataFrame:
+    size = rows.agg(F.sum(F.octet_length(F.concat_ws("", *rows.columns)) + 64)).first()[0] or 0
+    return broadcast_if_small(rows, size)
+
+
+def _kept_labels(hosted: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each host with many labels, the labels and names that are `kept`, between spaces."""
+    partial = map_batches(hosted, "host STRING, label STRING, n BIGINT", _count_labels)
+    counts = scratch.keep(partial.groupBy("host", "label").agg(F.sum("n").alias("n")))
+    is_name = F.col("label").startswith(".")
+    hosts = (
+        counts.groupBy("host")
+        .agg(F.max("n").alias("n_pages"), (F.count_if(~is_name) - 1).alias("n_labels"))
+        .where(F.col("n_labels") > _MANY_LABELS)
+    )
+    share = F.when(is_name, _NAME_SHARE).otherwise(_LABEL_SHARE)
+    is_kept = (F.col("n") > 1) & (F.col("n") >= share * F.col("n_pages"))
+    kept = F.array_join(F.collect_list(F.when(is_kept, F.col("label"))), " ")
+    return counts.join(_as_lookup(hosts), "host").groupBy("host").agg(kept.alias("kept"))
+
+
+def _count_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The pages of a host that have each label or name. Every page has the empty label."""
+    counts: Counter[tuple[str, str]] = Counter()
+    for host, html in _values(batches, "host", "html"):
+        page = parse(html)
+        if page.children:
+            counts.update((host, label) for label in {"", *labels.labels_and_names(page)})
+        if len(counts) >= _COUNTS_PER_BATCH:
+            yield *zip(*counts), list(counts.values())
+            counts.clear()
+    if counts:
+        yield *zip(*counts), list(counts.values())
+
+
 def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     wrappers: dict[str, Term] = {}
-    for host, html in _values(batches, "host", "html"):
+    as_set = lru_cache(maxsize=_PAGES_PER_BATCH)(lambda kept: frozenset(kept.split()))
+    for host, html, kept in _values(batches, "host", "html", "kept"):
         page = parse(html)
+        if kept is not None:
+            labels.fold(page, as_set(kept))
         if page.children:
             _add(wrappers, host, Term.of_page(page))
         if len(wrappers) >= _HOSTS_PER_TASK:
@@ -98,7 +146,7 @@ def _values(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[list[s
 def _add(wrappers: dict[str, Term], host: str, term: Term) -> None:
     if host not in wrappers:
         wrappers[host] = term
-    elif len(list(wrappers[host].descendants())) < _MAX_TERMS:
+    else:
         wrappers[host].generalise(term)
 
 
@@ -110,11 +158,17 @@ def _emptied(wrappers: dict[str, Term]) -> Columns:
 
 
 def _extract(batch: pa.StructArray) -> Iterator[Columns]:
-    restored = lru_cache(maxsize=_PAGES_PER_BATCH)(Term.from_json)
+    @lru_cache(maxsize=_PAGES_PER_BATCH)
+    def restored(stored: str) -> tuple[Term, set[str] | None]:
+        wrapper = Term.from_json(stored)
+        return wrapper, labels.kept_by(wrapper)
+
     for first in range(0, len(batch), _PAGES_PER_BATCH):
         texts = []
         for row in batch[first : first + _PAGES_PER_BATCH].to_pylist():
-            page = parse(row["html"])
-            wrapper = restored(row["wrapper"]) if row["wrapper"] else Term.of_page(page)
+            page, stored = parse(row["html"]), row["wrapper"]
+            wrapper, kept = restored(stored) if stored else (Term.of_page(page), None)
+            if kept is not None:
+                labels.fold(page, kept)
             texts.append(main_text(page, wrapper))
         yield texts, list(map(len, texts))

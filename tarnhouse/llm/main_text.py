@@ -134,7 +134,13 @@ def _is_top_heading(block: _Block) -> bool:
 
 @lru_cache(maxsize=4096)
 def _has_furniture_label(label: str) -> bool:
-    tag, *names = label.split(".")
+    tag = label.partition(".")[0]
+    return tag in _FURNITURE_TAGS or (tag != "main" and bool(furniture_words(label)))
+
+
+def furniture_words(label: str) -> frozenset[str]:
+    """The words in a label's names that mark its element as no part of an article."""
+    _, *names = label.split(".")
     # A name like "has-sidebar" describes the layout, not the element.
     words = (
         word
@@ -142,4 +148,4 @@ def _has_furniture_label(label: str) -> bool:
         if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))
         for word in re.split("[-_]+", name)
     )
-    return tag in _FURNITURE_TAGS or (tag != "main" and not _FURNITURE_NAMES.isdisjoint(words))
+    return _FURNITURE_NAMES.intersection(words)

@@ -95,6 +95,44 @@ def test_articles_come_back_from_every_kind_of_template(frame):
     assert column_of(extraction.extract_main_text(rows, wrappers), "text", "page_id") == expected
 
 
+@pytest.mark.parametrize(("order", "tasks"), [(1, 1), (-1, 1), (1, 5)])
+def test_a_late_template_is_learned_on_a_host_with_names_of_single_pages(frame, order, tasks):
+    pick, pages, expected = random.Random(2), [], {}
+
+    def name() -> str:
+        return prose(pick, 5).replace(" ", "-")
+
+    for no in range(260):
+        blocks = [prose(pick, size) for size in (4, 30) * 5]
+        body = "".join(
+            f'<h2 id="{name()}">{heading}</h2><p>{text}</p>'
+            for heading, text in zip(blocks[::2], blocks[1::2])
+        )
+        early = f'<div class="entry">{body}</div>'
+        late = f"""<div class="box {name()}"><p>{prose(pick, 20)}</p></div>
+            <div class="box tag-{name()}">{body}<div id="{name()}">Tell a friend</div>
+            <div id="promo-{name()}">{prose(pick, 9)}</div></div>"""
+        pages.append((no, f"https://example.org/{no}", early if no < 120 else late))
+        expected[no] = "\n".join(blocks)
+    assert len(list(wrapper_of(*(page for *_, page in pages[:120])).descendants())) > 1000
+
+    rows = frame(pages[::order], PAGES).coalesce(1).repartition(tasks)
+    wrappers = extraction.infer_wrappers(rows)
+    assert column_of(extraction.extract_main_text(rows, wrappers), "text", "page_id") == expected
+    [(_, n_pages, wrapper)] = wrappers.collect()
+    assert n_pages == len(pages)
+    assert len(list(Term.from_json(wrapper).descendants())) < 50
+
+
+def test_every_page_of_a_large_template_is_aligned(frame):
+    pick = random.Random(3)
+    names = [prose(pick, 5).replace(" ", "-") for _ in range(600)]
+    template = "".join(f'<div class="{name}">Fixed text</div>' for name in names)
+    texts = {no: prose(pick, 30) for no in range(8)}
+    pages = [(no, "//a", f"<article><p>{text}</p>{template}") for no, text in texts.items()]
+    assert column_of(extraction.extract_main_text(frame(pages, PAGES)), "text", "page_id") == texts
+
+
 def test_odd_pages(frame):
     long_page, copy = "<p>word 📦</p>" * 30_000, "<article><h1>Same</h1><p>text</p></article>"
     pages = [(1, None, "<p>no url"), (None, "//a", None), (2, "junk", ""), (3, "//a/b", long_page)]
