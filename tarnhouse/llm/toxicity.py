@@ -53,16 +53,22 @@ def fit(
     It uses the whole texts of at most `sample_per_class` documents of each class, and lists at most
     `max_ngrams` words and as many bigrams, the most frequent ones. Null labels teach nothing, a
     document with both labels is toxic, and copies of a text count once. If either class has no
-    example, every text gets the same score.
+    example, every text gets the same score. In the logistic curve, a sampled text weighs as much as
+    the labelled documents that it stands for, so scores follow the toxic share of all labels.
     """
     with Scratch(docs.sparkSession) as scratch:
-        sample = scratch.keep(_sample(docs, labels, sample_per_class))
+        known = scratch.keep(_known_labels(docs, labels))
+        labelled = dict(known.groupBy("toxic").count().collect())
+        sample = scratch.keep(_sample(docs, known, sample_per_class))
         bigrams = scratch.keep(_bigram_counts(sample))
         words = scratch.keep(_word_counts(bigrams))
         listed = most_frequent(words, max_ngrams), most_frequent(bigrams.where("n > 1"), max_ngrams)
         models = ClassModels.from_counts(*(table.toArrow() for table in listed))
-        margins = score(sample, Classifier(models)).select("margin", "toxic").toArrow()
-    return Classifier(models, *_logistic_curve(*(column.to_numpy() for column in margins.columns)))
+        scored = score(sample, Classifier(models)).select("margin", "toxic").toArrow()
+    margins, classes = (column.to_numpy() for column in scored.columns)
+    ordinary, toxic = (max(labelled.get(label, 0) / sample_per_class, 1) for label in (0, 1))
+    weights = np.where(classes == 1, toxic, ordinary)
+    return Classifier(models, *_logistic_curve(margins, classes, weights))
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
@@ -105,9 +111,12 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return np.append(hashes, START), previous[:-1], words, offsets
 
 
-def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+def _known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = with_keys(known, docs.select("doc_id"))
+    return with_keys(known, docs.select("doc_id"))
+
+
+def _sample(docs: DataFrame, known: DataFrame, per_class: int) -> DataFrame:
     ordinary, toxic = (
         known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for label in (0, 1)
@@ -157,16 +166,19 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _logistic_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _logistic_curve(
+    margins: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> tuple[float, float]:
     """Slope and intercept by Newton's method. An ordinary empty text is added to the examples."""
     scale = margins.std() if len(margins) and margins.std() else 1.0
     inputs = np.stack([np.append(margins, 0) / scale, np.ones(len(margins) + 1)], axis=1)
     if len(set(labels)) < 2:
         inputs[:, 0] = 0
     targets, parameters, ridge = np.append(labels, 0), np.zeros(2), 0.01
+    weighted = inputs.T * np.append(weights, 1)
     for _ in range(_NEWTON_STEPS):
         scores = _logistic(inputs @ parameters)
-        gradient = inputs.T @ (targets - scores) - ridge * parameters
-        curvature = (inputs.T * (scores * (1 - scores))) @ inputs + ridge * np.eye(2)
+        gradient = weighted @ (targets - scores) - ridge * parameters
+        curvature = (weighted * (scores * (1 - scores))) @ inputs + ridge * np.eye(2)
         parameters += np.linalg.solve(curvature, gradient)
     return float(parameters[0] / scale), float(parameters[1])

@@ -61,6 +61,14 @@ def test_without_toxic_examples_nothing_is_toxic(frame, labels):
     assert column_of(scored, "predicted") == {1: 0, 2: 0}
 
 
+@pytest.mark.parametrize("sample_per_class", [20, 100, 300])
+def test_an_undecided_text_scores_the_toxic_share_of_all_labels(frame, sample_per_class):
+    docs = frame([(id, "the same words" + "." * id) for id in range(300)], DOCS)
+    labels = frame([(id, int(id % 10 == 0)) for id in range(300)], LABELS)
+    scored = toxicity.score(docs, toxicity.fit(docs, labels, sample_per_class))
+    assert scored.first().score == pytest.approx(0.1, abs=0.01)
+
+
 def test_the_query_beats_the_majority_on_held_out_documents(spark, data_dir):
     larger = str(Path(data_dir).with_name("sf0.01"))
     truth = column_of(read_table(spark, larger, "labels"), "toxic")
