@@ -1,5 +1,6 @@
 """Running numpy code on the Arrow batches of a DataFrame."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -81,33 +82,38 @@ def sum_vectors(
     size: int,
     add: Callable[[np.ndarray, pa.RecordBatch], None],
     dtype: type = np.float64,
+    finish: Callable[[np.ndarray], np.ndarray] = lambda sums: sums,
 ) -> np.ndarray:
     """Add up a vector of fixed `size` over all rows; `add` adds a batch to a task's own total.
 
     The tasks' totals are cut into parts and each part is summed by a reducer of its own, so that
-    only one finished vector is collected, however many tasks there are.
+    only one finished vector is collected, however many tasks there are. The reducers apply `finish`
+    to their sums, which may turn each into a narrower type, but must leave 0 as 0.
     """
     reducers = shuffle_partitions(rows.sparkSession)
     width = -(-size // reducers)
+    final_type = finish(np.zeros(0, dtype)).dtype
 
     def packed(parts: Iterable[tuple[int, np.ndarray]]) -> Iterator[Columns]:
         filled = [
-            (part, np.packbits(values != 0).tobytes(), values[values != 0].astype(dtype).tobytes())
+            (part, np.packbits(values != 0).tobytes(), values[values != 0].tobytes())
             for part, values in parts
             if values.any()
         ]
         if filled:
             yield list(zip(*filled))
 
-    def summed(batches: Iterable[pa.RecordBatch]) -> Iterable[tuple[int, np.ndarray]]:
-        totals = {}
+    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, bytes]]:
         for batch in batches:
             for part, is_set, values in zip(*batch.to_pydict().values()):
                 places = np.unpackbits(np.frombuffer(is_set, np.uint8), count=width).view(bool)
-                if part not in totals:
-                    totals[part] = np.zeros(width)
-                totals[part][places] += np.frombuffer(values, dtype)
-        return totals.items()
+                yield part, places, values
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        totals = defaultdict(lambda: np.zeros(width))
+        for part, places, values in unpacked(batches):
+            totals[part][places] += np.frombuffer(values, dtype)
+        return packed((part, finish(sums.astype(dtype))) for part, sums in totals.items())
 
     def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         total = np.zeros(reducers * width, dtype)
@@ -116,10 +122,10 @@ def sum_vectors(
         return packed(enumerate(total.reshape(reducers, width)))
 
     partial = map_batches(rows, _VECTOR_PARTS, task_total).repartitionById(reducers, "part")
-    finished = map_batches(partial, _VECTOR_PARTS, lambda batches: packed(summed(batches)))
-    result = np.zeros((reducers, width), dtype)
-    for part, values in summed(finished.toArrow().to_batches()):
-        result[part] = values
+    finished = map_batches(partial, _VECTOR_PARTS, summed)
+    result = np.zeros((reducers, width), final_type)
+    for part, places, values in unpacked(finished.toArrow().to_batches()):
+        result[part][places] = np.frombuffer(values, final_type)
     return result.ravel()[:size]
 
 

@@ -22,21 +22,25 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.llm import prefix_filter, set_sketch
 from tarnhouse.llm.batches import Columns, slices, with_computed
 from tarnhouse.llm.columns import private_name, row_key, text_of
 from tarnhouse.llm.components import connected_components
-from tarnhouse.plans.joins import BROADCAST_BYTES, broadcast_if_small, lookup_join, with_keys
+from tarnhouse.plans.joins import broadcast_if_small, lookup_join, with_keys
 from tarnhouse.plans.scratch import Scratch, materialize
 
 # Each pass over the prefix lists takes this many times the pivots of the one before.
 _PIVOT_GROWTH = 8
-# Upper estimates of the size of a row key, and of a set's id, in a broadcast.
+# Upper estimates of the size of a row key, and of a block of 64 ids, in a broadcast.
 _KEY_BYTES = 128
 _ID_BYTES = 64
+# A search broadcasts many lists, and Spark holds each until it is collected as garbage.
+_LIST_BYTES = 8 * 2**20
+# Row keys that are too many for such a list are hashed to this many bits, which always fit in one.
+_KEY_SLOTS = 64 * _LIST_BYTES // _ID_BYTES
 
 
 def group_near_duplicates(
@@ -118,11 +122,18 @@ def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("group", F.coalesce("root", "set_id")).drop("root")
 
 
+def _bitmap(rows: DataFrame, number: Column) -> DataFrame:
+    """The values of `number` as (block, bits), with a bit for each of 64 consecutive values."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    return rows.groupBy(F.shiftright(number, 6).alias("block")).agg(F.bit_or(bit).alias("bits"))
+
+
 def _passing(
     pairs: DataFrame, values: DataFrame, test: Callable[[pa.StructArray], Iterator[Columns]]
 ) -> DataFrame:
     """The pairs (pivot, set_id) that pass `test`, which gets the `values` of both their sets."""
-    side = values.select("set_id", F.struct(*values.drop("set_id").columns))
+    # Near copies compress so well that Spark would take their files for a table to broadcast.
+    side = values.select("set_id", F.struct(*values.drop("set_id").columns)).hint("merge")
     # A pivot's values are joined last, so that they aren't shuffled once per member.
     both = pairs.join(side.toDF("set_id", "of_member"), "set_id").join(
         side.toDF("pivot", "of_pivot"), "pivot"
@@ -184,15 +195,25 @@ class _Search:
             entries = entries.where("NOT is_pivot").drop("group", "is_pivot")
 
     def _among(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        """Store the rows whose `set_id` is in `wanted`; the ids are counted before rows move."""
-        ids = self.scratch.keep(wanted.select("set_id").distinct())
-        ids = broadcast_if_small(ids, ids.count() * _ID_BYTES)
-        return self.scratch.keep(rows.join(ids, "set_id", "left_semi"))
+        """Store the rows whose `set_id` is in `wanted`."""
+        return self.scratch.keep(self._matching(rows, wanted, F.col("set_id")))
+
+    def _matching(self, rows: DataFrame, wanted: DataFrame, number: Column) -> DataFrame:
+        """The rows whose `number` occurs in `wanted`. They move only if its bitmap is large."""
+        bitmap = self.scratch.keep(_bitmap(wanted, number))
+        is_small = bitmap.count() * _ID_BYTES <= _LIST_BYTES
+        is_set = F.bit_get("bits", number.bitwiseAND(63).cast("int")) == 1
+        matches = (F.shiftright(number, 6) == F.col("block")) & is_set
+        return rows.join(bitmap.hint("broadcast" if is_small else "merge"), matches, "left_semi")
 
     def _one_text_each(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """(set_id, n_shingles, text). Only a set with copies can find its row more than once."""
         keys = sets.select("row", "set_id", "n_shingles", "has_copies")
-        found = texts.join(broadcast_if_small(keys, keys.count() * _KEY_BYTES), "row")
+        if keys.count() * _KEY_BYTES <= _LIST_BYTES:
+            found = texts.join(F.broadcast(keys), "row")
+        else:
+            slot = F.pmod(F.xxhash64("row"), F.lit(_KEY_SLOTS))
+            found = self._matching(texts, keys, slot).join(keys.hint("merge"), "row")
         found = self.scratch.keep(found.drop("row"))
         copied = self.scratch.keep(found.where("has_copies").dropDuplicates(["set_id"]))
         return found.where("NOT has_copies").union(copied).drop("has_copies")
@@ -208,7 +229,9 @@ class _Search:
         buckets = banded.groupBy("bucket").agg(
             F.min("set_id").alias("pivot"), F.count("*").alias("n_members")
         )
-        return lookup_join(banded, buckets.where("n_members > 1"), ["bucket"], "inner")
+        shared = buckets.where("n_members > 1")
+        # Spark sizes `banded` as one row per set, not per band, and would broadcast all of it.
+        return lookup_join(banded.hint("merge"), shared, ["bucket"], "inner")
 
     def _confirmed(self, pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs (pivot, set_id) that are linked."""
@@ -239,8 +262,6 @@ class _Search:
 
         sketches = sets.select("set_id", "n_shingles", "registers")
         likely = self.scratch.keep(_passing(pairs.distinct(), sketches, estimated))
-        # With more pairs than this, the joins themselves leave out the texts that aren't needed.
-        if 2 * likely.count() * _ID_BYTES <= BROADCAST_BYTES:
-            ends = likely.select(F.explode(F.array("pivot", "set_id")).alias("set_id"))
-            texts = texts.join(F.broadcast(ends), "set_id", "left_semi")
-        return _passing(likely, texts.select("set_id", "text"), verified)
+        ends = likely.select(F.explode(F.array("pivot", "set_id")).alias("set_id"))
+        needed = self._matching(texts.select("set_id", "text"), ends, F.col("set_id"))
+        return _passing(likely, needed, verified)

@@ -36,9 +36,7 @@ def prefix_lists(sets: DataFrame, shingle_words: int, threshold: Fraction) -> Da
             places = np.concatenate(shingle_hashes(texts, shingle_words)) % counters
             np.add.at(total, places.astype(np.intp), np.float32(1))
 
-    counts = sum_vectors(sets.select("text"), counters, count, np.float32)
-    # One byte per counter, on a logarithmic scale on which only a single occurrence is 0.
-    scaled = np.ceil(8 * np.log2(np.maximum(counts, 1))).clip(max=255).astype(np.uint8)
+    scaled = sum_vectors(sets.select("text"), counters, count, np.float32, _commonness)
     shared = broadcast_model(sets, scaled)
     above, below = threshold.as_integer_ratio()
 
@@ -81,8 +79,9 @@ def open_entries(entries: DataFrame, pivots_per_list: int) -> DataFrame:
     )
     lot = F.pmod(F.xxhash64("set_id", F.lit(pivots_per_list)), F.col("outsiders"))
     is_drawn = (F.col("group") != F.col("largest_group")) & (lot < pivots_per_list)
+    # Entries are far larger in a hash table than in the files by which Spark would size them.
     return (
-        lookup_join(entries, per_list.where("outsiders > 0"), ["shingle"], "inner")
+        lookup_join(entries.hint("merge"), per_list.where("outsiders > 0"), ["shingle"], "inner")
         .where("least_size <= reach AND n_shingles <= most_reach")
         .select(*entries.columns, (is_drawn | F.expr("set_id = roomiest")).alias("is_pivot"))
     )
@@ -98,8 +97,13 @@ def pivot_pairs(entries: DataFrame) -> DataFrame:
         "reach AS pivot_reach",
     )
     return (
-        entries.join(pivots, "shingle")
+        entries.join(pivots.hint("merge"), "shingle")
         .where("`group` != pivot_group AND pivot_size <= reach AND n_shingles <= pivot_reach")
         .where("NOT is_pivot OR pivot < set_id")
         .select("pivot", "set_id")
     )
+
+
+def _commonness(counts: np.ndarray) -> np.ndarray:
+    """One byte per counter, on a logarithmic scale on which only a single occurrence is 0."""
+    return np.ceil(8 * np.log2(np.maximum(counts, 1))).clip(max=255).astype(np.uint8)

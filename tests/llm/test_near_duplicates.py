@@ -1,18 +1,21 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import random
+import tracemalloc
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tarnhouse.llm import near_duplicates, queries, set_sketch
+from tarnhouse.llm import near_duplicates, prefix_filter, queries, set_sketch
 from tarnhouse.llm.components import connected_components
 from tarnhouse.plans.scratch import Scratch
 from tests.llm.support import DOCS, ODD_TEXTS, prose, with_changes, with_clashing_columns
-from tests.support import assert_matches_sql, bag
+from tests.support import assert_matches_sql, bag, plan_of
 
 
 def all_pairs(docs: list[tuple], size: int, percent: int) -> Counter:
@@ -104,6 +107,44 @@ def test_groups_are_the_same_where_no_key_fits_in_a_broadcast(frame, monkeypatch
     assert bag(groups) == all_pairs(docs, 5, 80) + all_pairs(docs, 5, 80)
 
 
+def test_keys_that_share_a_slot_still_find_their_own_texts(frame, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_KEY_BYTES", 2**40)
+    monkeypatch.setattr(near_duplicates, "_KEY_SLOTS", 3)
+    pick = random.Random(7)
+    bases = [prose(pick, 200) for _ in range(12)]
+    docs = list(enumerate([*bases, *(with_changes(pick, base, 1) for base in bases[:3])]))
+    assert bag(near_duplicates.group_near_duplicates(frame(docs, DOCS))) == all_pairs(docs, 5, 80)
+
+
+def test_the_bands_of_all_sets_are_never_broadcast(spark, frame):
+    with Scratch(spark) as scratch:
+        search = near_duplicates._Search(scratch, 3, Fraction(85, 100))
+        texts = frame([(1, "a b c"), (2, "A B C"), (3, "d e f")], "set_id BIGINT, text STRING")
+        members = search._bucket_members(scratch.keep(search.sketched(texts)))
+        assert Counter(row.set_id for row in members.collect()) == Counter([1, 2] * search.bands)
+        assert "BroadcastExchange" not in plan_of(members)
+
+
+def test_a_list_of_ids_takes_one_bit_for_each(spark):
+    bitmap = near_duplicates._bitmap(spark.range(2**33, 2**33 + 130), F.col("id"))
+    assert dict(bitmap.collect()) == {2**27: -1, 2**27 + 1: -1, 2**27 + 2: 0b11}
+
+
+def test_shingle_counts_are_collected_as_single_bytes(spark):
+    words = "transform(sequence(1, 10000), no -> concat(id DIV 2, '-', no))"
+    sets = spark.range(120).selectExpr(
+        "id AS set_id", "10000L AS n_shingles", f"array_join({words}, ' ') AS text"
+    )
+    tracemalloc.start()
+    try:
+        entries = prefix_filter.prefix_lists(sets, 1, Fraction(9, 10))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * prefix_filter._MAX_COUNTERS
+    assert entries.count() == 120 * 1001
+
+
 def test_an_empty_table(frame):
     assert near_duplicates.group_near_duplicates(frame([], DOCS)).collect() == []
 
