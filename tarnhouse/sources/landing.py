@@ -16,6 +16,8 @@ from tarnhouse.plans.scratch import materialize
 from tarnhouse.sources.inbox import file_stream
 
 _SCHEME_AND_HOST = r"\A[^/]+:(?://[^/]*)?"
+# A stream looks up all files of a portion at once, so a longer backlog is taken in several.
+_PORTION_FILES = 50_000
 
 
 def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
@@ -25,7 +27,8 @@ def read_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
 
 def watch_lines(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """A stream of the lines of newly landed files. Its portions need `placed` and `numbered`."""
-    return _scan(spark, file_stream(spark), folder, suffix)
+    reader = file_stream(spark).option("maxFilesPerTrigger", _PORTION_FILES)
+    return _scan(spark, reader, folder, suffix)
 
 
 def placed(lines: DataFrame) -> DataFrame:

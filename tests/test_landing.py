@@ -11,8 +11,10 @@ import pytest
 
 from tarnhouse import Table, UnsafeWrite
 from tarnhouse.jobs import ingest
+from tarnhouse.plans.scratch import Scratch
+from tarnhouse.sources import listing
 from tarnhouse.sources.datasets import RECORD, SCHEMAS
-from tarnhouse.sources.landing import read_lines
+from tarnhouse.sources.landing import numbered, placed, read_lines
 from tests.support import at, bag, files_of, stopping, temporary_settings
 
 
@@ -23,6 +25,12 @@ def landing(tmp_path: Path) -> Path:
     return folder
 
 
+def files_gathered(spark) -> int:
+    """How many file statuses Spark's readers have gathered in this application."""
+    metrics = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics
+    return metrics.METRIC_FILES_DISCOVERED().getCount()
+
+
 def test_lines_keep_their_file_number_text_and_landing_time(spark, landing):
     (landing / "sender=a+b" / "100% é.csv").write_bytes(b"id\r\n\r\n a\rb \r\nlast")
     (landing / "other.tmp").write_text("unfinished")
@@ -105,3 +113,45 @@ def test_a_file_with_only_a_header_is_listed_and_a_very_long_one_is_whole(table,
     table.drop()
     with pytest.raises(UnsafeWrite, match="belongs to an earlier"):
         ingestion.load_folder(str(landing))
+
+
+def test_tasks_find_the_same_files_and_lines_as_the_text_reader(spark, landing):
+    split = listing._SPLIT_BYTES
+    contents = {
+        "sender=a+b/100% é.csv": b"\xef\xbb\xbfid\r\n\r\n a\rb \r\r\n\xe9\n\xef\xbb\xbflast",
+        "_day=1/deep.csv/blank.csv": b"\n\n",
+        "edges.csv": b"a" * (split - 1) + b"\n" + b"b" * (split - 1) + b"\r\nc\n",
+        "long.csv": b"a\n" + b"b" * 2 * split + b"\n\nc",
+        "mark.csv": b"\xef\xbb\xbf",
+        "empty.csv": b"",
+    }
+    unread = ["_a.csv", ".a.csv", "_work/a.csv", ".work/a.csv", "a._COPYING_/a.csv", "a.csv.tmp"]
+    for name, content in (contents | dict.fromkeys(unread, b"unread")).items():
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_bytes(content)
+    folder = listing.Folder.open(spark, str(landing))
+    compared = ["file_path", "line_no", "md5(line_text)", "landed_at"]
+    with Scratch(spark) as scratch:
+        lines = numbered(scratch.keep(placed(folder.lines(folder.files(spark, ".csv", scratch)))))
+        found = bag(lines.selectExpr(*compared))
+    assert found == bag(read_lines(spark, str(landing), ".csv").selectExpr(*compared))
+    assert found.total() == 14
+
+
+def test_a_store_that_only_spark_can_open_is_loaded_in_portions(table, landing, monkeypatch):
+    monkeypatch.setattr(listing.Folder, "open", lambda *_: None)
+    monkeypatch.setattr("tarnhouse.sources.landing._PORTION_FILES", 2)
+    for no in range(3):
+        (landing / f"{no}.json").write_text(json.dumps({"id": no}))
+    for _ in range(2):
+        ingest.Ingestion(table, "json", "id BIGINT").load_folder(str(landing))
+    assert bag(table) == Counter((f"{no}.json", 1, no) for no in range(3))
+
+
+def test_many_json_files_are_loaded_without_gathering_their_list(table, landing):
+    for no in range(1000):
+        (landing / f"{no}.json").write_text(json.dumps({"id": no}))
+    before = files_gathered(table.spark)
+    ingest.Ingestion(table, "json", "id BIGINT").load_folder(str(landing))
+    assert files_gathered(table.spark) - before < 1000
+    assert bag(table) == Counter((f"{no}.json", 1, no) for no in range(1000))
