@@ -155,3 +155,13 @@ def test_many_json_files_are_loaded_without_gathering_their_list(table, landing)
     ingest.Ingestion(table, "json", "id BIGINT").load_folder(str(landing))
     assert files_gathered(table.spark) - before < 1000
     assert bag(table) == Counter((f"{no}.json", 1, no) for no in range(1000))
+
+
+def test_many_csv_files_keep_their_headers_without_gathering_their_list(table, landing):
+    for no in range(1000):
+        (landing / f"{no}.csv").write_text(f"id,label\n{no},a" if no % 2 else f"label,id\na,{no}")
+    before = files_gathered(table.spark)
+    for _ in range(2):
+        ingest.Ingestion(table, "csv", RECORD).load_folder(str(landing))
+    assert files_gathered(table.spark) - before < 1000
+    assert bag(table) == Counter((f"{no}.csv", 2, no, "a") for no in range(1000))
