@@ -1,6 +1,6 @@
 """Tables whose earlier states stay readable."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +12,16 @@ from tarnhouse.errors import UnknownVersion
 from tarnhouse.functions.names import named
 from tarnhouse.plans.joins import lookup_join
 from tarnhouse.schemas import Schema, as_struct, literal_rows
+from tarnhouse.session import private_session, shuffle_partitions, with_settings
 
 _VERSION = "_version_no"
 _LOG = "version_no INT, description STRING, committed_at TIMESTAMP"
 
+# Narrow rows take over ten times their compressed size in a hash table or a sort, so a task that
+# joins or groups them by key gets much less than Spark's usual share.
+_TASK_BYTES = 8 * 2**20
+_TASK_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -48,6 +54,8 @@ class VersionedTable:
             part.drop_partitions(part.partitions() & {(str(version_no),)})
             if rows is not None:
                 numbered = rows.withColumn(_VERSION, F.lit(version_no))
+                # A reader can't split a row group.
+                numbered = with_settings(numbered, {"parquet.block.size": str(_TASK_BYTES)})
                 part.overwrite_partitions(numbered, rebalance=False)
         entry = literal_rows(self.table.spark, [(version_no, description, None)], _LOG)
         self._log.append(entry.withColumn("committed_at", F.current_timestamp()))
@@ -69,6 +77,22 @@ class VersionedTable:
         rows = lookup_join(self._added.read(), per_key, [self.key])
         return rows.where(_is_in(version_no, F.col("_deleted_in"))).drop(_VERSION, "_deleted_in")
 
+    def in_small_tasks(self) -> Self:
+        """The same table in a private session, where more rows make more tasks, not larger ones.
+
+        Read from it for work that keeps an entry per key, such as counting distinct keys.
+        """
+        spark = self.table.spark
+        tasks = max(shuffle_partitions(spark), self._added.read().count() // _TASK_ROWS)
+        settings = {
+            "spark.sql.shuffle.partitions": str(tasks),
+            "spark.sql.files.maxPartitionBytes": str(_TASK_BYTES),
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(_TASK_BYTES),
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(_TASK_BYTES // 8),
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * _TASK_BYTES),
+        }
+        return replace(self, table=replace(self.table, spark=private_session(spark, settings)))
+
     def diff(self, old_no: int, new_no: int) -> DataFrame:
         """The rows whose number of copies differs, with `old_copies` and `new_copies`.
 

@@ -141,12 +141,14 @@ def read_earlier_version(spark: SparkSession, data_dir: str) -> DataFrame:
         table.commit("later rows", add=feed.where(~in_january).select(columns)),
         table.commit("erasures", delete=log.where(changes.is_delete())),
     ]
-    states = [table.read(no).withColumn("version_no", F.lit(no)) for no in versions]
-    return (
+    reader = table.in_small_tasks()
+    states = [reader.read(no).withColumn("version_no", F.lit(no)) for no in versions]
+    counts = (
         reduce(DataFrame.unionByName, states)
         .groupBy("version_no", "dt")
         .agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
     )
+    return materialize(counts, spark)
 
 
 READ_EARLIER_VERSION_SQL = """

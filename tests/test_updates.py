@@ -189,6 +189,20 @@ def test_versions_keep_reading_the_same_whatever_follows(table, frame):
             versions.read(unknown)
 
 
+def test_a_large_version_is_read_and_grouped_in_small_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr("tarnhouse.operators.versions._TASK_BYTES", 2**16)
+    monkeypatch.setattr("tarnhouse.operators.versions._TASK_ROWS", 10_000)
+    versions, settings = VersionedTable(table, "id").ensure(RECORD), spark.conf.getAll
+    rows = spark.range(200_000, numPartitions=1).selectExpr("xxhash64(id) AS id", "'a' AS label")
+    versions.commit("load", add=rows)
+    stored = versions.in_small_tasks().read()
+    for step in (stored, stored.groupBy("id").count()):
+        per_task = [n for _, n in step.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 200_000
+        assert max(per_task) < 20_000
+    assert spark.conf.getAll == settings
+
+
 def test_random_commits_match_lists_of_rows(table, frame):
     pick, versions, states = random.Random(4), VersionedTable(table, "id").ensure(RECORD), [[]]
 
