@@ -43,6 +43,8 @@ OUTPUTS = {
 # A partition with more text than this gets several indexes, one after another.
 _INDEX_BYTES = 6 * 2**20
 _OUTPUT_BYTES = 2**20
+# Ranking a pair takes several times the memory that the index keeps for it.
+_PAIRS_AT_ONCE = 2**17
 
 # Symbols that are no tokens: the gap between two pre-tokens, and the right half of a merged pair.
 _GAP, _MERGED = -1, -2
@@ -121,8 +123,8 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The token ids of consecutive runs of `texts`."""
         units, pre_tokens = self._pre_tokenizer.split(texts)
-        index = PairIndex(self._symbols(pre_tokens.distinct), self.merges)
-        unit_ids = pre_tokens.expand(index.merge_all())
+        merged = PairIndex(self._symbols(pre_tokens.distinct), self.merges).merge_all()
+        unit_ids = pre_tokens.expand(merged)
         for first, end in runs(pc.binary_length(texts).to_numpy(), _OUTPUT_BYTES):
             yield units.of_texts(first, end).expand(unit_ids)
 
@@ -137,7 +139,9 @@ class Vocabulary:
     def _symbols(self, pre_tokens: pa.Array) -> np.ndarray:
         """The pre-tokens as single-byte tokens, with a gap before and after each."""
         points = code_points("\0" + joined(pre_tokens, "\0") + "\0")
-        return np.where(np.roll(points, -1) == 0, self._final[points], self._inner[points])
+        symbols, is_final = self._inner[points], np.roll(points == 0, -1)
+        symbols[is_final] = self._final[points[is_final]]
+        return symbols
 
 
 class Merges:
@@ -169,7 +173,8 @@ class PairIndex:
         self._before, self._after = positions - 1, positions + 1
         self._occurrences: dict[int, list[np.ndarray]] = {}
         self._active_ranks: list[int] = []
-        self._record(positions[:-1])
+        for first in range(0, len(symbols) - 1, _PAIRS_AT_ONCE):
+            self._record(positions[:-1][first : first + _PAIRS_AT_ONCE])
 
     def merge_all(self) -> pa.ListArray:
         """Apply every rank that occurs, and return the tokens between each two gaps."""

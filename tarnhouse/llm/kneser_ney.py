@@ -21,6 +21,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from tarnhouse.llm.words import places_in
+
 # Words are given as 64-bit hashes. Those with the same stem agree in all but the lowest bits.
 ENDING_BITS = 32
 # Stands for the word before the first.
@@ -34,12 +36,15 @@ _LEAST_RATIO = 8.0
 
 @dataclass(frozen=True)
 class ClassModels:
-    """Arrays have a row per class. Their last column stands for an unlisted word or bigram."""
+    """Arrays have a row per class. Their last column stands for an unlisted word or bigram.
+
+    `bigrams` is sorted and searched, since every worker would build a hash table of its own.
+    """
 
     words: pd.Index
     word_probabilities: np.ndarray
     backoff_weights: np.ndarray
-    bigrams: pd.Index
+    bigrams: np.ndarray
     bigram_probabilities: np.ndarray
 
     @classmethod
@@ -74,8 +79,10 @@ class ClassModels:
         unlisted = np.append(words["followers"].to_numpy(), 0) - per_previous(counts).sum(axis=0)
         totals = np.maximum(per_previous(scaled) + unlisted, 1)
         own = np.maximum(scaled - _DISCOUNT, 0) / totals[:, first]
-        weights, pairs = 1 - per_previous(own), pd.Index(first << 32 | second)
-        return cls(keys, word_probabilities, weights, pairs, np.pad(own, [(0, 0), (0, 1)]))
+        weights, pairs = 1 - per_previous(own), first << 32 | second
+        order = np.argsort(pairs)
+        own = np.pad(own.take(order, axis=1), [(0, 0), (0, 1)])
+        return cls(keys, word_probabilities, weights, pairs[order], own)
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
         """The column of each word, which is -1 for an unlisted one."""
@@ -83,7 +90,8 @@ class ClassModels:
 
     def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
         """For each class, the probability of each word after the one before, by their `places`."""
-        bigrams = self.bigrams.get_indexer(previous << 32 | words)
+        pairs, codes = np.unique(previous << 32 | words, return_inverse=True)
+        bigrams = places_in(self.bigrams, pairs)[codes]
         own = self.bigram_probabilities.take(bigrams, axis=1)
         lower = self.word_probabilities.take(words, axis=1)
         return own + self.backoff_weights.take(previous, axis=1) * lower

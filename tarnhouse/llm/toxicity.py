@@ -29,7 +29,7 @@ from tarnhouse.plans.scratch import Scratch
 _PRIOR_WORDS = 20
 _STEM_LETTERS = 5
 _NEWTON_STEPS = 50
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2**19
 # Lowers ASCII letters, and makes a space of every other ASCII character but the digits.
 _PLAIN_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 # An upper estimate of a label's size in a broadcast.

@@ -3,8 +3,10 @@
 import hashlib
 import random
 import struct
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -60,3 +62,16 @@ def test_the_query_gives_the_digests_of_the_library_without_a_shuffle(spark, dat
     result = queries.bpe_round_trip(spark, data_dir)
     assert bag(result) == expected
     assert "Exchange" not in plan_of(result)
+
+
+def test_building_a_large_index_takes_little_more_memory_than_it_keeps():
+    symbols = np.append(-1, np.tile([0, 1, 0, 1, -1], 400_000))
+    merges = bpe.Merges(np.array([(0, 1, 2), (2, 2, 3)]))
+    tracemalloc.start()
+    try:
+        index = bpe.PairIndex(symbols, merges)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 24 * len(symbols)
+    assert index.merge_all().to_pylist() == [[3]] * 400_000

@@ -1,13 +1,17 @@
 """Toxicity scores on held-out texts. The insults are nonsense words, made up for the tests."""
 
+import pickle
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tarnhouse.llm import queries, toxicity
 from tarnhouse.llm.corpus import read_table
+from tarnhouse.llm.kneser_ney import ClassModels
 from tests.llm.support import CLASHING, DOCS, ODD_TEXTS, column_of, prose, with_clashing_columns
 
 LABELS = "doc_id BIGINT, toxic INT"
@@ -37,6 +41,21 @@ def test_both_models_are_distributions_after_any_word(classifier):
         assert chances.sum(axis=1) == pytest.approx([1, 1])
 
 
+def test_a_worker_looks_bigrams_up_without_building_a_table():
+    ones, pairs = np.ones(500, np.int64), np.random.default_rng(1).permutation(500**2)
+    words = {"word": np.arange(500), "n0": ones, "n1": ones, "followers": 5000 * ones}
+    bigrams = {"previous": pairs // 500, "word": pairs % 500, "n0": pairs % 7, "n1": pairs % 3}
+    models = pickle.loads(pickle.dumps(ClassModels.from_counts(pa.table(words), pa.table(bigrams))))
+    tracemalloc.start()
+    try:
+        chances = models.probabilities(np.zeros(2, np.int64), np.array([20, 21]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < len(pairs)
+    assert (chances[:, 0] > chances[:, 1]).all()
+
+
 def test_toxic_words_and_a_toxic_pair_of_harmless_words(frame, classifier):
     pick = random.Random(2)
     phrases = [(1, insult) for insult in INSULTS] + [(0, phrase) for phrase in HARMLESS]
