@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tarnhouse import storage
 from tarnhouse.functions.days import from_microseconds
-from tarnhouse.plans.joins import lookup_join
+from tarnhouse.plans.joins import lookup_join, never_broadcast
 from tarnhouse.plans.scratch import materialize
 from tarnhouse.sources.inbox import file_stream
 
@@ -52,7 +52,7 @@ def numbered(stored: DataFrame) -> DataFrame:
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("_split"))
     shift = lines_so_far - F.col("lines") - F.col("first") + 1
     shifts = splits.select("file_path", "_split", shift.alias("_shift"))
-    shifted = lookup_join(rows, shifts, ["file_path", "_split"])
+    shifted = lookup_join(rows, never_broadcast(shifts), ["file_path", "_split"])
     return shifted.withColumn("line_no", position + F.col("_shift")).drop("_split", "_shift")
 
 

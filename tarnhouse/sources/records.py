@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tarnhouse.functions import csv_lines, json_lines
 from tarnhouse.functions.casts import strict_cast
 from tarnhouse.functions.names import named
-from tarnhouse.plans.joins import lookup_join
+from tarnhouse.plans.joins import lookup_join, never_broadcast
 from tarnhouse.schemas import Schema, as_struct
 
 # In place of a `reject_reason`, marks a valid header line.
@@ -34,7 +34,7 @@ def parse_csv(lines: DataFrame, schema: Schema, *, with_headers: bool = False) -
     )
     raw = {_raw_name(name): csv_lines.field_text(fields, header, name) for name in declared.names}
     texts = (
-        lookup_join(lines, headers, ["file_path"])
+        lookup_join(lines, never_broadcast(headers), ["file_path"])
         .where(~is_first | header.isNull() | with_headers)
         .withColumn("_fields", csv_lines.record_fields(line))
         .withColumns(raw)

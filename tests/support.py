@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse import Table
+from tarnhouse.plans.scratch import Scratch
 
 # Tiny Spark jobs mostly wait, so tests with many independent ones run this many side by side.
 THREADS = 6
@@ -49,6 +50,27 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """The run-time plans of all rows that a `with` block stores or tests for being empty."""
+    plans = []
+
+    def recording(owner: type, method: str):
+        original = getattr(owner, method)
+
+        def recorded(*args, **kwargs):
+            rows = args[-1]
+            rows.collect()
+            plans.append(plan_of(rows))
+            return original(*args, **kwargs)
+
+        return mock.patch.object(owner, method, recorded)
+
+    frame = type(spark.range(0))
+    with recording(Scratch, "keep"), recording(Table, "append"), recording(frame, "isEmpty"):
+        yield plans
+
+
 def in_fresh_catalog(table: Table) -> Table:
     """The table as a new process finds it: the same folders, in a namespace that lists nothing."""
     name = f"fresh_{uuid4().hex}"

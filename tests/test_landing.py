@@ -15,7 +15,7 @@ from tarnhouse.plans.scratch import Scratch
 from tarnhouse.sources import listing
 from tarnhouse.sources.datasets import RECORD, SCHEMAS
 from tarnhouse.sources.landing import numbered, placed, read_lines
-from tests.support import at, bag, files_of, stopping, temporary_settings
+from tests.support import at, bag, files_of, plans_run, stopping, temporary_settings
 
 
 @pytest.fixture
@@ -165,3 +165,26 @@ def test_many_csv_files_keep_their_headers_without_gathering_their_list(table, l
         ingest.Ingestion(table, "csv", RECORD).load_folder(str(landing))
     assert files_gathered(table.spark) - before < 1000
     assert bag(table) == Counter((f"{no}.csv", 2, no, "a") for no in range(1000))
+
+
+@pytest.mark.parametrize(
+    "file_format, content, first_no, reason",
+    [("csv", "id\n1\nx\n", 2, "bad_id"), ("json", '{"id":1}\n{\n', 1, "bad_json")],
+    ids=["csv", "json"],
+)
+def test_neither_a_first_nor_a_resumed_load_broadcasts_its_files(
+    table, landing, file_format, content, first_no, reason
+):
+    ingestion = ingest.Ingestion(table, file_format, "id BIGINT")
+    names = [f"{name}.{file_format}" for name in ("stopped", "later")]
+    with plans_run(table.spark) as plans:
+        (landing / names[0]).write_text(content)
+        with stopping(Table, "append", call_no=2, after=True):
+            ingestion.load_folder(str(landing))
+        (landing / names[1]).write_text(content)
+        ingestion.load_folder(str(landing))
+    assert any("Join" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+    lines = [(first_no, 1, None), (first_no + 1, None, reason)]
+    assert bag(ingestion.outcome()) == Counter((name, *line) for name in names for line in lines)
+    assert bag(ingestion.files) == Counter((name, 1, 1) for name in names)
