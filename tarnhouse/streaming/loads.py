@@ -6,12 +6,12 @@ Each returns the started query; see `start_stream` for `every`.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.catalog import Table, exactly_once, staging
-from tarnhouse.catalog.partitions import partitions_of
+from tarnhouse.catalog.partitions import Partition, partitions_of
 from tarnhouse.functions.days import BUSINESS_DAY, with_business_day
 from tarnhouse.functions.names import named
 from tarnhouse.operators.changes import CHANGE_ORDER, deciding_changes, is_delete, unusable_reason
@@ -49,21 +49,38 @@ def start_deduplication(
 
     def write_portion(portion: DataFrame, portion_no: int) -> None:
         exactly_once.begin_load(table, portion_no)
-        days = partitions_of(with_business_day(portion.select("dt").distinct()), [BUSINESS_DAY])
+        days, portion_rows = _days_to_search(portion, table)
         seen = table.read_partitions(days).select(*map(named, stream.columns))
-        table.append(with_business_day(unseen_rows(portion, seen)))
+        table.append(with_business_day(unseen_rows(portion, seen, portion_rows)))
 
     return start_stream(stream, table, write_portion, every)
 
 
-def unseen_rows(portion: DataFrame, seen: DataFrame) -> DataFrame:
+def _days_to_search(portion: DataFrame, table: Table) -> tuple[set[Partition], int]:
+    """The stored days that `portion` falls into, and its row count if there are any, else 0.
+
+    Each action on a portion reads all of it again, so both come from a single scan.
+    """
+    stored = table.partitions()
+    if not stored:
+        return set(), 0
+    size = Observation()
+    counted = portion.select("dt").observe(size, F.count("*").alias("rows"))
+    days = partitions_of(with_business_day(counted), [BUSINESS_DAY]) & stored
+    return days, size.get["rows"] if days else 0
+
+
+def unseen_rows(portion: DataFrame, seen: DataFrame, portion_rows: int | None = None) -> DataFrame:
     """The distinct rows of `portion` that aren't in `seen`.
 
     The portion's row hashes filter `seen` as it is scanned, so a late row doesn't shuffle its day.
+    `portion_rows` only decides whether they are broadcast; without it, the portion is counted.
     """
+    if portion_rows is None:
+        portion_rows = portion.count()
     row_hash = F.xxhash64(*map(named, portion.columns))
     hashes = portion.select(row_hash.alias("_hash"))
-    hashes = broadcast_if_small(hashes, portion.count() * _KEY_BYTES)
+    hashes = broadcast_if_small(hashes, portion_rows * _KEY_BYTES)
     suspects = seen.join(hashes, row_hash == F.col("_hash"), "left_semi")
     return count_copies(suspects, portion).where("old_copies = 0").drop("old_copies", "new_copies")
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tarnhouse import UnsafeWrite, storage
+from tarnhouse.plans import joins
 from tarnhouse.queries import streams
 from tarnhouse.sources.datasets import DATED_RECORD, SCHEMAS, read_dataset
 from tarnhouse.sources.inbox import Inbox
@@ -108,6 +109,35 @@ def test_shuffled_portions_and_a_replay(spark, table, frame, awkward_dir, tmp_pa
         assert_matches_sql(table.sibling(suffix).read().select(column), side_sql, awkward_dir)
 
 
+def deduplicate(inbox, table, rows) -> int:
+    """Deliver and load `rows`, and tell how many rows were read from the inbox to do it."""
+    inbox.deliver(rows)
+    query = loads.start_deduplication(inbox.stream(), table)
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress)
+
+
+def test_deduplication_scans_a_portion_again_only_to_search_stored_days(table, frame, tmp_path):
+    inbox = Inbox(table.spark, str(tmp_path / "inbox"), DATED_RECORD)
+    scans = [
+        deduplicate(inbox, table, frame([(1, dt, "a")], DATED_RECORD))
+        for dt in ("2026-01-01", "2026-01-02", "2026-01-01")
+    ]
+    assert scans == [1, 2, 3]
+
+
+def test_deduplication_of_odd_days_nulls_and_empty_portions(table, frame, tmp_path):
+    inbox = Inbox(table.spark, str(tmp_path / "inbox"), DATED_RECORD)
+    # The miswritten days are made up for the test.
+    days = [None, "", "2026/01/01", "2026-02-30", "0000-01-01", "1582-10-10", "2026-01-01"]
+    rows = [(id, dt, label) for id in (None, 1) for dt in days for label in (None, "")]
+    with mock.patch.object(loads, "broadcast_if_small", wraps=joins.broadcast_if_small) as sizing:
+        for portion in ([], rows[::2] * 2, [], rows * 3):
+            deduplicate(inbox, table, frame(portion, DATED_RECORD))
+    assert bag(table.read().select(RECORD)) == Counter(rows)
+    assert sizing.call_args.args[1] == 3 * len(rows) * loads._KEY_BYTES
+
+
 def test_a_running_stream_adds_to_a_loaded_table_for_all_to_see(namespace, table, frame, tmp_path):
     inbox = Inbox(table.spark, str(tmp_path / "inbox"), DATED_RECORD, portion_bytes=1)
     reader = namespace.reader().table(table.name)
