@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tarnhouse import CheckFailed
 from tarnhouse.operators import checks
+from tarnhouse.plans.scratch import materialize
 from tarnhouse.queries.index import all_queries
 from tarnhouse.sources.datasets import DATED_RECORD, NOTED_RECORD, RECORD
-from tests.support import bag
+from tests.support import bag, plan_of
 
 EVOLVED = [(1, "before", None), (2, "before", None), (3, "after", "evolved")]
 
@@ -79,6 +80,41 @@ def test_checksums_ignore_order_but_not_repeats_or_the_place_of_a_null(frame, ot
     assert passes(checks.check_same_rows(rows, frame(other, NOTED_RECORD))) == same
 
 
+def delivered_twice(spark, keys: int):
+    """A stored table of the ids from 0 up to `keys`, each once in batch 0 and once in batch 1."""
+    columns = ["id DIV 2 AS id", "'d' AS dt", "'a' AS label", "id % 2 AS batch_id"]
+    return materialize(spark.range(2 * keys).selectExpr(*columns))
+
+
+def test_many_repeated_keys_are_reported_with_one_shuffle_and_no_join(spark):
+    report = checks.check_unique_key(delivered_twice(spark, 150_000), ["id", "dt"], "label")
+    assert plan_of(report).count("Exchange") == 1
+    assert "Join" not in plan_of(report)
+
+
+def test_a_nearly_sound_table_shuffles_only_its_repeated_rows(spark):
+    rows = delivered_twice(spark, 150_000).where("batch_id = 0 OR id = 7")
+    report = checks.check_unique_key(rows, ["id", "dt"], "label")
+    assert "BroadcastHashJoin" in plan_of(report)
+    assert "REPARTITION" not in plan_of(report)
+    assert report.collect() == [(7, "d", 2, 2, False, False)]
+
+
+@pytest.mark.parametrize("keys", [0, 150_000])
+def test_null_empty_and_hot_keys_are_reported_alike_among_few_or_many_repeats(spark, frame, keys):
+    odd = [(None, None, None, None)] * 2 + [(-1, None, "a", 1), (-1, None, None, 1)]
+    odd += [(-1, "", "", 1), (-1, "", " ", 2), (-1, "", "", None), (-2, "", "once", 1)]
+    hot = spark.range(100_000).selectExpr("-3L", "'d'", "'a'", "id % 3")
+    rows = delivered_twice(spark, keys).union(frame(odd, f"{DATED_RECORD}, batch_id BIGINT"))
+    rows = rows.union(hot)
+    report = checks.check_unique_key(rows, ["id", "dt"], "label").drop("passed")
+    expected = [(None, None, 2, 0, False), (-1, None, 2, 1, True), (-1, "", 3, 2, True)]
+    expected += [(-3, "d", 100_000, 3, False), *((id, "d", 2, 2, False) for id in range(keys))]
+    assert bag(report) == Counter(expected)
+    assert rows.where(~checks._worth_counting_first(rows, ["id", "dt"])).where("id = -3").isEmpty()
+    assert checks.check_unique_key(rows.limit(0), ["id", "dt"], "label").isEmpty()
+
+
 def test_a_failure_quotes_only_a_few_rows_and_counts_null_as_failed(spark):
     report = spark.range(1000).withColumn("passed", F.lit(None).cast("boolean"))
     with pytest.raises(CheckFailed, match=r"^check of ids failed: (id=\d+; ){5}and more$"):
