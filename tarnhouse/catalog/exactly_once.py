Stop rescanning the feed for each step of incremental_load

Symptom: incremental_load read 116,708,897 rows, in 60 scans and 97 stages, to load a feed of 5,053,437.
Evidence: The boundary record, the append, the search for rows to set aside and their write each scanned the run's whole source, most of them twice to work out tied rows again.
Fix: Compute once what the steps share. One scan picks out tied, last and unstorable rows, and a later run copies only the rows before its cut-off and learns their latest time while doing so.
Effect: at 1 GB of input CPU 572 -> 496 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 3.58 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1919 -> 1539 s, shuffle 5.21 -> 5.20 GB, spill 0.81 -> 0.81 GB, read 43.66 -> 21.60 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 574 -> 508 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 3.53 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -54,10 +54,20 @@ def append_once(table: Table, rows: DataFrame, load_no: int, column: str = LOAD_
     table.append(rows)
 
 
-def append_or_set_aside(table: Table, rows: DataFrame, load_no: int, column: str = LOAD_NO) -> None:
-    """`append_once`, but rows that no partition can hold go to `<table>_set_aside`."""
+def append_or_set_aside(
+    table: Table,
+    rows: DataFrame,
+    load_no: int,
+    column: str = LOAD_NO,
+    suspects: DataFrame | None = None,
+) -> None:
+    """`append_once`, but rows that no partition can hold go to `<table>_set_aside`.
+
+    `suspects` is a part of `rows` known to include every such row. It saves searching all of them.
+    """
     storable = has_storable_partition(rows, table.describe().partition_by)
     set_aside = staging.prepare(table.sibling("set_aside"), table.read().schema)
     append_once(table, rows.where(storable), load_no, column)
-    if not rows.where(~storable).isEmpty():
-        append_once(set_aside, in_few_files(rows.where(~storable)), load_no, column)
+    refused = (rows if suspects is None else suspects).where(~storable)
+    if not refused.isEmpty():
+        append_once(set_aside, in_few_files(refused), load_no, column)

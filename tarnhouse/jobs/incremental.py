@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarnhouse.catalog import Table, staging
 from tarnhouse.catalog.exactly_once import append_or_set_aside
+from tarnhouse.catalog.partitions import has_storable_partition
 from tarnhouse.catalog.table import IDENTITY
 from tarnhouse.errors import UnsafeWrite
 from tarnhouse.functions.days import instant
@@ -53,46 +54,56 @@ class IncrementalLoad:
     def run(self, feed: DataFrame, cutoff: datetime | None = None) -> Run:
         """Load the new rows that landed before `cutoff`. After a stop, just call it again."""
         with Scratch(self.table.spark) as scratch:
-            after = self._next_run().after
-            if after:
-                feed = scratch.keep(self._landed_since(feed, after))
-            run = self.begin(feed, cutoff)
-            self.write(feed, run)
+            pending = self._next_run()
+            new = self._landed_since(feed, pending.after, cutoff)
+            if pending.after:
+                kept = Observation()
+                new = scratch.keep(new.observe(kept, self._latest))
+                latest = kept.get["latest"]
+            else:
+                # A first run may take the whole feed, which costs more to copy than to scan.
+                latest = new.agg(self._latest).first().latest
+            run = self._begin(pending, latest)
+            self.write(new, run)
         self.finish(run)
         return run
 
     def begin(self, feed: DataFrame, cutoff: datetime | None = None) -> Run:
         """Decide and record what the next run covers. An unfinished run keeps its number."""
-        run_no, after, begun_through = self._next_run()
-        new = self._landed_since(feed, after)
-        if cutoff:
-            new = new.where(named(self.time_column) < instant(cutoff))
-        through = new.agg(F.max(named(self.time_column))).first()[0] or after
-        if begun_through and (through is None or through < begun_through):
-            raise UnsafeWrite(f"run {run_no} must be offered its rows up to {begun_through} again")
-        run = Run(run_no, after, through)
-        self._record(run, finished=False)
-        return run
+        pending = self._next_run()
+        new = self._landed_since(feed, pending.after, cutoff)
+        return self._begin(pending, new.agg(self._latest).first().latest)
 
     def write(self, feed: DataFrame, run: Run) -> None:
-        """Append the run's rows, except those that an earlier attempt has stored."""
+        """Append the run's rows, except those that an earlier attempt has stored.
+
+        Rows at the run's first or last time, and those that no partition can hold, are needed by
+        several steps. One scan picks them out, so that only the append has to read all the others.
+        """
         if run.through is None:
             return
         time = named(self.time_column)
         rows = self._landed_since(feed, run.after).where(time <= instant(run.through))
         boundary = self.table.sibling("boundary")
         staging.prepare(boundary, f"{as_struct(rows.schema).toDDL()}, run_no INT")
-        if run.after:
-            is_tied = time == instant(run.after)
-            loaded = boundary.read().where(is_tied & (F.col("run_no") < run.run_no)).drop("run_no")
-            rows = rows.where(~is_tied).unionByName(missing_copies(rows.where(is_tied), loaded))
-        if run.through == run.after and rows.isEmpty():
-            return
-        last_rows = rows.where(time == instant(run.through)).withColumn("run_no", F.lit(run.run_no))
-        noted = boundary.read().where(F.col("run_no") == run.run_no)
-        boundary.append(missing_copies(last_rows, noted))
-        declared = map(named, as_struct(self.schema).names)
-        append_or_set_aside(self.table, rows.select(*declared), run.run_no, "run_no")
+        is_tied = time == instant(run.after) if run.after else F.lit(False)
+        is_last = time == instant(run.through)
+        storable = has_storable_partition(rows, self.table.describe().partition_by)
+        is_special = is_tied | is_last | ~storable
+        with Scratch(self.table.spark) as scratch:
+            special = scratch.keep(rows.where(is_special))
+            if run.after:
+                loaded = boundary.read().where(is_tied & (F.col("run_no") < run.run_no))
+                new_ties = missing_copies(special.where(is_tied), loaded.drop("run_no"))
+                special = scratch.keep(special.where(~is_tied).unionByName(new_ties))
+            if run.through == run.after and special.isEmpty():
+                return
+            last_rows = special.where(is_last).withColumn("run_no", F.lit(run.run_no))
+            noted = boundary.read().where(F.col("run_no") == run.run_no)
+            boundary.append(missing_copies(last_rows, noted))
+            declared = [named(name) for name in as_struct(self.schema).names]
+            rows = rows.where(~is_special).unionByName(special).select(declared)
+            append_or_set_aside(self.table, rows, run.run_no, "run_no", special.select(declared))
 
     def finish(self, run: Run) -> None:
         """Record that all of the run's rows are stored."""
@@ -106,6 +117,10 @@ class IncrementalLoad:
     def _target(self) -> str | None:
         return self.table.describe().properties.get(IDENTITY)
 
+    @property
+    def _latest(self) -> Column:
+        return F.max(named(self.time_column)).alias("latest")
+
     def _next_run(self) -> Run:
         """`through` is how far a stopped attempt at the run had gone, if there was one."""
         columns = f"{as_struct(self.schema).toDDL()}, run_no INT"
@@ -123,10 +138,23 @@ class IncrementalLoad:
             return Run(last.run_no + 1, last.through, None)
         return Run(last.run_no, last.after, last.through)
 
+    def _begin(self, pending: Run, latest: datetime | None) -> Run:
+        run_no, after, begun_through = pending
+        through = latest or after
+        if begun_through and (through is None or through < begun_through):
+            raise UnsafeWrite(f"run {run_no} must be offered its rows up to {begun_through} again")
+        run = Run(run_no, after, through)
+        self._record(run, finished=False)
+        return run
+
     def _record(self, run: Run, finished: bool) -> None:
         self._progress.insert_values([(run.run_no, finished, run.after, run.through, self._target)])
 
-    def _landed_since(self, feed: DataFrame, after: datetime | None) -> DataFrame:
+    def _landed_since(
+        self, feed: DataFrame, after: datetime | None, cutoff: datetime | None = None
+    ) -> DataFrame:
         names = dict.fromkeys([*as_struct(self.schema).names, self.time_column])
         rows = feed.select(*map(named, names))
+        if cutoff:
+            rows = rows.where(named(self.time_column) < instant(cutoff))
         return rows.where(named(self.time_column) >= instant(after)) if after else rows

@@ -151,6 +151,43 @@ def test_rows_that_tie_with_the_last_loaded_time_are_loaded_once(table, frame):
         load.run(feed)
 
 
+def test_an_incremental_run_does_not_scan_the_feed_for_each_of_its_steps(spark, table):
+    rows = [(no, dt, "x", None, at(no)) for no in range(9) for dt in ("d", "")]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        rows_read.add(1)
+        return row
+
+    feed = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), FEED)
+    load = IncrementalLoad(table)
+    load.run(feed, at(3))
+    assert rows_read.value == 3 * len(rows)
+    load.write(feed, load.begin(feed, at(6)))
+    assert rows_read.value == 6 * len(rows)
+    load.run(feed, at(6))
+    assert rows_read.value == 7 * len(rows)
+
+
+def test_incremental_runs_keep_nulls_repeats_and_empty_days_at_any_time(table, frame):
+    records = [(None, None, None), (1, "", "x"), (1, "d", ""), (1, "d", "")]
+    rows = [(*record, None, at(hour)) for hour in range(4) for record in records]
+    untimed, load = (2, "d", "x", None, None), IncrementalLoad(table)
+    assert load.run(frame([], FEED)) == (1, None, None)
+    assert load.run(frame([*rows, untimed], FEED), at(2)) == (2, None, at(1))
+    feed = frame([*rows, untimed, *[(*record, None, at(1)) for record in records]], FEED)
+    load.write(feed, load.begin(feed))
+    assert load.run(feed) == (3, at(1), at(3))
+    assert load.run(feed, at(0)) == (4, at(3), at(3))
+    assert load.run(frame([], FEED)) == (5, at(3), at(3))
+
+    loaded = [(*record, run_no) for run_no in (2, 2, 3, 3, 3) for record in records]
+    assert bag(table) == Counter(row for row in loaded if row[1] != "")
+    assert bag(table.sibling("set_aside")) == Counter(row for row in loaded if row[1] == "")
+    last = [(*record, *run) for run in ((at(1), 2), (at(3), 3)) for record in records]
+    assert bag(table.sibling("boundary")) == Counter(last)
+
+
 def test_validation_puts_each_row_in_one_table_also_on_a_rerun(table, frame):
     days = [(None, "junk"), (1, "2026-02-30"), (2, "2026-01-02"), (3, "2026-01-01")]
     feed = frame([(id, dt, "x", None, at(23.9)) for id, dt in days], FEED)
